@@ -1,0 +1,187 @@
+"""Read the self-describing JSON in a ``payload`` column.
+
+A payload lists *entries* under ``value.fields``::
+
+    {"type":"Event","value":{"id":"...","fields":[
+        {"name":"price","value":{"type":"UFix64","value":"7.25000000"}}, ...]}}
+
+It is *readable* if it is valid JSON and that list holds only objects with a text name, and *kept*
+if the list is also non-empty. Each entry is reduced to a struct:
+
+``name``      its name, unchanged
+``optional``  whether its outer type is ``Optional``, which is unwrapped exactly once
+``tag``       the (unwrapped) type if the value is a JSON string, otherwise ``None``
+``value``     that string with tabs and line feeds as spaces; null if empty or not a string
+``empty``     whether the value was the empty string
+
+A name may be repeated. The *field* of that name is its last entry.
+
+Parsing is the main cost of nearly every job, so there are two readers with the same results.
+The chain emits compact JSON with a fixed key order; where one regular expression proves that a
+payload has that form, with flat values and no escapes, it is cut apart with string functions.
+Everything else goes through the JSON parser, at two to four times the cost per row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chainlake.functions.column_types import NO_TAG, sql_types
+from chainlake.functions.text import sql_literal
+
+NULL_MARKER = "*"
+
+_PLAIN_TEXT = r'"[^"\\}\p{Cntrl}]*+"'
+_FLAT_NODE = rf'\{{"type":(?!"Optional"){_PLAIN_TEXT},"value":(?:{_PLAIN_TEXT}|true|false)\}}'
+_OPTIONAL_NODE = rf'\{{"type":"Optional","value":(?:null|{_FLAT_NODE})\}}'
+_COMPACT_ENTRY = rf'\{{"name":{_PLAIN_TEXT},"value":(?:{_FLAT_NODE}|{_OPTIONAL_NODE})\}}'
+_COMPACT_PAYLOAD = (
+    rf'\A\{{"type":"Event","value":\{{"id":{_PLAIN_TEXT},'
+    rf'"fields":\[{_COMPACT_ENTRY}(?:,{_COMPACT_ENTRY})*+\]\}}\}}\z'
+)
+_IS_COMPACT = f"payload RLIKE {sql_literal(_COMPACT_PAYLOAD)}"
+_ENTRY_START = '{"name":"'
+
+# Names and values are variants, because a string column cannot tell `true` from `"true"`.
+_DOCUMENT_SCHEMA = (
+    "body struct<value: struct<fields: array<"
+    "struct<name: variant, value: struct<type: string, value: variant>>>>>, "
+    "complete boolean, damaged string"
+)
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'damaged')"
+)
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once and calls it ``name`` within ``body``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _quoted_from_end(piece: str, quotes: int) -> str:
+    """SQL for the text that follows the n-th last quote mark of ``piece``, up to the next one."""
+    return f"""substring_index(substring_index({piece}, '"', -{quotes}), '"', 1)"""
+
+
+def _compact_value(piece: str) -> str:
+    """SQL for the value in the text of one compact entry, which ends ``"value":"..."}}``."""
+    return f"""if(contains({piece}, '"}}') AND NOT contains({piece}, '""}}'),
+                  {_quoted_from_end(piece, 2)}, NULL)"""
+
+
+def _compact_entries() -> str:
+    separator = sql_literal("\\" + _ENTRY_START)
+    pieces = f"slice(split(payload, {separator}), 2, octet_length(payload))"
+    return f"""transform({pieces}, piece -> named_struct(
+        'name', substring_index(piece, '"', 1),
+        'optional', contains(piece, '{{"type":"Optional"'),
+        'tag', if(contains(piece, '"}}'), {_quoted_from_end("piece", 6)}, '{NO_TAG}'),
+        'value', {_compact_value("piece")},
+        'empty', contains(piece, '""}}')))"""
+
+
+def _json_string(variant: str) -> str:
+    return f"if(schema_of_variant({variant}) = 'STRING', CAST({variant} AS string), NULL)"
+
+
+def _parsed_entries() -> str:
+    optional = "item.value.type <=> 'Optional'"
+    content = f"if({optional}, try_variant_get(item.value.value, '$.value'), item.value.value)"
+    tag = f"if({optional}, try_variant_get(item.value.value, '$.type', 'string'), item.value.type)"
+    entry = f"""named_struct(
+        'name', {_json_string("item.name")},
+        'optional', {optional},
+        'tag', coalesce(if(text IS NULL, NULL, {tag}), '{NO_TAG}'),
+        'value', if(text = '', NULL, replace(replace(text, '\\t', ' '), '\\n', ' ')),
+        'empty', text <=> '')"""
+    entry = _let("text", _json_string(content), entry)
+    named_entries = _let(
+        "found",
+        f"transform(document.body.value.fields, item -> {entry})",
+        "if(forall(found, one -> one.name IS NOT NULL), found, NULL)",
+    )
+    # The parser ignores whatever follows the first JSON value, so a key is placed behind the
+    # payload: it is only reached if the payload ends cleanly. The parser also reports a node of
+    # an unexpected shape as damage; the second opinion tells that apart from broken syntax.
+    wrapped = """concat('{"body":', payload, ',"complete":true}')"""
+    valid = f"""document.complete
+        AND (document.damaged IS NULL OR try_parse_json({wrapped}) IS NOT NULL)"""
+    return _let(
+        "document",
+        f"from_json({wrapped}, '{_DOCUMENT_SCHEMA}', {_STRICT_JSON})",
+        f"if({valid}, {named_entries}, NULL)",
+    )
+
+
+def payload_entries() -> Column:
+    """The entries of the ``payload`` column in order; null if the payload is unreadable."""
+    return F.expr(f"if({_IS_COMPACT}, {_compact_entries()}, {_parsed_entries()})")
+
+
+def payload_fields(field_names: Mapping[str, str]) -> Column:
+    """Chosen field values of the ``payload`` column, without unpacking the other entries.
+
+    ``field_names`` maps result names to field names. The result is an array that holds one struct
+    of values if the payload is kept and nothing otherwise, ready for ``inline``.
+    """
+
+    def from_text(name: str) -> str:
+        start = sql_literal(f'{_ENTRY_START}{name}"')
+        piece = f"substring_index(substring_index(payload, {start}, -1), '{_ENTRY_START}', 1)"
+        return f"if(contains(payload, {start}), {_let('piece', piece, _compact_value('piece'))}, NULL)"
+
+    def from_entries(name: str) -> str:
+        return f"try_element_at(filter(kept, one -> one.name = {sql_literal(name)}), -1).value"
+
+    def row(read: Callable[[str], str]) -> str:
+        cells = (f"{sql_literal(alias)}, {read(name)}" for alias, name in field_names.items())
+        return f"named_struct({', '.join(cells)})"
+
+    kept = f"filter(array({_parsed_entries()}), parsed -> size(parsed) > 0)"
+    return F.expr(f"""
+        if({_IS_COMPACT},
+           array({row(from_text)}),
+           transform({kept}, kept -> {row(from_entries)}))""")
+
+
+def last_entries(entries: str = "entries") -> Column:
+    """The fields among some entries: of a repeated name, only the last entry."""
+    return F.expr(f"""
+        if(size(array_distinct({entries}.name)) = size({entries}),
+           {entries},
+           filter({entries}, (entry, place) ->
+               NOT array_contains(slice({entries}.name, place + 2, size({entries})), entry.name)))
+        """)
+
+
+def field_map(entries: str = "entries") -> Column:
+    """Field values by name."""
+    return F.transform(
+        F.array(last_entries(entries)),
+        lambda fields: F.map_from_arrays(fields["name"], fields["value"]),
+    )[0]
+
+
+def packed_values(entries: str = "entries") -> Column:
+    """All values in one tab-joined cell, with an asterisk for null.
+
+    An ``Optional`` that holds the empty string is the one null written as nothing.
+    """
+
+    def cell(entry: Column) -> Column:
+        return F.when(entry["optional"] & entry["empty"], "").otherwise(entry["value"])
+
+    return F.array_join(F.transform(entries, cell), "\t", NULL_MARKER)
+
+
+def signature(names: str, tags: str) -> Column:
+    """A payload's layout as tab-joined ``{"name": "SQL type"}`` pieces."""
+
+    def piece(name: Column, kind: Column) -> Column:
+        return F.concat(F.lit('{"'), name, F.lit('": "'), kind, F.lit('"}'))
+
+    return F.array_join(F.zip_with(names, sql_types(tags), piece), "\t")
