@@ -96,6 +96,8 @@ def frequent_addresses(events: DataFrame, min_share: Fraction = Fraction(3, 2000
     if min_share < Fraction(1, 1000):
         raise ValueError("shares below 0.1% are within the error of the sketch")
     mentions = kept_events(events).select(F.explode(field_addresses()).alias("address"))
+    # Spark cannot merge zero sketches, so one null is added to make sure that there is one.
+    mentions = mentions.union(events.sparkSession.sql("SELECT CAST(NULL AS string)"))
     # No more addresses than this can be estimated at the minimum share or above.
     most = 2 * int(1 / min_share)
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_ADDRESSES}), {most})"
@@ -104,9 +106,10 @@ def frequent_addresses(events: DataFrame, min_share: Fraction = Fraction(3, 2000
         .groupBy("merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(address, {_TRACKED_ADDRESSES})").alias("sketch"),
-            F.count("*").alias("mentions"),
+            F.count("address").alias("mentions"),
         )
         .agg(F.expr(top).alias("top"), F.sum("mentions").alias("total_mentions"))
         .select(F.inline("top").alias("address", "mention_estimate"), "total_mentions")
+        .where(F.col("address").isNotNull())
         .where(F.col("mention_estimate") >= F.col("total_mentions") * float(min_share))
     )

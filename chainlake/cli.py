@@ -1,0 +1,269 @@
+"""The command line: one subcommand per job. See ``python -m chainlake --help``."""
+
+from __future__ import annotations
+
+import inspect
+import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chainlake.functions.dates import parse_day
+from chainlake.plans import (
+    archive,
+    backfill,
+    compaction,
+    daily,
+    export,
+    extract,
+    incremental,
+    late_objects,
+    load,
+    logs,
+    owners,
+    register,
+    rejects,
+    repair,
+    views,
+    warehouse,
+)
+from chainlake.plans.lake import Lake
+from chainlake.queries import chain, graphs, jobs, models, payloads, reports, schemas, streams
+from chainlake.session import build_session
+from chainlake.sources.logs import read_log_files
+from chainlake.sources.objects import read_bucket
+from chainlake.sources.tables import SCHEMAS, Chain, read_table
+from chainlake.storage import scratch
+from chainlake.storage.jdbc import Warehouse
+from chainlake.storage.progress import FIRST_RUN
+from chainlake.streaming import ingest, monitors, sessions
+from chainlake.streaming.feeds import watch_folder
+
+Handler = Callable[[SparkSession, Namespace], None]
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in (jobs, chain, payloads, schemas, reports, graphs, streams, models)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+_LOG_STAGES = {
+    "validate": logs.validate_days,
+    "flatten": logs.flatten_days,
+    "export": export.export_days,
+    "export-legacy": export.export_legacy_days,
+    "define": export.define_days,
+    "load": load.load_days,
+    "register": register.register_days,
+    "archive": archive.archive_days,
+}
+
+_EVENT_STREAMS = {
+    "schema-registry": ingest.SchemaRegistry,
+    "hourly-counts": monitors.HourlyEventCounts,
+    "token-balances": monitors.TokenBalances,
+    "listing-sales": monitors.ListingSales,
+    "proposer-bursts": monitors.ProposerBursts,
+    "account-sessions": sessions.AccountSessions,
+}
+
+
+def _day(text: str) -> date:
+    try:
+        return parse_day(text)
+    except ValueError as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
+_ARGUMENTS = {
+    "--tables": {"required": True, "help": "folder of the input tables"},
+    "--lake": {"required": True, "help": "root folder of the lake"},
+    "--bucket": {"help": "folder of <block_id>.cbor files, instead of the block_objects table"},
+    "--database": {"help": "catalog database in which to publish the typed tables"},
+    "--run-id": {"default": FIRST_RUN, "help": "the same id resumes; a new one redoes the dates"},
+    "--legacy": {"action": "store_true", "help": "apply the legacy extraction rules"},
+    "--max-heights": {"type": int, "help": "the most heights to take in this run"},
+    "--target-bytes": {"type": int, "default": compaction.DEFAULT_FILE_BYTES},
+    "--jdbc-url": {"required": True, "help": "JDBC address of the warehouse"},
+    "--output": {"help": "new folder for the result as Parquet; without it a sample is printed"},
+    "--root": {"required": True, "help": "folder for the stream's checkpoint and output"},
+    "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "days": {"nargs": "+", "type": _day, "metavar": "YYYY-MM-DD"},
+    "first": {"type": _day},
+    "last": {"type": _day},
+    "folder": {},
+    "records": {"help": "folder in which execution records arrive"},
+    "transactions": {"help": "folder in which transactions arrive"},
+    "stage": {"choices": _LOG_STAGES},
+    "job": {"choices": _EVENT_STREAMS},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "see the 'queries' command"},
+}
+
+_COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
+
+
+def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
+    def add(handler: Handler) -> Handler:
+        _COMMANDS[name] = (handler, arguments)
+        return handler
+
+    return add
+
+
+def _chain(spark: SparkSession, args: Namespace) -> Chain:
+    return Chain.read(spark, args.tables, read_bucket(spark, args.bucket) if args.bucket else None)
+
+
+def _emit(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
+def _trigger(args: Namespace) -> dict[str, str | bool]:
+    return {"processingTime": args.every} if args.every else {"availableNow": True}
+
+
+@_command("run", "days", "--tables", "--lake", "--bucket", "--database", "--run-id")
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """take dates from blocks through all stages, resuming after a stop"""
+    lake = Lake(spark, args.lake)
+    daily.run_days(lake, _chain(spark, args), map(str, args.days), args.run_id, args.database)
+
+
+@_command("extract", "days", "--tables", "--lake", "--bucket", "--legacy")
+def _extract(spark: SparkSession, args: Namespace) -> None:
+    """write the dates' raw logs"""
+    lake = Lake(spark, args.lake)
+    extract.extract_days(lake, _chain(spark, args), map(str, args.days), args.legacy)
+
+
+@_command("import-logs", "folder", "--lake")
+def _import_logs(spark: SparkSession, args: Namespace) -> None:
+    """take over existing raw logs named YYYY-MM-DD.tsv"""
+    logs.import_logs(Lake(spark, args.lake), read_log_files(spark, args.folder))
+
+
+@_command("stage", "stage", "days", "--lake")
+def _stage(spark: SparkSession, args: Namespace) -> None:
+    """run one stage on the dates' raw logs"""
+    _LOG_STAGES[args.stage](Lake(spark, args.lake), args.days)
+
+
+@_command("publish", "--lake", "--database")
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """create or refresh the views of the typed tables"""
+    print(*views.publish_tables(Lake(spark, args.lake), args.database), sep="\n")
+
+
+@_command("copy", "days", "--lake", "--jdbc-url")
+def _copy(spark: SparkSession, args: Namespace) -> None:
+    """load the dates' exports into a SQL warehouse"""
+    warehouse.copy_days(Lake(spark, args.lake), args.days, Warehouse(args.jdbc_url))
+
+
+@_command("rejects", "days", "--lake", "--output")
+def _rejects(spark: SparkSession, args: Namespace) -> None:
+    """list what all stages set aside"""
+    _emit(rejects.all_rejects(Lake(spark, args.lake), args.days), args)
+
+
+@_command("follow-head", "--tables", "--lake", "--max-heights")
+def _follow_head(spark: SparkSession, args: Namespace) -> None:
+    """extract from the height checkpoint up to the sealed head"""
+    names = ("block_headers", "block_records", "chain_transactions")
+    tables = (read_table(spark, args.tables, name) for name in names)
+    incremental.extract_new_heights(Lake(spark, args.lake), *tables, args.max_heights)
+
+
+@_command("merge-late", "days", "--tables", "--lake", "--bucket")
+def _merge_late(spark: SparkSession, args: Namespace) -> None:
+    """extract the dates as of their end, then merge in all objects that came late"""
+    lake, source = Lake(spark, args.lake), _chain(spark, args)
+    late_objects.extract_on_time(lake, source, args.days)
+    late_objects.repair_pending(lake, source)
+
+
+@_command("backfill", "first", "last", "--tables", "--lake", "--run-id")
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """flatten the archived events of a date range"""
+    events = read_table(spark, args.tables, "raw_events")
+    backfill.backfill(Lake(spark, args.lake), events, args.first, args.last, run_id=args.run_id)
+
+
+@_command("repair-archive", "--tables", "--lake")
+def _repair_archive(spark: SparkSession, args: Namespace) -> None:
+    """refile the archived events with each block under one date only"""
+    repair.repair_archive(Lake(spark, args.lake), read_table(spark, args.tables, "raw_events"))
+
+
+@_command("update-owners", "days", "--tables", "--lake")
+def _update_owners(spark: SparkSession, args: Namespace) -> None:
+    """merge the dates' files into the table of item owners"""
+    events = read_table(spark, args.tables, "raw_events")
+    owners.upsert_owners(Lake(spark, args.lake), events, args.days)
+
+
+@_command("compact", "folder", "--target-bytes")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """merge the small files of an event archive"""
+    compaction.EventArchive(spark, args.folder).compact(args.target_bytes)
+
+
+@_command("stream-logs", "folder", "--root", "--every")
+def _stream_logs(spark: SparkSession, args: Namespace) -> None:
+    """flatten raw log files as they arrive"""
+    lines = watch_folder(spark, args.folder, "line string", "text")
+    ingest.FlattenLogs(spark, args.root).start(lines, **_trigger(args)).awaitTermination()
+
+
+@_command("stream-records", "records", "transactions", "--tables", "--root", "--every")
+def _stream_records(spark: SparkSession, args: Namespace) -> None:
+    """join execution records to transactions as both arrive"""
+    job = ingest.ExtractRecords(spark, args.root, read_table(spark, args.tables, "block_headers"))
+    records = watch_folder(spark, args.records, SCHEMAS["block_records"])
+    transactions = watch_folder(spark, args.transactions, SCHEMAS["chain_transactions"])
+    job.start(records, transactions, **_trigger(args)).awaitTermination()
+
+
+@_command("stream-events", "job", "folder", "--root", "--every")
+def _stream_events(spark: SparkSession, args: Namespace) -> None:
+    """keep a table current from raw events as they arrive"""
+    events = watch_folder(spark, args.folder, SCHEMAS["raw_events"])
+    _EVENT_STREAMS[args.job](spark, args.root).start(events, **_trigger(args)).awaitTermination()
+
+
+@_command("query", "name", "--tables", "--output")
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """run a ready-made query"""
+    _emit(QUERIES[args.name](spark, args.tables), args)
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all subcommands. Each one's function is set as ``handler``."""
+    parser = ArgumentParser(prog="chainlake")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (handler, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    commands.add_parser("queries", help="list the ready-made queries")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one subcommand. Its scratch data is removed if it succeeds, and kept if it fails."""
+    args = build_parser().parse_args(argv)
+    if args.command == "queries":
+        print(*(f"{name}: {query.__doc__}" for name, query in QUERIES.items()), sep="\n")
+        return
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("chainlake").setLevel(logging.INFO)
+    spark = build_session()
+    args.handler(spark, args)
+    scratch.release_all(spark)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -73,6 +74,11 @@ class EnvelopeColumn:
     spark: str
     required: bool = True
 
+    @property
+    def lasting_sql(self) -> str:
+        """Like ``sql``, except that epoch seconds get a type that does not run out in 2038."""
+        return BIGINT.sql if self.spark == BIGINT.spark else self.sql
+
 
 # The seven leading columns of every event table, in order.
 ENVELOPE = (
@@ -91,6 +97,12 @@ def column_type(tag: str) -> ColumnType:
     return next((kind for kind in COLUMN_TYPES if tag in kind.tags), TEXT)
 
 
+def byte_limit(sql: str) -> int:
+    """The longest text, in UTF-8 bytes, that a warehouse type accepts."""
+    declared = re.fullmatch(r"(?:VAR)?CHAR\((\d+)\)", sql)
+    return int(declared[1]) if declared else TEXT_LIMIT_BYTES
+
+
 def by_tag_sql(tag: str, choose: Callable[[ColumnType], str]) -> str:
     """SQL that evaluates ``choose(column type)`` for the tag in the expression ``tag``."""
     branches = " ".join(
@@ -133,11 +145,11 @@ def merged_tag(tag: str = "tag") -> Column:
              ELSE '{TEXT.tags[0]}' END""")
 
 
-def misfit(value: str, tag: str) -> Column:
-    """Why a value does not fit a tag's column: ``malformed``, ``out_of_range`` or else null."""
+def misfit_sql(value: str, tag: str) -> str:
+    """SQL for why a value does not fit a tag's column: ``malformed``, ``out_of_range`` or null."""
 
     def reason(kind: ColumnType) -> str:
         return f"""CASE WHEN NOT {kind.matches_sql(value)} THEN 'malformed'
                         WHEN {kind.cast_sql(value)} IS NULL THEN 'out_of_range' END"""
 
-    return F.expr(f"if({value} IS NULL, NULL, {by_tag_sql(tag, reason)})")
+    return f"if({value} IS NULL, NULL, {by_tag_sql(tag, reason)})"

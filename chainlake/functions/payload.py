@@ -88,15 +88,19 @@ def _json_string(variant: str) -> str:
     return f"if(schema_of_variant({variant}) = 'STRING', CAST({variant} AS string), NULL)"
 
 
-def _parsed_entries() -> str:
+def _parsed_entries(keep_nested: bool = False) -> str:
     optional = "item.value.type <=> 'Optional'"
     content = f"if({optional}, try_variant_get(item.value.value, '$.value'), item.value.value)"
     tag = f"if({optional}, try_variant_get(item.value.value, '$.type', 'string'), item.value.type)"
+    value = "if(text = '', NULL, replace(replace(text, '\\t', ' '), '\\n', ' '))"
+    if keep_nested:
+        as_json = f"if(is_variant_null({content}), NULL, to_json({content}))"
+        value = f"if(text IS NULL, {as_json}, {value})"
     entry = f"""named_struct(
         'name', {_json_string("item.name")},
         'optional', {optional},
         'tag', coalesce(if(text IS NULL, NULL, {tag}), '{NO_TAG}'),
-        'value', if(text = '', NULL, replace(replace(text, '\\t', ' '), '\\n', ' ')),
+        'value', {value},
         'empty', text <=> '')"""
     entry = _let("text", _json_string(content), entry)
     named_entries = _let(
@@ -117,8 +121,13 @@ def _parsed_entries() -> str:
     )
 
 
-def payload_entries() -> Column:
-    """The entries of the ``payload`` column in order; null if the payload is unreadable."""
+def payload_entries(keep_nested: bool = False) -> Column:
+    """The entries of the ``payload`` column in order; null if the payload is unreadable.
+
+    With ``keep_nested``, a value that is neither a string nor null is given as its JSON text.
+    """
+    if keep_nested:
+        return F.expr(_parsed_entries(keep_nested))
     return F.expr(f"if({_IS_COMPACT}, {_compact_entries()}, {_parsed_entries()})")
 
 

@@ -23,6 +23,11 @@ def has_collections() -> Column:
     return F.col("collection_count") > 0
 
 
+def after_midnight_second() -> Column:
+    """The legacy lower bound of a day, which leaves out blocks in its very first second."""
+    return F.pmod(epoch_seconds("block_ts"), F.lit(DAY)) > 0
+
+
 def sealed_head(headers: DataFrame) -> DataFrame:
     """One row with the highest sealed height as ``sealed_head``, null if nothing is sealed."""
     return headers.where("sealed").agg(F.max("height").alias("sealed_head"))
@@ -69,14 +74,13 @@ def day_height_ranges(headers: DataFrame) -> DataFrame:
 
     ``strict_first_height`` is the legacy lower bound, which leaves out the midnight second.
     """
-    after_midnight = F.pmod(epoch_seconds("block_ts"), F.lit(DAY)) > 0
     return (
         headers.groupBy(block_date().alias("block_date"))
         .agg(
             F.min("height").alias("first_height"),
             F.max("height").alias("last_height"),
             F.count("*").alias("block_count"),
-            F.min(F.when(after_midnight, F.col("height"))).alias("strict_first_height"),
+            F.min(F.when(after_midnight_second(), F.col("height"))).alias("strict_first_height"),
         )
         .withColumn("sealed_head", sealed_head(headers).scalar())
         .withColumn("is_final", F.expr("coalesce(sealed_head > last_height, false)"))

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from chainlake.operators.blocks import has_collections, without_object
 from chainlake.operators.joins import broadcast_if_small
-from chainlake.operators.records import explode_events, is_active, raw_envelope, with_transactions
+from chainlake.operators.records import (
+    before_first_miss,
+    explode_events,
+    is_active,
+    raw_envelope,
+    with_transactions,
+)
 from chainlake.sources.objects import decode_objects, with_block_ids
 
 MISSING_OBJECT = "missing_object"
@@ -35,10 +41,13 @@ def without_payloads(records: DataFrame) -> DataFrame:
     return records.withColumn("events", F.expr("transform(events, event -> struct(event.tx_id))"))
 
 
-def extracted_events(records: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The raw events of fetched records. A missing transaction loses only its own events."""
+def extracted_events(records: DataFrame, transactions: DataFrame, legacy: bool = False) -> DataFrame:
+    """The raw events of fetched records.
+
+    A missing transaction loses only its own events or, by the ``legacy`` rule, the rest of its block.
+    """
     events = with_transactions(explode_events(records.where(is_active())), transactions)
-    return raw_envelope(events, "file_date")
+    return raw_envelope(before_first_miss(events) if legacy else events, "file_date")
 
 
 def _unmatched_events(records: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -33,9 +33,9 @@ FLAT_COLUMNS = (
 )
 
 
-def with_entries(events: DataFrame) -> DataFrame:
+def with_entries(events: DataFrame, keep_nested: bool = False) -> DataFrame:
     """Add ``event_date`` and the payload's ``entries``, which are null if it is unreadable."""
-    entries = F.explode(F.array(payload_entries())).alias("entries")
+    entries = F.explode(F.array(payload_entries(keep_nested))).alias("entries")
     return events.select("*", entries).withColumn("event_date", utc_date())
 
 
@@ -44,9 +44,9 @@ def only_kept(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.size("entries") > 0)
 
 
-def kept_events(events: DataFrame) -> DataFrame:
+def kept_events(events: DataFrame, keep_nested: bool = False) -> DataFrame:
     """The raw events with a readable, non-empty payload, with ``event_date`` and ``entries``."""
-    return only_kept(with_entries(events))
+    return only_kept(with_entries(events, keep_nested))
 
 
 def with_fields(events: DataFrame, **field_names: str) -> DataFrame:

@@ -59,22 +59,20 @@ def observed_fields(kept: DataFrame, keys: Sequence[str] = ("event_type",)) -> D
 
 
 def resolve_schemas(kept: DataFrame, keys: Sequence[str] = ("event_type",)) -> DataFrame:
-    """Each field's merged ``tag`` and its ``ordinal``, by lowest position and then by name."""
+    """The observed fields with their ``ordinal``, by lowest position and then by name."""
     in_order = Window.partitionBy(*keys).orderBy("position", "field_name")
-    return observed_fields(kept, keys).select(
-        *keys, "field_name", (F.row_number().over(in_order) - 1).alias("ordinal"), "tag"
-    )
+    return observed_fields(kept, keys).withColumn("ordinal", F.row_number().over(in_order) - 1)
 
 
-def merge_registry(stored: DataFrame, kept: DataFrame) -> DataFrame:
-    """Merge the fields of ``kept`` events into a registry, without moving or dropping a column.
+def merge_registry(stored: DataFrame, observed: DataFrame) -> DataFrame:
+    """Merge ``observed`` fields into a registry, without moving or dropping a column.
 
     New fields are numbered on from their type's highest stored ordinal. Beside the new ``tag``,
     each row has ``old_type`` and ``sql_type`` and an ``outcome``: added, retyped or unchanged.
     """
     known = stored.select(*FIELD_KEY, "ordinal", "tag", F.col("tag").alias("old_tag"))
     fields = (
-        known.unionByName(layout_fields(layouts(kept)).drop("names", "tags"), True)
+        known.unionByName(observed.select(*FIELD_KEY, "position", "tag"), allowMissingColumns=True)
         .groupBy(*FIELD_KEY)
         .agg(
             F.max("ordinal").alias("ordinal"),

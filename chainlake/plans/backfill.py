@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chainlake.operators.flatten import UNREADABLE_PAYLOAD, flat_events, only_kept, with_entries
 from chainlake.plans.lake import Lake
 from chainlake.storage.daily import distinct_days
+from chainlake.storage.progress import FIRST_RUN
 from chainlake.storage.scratch import ScratchFolder
 
 
@@ -20,7 +21,7 @@ def backfill(
     first: date,
     last: date,
     days_per_step: int = 7,
-    run_id: str = "backfill",
+    run_id: str = FIRST_RUN,
 ) -> list[date]:
     """Flatten the raw events filed from ``first`` to ``last``; return the dates that were done.
 
@@ -31,7 +32,7 @@ def backfill(
     if days_per_step < 1:
         raise ValueError("days_per_step must be at least 1")
     filed = distinct_days(events.where(F.col("file_date").between(first, last)))
-    step = f"{run_id}/flatten"
+    step = f"{run_id}/backfill"
     due = lake.progress.unfinished(step, filed)
     for start in range(0, len(due), days_per_step):
         days = due[start : start + days_per_step]

@@ -23,6 +23,7 @@ from chainlake.plans.logs import ParsedLogs
 from chainlake.plans.register import register_days, registered_names
 from chainlake.plans.views import publish_tables
 from chainlake.sources.tables import Chain
+from chainlake.storage.progress import FIRST_RUN
 
 _log = logging.getLogger(__name__)
 
@@ -31,7 +32,7 @@ def run_days(
     lake: Lake,
     chain: Chain,
     dates: Iterable[str],
-    run_id: str = "daily",
+    run_id: str = FIRST_RUN,
     database: str | None = None,
 ) -> None:
     """Take each date, given as ``YYYY-MM-DD``, through all stages.

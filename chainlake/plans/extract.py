@@ -9,23 +9,27 @@ from pyspark.sql import DataFrame
 
 from chainlake.functions.dates import parse_days
 from chainlake.operators import extraction
-from chainlake.operators.blocks import final_blocks
+from chainlake.operators.blocks import after_midnight_second, final_blocks
 from chainlake.plans.lake import Lake
 from chainlake.sources.logs import format_lines, parse_lines
 from chainlake.sources.tables import EVENT_COLUMNS, Chain
 from chainlake.storage.scratch import ScratchFolder
 
 
-def extract_days(lake: Lake, chain: Chain, dates: Iterable[str]) -> None:
+def extract_days(lake: Lake, chain: Chain, dates: Iterable[str], legacy: bool = False) -> None:
     """Replace the raw log and the rejects of each date, given as ``YYYY-MM-DD``.
 
     Only blocks up to the sealed head are taken. Objects are decoded once for both outputs.
+    ``legacy`` reproduces older logs, which lack the blocks of the midnight second and everything
+    in a block after its first unknown transaction.
     """
     days = parse_days(dates)
     blocks = final_blocks(chain.headers, days)
+    if legacy:
+        blocks = blocks.where(after_midnight_second())
     with ScratchFolder(lake.spark) as scratch:
         records = scratch.hold(extraction.fetch_records(blocks, chain.objects))
-        events = extraction.extracted_events(records, chain.transactions)
+        events = extraction.extracted_events(records, chain.transactions, legacy)
         lake.raw_logs.replace(format_lines(events), days)
         lake.extraction_rejects.replace(extraction.rejects(records, chain.transactions), days)
 

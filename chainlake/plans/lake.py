@@ -61,7 +61,14 @@ class Lake:
             split_by="object_name",
         )
         self.definitions = self._daily("definitions", _LINES, file_format="text")
-        self.daily_schemas = self._daily("daily_schemas", f"file_date date, {_COLUMNS}")
+        self.daily_schemas = self._daily(
+            "daily_schemas", f"file_date date, {_COLUMNS}, position int"
+        )
+        self.warehouse_rejects = self._daily(
+            "warehouse_rejects",
+            "file_date date, table_name string, tx_id string, column_name string, text string, "
+            "reason string",
+        )
 
         # Typed tables
         self.event_store = self._daily(

@@ -24,13 +24,13 @@ def commit_registry(lake: Lake, fields: DataFrame) -> None:
     lake.registry.replace(fields.join(columns, key).join(tables, "event_type"))
 
 
-def update_registry(lake: Lake, kept: DataFrame, day: date | None = None) -> DataFrame:
-    """Merge the fields of ``kept`` events into the registry and log the migrations under ``day``.
+def update_registry(lake: Lake, observed: DataFrame, day: date | None = None) -> DataFrame:
+    """Merge ``observed`` fields into the registry and log the migrations under ``day``.
 
     Returns every field with its outcome. The log entry is numbered like the version it leads to,
     so an update that stops half-way is logged once when it is repeated.
     """
-    merged = materialize(schemas.merge_registry(lake.registry.read(), kept))
+    merged = materialize(schemas.merge_registry(lake.registry.read(), observed))
     changes = schemas.migrations(merged).withColumn("file_date", F.lit(day).cast("date"))
     lake.migrations.append(changes, lake.registry.version() + 1)
     commit_registry(lake, merged)
@@ -40,7 +40,7 @@ def update_registry(lake: Lake, kept: DataFrame, day: date | None = None) -> Dat
 def store_events(logs: ParsedLogs) -> None:
     """Replace the stored events of the logs' dates, and the values that their columns reject."""
     lake, events = logs.lake, typed.stored_events(logs.kept)
-    fields = update_registry(lake, logs.kept, max(logs.days, default=None))
+    fields = update_registry(lake, logs.daily_schemas, max(logs.days, default=None))
     lake.event_store.replace(events, logs.days)
     lake.cast_rejects.replace(typed.cast_rejects(events, fields), logs.days)
 

@@ -52,7 +52,7 @@ def publish_tables(lake: Lake, database: str | None = None) -> list[str]:
     # Names come from the chain, so `${...}` inside one must not be expanded.
     with overridden(lake.spark, {"spark.sql.variable.substitute": "false"}):
         for table in event_tables(lake.registry.read()):
-            name = table.name.lower()
+            name = table.dataset_name
             view = f"TEMPORARY VIEW {quote_name(name)}"
             if database and re.fullmatch(r"\w+", name, re.ASCII):
                 view = f"VIEW {quote_name(database)}.{quote_name(name)}"

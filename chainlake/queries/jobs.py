@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.operators import exports, extraction, typed
+from chainlake.operators import exports, extraction, schemas, typed
 from chainlake.operators.blocks import bucket_days, final_blocks, sealed_range
 from chainlake.plans import (
     archive,
@@ -21,13 +22,16 @@ from chainlake.plans import (
     logs,
     owners,
     register,
+    rejects,
     repair,
     views,
+    warehouse,
 )
 from chainlake.plans.lake import Lake
 from chainlake.queries.inputs import lake_with_logs, read_events, read_kept_events
 from chainlake.sources.tables import Chain, read_table
 from chainlake.storage.daily import distinct_days
+from chainlake.storage.jdbc import Warehouse
 from chainlake.storage.scratch import materialize
 
 
@@ -116,6 +120,18 @@ def load_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.column_fill(lake.event_store.read(), lake.registry.read())
 
 
+def copy_exports_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw logs, load them into the session's warehouse, and count each table's rows."""
+    target = Warehouse.of_session(spark)
+    lake, days = lake_with_logs(spark, data_dir)
+    with logs.ParsedLogs(lake, days) as parsed:
+        export.write_exports(parsed)
+        export.write_definitions(parsed)
+    loaded = warehouse.copy_days(lake, days, target)
+    schema = pa.schema({"dataset_name": pa.string(), "loaded_rows": pa.int64()})
+    return spark.createDataFrame(pa.table([list(loaded), list(loaded.values())], schema=schema))
+
+
 def evolve_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw logs date after date, and return the log of schema migrations."""
     lake, days = lake_with_logs(spark, data_dir)
@@ -127,7 +143,8 @@ def merge_schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive's fields into the stored registry, and return each field's outcome."""
     lake = Lake.temporary(spark)
     load.commit_registry(lake, read_table(spark, data_dir, "registry_fields"))
-    return load.update_registry(lake, read_kept_events(spark, data_dir)).drop("tag")
+    observed = schemas.observed_fields(read_kept_events(spark, data_dir))
+    return load.update_registry(lake, observed).drop("tag")
 
 
 def register_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +171,17 @@ def run_days_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.publication_report(lake, catalog)
 
 
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the bucket, check those logs and the given ones, and list all that was set aside."""
+    lake, logged = lake_with_logs(spark, data_dir)
+    chain = Chain.read(spark, data_dir)
+    unlogged = set(bucket_days(chain.headers, chain.objects)) - set(logged)
+    extract.extract_days(lake, chain, map(str, unlogged))
+    with logs.ParsedLogs(lake, lake.raw_logs.days()) as parsed:
+        parsed.quarantine()
+    return rejects.all_rejects(lake)
+
+
 def repair_overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refile the archive with each block under one date only, and read it back."""
     lake = Lake.temporary(spark)

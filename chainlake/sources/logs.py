@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.text import as_cell, empty_as_null, tab_line
@@ -11,6 +11,13 @@ from chainlake.sources.tables import EVENT_COLUMNS
 _MAY_BE_EMPTY = ("authorizers", "payload")
 
 
+def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``(file_date, line)`` rows of a folder of logs named ``YYYY-MM-DD.tsv``."""
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="????-??-??.tsv")
+    file_date = F.substring("_metadata.file_name", 1, 10).cast("date")
+    return lines.select(file_date.alias("file_date"), F.col("value").alias("line"))
+
+
 def format_lines(events: DataFrame) -> DataFrame:
     """Raw events as ``(file_date, line)``. No cell can break its line or spill into the next."""
     cells = F.array(*(as_cell(F.col(name).cast("string")) for name in EVENT_COLUMNS))

@@ -57,7 +57,10 @@ class Chain:
     transactions: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Chain:
-        """Open the three tables in ``data_dir``."""
-        names = ("block_headers", "block_objects", "chain_transactions")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
+    def read(cls, spark: SparkSession, data_dir: str, objects: DataFrame | None = None) -> Chain:
+        """Open the tables in ``data_dir``, optionally with ``objects`` from somewhere else."""
+        return cls(
+            read_table(spark, data_dir, "block_headers"),
+            read_table(spark, data_dir, "block_objects") if objects is None else objects,
+            read_table(spark, data_dir, "chain_transactions"),
+        )

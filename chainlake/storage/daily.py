@@ -9,9 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from chainlake.session import overridden
 from chainlake.storage import files
 from chainlake.storage.frames import conform, read_folders
 
+# Creating a file takes time however small it is, so few bytes are no reason to use few tasks.
+_KEEP_ALL_CORES_WRITING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
 
 def distinct_days(rows: DataFrame, column: str = "file_date") -> list[date]:
     """The dates in a column, rising. The calendar bounds their number."""
@@ -67,18 +71,19 @@ class DailyTable:
         if new_days:
             self._write_new(rows.where(day_column.isin(new_days)))
         for day in sorted(set(days) - set(new_days)):
-            writer = self._writer(rows.where(day_column == day).drop(self.day_column), [], "static")
-            writer.save(f"{self.path}/{self._folder(day)}")
+            own_rows = rows.where(day_column == day).drop(self.day_column)
+            self._write(own_rows, f"{self.path}/{self._folder(day)}", [], "static")
 
     def _write_new(self, rows: DataFrame) -> None:
-        self._writer(rows, [self.day_column], "dynamic").save(self.path)
+        self._write(rows, self.path, [self.day_column], "dynamic")
 
-    def _writer(self, rows: DataFrame, folders: list[str], mode: str) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, path: str, folders: list[str], mode: str) -> None:
         folders = [*folders, self.split_by] if self.split_by else folders
         if self.rebalance:
             rows = rows.hint("rebalance", *folders)
         writer = rows.write.format(self.file_format).mode("overwrite").partitionBy(*folders)
-        return writer.options(partitionOverwriteMode=mode, lineSep="\n")
+        with overridden(self.spark, _KEEP_ALL_CORES_WRITING):
+            writer.options(partitionOverwriteMode=mode, lineSep="\n").save(path)
 
     def _folder(self, day: date) -> str:
         return f"{self.day_column}={day.isoformat()}"

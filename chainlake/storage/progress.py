@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 from chainlake.storage import files
 
+# Jobs record their steps under a run id. This one is used until dates have to be done again.
+FIRST_RUN = "first"
+
 
 @dataclass(frozen=True)
 class Progress:
