@@ -34,7 +34,7 @@ from chainlake.queries import chain, graphs, jobs, models, payloads, reports, sc
 from chainlake.session import build_session
 from chainlake.sources.logs import read_log_files
 from chainlake.sources.objects import read_bucket
-from chainlake.sources.tables import SCHEMAS, Chain, read_table
+from chainlake.sources.tables import RECORD_TABLES, SCHEMAS, Chain, read_table, read_tables
 from chainlake.storage import scratch
 from chainlake.storage.jdbc import Warehouse
 from chainlake.storage.progress import FIRST_RUN
@@ -175,8 +175,7 @@ def _rejects(spark: SparkSession, args: Namespace) -> None:
 @_command("follow-head", "--tables", "--lake", "--max-heights")
 def _follow_head(spark: SparkSession, args: Namespace) -> None:
     """extract from the height checkpoint up to the sealed head"""
-    names = ("block_headers", "block_records", "chain_transactions")
-    tables = (read_table(spark, args.tables, name) for name in names)
+    tables = read_tables(spark, args.tables, *RECORD_TABLES)
     incremental.extract_new_heights(Lake(spark, args.lake), *tables, args.max_heights)
 
 

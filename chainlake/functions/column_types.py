@@ -150,6 +150,6 @@ def misfit_sql(value: str, tag: str) -> str:
 
     def reason(kind: ColumnType) -> str:
         return f"""CASE WHEN NOT {kind.matches_sql(value)} THEN 'malformed'
-                        WHEN {kind.cast_sql(value)} IS NULL THEN 'out_of_range' END"""
+                        WHEN try_cast({value} AS {kind.spark}) IS NULL THEN 'out_of_range' END"""
 
     return f"if({value} IS NULL, NULL, {by_tag_sql(tag, reason)})"

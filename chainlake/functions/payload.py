@@ -43,7 +43,10 @@ _COMPACT_PAYLOAD = (
     rf'"fields":\[{_COMPACT_ENTRY}(?:,{_COMPACT_ENTRY})*+\]\}}\}}\z'
 )
 _IS_COMPACT = f"payload RLIKE {sql_literal(_COMPACT_PAYLOAD)}"
-_ENTRY_START = '{"name":"'
+_ENTRY_TEXT = r'\{"name":"([^}]*+)'
+
+# A `value` key with a non-empty, well-formed string.
+_STRING_VALUE = r'"value": ?"(?:[^"\\\p{Cntrl}]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})++"'
 
 # Names and values are variants, because a string column cannot tell `true` from `"true"`.
 _DOCUMENT_SCHEMA = (
@@ -68,24 +71,24 @@ def _quoted_from_end(piece: str, quotes: int) -> str:
 
 
 def _compact_value(piece: str) -> str:
-    """SQL for the value in the text of one compact entry, which ends ``"value":"..."}}``."""
-    return f"""if(contains({piece}, '"}}') AND NOT contains({piece}, '""}}'),
+    """SQL for the value in the text of a compact entry, cut off before its closing braces."""
+    return f"""if(endswith({piece}, '"') AND NOT endswith({piece}, '""'),
                   {_quoted_from_end(piece, 2)}, NULL)"""
 
 
 def _compact_entries() -> str:
-    separator = sql_literal("\\" + _ENTRY_START)
-    pieces = f"slice(split(payload, {separator}), 2, octet_length(payload))"
+    pieces = f"regexp_extract_all(payload, {sql_literal(_ENTRY_TEXT)})"
     return f"""transform({pieces}, piece -> named_struct(
         'name', substring_index(piece, '"', 1),
         'optional', contains(piece, '{{"type":"Optional"'),
-        'tag', if(contains(piece, '"}}'), {_quoted_from_end("piece", 6)}, '{NO_TAG}'),
+        'tag', if(endswith(piece, '"'), {_quoted_from_end("piece", 6)}, '{NO_TAG}'),
         'value', {_compact_value("piece")},
-        'empty', contains(piece, '""}}')))"""
+        'empty', endswith(piece, '""')))"""
 
 
 def _json_string(variant: str) -> str:
-    return f"if(schema_of_variant({variant}) = 'STRING', CAST({variant} AS string), NULL)"
+    """SQL for a variant's text if it is a JSON string, the only kind that converts to bytes."""
+    return f"string(try_cast({variant} AS binary))"
 
 
 def _parsed_entries(keep_nested: bool = False) -> str:
@@ -139,9 +142,10 @@ def payload_fields(field_names: Mapping[str, str]) -> Column:
     """
 
     def from_text(name: str) -> str:
-        start = sql_literal(f'{_ENTRY_START}{name}"')
-        piece = f"substring_index(substring_index(payload, {start}, -1), '{_ENTRY_START}', 1)"
-        return f"if(contains(payload, {start}), {_let('piece', piece, _compact_value('piece'))}, NULL)"
+        start = sql_literal(f'{{"name":"{name}"')
+        piece = f"substring_index(substring_index(payload, {start}, -1), '}}', 1)"
+        value = _let("piece", piece, _compact_value("piece"))
+        return f"if(contains(payload, {start}), {value}, NULL)"
 
     def from_entries(name: str) -> str:
         return f"try_element_at(filter(kept, one -> one.name = {sql_literal(name)}), -1).value"
@@ -157,6 +161,19 @@ def payload_fields(field_names: Mapping[str, str]) -> Column:
            transform({kept}, kept -> {row(from_entries)}))""")
 
 
+def is_compact() -> Column:
+    """Whether the ``payload`` column has the compact form, which proves that it is kept."""
+    return F.expr(f"coalesce({_IS_COMPACT}, false)")
+
+
+def payload_shape() -> Column:
+    """The ``payload`` column with a placeholder for each non-empty string value.
+
+    Readability, names, tags and nulls all stay as they were, and most events of a type become equal.
+    """
+    return F.regexp_replace("payload", _STRING_VALUE, '"value":"x"')
+
+
 def last_entries(entries: str = "entries") -> Column:
     """The fields among some entries: of a repeated name, only the last entry."""
     return F.expr(f"""

@@ -34,13 +34,12 @@ def segment_accounts(events: DataFrame, folder: str, segments: int = 5, seed: in
     """
     accounts = materialize(activity_counts(events))
     point = array_to_vector(F.array(*map(F.log, COUNTS)))
-    if accounts.isEmpty():
+    points = materialize(accounts.groupBy(*COUNTS).count()).withColumn("features", point)
+    k = min(segments, points.count())
+    if k < 2:
         assigned = accounts.withColumn("segment", F.lit(0))
     else:
-        points = materialize(accounts.groupBy(*COUNTS).count()).withColumn("features", point)
-        k_means = KMeans(
-            k=segments, seed=seed, maxIter=100, weightCol="count", predictionCol="segment"
-        )
+        k_means = KMeans(k=k, seed=seed, maxIter=100, weightCol="count", predictionCol="segment")
         assigned = k_means.fit(points).transform(accounts.withColumn("features", point))
     centres = (F.avg(F.log(name)).alias(f"log_{name}") for name in COUNTS)
     summary = assigned.groupBy("segment").agg(F.count("*").alias("size"), *centres)

@@ -36,11 +36,6 @@ def fetch_records(blocks: DataFrame, objects: DataFrame) -> DataFrame:
     return decode_objects(present).unionByName(absent, allowMissingColumns=True)
 
 
-def without_payloads(records: DataFrame) -> DataFrame:
-    """Fetched records cut down to the transaction ids, which is all that the accounting needs."""
-    return records.withColumn("events", F.expr("transform(events, event -> struct(event.tx_id))"))
-
-
 def extracted_events(records: DataFrame, transactions: DataFrame, legacy: bool = False) -> DataFrame:
     """The raw events of fetched records.
 

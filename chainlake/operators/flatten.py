@@ -6,16 +6,18 @@ filter on its result, and each copy would parse the payload again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.functions.column_types import sql_type
 from chainlake.functions.dates import utc_date
 from chainlake.functions.payload import (
+    is_compact,
     last_entries,
     packed_values,
     payload_entries,
     payload_fields,
+    payload_shape,
 )
 from chainlake.sources.logs import parse_lines
 
@@ -33,10 +35,13 @@ FLAT_COLUMNS = (
 )
 
 
+def _parse(rows: DataFrame, keep_nested: bool = False) -> DataFrame:
+    return rows.select("*", F.explode(F.array(payload_entries(keep_nested))).alias("entries"))
+
+
 def with_entries(events: DataFrame, keep_nested: bool = False) -> DataFrame:
     """Add ``event_date`` and the payload's ``entries``, which are null if it is unreadable."""
-    entries = F.explode(F.array(payload_entries(keep_nested))).alias("entries")
-    return events.select("*", entries).withColumn("event_date", utc_date())
+    return _parse(events, keep_nested).withColumn("event_date", utc_date())
 
 
 def only_kept(parsed: DataFrame) -> DataFrame:
@@ -49,6 +54,25 @@ def kept_events(events: DataFrame, keep_nested: bool = False) -> DataFrame:
     return only_kept(with_entries(events, keep_nested))
 
 
+def dropped_events(events: DataFrame) -> DataFrame:
+    """The raw events that are not kept: their ``entries`` are null or, if fieldless, empty."""
+    return _parse(events.where(~is_compact())).where("entries IS NULL OR size(entries) = 0")
+
+
+def kept_shapes(events: DataFrame, *keys: Column | str) -> DataFrame:
+    """Kept events with their values blanked out, one row per event type, ``keys`` and shape.
+
+    Each has ``entries``, ``row_count``, ``first_time`` and ``last_time``. Questions about schemas
+    should start here: equal shapes are merged within each task, and each is parsed only once.
+    """
+    shapes = events.groupBy("event_type", *keys, payload_shape().alias("payload")).agg(
+        F.count("*").alias("row_count"),
+        F.min("block_time").alias("first_time"),
+        F.max("block_time").alias("last_time"),
+    )
+    return only_kept(_parse(shapes)).drop("payload")
+
+
 def with_fields(events: DataFrame, **field_names: str) -> DataFrame:
     """The kept events with a text column per keyword, holding the value of the field it names."""
     return events.select("*", F.inline(payload_fields(field_names)))

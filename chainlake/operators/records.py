@@ -25,16 +25,19 @@ def active_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     return with_headers(records.where(F.col("error").isNull()), headers).where(is_active())
 
 
+def without_payloads(records: DataFrame) -> DataFrame:
+    """Records whose events have just their transaction and type, so payloads are not even read."""
+    fields = (F.col(f"events.{name}").alias(name) for name in ("tx_id", "event_type"))
+    return records.withColumn("events", F.arrays_zip(*fields))
+
+
 def explode_events(records: DataFrame) -> DataFrame:
-    """One row per event, with its place in the record as ``event_pos`` and its payload as text."""
-    kept = [name for name in records.columns if name != "events"]
-    return records.select(*kept, F.posexplode("events").alias("event_pos", "event")).select(
-        *kept,
-        "event_pos",
-        "event.tx_id",
-        "event.event_type",
-        trim_line_feeds(F.col("event.payload").cast("string")).alias("payload"),
-    )
+    """One row per event, with its place in the record as ``event_pos`` and any payload as text."""
+    numbered = records.select("*", F.posexplode("events").alias("event_pos", "event"))
+    events = numbered.select("*", "event.*").drop("events", "event")
+    if "payload" not in events.columns:
+        return events
+    return events.withColumn("payload", trim_line_feeds(F.col("payload").cast("string")))
 
 
 def with_transactions(events: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.functions.column_types import NO_TAG, merged_tag, sql_type
@@ -17,23 +17,15 @@ from chainlake.functions.payload import signature
 FIELD_KEY = ("event_type", "field_name")
 
 
-def _layout() -> list[Column]:
-    return [F.col("entries.name").alias("names"), F.col("entries.tag").alias("tags")]
-
-
 def layouts(kept: DataFrame, keys: Sequence[str] = ("event_type",)) -> DataFrame:
-    """The distinct sequences of entry ``names`` and ``tags`` within ``keys``."""
-    return kept.select(*keys, *_layout()).distinct()
+    """The distinct sequences of entry ``names`` and ``tags`` of kept events, or of their shapes."""
+    return kept.selectExpr(*keys, "entries.name AS names", "entries.tag AS tags").distinct()
 
 
-def signature_counts(kept: DataFrame) -> DataFrame:
+def signature_counts(shapes: DataFrame) -> DataFrame:
     """Every signature that each event type has had, with how often and when it occurred."""
-    per_layout = kept.groupBy("event_type", *_layout()).agg(
-        F.count("*").alias("row_count"),
-        F.min("block_time").alias("first_time"),
-        F.max("block_time").alias("last_time"),
-    )
-    return per_layout.groupBy("event_type", signature("names", "tags").alias("signature")).agg(
+    layout = signature("entries.name", "entries.tag").alias("signature")
+    return shapes.groupBy("event_type", layout).agg(
         F.sum("row_count").alias("row_count"),
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.operators.flatten import UNREADABLE_PAYLOAD, flat_events, only_kept, with_entries
+from chainlake.operators import flatten
 from chainlake.plans.lake import Lake
 from chainlake.storage.daily import distinct_days
 from chainlake.storage.progress import FIRST_RUN
@@ -42,19 +42,16 @@ def backfill(
 
 
 def _publish(lake: Lake, events: DataFrame, days: Sequence[date]) -> None:
-    unreadable = F.col("entries").isNull()
+    """Flatten without a shuffle or a scratch copy; the few other rows take a cheap second pass."""
+    lake.backfill_events.replace(flatten.flat_events(flatten.kept_events(events)), days)
     with ScratchFolder(lake.spark) as scratch:
-        parsed = scratch.hold(
-            with_entries(events).withColumn("payload", F.when(unreadable, F.col("payload")))
-        )
-        rejects = parsed.where(unreadable).withColumn("reason", F.lit(UNREADABLE_PAYLOAD))
-        tallies = parsed.groupBy("file_date").agg(
-            F.count("*").alias("raw_rows"),
-            F.count_if(F.size("entries") == 0).alias("fieldless_rows"),
-        )
-        lake.backfill_events.replace(flat_events(only_kept(parsed)), days)
+        dropped = scratch.hold(flatten.dropped_events(events))
+        reason = F.lit(flatten.UNREADABLE_PAYLOAD)
+        rejects = dropped.where("entries IS NULL").withColumn("reason", reason)
         lake.backfill_rejects.replace(rejects, days)
-        lake.backfill_tallies.replace(tallies, days)
+        fieldless = dropped.groupBy("file_date").agg(F.count("entries").alias("fieldless_rows"))
+        tallies = events.groupBy("file_date").agg(F.count("*").alias("raw_rows"))
+        lake.backfill_tallies.replace(tallies.join(fieldless, "file_date", "left").fillna(0), days)
 
 
 def backfill_report(lake: Lake) -> DataFrame:

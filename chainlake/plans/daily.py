@@ -51,7 +51,7 @@ def run_days(
         "extract": lambda logs: extract_days(lake, chain, map(str, logs.days)),
         "quarantine": ParsedLogs.quarantine,
         "export": write_exports,
-        "define": write_definitions,
+        "define": lambda logs: write_definitions(lake, logs.days, logs.daily_schemas),
         "load": store_events,
         "register": register,
         "archive": lambda logs: archive_days(lake, logs.days),

@@ -20,8 +20,8 @@ def checkpoints(lake: Lake) -> list[int]:
 
 def extract_new_heights(
     lake: Lake,
-    headers: DataFrame,
     records: DataFrame,
+    headers: DataFrame,
     transactions: DataFrame,
     max_heights: int | None = None,
 ) -> bool:

@@ -18,6 +18,7 @@ from chainlake.operators.extraction import extracted_events, fetch_records
 from chainlake.plans.lake import Lake
 from chainlake.sources.objects import with_block_ids
 from chainlake.sources.tables import Chain
+from chainlake.storage.scratch import ScratchFolder
 
 
 def _next_run(lake: Lake) -> int:
@@ -29,6 +30,10 @@ def merged_events(lake: Lake) -> DataFrame:
     return lake.block_events.read(before=_next_run(lake))
 
 
+def _repaired_blocks(lake: Lake) -> DataFrame:
+    return lake.repaired_blocks.read(before=_next_run(lake))
+
+
 def _merge_blocks(lake: Lake, chain: Chain, blocks: DataFrame, repaired: bool) -> None:
     events = extracted_events(fetch_records(blocks, chain.objects), chain.transactions)
     lake.block_events.append(events.withColumn("repaired", F.lit(repaired)), _next_run(lake))
@@ -45,14 +50,16 @@ def extract_on_time(lake: Lake, chain: Chain, days: Sequence[date]) -> None:
     """
     pending = lake.pending_blocks.read()
     blocks = final_blocks(chain.headers, days).where(has_collections()).select(*pending.columns)
-    blocks = _not_stored(lake, blocks).join(pending, "block_id", "left_anti")
+    was_late = pending.select("block_id").union(_repaired_blocks(lake).select("block_id"))
+    blocks = _not_stored(lake, blocks).join(was_late, "block_id", "left_anti")
     uploads = with_block_ids(chain.objects).select(
         "block_id", utc_date(epoch_seconds("uploaded_at")).alias("upload_date")
     )
-    timed = blocks.join(uploads, "block_id", "left")
     on_time = F.expr("coalesce(upload_date <= file_date, false)")
-    _merge_blocks(lake, chain, timed.where(on_time), repaired=False)
-    lake.pending_blocks.replace(pending.unionByName(timed.where(~on_time).drop("upload_date")))
+    with ScratchFolder(lake.spark) as scratch:
+        timed = scratch.hold(blocks.join(uploads, "block_id", "left"))
+        _merge_blocks(lake, chain, timed.where(on_time), repaired=False)
+        lake.pending_blocks.replace(pending.unionByName(timed.where(~on_time).drop("upload_date")))
 
 
 def repair_pending(lake: Lake, chain: Chain) -> None:
@@ -69,7 +76,7 @@ def repair_report(lake: Lake, days: Sequence[date]) -> DataFrame:
     events = merged_events(lake)
     counted = {
         "first_run_events": events.where("NOT repaired"),
-        "repaired_blocks": lake.repaired_blocks.read(before=_next_run(lake)),
+        "repaired_blocks": _repaired_blocks(lake),
         "repaired_events": events.where("repaired"),
         "pending_blocks": lake.pending_blocks.read(),
     }

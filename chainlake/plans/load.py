@@ -39,10 +39,10 @@ def update_registry(lake: Lake, observed: DataFrame, day: date | None = None) ->
 
 def store_events(logs: ParsedLogs) -> None:
     """Replace the stored events of the logs' dates, and the values that their columns reject."""
-    lake, events = logs.lake, typed.stored_events(logs.kept)
+    lake = logs.lake
     fields = update_registry(lake, logs.daily_schemas, max(logs.days, default=None))
-    lake.event_store.replace(events, logs.days)
-    lake.cast_rejects.replace(typed.cast_rejects(events, fields), logs.days)
+    lake.event_store.replace(typed.stored_events(logs.kept), logs.days)
+    lake.cast_rejects.replace(typed.cast_rejects(logs.kept, fields), logs.days)
 
 
 def load_days(lake: Lake, days: Sequence[date]) -> None:

@@ -6,6 +6,8 @@ import hashlib
 import logging
 import re
 
+from pyspark.sql import DataFrame, SparkSession
+
 from chainlake.functions.text import quote_name, sql_literal
 from chainlake.operators.typed import event_tables, select_list
 from chainlake.plans.lake import Lake
@@ -14,6 +16,9 @@ from chainlake.storage import files
 
 _log = logging.getLogger(__name__)
 
+# Names come from the chain, so `${...}` inside one must not be expanded.
+_LITERAL_NAMES = {"spark.sql.variable.substitute": "false"}
+
 
 def _store_name(lake: Lake) -> str:
     return f"event_store_{hashlib.sha256(lake.root.encode()).hexdigest()[:12]}"
@@ -49,8 +54,7 @@ def publish_tables(lake: Lake, database: str | None = None) -> list[str]:
     """
     store = _catalog_store(lake, database) if database else _temporary_store(lake)
     published = []
-    # Names come from the chain, so `${...}` inside one must not be expanded.
-    with overridden(lake.spark, {"spark.sql.variable.substitute": "false"}):
+    with overridden(lake.spark, _LITERAL_NAMES):
         for table in event_tables(lake.registry.read()):
             name = table.dataset_name
             view = f"TEMPORARY VIEW {quote_name(name)}"
@@ -64,3 +68,10 @@ def publish_tables(lake: Lake, database: str | None = None) -> list[str]:
             )
             published.append(name)
     return sorted(published)
+
+
+def open_table(spark: SparkSession, dataset_name: str, database: str | None = None) -> DataFrame:
+    """A published table by its plain name, whatever characters that has."""
+    parts = [database, dataset_name] if database else [dataset_name]
+    with overridden(spark, _LITERAL_NAMES):
+        return spark.table(".".join(map(quote_name, parts)))

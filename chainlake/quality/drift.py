@@ -1,4 +1,4 @@
-"""How do event schemas differ over time and from each other? Every function takes kept events."""
+"""How do event schemas differ over time and from each other? All functions take payload shapes."""
 
 from __future__ import annotations
 
@@ -15,13 +15,12 @@ from chainlake.operators.schemas import layout_fields, layouts
 from chainlake.storage.scratch import materialize
 
 
-def daily_drift(kept: DataFrame) -> DataFrame:
+def daily_drift(daily_shapes: DataFrame) -> DataFrame:
     """Fields ``added``, ``removed`` or ``retagged`` since their event type's previous active day."""
     day = ["event_type", "event_date"]
     tags = F.array_join(F.sort_array(F.array_remove(F.collect_set("tag"), NO_TAG)), ",")
-    fields = materialize(
-        layout_fields(layouts(kept, day)).groupBy(*day, "field_name").agg(tags.alias("tags"))
-    )
+    sightings = layout_fields(layouts(daily_shapes, day))
+    fields = materialize(sightings.groupBy(*day, "field_name").agg(tags.alias("tags")))
     previous = F.lag("event_date").over(Window.partitionBy("event_type").orderBy("event_date"))
     steps = fields.select(*day).distinct().withColumn("previous_date", previous).dropna()
     after = fields.withColumnRenamed("tags", "new_tags").join(steps, day)
@@ -40,12 +39,10 @@ def daily_drift(kept: DataFrame) -> DataFrame:
     )
 
 
-def positional_misalignment(kept: DataFrame) -> DataFrame:
+def positional_misalignment(shapes: DataFrame) -> DataFrame:
     """How a load by position would fare in tables shaped by each type's very first event."""
     shapes = materialize(
-        kept.groupBy("event_type", F.col("entries.name").alias("names")).agg(
-            F.count("*").alias("rows"), F.min("block_time").alias("first_time")
-        )
+        shapes.selectExpr("event_type", "entries.name AS names", "row_count", "first_time")
     )
     founding = F.min(F.struct("first_time", F.array_join("names", ","), "names"))["names"]
     tables = shapes.groupBy("event_type").agg(F.array_distinct(founding).alias("columns"))
@@ -55,7 +52,7 @@ def positional_misalignment(kept: DataFrame) -> DataFrame:
         .otherwise("shifted_rows")
     )
     counts = (
-        F.sum(F.when(fit == name, F.col("rows")).otherwise(0)).alias(name)
+        F.sum(F.when(fit == name, F.col("row_count")).otherwise(0)).alias(name)
         for name in ("aligned_rows", "wrong_width_rows", "shifted_rows")
     )
     return (
@@ -65,13 +62,13 @@ def positional_misalignment(kept: DataFrame) -> DataFrame:
     )
 
 
-def similar_schemas(kept: DataFrame, threshold: Fraction = Fraction(3, 5)) -> DataFrame:
+def similar_schemas(shapes: DataFrame, threshold: Fraction = Fraction(3, 5)) -> DataFrame:
     """Pairs of event types of different contracts whose lower-cased field names mostly agree.
 
     Contracts that follow one standard have the very same fields. Each distinct field set is
     therefore compared just once, and its event types are only put back into the result.
     """
-    names = layouts(kept).select("event_type", F.explode("names").alias("name"))
+    names = shapes.select("event_type", F.explode("entries.name").alias("name"))
     types = materialize(
         names.groupBy("event_type")
         .agg(F.sort_array(F.collect_set(F.lower("name"))).alias("fields"))

@@ -1,4 +1,4 @@
-"""What do the columns of the event tables hold? Every function takes kept events."""
+"""What do the columns of the event tables hold?"""
 
 from __future__ import annotations
 
@@ -14,22 +14,19 @@ from chainlake.operators.schemas import FIELD_KEY
 from chainlake.sources.definitions import REQUIRED
 
 
-def required_columns(kept: DataFrame) -> DataFrame:
+def required_columns(shapes: DataFrame) -> DataFrame:
     """Each column's type, with ``NOT NULL`` if it was never absent, null or declared optional."""
-    per_tag = (
-        field_rows(kept, "event_type")
-        .groupBy(*FIELD_KEY, "tag", "is_optional")
+    fields = (
+        field_rows(shapes, "event_type", "row_count")
+        .groupBy(*FIELD_KEY)
         .agg(
-            F.count("*").alias("present"),
-            F.count("field_value").alias("filled"),
-            F.count_if(F.col("field_no") == 0).alias("leading"),
+            F.sum("row_count").alias("present"),
+            F.expr("sum(if(field_value IS NULL, 0, row_count))").alias("filled"),
+            F.expr("sum(if(field_no = 0, row_count, 0))").alias("leading"),
+            F.max("is_optional").alias("ever_optional"),
+            merged_tag().alias("tag"),
         )
     )
-    fields = per_tag.groupBy(*FIELD_KEY).agg(
-        *(F.sum(name).alias(name) for name in ("present", "filled", "leading")),
-        F.max("is_optional").alias("ever_optional"),
-        merged_tag().alias("tag"),
-    )
     # Every event has exactly one leading field, which counts the events without a second scan.
     event_count = F.sum("leading").over(Window.partitionBy("event_type"))
     required = (F.col("filled") == F.col("event_count")) & ~F.col("ever_optional")

@@ -9,21 +9,16 @@ from chainlake.functions import dates, text
 from chainlake.operators import blocks, extraction, records
 from chainlake.quality import chain as audits
 from chainlake.sources import objects
-from chainlake.sources.tables import EVENT_COLUMNS, Chain, read_table
+from chainlake.sources.tables import EVENT_COLUMNS, RECORD_TABLES, Chain, read_table, read_tables
 from chainlake.storage.scratch import materialize
 
 
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
-
-
 def _active_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.active_records(*_tables(spark, data_dir, "block_records", "block_headers"))
+    return records.active_records(*read_tables(spark, data_dir, "block_records", "block_headers"))
 
 
 def _record_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = ("block_records", "block_headers", "chain_transactions")
-    return records.record_events(*_tables(spark, data_dir, *names))
+    return records.record_events(*read_tables(spark, data_dir, *RECORD_TABLES))
 
 
 def _decoded_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +63,7 @@ def block_production_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's blocks that the archive lacks, filed late, filed twice or does not know."""
-    return audits.archive_coverage(*_tables(spark, data_dir, "block_headers", "raw_events"))
+    return audits.archive_coverage(*read_tables(spark, data_dir, "block_headers", "raw_events"))
 
 
 def scan_block_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +107,13 @@ def extraction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every block and event of each date in the bucket."""
     chain = Chain.read(spark, data_dir)
     final = blocks.final_blocks(chain.headers, blocks.bucket_days(chain.headers, chain.objects))
-    fetched = extraction.without_payloads(extraction.fetch_records(final, chain.objects))
+    fetched = records.without_payloads(extraction.fetch_records(final, chain.objects))
     return extraction.reconciliation(materialize(fetched), chain.transactions)
 
 
 def join_blocks_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered record beside its header, redeliveries removed."""
-    paired = records.with_headers(*_tables(spark, data_dir, "block_records", "block_headers"))
+    paired = records.with_headers(*read_tables(spark, data_dir, "block_records", "block_headers"))
     event_count = F.array_size("events").alias("event_count")
     return paired.select("height", "block_id", "collection_count", "block_time", event_count, "error")
 
@@ -154,5 +149,7 @@ def project_raw_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncate_at_missing_tx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that survive the legacy rule of abandoning a block at a failed lookup."""
-    surviving = records.before_first_miss(_record_events(spark, data_dir))
+    delivered, headers, transactions = read_tables(spark, data_dir, *RECORD_TABLES)
+    events = records.record_events(records.without_payloads(delivered), headers, transactions)
+    surviving = records.before_first_miss(events)
     return surviving.select("block_id", "event_pos", "tx_id", "event_type", "proposer", "payer")

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlake.operators.flatten import kept_events
+from chainlake.operators.flatten import kept_events, kept_shapes
 from chainlake.plans.lake import Lake
 from chainlake.plans.logs import import_logs
 from chainlake.sources.tables import read_table
@@ -22,6 +22,11 @@ def read_kept_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_events(read_events(spark, data_dir))
 
 
+def read_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct payload shapes of the archived events."""
+    return kept_shapes(read_events(spark, data_dir))
+
+
 def lake_with_logs(spark: SparkSession, data_dir: str) -> tuple[Lake, list[date]]:
     """A fresh lake that holds the log lines as raw log files, and the dates of those files."""
     lake = Lake.temporary(spark)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chainlake.operators import exports, extraction, schemas, typed
 from chainlake.operators.blocks import bucket_days, final_blocks, sealed_range
+from chainlake.operators.records import without_payloads
 from chainlake.plans import (
     archive,
     daily,
@@ -28,8 +29,8 @@ from chainlake.plans import (
     warehouse,
 )
 from chainlake.plans.lake import Lake
-from chainlake.queries.inputs import lake_with_logs, read_events, read_kept_events
-from chainlake.sources.tables import Chain, read_table
+from chainlake.queries.inputs import lake_with_logs, read_events, read_shapes
+from chainlake.sources.tables import RECORD_TABLES, Chain, read_table, read_tables
 from chainlake.storage.daily import distinct_days
 from chainlake.storage.jdbc import Warehouse
 from chainlake.storage.scratch import materialize
@@ -47,7 +48,7 @@ def extraction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, chain = Lake.temporary(spark), Chain.read(spark, data_dir)
     days = bucket_days(chain.headers, chain.objects)
     records = extraction.fetch_records(final_blocks(chain.headers, days), chain.objects)
-    records = materialize(extraction.without_payloads(records))
+    records = materialize(without_payloads(records))
     lake.extraction_rejects.replace(extraction.rejects(records, chain.transactions), days)
     return lake.extraction_rejects.read().drop("file_date")
 
@@ -55,8 +56,7 @@ def extraction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_to_sealed_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up with the sealed head in runs of half the chain, and count each height's events."""
     lake = Lake.temporary(spark)
-    names = ("block_headers", "block_records", "chain_transactions")
-    headers, records, transactions = (read_table(spark, data_dir, name) for name in names)
+    records, headers, transactions = read_tables(spark, data_dir, *RECORD_TABLES)
     lowest, head = sealed_range(headers)
     step = 1 if head is None else (head - lowest) // 2 + 1
     while incremental.extract_new_heights(lake, headers, records, transactions, step):
@@ -126,7 +126,7 @@ def copy_exports_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, days = lake_with_logs(spark, data_dir)
     with logs.ParsedLogs(lake, days) as parsed:
         export.write_exports(parsed)
-        export.write_definitions(parsed)
+        export.write_definitions(lake, days, parsed.daily_schemas)
     loaded = warehouse.copy_days(lake, days, target)
     schema = pa.schema({"dataset_name": pa.string(), "loaded_rows": pa.int64()})
     return spark.createDataFrame(pa.table([list(loaded), list(loaded.values())], schema=schema))
@@ -143,7 +143,7 @@ def merge_schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive's fields into the stored registry, and return each field's outcome."""
     lake = Lake.temporary(spark)
     load.commit_registry(lake, read_table(spark, data_dir, "registry_fields"))
-    observed = schemas.observed_fields(read_kept_events(spark, data_dir))
+    observed = schemas.observed_fields(read_shapes(spark, data_dir))
     return load.update_registry(lake, observed).drop("tag")
 
 

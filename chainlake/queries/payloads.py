@@ -10,14 +10,13 @@ from chainlake.operators import flatten
 from chainlake.operators.nested import nested_leaves
 from chainlake.quality import fields, samples
 from chainlake.queries.inputs import read_events, read_kept_events
-from chainlake.sources.logs import parse_lines
-from chainlake.sources.tables import EVENT_COLUMNS, read_table
+from chainlake.sources.logs import good_lines
+from chainlake.sources.tables import read_table
 
 
 def scan_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the raw logs, in their eight typed columns."""
-    lines = parse_lines(read_table(spark, data_dir, "log_lines"))
-    return lines.where("reason IS NULL").select("file_date", *EVENT_COLUMNS)
+    return good_lines(read_table(spark, data_dir, "log_lines"))
 
 
 def drop_fieldless_events(spark: SparkSession, data_dir: str) -> DataFrame:

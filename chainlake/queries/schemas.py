@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainlake.analytics.events import PURCHASED
-from chainlake.functions import column_types, names
+from chainlake.functions import column_types, dates, names
 from chainlake.operators import flatten, naming, schemas, typed
 from chainlake.operators.typed import TableColumn
 from chainlake.quality import drift, fields
-from chainlake.queries.inputs import read_events, read_kept_events
+from chainlake.queries.inputs import read_events, read_kept_events, read_shapes
 from chainlake.sources import definitions
 from chainlake.sources.tables import read_table
 from chainlake.storage.scratch import materialize
@@ -27,20 +28,20 @@ PURCHASE_COLUMNS = (
 
 def distinct_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field layout that each event type has had, with how often and when."""
-    return schemas.signature_counts(read_kept_events(spark, data_dir))
+    return schemas.signature_counts(read_shapes(spark, data_dir))
 
 
 def dedupe_field_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position and tag that a field has had, once repeated names are collapsed."""
-    layouts = schemas.layouts(read_kept_events(spark, data_dir))
+    layouts = schemas.layouts(read_shapes(spark, data_dir))
     collapsed = schemas.layout_fields(layouts).withColumnRenamed("position", "field_pos")
     return collapsed.select(*schemas.FIELD_KEY, "field_pos", "tag").distinct()
 
 
 def map_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every type tag in use, with its warehouse and Spark type and its number of entries."""
-    tags = read_kept_events(spark, data_dir).selectExpr("explode(entries.tag) AS tag")
-    counted = tags.groupBy("tag").count().withColumnRenamed("count", "entry_count")
+    tags = read_shapes(spark, data_dir).selectExpr("explode(entries.tag) AS tag", "row_count")
+    counted = tags.groupBy("tag").agg(F.sum("row_count").alias("entry_count"))
     return counted.withColumns(
         {"sql_type": column_types.sql_type(), "spark_type": column_types.spark_type()}
     )
@@ -48,7 +49,7 @@ def map_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_event_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ordered, typed schema per event type."""
-    return schemas.resolve_schemas(read_kept_events(spark, data_dir)).select(
+    return schemas.resolve_schemas(read_shapes(spark, data_dir)).select(
         *schemas.FIELD_KEY,
         "ordinal",
         column_types.sql_type().alias("sql_type"),
@@ -58,13 +59,13 @@ def resolve_event_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A column name for every field that clashes with neither the envelope nor another field."""
-    layouts = schemas.layouts(read_kept_events(spark, data_dir))
+    layouts = schemas.layouts(read_shapes(spark, data_dir))
     return naming.column_names(schemas.layout_fields(layouts))
 
 
 def assign_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A unique table, export object and dataset name for every event type."""
-    tables = naming.table_names(flatten.with_fields(read_events(spark, data_dir)))
+    tables = naming.table_names(read_shapes(spark, data_dir))
     return tables.withColumns(
         {"object_name": names.object_name("table_name"), "dataset_name": names.dataset_name()}
     )
@@ -77,29 +78,29 @@ def typed_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload value that its column cannot hold."""
-    kept = read_kept_events(spark, data_dir)
-    registry = materialize(schemas.observed_fields(kept))
-    return typed.cast_rejects(typed.stored_events(kept), registry).drop("file_date")
+    registry = materialize(schemas.observed_fields(read_shapes(spark, data_dir)))
+    return typed.cast_rejects(read_kept_events(spark, data_dir), registry).drop("file_date")
 
 
 def infer_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload columns that can safely be declared NOT NULL."""
-    return fields.required_columns(read_kept_events(spark, data_dir))
+    return fields.required_columns(read_shapes(spark, data_dir))
 
 
 def schema_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an event type gained, lost or retagged a field."""
-    return drift.daily_drift(read_kept_events(spark, data_dir))
+    day = dates.utc_date().alias("event_date")
+    return drift.daily_drift(flatten.kept_shapes(read_events(spark, data_dir), day))
 
 
 def positional_misalignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events a load by position would put into the wrong columns."""
-    return drift.positional_misalignment(read_kept_events(spark, data_dir))
+    return drift.positional_misalignment(read_shapes(spark, data_dir))
 
 
 def similar_event_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event types of different contracts with nearly the same fields."""
-    return drift.similar_schemas(read_kept_events(spark, data_dir))
+    return drift.similar_schemas(read_shapes(spark, data_dir))
 
 
 def table_names_from_ddl(spark: SparkSession, data_dir: str) -> DataFrame:

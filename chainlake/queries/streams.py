@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlake.queries.inputs import read_events
-from chainlake.sources.tables import read_table
+from chainlake.sources.tables import RECORD_TABLES, read_table, read_tables
 from chainlake.storage.scratch import ScratchFolder
 from chainlake.streaming import ingest, monitors, sessions
 from chainlake.streaming.feeds import Recording, replay
@@ -19,8 +19,7 @@ def stream_flatten_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Execution records joined to transactions as both arrive."""
-    names = ("block_headers", "block_records", "chain_transactions")
-    headers, records, transactions = (read_table(spark, data_dir, name) for name in names)
+    records, headers, transactions = read_tables(spark, data_dir, *RECORD_TABLES)
     job = ingest.ExtractRecords(spark, ScratchFolder(spark).path, headers)
     return replay(job, Recording(records), Recording(transactions))
 

@@ -50,10 +50,13 @@ def _read_item(data: bytes, at: int) -> tuple[Any, int]:
     if major == _MAP:
         pairs = {}
         for _ in range(size):
-            key, at = _read_item(data, at)
-            value, at = _read_item(data, at)
-            if isinstance(key, str):
-                pairs[key] = value
+            key_size = data[at] - (_TEXT << 5)
+            if 0 <= key_size < 24:
+                # Nearly every key is a short text, and reading it here saves a call.
+                key, at = data[at + 1 : at + 1 + key_size].decode(), at + 1 + key_size
+            else:
+                key, at = _read_item(data, at)
+            pairs[key if isinstance(key, str) else None], at = _read_item(data, at)
         return pairs, at
     if major == _ARRAY:
         items = []

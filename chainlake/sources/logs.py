@@ -48,3 +48,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             "reason": reason,
         }
     ).drop("cells")
+
+
+def good_lines(lines: DataFrame) -> DataFrame:
+    """The well-formed lines as raw events with their ``file_date``. Payloads are not checked."""
+    return parse_lines(lines).where("reason IS NULL").select("file_date", *EVENT_COLUMNS)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +21,21 @@ cloudpickle.register_pickle_by_value(cbor)
 
 
 def read_bucket(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of objects in the shape of the ``block_objects`` table."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.substring_index("path", "/", -1).alias("object_name"),
-            "content",
-            F.col("modificationTime").alias("uploaded_at"),
-        )
+    """A folder of objects in the shape of the ``block_objects`` table.
+
+    Spark lists empty files but gives no row for them, which would pass them off as absent. They
+    are added from the listing, without an upload time.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    filled = files.select(
+        F.substring_index("path", "/", -1).alias("object_name"),
+        "content",
+        F.col("modificationTime").alias("uploaded_at"),
     )
+    names = pa.array((unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()), pa.string())
+    listed = spark.createDataFrame(pa.table({"object_name": names}))
+    empty = listed.join(filled, "object_name", "left_anti").withColumn("content", F.lit(b""))
+    return filled.unionByName(empty, allowMissingColumns=True)
 
 
 def is_block_object() -> Column:

@@ -42,12 +42,20 @@ SCHEMAS = {
     ),
 }
 
+# What extraction reads when execution records are delivered already decoded.
+RECORD_TABLES = ("block_records", "block_headers", "chain_transactions")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables of ``data_dir``."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 @dataclass(frozen=True)
 class Chain:
     """What extraction reads: block headers, the bucket of execution objects and transactions."""

@@ -22,7 +22,8 @@ from chainlake.storage import files
 _application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder or, on a single machine without one, a new temporary one."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
@@ -36,7 +37,7 @@ def _shared_root(spark: SparkSession) -> str:
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context not in _application_folders:
-        _application_folders[context] = f"{_shared_root(spark)}/chainlake-{uuid.uuid4().hex}"
+        _application_folders[context] = f"{shared_root(spark)}/chainlake-{uuid.uuid4().hex}"
     return _application_folders[context]
 
 

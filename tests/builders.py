@@ -47,7 +47,8 @@ def restyled(text: str) -> str:
 
 def texts(**values: str | None) -> str:
     """A payload of text fields, in which None gives an empty optional."""
-    return payload(*((n, optional(None) if v is None else node("String", v)) for n, v in values.items()))
+    nodes = (optional(None) if text is None else node("String", text) for text in values.values())
+    return payload(*zip(values, nodes))
 
 
 def event(event_type: str = "A.1.Shop.Sold", body: str | None = None, **cells: Any) -> dict:

@@ -1,14 +1,18 @@
-"""Comparing Spark results with DuckDB's, and finding the test tables."""
+"""Finding the test tables, comparing results, and stopping jobs half-way."""
 
 from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from chainlake.sources.tables import SCHEMAS
@@ -19,6 +23,25 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def stopped_at(owner: object, name: str, after_calls: int = 0) -> Iterator[None]:
+    """Make the block die when it calls ``owner.name``, once ``after_calls`` calls have passed."""
+    original, calls = getattr(owner, name), iter(range(after_calls))
+
+    def stop(*args: Any, **kwargs: Any) -> Any:
+        if next(calls, None) is None:
+            raise RuntimeError("stopped by the test")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def data_files(folder: Path | str) -> list[Path]:
+    """The data files anywhere under a folder."""
+    return sorted(Path(folder).rglob("part-*"))
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each input table in ``folder``."""
     connection = duckdb.connect()
