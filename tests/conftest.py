@@ -11,6 +11,7 @@ from chainlake.session import build_session, overridden
 from chainlake.sources.tables import Chain
 from tests.awkward import write_awkward_tables
 from tests.small_chain import write_small_chain
+from tests.support import MANY_TASKS
 
 
 @pytest.fixture(scope="session")
@@ -48,12 +49,7 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 
 @pytest.fixture
 def many_tasks(spark: SparkSession) -> Iterator[None]:
-    """Keep even tiny shuffles spread over several tasks, as they would be on real data."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "7",
-    }
-    with overridden(spark, settings):
+    with overridden(spark, MANY_TASKS):
         yield
 
 

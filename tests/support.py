@@ -17,6 +17,12 @@ from pyspark.sql import DataFrame
 
 from chainlake.sources.tables import SCHEMAS
 
+# Settings that keep even tiny shuffles spread over several tasks, as they would be on real data.
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "7",
+}
+
 
 def data_dir(scale: str) -> str:
     """The folder of the test tables at one scale, such as ``sf0.01``."""

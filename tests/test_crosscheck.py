@@ -1,30 +1,48 @@
 """Every query that has SQL beside it must return what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chainlake.cli import QUERIES
 from chainlake.queries.crosscheck import all_sql
+from chainlake.session import overridden
 from tests.builders import write_tables
-from tests.support import assert_same_table, data_dir, duckdb_over
+from tests.support import MANY_TASKS, assert_same_table, data_dir, duckdb_over
 
 SQL = all_sql()
 
 
-def check(spark, name, folder):
-    expected = duckdb_over(folder).sql(SQL[name]).to_arrow_table()
-    assert_same_table(QUERIES[name](spark, folder).toArrow(), expected)
+@pytest.fixture(scope="module")
+def folders(awkward_dir, tmp_path_factory):
+    empty = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": data_dir("sf0.01"), "awkward": awkward_dir, "empty": empty}
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, name):
-    check(spark, name, data_dir("sf0.001"))
+@pytest.fixture(scope="module")
+def results(spark, folders, request):
+    """The selected queries, run a few at a time because each one leaves most cores idle."""
+
+    def run(name, tables):
+        session = spark.newSession()
+        with overridden(session, MANY_TASKS if tables == "awkward" else {}):
+            return QUERIES[name](session, folders[tables]).toArrow()
+
+    items = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_awkward_tables_spread_over_many_tasks(spark, awkward_dir, many_tasks, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_a_query_matches_its_sql(results, folders, name, tables):
+    expected = duckdb_over(folders[tables]).sql(SQL[name]).to_arrow_table()
+    assert_same_table(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
-def test_queries_without_sql_accept_empty_tables(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+def test_a_query_without_sql_accepts_empty_tables(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
