@@ -59,7 +59,7 @@ def extract_to_sealed_head(spark: SparkSession, data_dir: str) -> DataFrame:
     records, headers, transactions = read_tables(spark, data_dir, *RECORD_TABLES)
     lowest, head = sealed_range(headers)
     step = 1 if head is None else (head - lowest) // 2 + 1
-    while incremental.extract_new_heights(lake, headers, records, transactions, step):
+    while incremental.extract_new_heights(lake, records, headers, transactions, step):
         pass
     return (
         incremental.checkpointed_events(lake)
