@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from chainlake.analytics import events as typed
 from chainlake.analytics.volume import contract_use
-from chainlake.functions.column_types import ADDRESS
 from chainlake.functions.dates import utc_date, week_start
-from chainlake.functions.payload import last_entries
+from chainlake.functions.payload import field_addresses
 from chainlake.functions.text import split_authorizers
-from chainlake.operators.flatten import with_entries
+from chainlake.operators.joins import aggregate_joined
 from chainlake.storage.scratch import materialize
 
 
@@ -45,7 +44,8 @@ def daily_active(events: DataFrame) -> DataFrame:
         .where("active_accounts > 0")
     )
     # The one window without a partition sees a single row per calendar day.
-    return days.withColumn("total_accounts", F.sum("new_accounts").over(Window.orderBy("event_date")))
+    to_date = Window.orderBy("event_date")
+    return days.withColumn("total_accounts", F.sum("new_accounts").over(to_date))
 
 
 def weekly_retention(events: DataFrame) -> DataFrame:
@@ -114,41 +114,34 @@ def onboarding_funnel(events: DataFrame) -> DataFrame:
     )
     stages = reached.select("opened_date", F.lit("opened_accounts").alias("stage"))
     for stage, facts in steps.items():
+        later = facts.select("account", "block_time").join(reached, "account")
+        first = F.min("block_time").alias("since")
         reached = materialize(
-            facts.select("account", "block_time")
-            .join(reached, "account")
-            .where("block_time >= since")
-            .groupBy("account", "opened_date")
-            .agg(F.min("block_time").alias("since"))
+            aggregate_joined(later.where("block_time >= since"), ["account", "opened_date"], first)
         )
         stages = stages.union(reached.select("opened_date", F.lit(stage)))
-    counts = (F.count_if(F.col("stage") == name).alias(name) for name in ("opened_accounts", *steps))
+    names = ("opened_accounts", *steps)
+    counts = (F.count_if(F.col("stage") == name).alias(name) for name in names)
     return stages.groupBy("opened_date").agg(*counts)
 
 
-def field_addresses() -> Column:
-    """The non-null values of a parsed row's fields that are tagged as addresses."""
-
-    def is_address(field: Column) -> Column:
-        return field["tag"].isin(*ADDRESS.tags) & field["value"].isNotNull()
-
-    return F.filter(last_entries(), is_address)["value"]
-
-
 def address_mentions(events: DataFrame) -> DataFrame:
     """How often, and from when to when, each event type mentions an account in each role."""
+
+    def as_account(address: Column | str) -> Column:
+        return typed.account(F.lower(address))
+
     roles = {
-        "proposer": F.array("proposer"),
-        "payer": F.array("payer"),
-        "authorizer": split_authorizers(),
-        "field": field_addresses(),
+        "proposer": F.array(as_account("proposer")),
+        "payer": F.array(as_account("payer")),
+        "authorizer": F.array_distinct(F.transform(split_authorizers(), as_account)),
+        "field": F.array_distinct(F.transform(field_addresses(), as_account)),
     }
-    by_role = F.map_from_arrays(F.lit(list(roles)), F.array(*roles.values()))
-    accounts = F.array_distinct(F.transform("addresses", lambda a: typed.account(F.lower(a))))
     return (
-        with_entries(events)
-        .select("event_type", "block_time", F.explode(by_role).alias("mentioned_as", "addresses"))
-        .withColumn("account", F.explode(accounts))
+        events.select("event_type", "block_time", *(roles[name].alias(name) for name in roles))
+        .unpivot(["event_type", "block_time"], list(roles), "mentioned_as", "accounts")
+        .withColumn("account", F.explode_outer("accounts"))
+        .where("account IS NOT NULL")
         .groupBy("account", "event_type", "mentioned_as")
         .agg(
             F.count("*").alias("event_count"),

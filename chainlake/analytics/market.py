@@ -9,6 +9,7 @@ from chainlake.analytics import events as typed
 from chainlake.analytics.events import DELISTED, LISTED, PURCHASED, market_events
 from chainlake.functions.dates import WEEK, utc_date
 from chainlake.operators import ordered
+from chainlake.operators.joins import aggregate_joined
 from chainlake.storage.scratch import materialize
 
 _ITEM = ["collection", "item_id"]
@@ -46,10 +47,9 @@ def listing_outcomes(events: DataFrame) -> DataFrame:
         market_events(events, PURCHASED, DELISTED)
         .join(listings.select("listing_id", "listed_time"), "listing_id")
         .where("block_time >= listed_time")
-        .groupBy("listing_id", "listed_time")
-        .agg(F.min(closing).alias("closing"))
     )
-    return listings.join(closings, ["listing_id", "listed_time"], "left").select(
+    earliest = aggregate_joined(closings, ["listing_id"], F.min(closing).alias("closing"))
+    return listings.join(earliest, "listing_id", "left").select(
         *listings.columns,
         F.coalesce("closing.outcome", F.lit("open")).alias("outcome"),
         "closing.seconds_open",

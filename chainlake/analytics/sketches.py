@@ -7,11 +7,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlake.analytics.accounts import field_addresses
 from chainlake.analytics.events import token_credits
 from chainlake.analytics.volume import contract_use
 from chainlake.functions.dates import utc_date
-from chainlake.operators.flatten import kept_events
+from chainlake.functions.payload import field_addresses
 from chainlake.operators.ordered import exact_quantiles
 from chainlake.storage.scratch import materialize
 
@@ -95,7 +94,7 @@ def frequent_addresses(events: DataFrame, min_share: Fraction = Fraction(3, 2000
     """
     if min_share < Fraction(1, 1000):
         raise ValueError("shares below 0.1% are within the error of the sketch")
-    mentions = kept_events(events).select(F.explode(field_addresses()).alias("address"))
+    mentions = events.select(F.explode(field_addresses()).alias("address"))
     # Spark cannot merge zero sketches, so one null is added to make sure that there is one.
     mentions = mentions.union(events.sparkSession.sql("SELECT CAST(NULL AS string)"))
     # No more addresses than this can be estimated at the minimum share or above.

@@ -34,7 +34,8 @@ from chainlake.functions.text import sql_literal
 
 NULL_MARKER = "*"
 
-_PLAIN_TEXT = r'"[^"\\}\p{Cntrl}]*+"'
+# A JSON string of printable characters other than a quote, a backslash and a closing brace.
+_PLAIN_TEXT = r'"[\]-|#-\[ !~-\uD7FF]*"'
 _FLAT_NODE = rf'\{{"type":(?!"Optional"){_PLAIN_TEXT},"value":(?:{_PLAIN_TEXT}|true|false)\}}'
 _OPTIONAL_NODE = rf'\{{"type":"Optional","value":(?:null|{_FLAT_NODE})\}}'
 _COMPACT_ENTRY = rf'\{{"name":{_PLAIN_TEXT},"value":(?:{_FLAT_NODE}|{_OPTIONAL_NODE})\}}'
@@ -44,6 +45,11 @@ _COMPACT_PAYLOAD = (
 )
 _IS_COMPACT = f"payload RLIKE {sql_literal(_COMPACT_PAYLOAD)}"
 _ENTRY_TEXT = r'\{"name":"([^}]*+)'
+# A compact entry that holds an address, unless a later entry has the same name.
+_LAST_ADDRESS = (
+    r'(?s)\{"name":("[^"]*"),"value":(?:\{"type":"Optional","value":)?'
+    r'\{"type":"Address","value":"([^"]+)"(?!.*\{"name":\1)'
+)
 
 # A `value` key with a non-empty, well-formed string.
 _STRING_VALUE = r'"value": ?"(?:[^"\\\p{Cntrl}]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})++"'
@@ -124,6 +130,14 @@ def _parsed_entries(keep_nested: bool = False) -> str:
     )
 
 
+def _last_entries(entries: str) -> str:
+    later_names = f"slice({entries}.name, place + 2, size({entries}))"
+    return f"""
+        if(size(array_distinct({entries}.name)) = size({entries}),
+           {entries},
+           filter({entries}, (entry, place) -> NOT array_contains({later_names}, entry.name)))"""
+
+
 def payload_entries(keep_nested: bool = False) -> Column:
     """The entries of the ``payload`` column in order; null if the payload is unreadable.
 
@@ -161,27 +175,41 @@ def payload_fields(field_names: Mapping[str, str]) -> Column:
            transform({kept}, kept -> {row(from_entries)}))""")
 
 
+def field_addresses() -> Column:
+    """The non-null values of the ``payload`` column's fields that are tagged ``Address``."""
+    parsed = _let("entries", _parsed_entries(), _last_entries("entries"))
+    return F.expr(f"""
+        if({_IS_COMPACT},
+           regexp_extract_all(payload, {sql_literal(_LAST_ADDRESS)}, 2),
+           filter({parsed}, one -> one.tag = 'Address' AND one.value IS NOT NULL).value)""")
+
+
 def is_compact() -> Column:
     """Whether the ``payload`` column has the compact form, which proves that it is kept."""
     return F.expr(f"coalesce({_IS_COMPACT}, false)")
 
 
+def is_readable() -> Column:
+    """Whether the ``payload`` column is readable. Compact payloads are not unpacked for this."""
+    return F.expr(f"if({_IS_COMPACT}, true, {_parsed_entries()} IS NOT NULL)")
+
+
+def is_kept() -> Column:
+    """Whether the ``payload`` column is readable and has at least one entry."""
+    return F.expr(f"if({_IS_COMPACT}, true, coalesce(array_size({_parsed_entries()}), 0) > 0)")
+
+
 def payload_shape() -> Column:
     """The ``payload`` column with a placeholder for each non-empty string value.
 
-    Readability, names, tags and nulls all stay as they were, and most events of a type become equal.
+    Readability, names, tags and nulls stay as they were, and most events of a type become equal.
     """
     return F.regexp_replace("payload", _STRING_VALUE, '"value":"x"')
 
 
 def last_entries(entries: str = "entries") -> Column:
     """The fields among some entries: of a repeated name, only the last entry."""
-    return F.expr(f"""
-        if(size(array_distinct({entries}.name)) = size({entries}),
-           {entries},
-           filter({entries}, (entry, place) ->
-               NOT array_contains(slice({entries}.name, place + 2, size({entries})), entry.name)))
-        """)
+    return F.expr(_last_entries(entries))
 
 
 def field_map(entries: str = "entries") -> Column:

@@ -12,7 +12,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.operators.joins import join_summary
 from chainlake.storage.scratch import ScratchFolder, materialize
 
 EDGES_PER_SHARD = 1_000_000

@@ -16,34 +16,35 @@ from chainlake.storage.scratch import materialize
 _PRIOR_USERS = 20
 
 
-def _affinities(members: DataFrame, contracts: DataFrame, neighbours: int) -> DataFrame:
-    """For each ``used`` contract, the contracts that its users favour most over everyone else."""
+def _affinities(members: DataFrame, contracts: DataFrame, penalty: float) -> DataFrame:
+    """For each ``used`` contract, by how much its users favour other contracts over everyone else.
+
+    The surplus share of users is reduced by ``penalty``, so that weak evidence counts for nothing.
+    """
     both_ways = """inline(array(
         named_struct('used', owner_a, 'contract', owner_b),
         named_struct('used', owner_b, 'contract', owner_a)))"""
     surplus = F.expr(f"(shared - used_by * popularity) / (used_by + {_PRIOR_USERS})")
-    strongest_first = Window.partitionBy("used").orderBy(F.desc("affinity"), "contract")
     return (
         intersecting_sets(members)
         .selectExpr(both_ways, "shared")
         .join(contracts.selectExpr("contract AS used", "users AS used_by"), "used")
         .join(contracts, "contract")
-        .withColumn("affinity", surplus)
-        .withColumn("nearness", F.row_number().over(strongest_first))
-        .where((F.col("affinity") > 0) & (F.col("nearness") <= neighbours))
+        .withColumn("affinity", surplus - penalty)
+        .where("affinity > 0")
         .select("used", "contract", "popularity", "affinity")
     )
 
 
 def recommend_contracts(
-    events: DataFrame, folder: str, places: int = 5, neighbours: int = 20
+    events: DataFrame, folder: str, places: int = 5, penalty: float = 0.05
 ) -> DataFrame:
     """The best ``places`` unused contracts for each account, learned from all but the latest week.
 
-    This is an item-based nearest-neighbour model. A contract scores its share of all accounts plus
-    its affinity to each contract in the account's history. Contracts without any affinity score
-    their popularity alone, so looking at just enough of the most popular ones gives the exact top
-    of the ranking, without pairing every account with every contract.
+    This is a sparse item-to-item model. A contract scores its share of all accounts plus its
+    affinity to each contract in the account's history. Contracts without any affinity score their
+    popularity alone, so looking at just enough of the most popular ones gives the exact top of the
+    ranking, without pairing every account with every contract.
     """
     is_training = F.col("block_time") < midnight(holdout_start(events))
     members = audiences(contract_use(events.where(is_training)))
@@ -55,7 +56,7 @@ def recommend_contracts(
             users.withColumn("rarity", -F.col("users")), [], ["rarity", "contract"], "rank"
         ).withColumn("popularity", F.col("users") / accounts.agg(F.count("*")).scalar())
     )
-    model = save_table(_affinities(members, contracts, neighbours), folder, "model")
+    model = save_table(_affinities(members, contracts, penalty), folder, "model")
     related = history.withColumnRenamed("contract", "used").join(model, "used")
     popular = accounts.withColumn(
         "rank", F.explode(F.sequence(F.lit(0), F.col("used_count") + places - 1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.operators.blocks import has_collections, without_object
+from chainlake.operators.blocks import has_collections
 from chainlake.operators.joins import broadcast_if_small
 from chainlake.operators.records import (
     before_first_miss,
@@ -21,6 +21,8 @@ MISSING_TRANSACTION = "missing_transaction"
 
 # A header is about 110 bytes, so this is some 55 MB, or six days at one block per second.
 MAX_BROADCAST_HEADERS = 500_000
+# A hashed transaction id takes about 60 bytes in a broadcast table, so this is some 120 MB.
+MAX_BROADCAST_TRANSACTIONS = 2_000_000
 
 
 def fetch_records(blocks: DataFrame, objects: DataFrame) -> DataFrame:
@@ -32,14 +34,29 @@ def fetch_records(blocks: DataFrame, objects: DataFrame) -> DataFrame:
     blocks = blocks.select("file_date", "height", "block_id", "collection_count")
     contents = with_block_ids(objects).select("block_id", "content")
     present = contents.join(broadcast_if_small(blocks, MAX_BROADCAST_HEADERS), "block_id")
-    absent = without_object(blocks, objects).withColumn("error", F.lit(MISSING_OBJECT))
+    absent = blocks.join(present.select("block_id"), "block_id", "left_anti")
+    absent = absent.withColumn("error", F.lit(MISSING_OBJECT))
     return decode_objects(present).unionByName(absent, allowMissingColumns=True)
 
 
-def extracted_events(records: DataFrame, transactions: DataFrame, legacy: bool = False) -> DataFrame:
+def named_transactions(records: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Cut all of history's transactions down to about those that materialized ``records`` name.
+
+    Transactions have no date to prune by. For a daily run the hashes of the wanted ids are few
+    enough to broadcast, so the other days' transactions are scanned once but never shuffled.
+    """
+    tx_ids = F.explode(F.array_distinct("events.tx_id")).alias("tx_id")
+    hashes = records.where(is_active()).select(tx_ids).select(F.xxhash64("tx_id").alias("wanted"))
+    wanted = broadcast_if_small(hashes, MAX_BROADCAST_TRANSACTIONS)
+    return transactions.join(wanted, F.xxhash64("tx_id") == F.col("wanted"), "left_semi")
+
+
+def extracted_events(
+    records: DataFrame, transactions: DataFrame, legacy: bool = False
+) -> DataFrame:
     """The raw events of fetched records.
 
-    A missing transaction loses only its own events or, by the ``legacy`` rule, the rest of its block.
+    A missing transaction loses its own events or, by the ``legacy`` rule, the rest of its block.
     """
     events = with_transactions(explode_events(records.where(is_active())), transactions)
     return raw_envelope(before_first_miss(events) if legacy else events, "file_date")
@@ -55,7 +72,7 @@ def _unmatched_events(records: DataFrame, transactions: DataFrame) -> DataFrame:
 def rejects(records: DataFrame, transactions: DataFrame) -> DataFrame:
     """A row per block without a record, and per unknown transaction with the events it loses."""
     block = ["file_date", "height", "block_id"]
-    failed = records.where(F.col("error").isNotNull()).select(*block, F.col("error").alias("reason"))
+    failed = records.where("error IS NOT NULL").select(*block, F.col("error").alias("reason"))
     unmatched = (
         _unmatched_events(records, transactions)
         .groupBy(*block, F.lit(MISSING_TRANSACTION).alias("reason"), "tx_id")

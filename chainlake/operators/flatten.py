@@ -13,6 +13,7 @@ from chainlake.functions.column_types import sql_type
 from chainlake.functions.dates import utc_date
 from chainlake.functions.payload import (
     is_compact,
+    is_readable,
     last_entries,
     packed_values,
     payload_entries,
@@ -89,6 +90,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.coalesce("reason", unreadable))
 
 
+def with_faults(lines: DataFrame) -> DataFrame:
+    """Like :func:`check_lines`, but cheaper, for jobs that pass the payloads on as they are."""
+    unreadable = F.when(~is_readable(), UNREADABLE_PAYLOAD)
+    return parse_lines(lines).withColumn("reason", F.coalesce("reason", unreadable))
+
+
 def faulty_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that belong in quarantine."""
     return checked.where(F.col("reason").isNotNull())

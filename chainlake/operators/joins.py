@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,16 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def aggregate_joined(joined: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate the result of a join by ``keys`` that include the join's own.
+
+    A plain ``groupBy`` would run in the join's tasks, which pins a hot key to one of them. Grouping
+    by a struct of the keys lets the join be split, and shuffles only the partial aggregates.
+    """
+    grouped = joined.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    return grouped.select("_keys.*", *grouped.columns[1:])
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     """Count rows of a known width and mark them for broadcast if there are at most ``max_rows``.
 

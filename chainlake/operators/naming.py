@@ -11,50 +11,49 @@ from chainlake.functions.names import base_column_name, base_table_name
 
 # Takes the claims in order; each gets the name it wants, or that name with the first free suffix.
 _GRANT_IN_ORDER = """
-    aggregate(claims, CAST(array() AS array<struct<source: string, name: string, folded: string>>),
-        (granted, claim) -> concat(granted, transform(
-            array(if(
-                array_contains(granted.folded, lower(claim.wanted)),
-                concat(claim.wanted, '_', substring_index(array_except(
-                    transform(sequence(2, size(granted) + 2),
-                              number -> concat(lower(claim.wanted), '_', number)),
-                    granted.folded)[0], '_', -1)),
-                claim.wanted)),
-            name -> named_struct('source', claim.source, 'name', name, 'folded', lower(name)))))
+    aggregate(
+        claims.wanted,
+        CAST(array() AS array<string>),
+        (granted, wanted) -> array_append(granted, if(
+            exists(granted, name -> lower(name) = lower(wanted)),
+            concat(wanted, '_', substring_index(array_except(
+                transform(sequence(2, size(granted) + 2), n -> concat(lower(wanted), '_', n)),
+                transform(granted, name -> lower(name)))[0], '_', -1)),
+            wanted)))
 """
 
 
-def _unique_names(
+def _with_unique_name(
     rows: DataFrame, scope: Sequence[str], source: str, wanted: Column, target: str
 ) -> DataFrame:
-    """One ``target`` name per distinct ``source`` within ``scope``.
+    """Fill in ``target`` for rows that each have a different ``source`` within ``scope``.
 
-    Sources that already have a target keep it. The others choose in code-point order. Who gets a
+    Rows that already have a target keep it. The others choose in code-point order. Who gets a
     name depends on who chose before, but only among names that are equal apart from case and
     numeric suffixes, so each such family of look-alikes is settled on its own.
     """
-    given = F.max(target) if target in rows.columns else F.lit(None).cast("string")
-    sources = rows.groupBy(*scope, source).agg(given.alias("given"))
-    claim = F.struct(
-        F.col("given").isNull().alias("is_new"),
-        F.col(source).alias("source"),
-        F.coalesce("given", wanted).alias("wanted"),
-    )
-    family = F.regexp_replace(F.lower(claim["wanted"]), r"(?:_[0-9]++)++\z", "")
+    given = F.col(target) if target in rows.columns else F.lit(None).cast("string")
+    claimed = F.coalesce(given, wanted)
+    row = F.struct(*rows.drop(target).columns).alias("row")
+    claim = F.struct(given.isNull(), source, claimed.alias("wanted"), row)
+    family = F.regexp_replace(F.lower(claimed), r"(?:_[0-9]++)++\z", "")
+    named = F.arrays_zip("claims.row", F.expr(_GRANT_IN_ORDER))
     return (
-        sources.groupBy(*scope, family.alias("family"))
+        rows.groupBy(*scope, family)
         .agg(F.sort_array(F.collect_list(claim)).alias("claims"))
-        .select(*scope, F.inline(F.expr(_GRANT_IN_ORDER)))
-        .select(*scope, F.col("source").alias(source), F.col("name").alias(target))
+        .select(F.inline(named).alias("row", target))
+        .select("row.*", target)
     )
 
 
 def table_names(rows: DataFrame) -> DataFrame:
-    """``(event_type, table_name)`` for every event type in ``rows``."""
-    return _unique_names(rows, [], "event_type", base_table_name(), "table_name")
+    """``(event_type, table_name)`` for every event type in ``rows``. Given names are kept."""
+    given = F.max("table_name") if "table_name" in rows.columns else F.lit(None).cast("string")
+    types = rows.groupBy("event_type").agg(given.alias("table_name"))
+    return _with_unique_name(types, [], "event_type", base_table_name(), "table_name")
 
 
-def column_names(fields: DataFrame, keys: Sequence[str] = ("event_type",)) -> DataFrame:
-    """A ``column_name`` per field within ``keys``, clear of the envelope and the other fields."""
+def with_column_names(fields: DataFrame, keys: Sequence[str] = ("event_type",)) -> DataFrame:
+    """Add a ``column_name`` to distinct fields, clear of the envelope and the others of ``keys``."""
     wanted = base_column_name(F.col("field_name"))
-    return _unique_names(fields, keys, "field_name", wanted, "column_name")
+    return _with_unique_name(fields, keys, "field_name", wanted, "column_name")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.functions.column_types import NO_TAG
+from chainlake.functions.payload import is_compact
+from chainlake.operators.flatten import kept_events
 from chainlake.sources import leaves
 
 # Sending the walker with its tasks means that executors need not have this package installed.
@@ -18,15 +20,18 @@ _SCHEMA = (
 )
 
 
-def nested_leaves(kept: DataFrame) -> DataFrame:
+def nested_leaves(events: DataFrame) -> DataFrame:
     """One row per leaf, at any depth, of every entry that has no flat value.
 
-    Paths read like ``traits[0].key`` or ``terms.fee``. Only payloads with such an entry are handed
-    to Python, and nothing is shuffled.
+    Paths read like ``traits[0].key`` or ``terms.fee``. The only leaves that a compact payload can
+    have are booleans, so most are never unpacked. Only payloads with such an entry are handed to
+    Python, and nothing is shuffled.
     """
+    has_boolean = F.col("payload").contains(":true}") | F.col("payload").contains(":false}")
     places = F.transform("entries", lambda entry, place: F.when(entry["tag"] == NO_TAG, place))
     return (
-        kept.where(F.array_contains("entries.tag", NO_TAG))
+        kept_events(events.where(has_boolean | ~is_compact()))
+        .where(F.array_contains("entries.tag", NO_TAG))
         .select("tx_id", "event_type", "payload", F.array_compact(places).alias("positions"))
         .mapInArrow(leaves.leaf_batches, _SCHEMA)
         .select("tx_id", "event_type", F.inline("leaves"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chainlake.operators import flatten
 from chainlake.plans.lake import Lake
+from chainlake.session import run_together
 from chainlake.storage.daily import distinct_days
 from chainlake.storage.progress import FIRST_RUN
 from chainlake.storage.scratch import ScratchFolder
@@ -43,7 +44,15 @@ def backfill(
 
 def _publish(lake: Lake, events: DataFrame, days: Sequence[date]) -> None:
     """Flatten without a shuffle or a scratch copy; the few other rows take a cheap second pass."""
-    lake.backfill_events.replace(flatten.flat_events(flatten.kept_events(events)), days)
+    flat = flatten.flat_events(flatten.kept_events(events))
+    run_together(
+        lake.spark,
+        lambda: lake.backfill_events.replace(flat, days),
+        lambda: _account_for_dropped(lake, events, days),
+    )
+
+
+def _account_for_dropped(lake: Lake, events: DataFrame, days: Sequence[date]) -> None:
     with ScratchFolder(lake.spark) as scratch:
         dropped = scratch.hold(flatten.dropped_events(events))
         reason = F.lit(flatten.UNREADABLE_PAYLOAD)
@@ -59,17 +68,19 @@ def backfill_report(lake: Lake) -> DataFrame:
     published = (
         lake.backfill_events.read()
         .groupBy("file_date")
-        .agg(F.count("*").alias("published_rows"), F.countDistinct("event_type").alias("type_count"))
+        .agg(
+            F.count("*").alias("published_rows"),
+            F.countDistinct("event_type").alias("type_count"),
+        )
     )
     rejected = (
         lake.backfill_rejects.read().groupBy("file_date").agg(F.count("*").alias("rejected_rows"))
     )
+    counts = ("raw_rows", "published_rows", "rejected_rows", "fieldless_rows", "type_count")
     return (
         lake.backfill_tallies.read()
         .join(published, "file_date", "left")
         .join(rejected, "file_date", "left")
-        .select(
-            "file_date", "raw_rows", "published_rows", "rejected_rows", "fieldless_rows", "type_count"
-        )
+        .select("file_date", *counts)
         .fillna(0)
     )

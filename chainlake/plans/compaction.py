@@ -13,7 +13,7 @@ from chainlake.functions.dates import utc_date
 from chainlake.plans.archive import verify_copy
 from chainlake.sources.tables import SCHEMAS
 from chainlake.storage import files
-from chainlake.storage.daily import read_folders
+from chainlake.storage.frames import read_folders
 from chainlake.storage.scratch import ScratchFolder
 from chainlake.storage.versioned import VersionedTable
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import cache
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +19,44 @@ from chainlake.plans.export import write_definitions, write_exports
 from chainlake.plans.extract import extract_days
 from chainlake.plans.lake import Lake
 from chainlake.plans.load import store_events
-from chainlake.plans.logs import ParsedLogs
+from chainlake.plans.logs import parse_logs, write_quarantine
 from chainlake.plans.register import register_days, registered_names
+from chainlake.plans.registry import infer_daily_schemas
 from chainlake.plans.views import publish_tables
+from chainlake.session import run_together
 from chainlake.sources.tables import Chain
 from chainlake.storage.progress import FIRST_RUN
 
 _log = logging.getLogger(__name__)
 
+Stage = Callable[[list[date]], object]
+
+
+@dataclass(frozen=True)
+class _Run:
+    """Which stages are finished for which dates under one run id."""
+
+    lake: Lake
+    days: Sequence[date]
+    run_id: str
+
+    def due(self, *stages: str) -> list[date]:
+        """The dates that any of the named stages still has to do."""
+        steps = (f"{self.run_id}/{name}" for name in stages)
+        unfinished = self.lake.progress.unfinished
+        return sorted({day for step in steps for day in unfinished(step, self.days)})
+
+    def finish(self, **stages: Stage) -> None:
+        """Run stages that do not depend on each other, each on its unfinished dates."""
+        run_together(self.lake.spark, *(partial(self._finish, *stage) for stage in stages.items()))
+
+    def _finish(self, name: str, stage: Stage) -> None:
+        due = self.due(name)
+        if due:
+            _log.info("%s: %s", name, ", ".join(map(str, due)))
+            stage(due)
+            self.lake.progress.record(f"{self.run_id}/{name}", due)
+
 
 def run_days(
     lake: Lake,
@@ -41,34 +71,25 @@ def run_days(
     at its first unfinished stage; a new id does the dates again and replaces their output. The
     typed tables are published in ``database``, or as views of this session.
     """
-    days = parse_days(dates)
-
-    def register(logs: ParsedLogs) -> None:
-        publish_tables(lake, database)
-        register_days(lake, logs.days)
-
-    stages: dict[str, Callable[[ParsedLogs], None]] = {
-        "extract": lambda logs: extract_days(lake, chain, map(str, logs.days)),
-        "quarantine": ParsedLogs.quarantine,
-        "export": write_exports,
-        "define": lambda logs: write_definitions(lake, logs.days, logs.daily_schemas),
-        "load": store_events,
-        "register": register,
-        "archive": lambda logs: archive_days(lake, logs.days),
-    }
-    with ExitStack() as cleanup:
-
-        @cache
-        def logs_of(*due: date) -> ParsedLogs:
-            return cleanup.enter_context(ParsedLogs(lake, due))
-
-        for name, stage in stages.items():
-            step = f"{run_id}/{name}"
-            due = lake.progress.unfinished(step, days)
-            if due:
-                _log.info("%s: %s", name, ", ".join(map(str, due)))
-                stage(logs_of(*due))
-                lake.progress.record(step, due)
+    run = _Run(lake, parse_days(dates), run_id)
+    run.finish(extract=lambda due: extract_days(lake, chain, map(str, due)))
+
+    unparsed = run.due("quarantine", "export", "define", "load")
+    if unparsed:
+        with parse_logs(lake, unparsed) as logs:
+            schemas = infer_daily_schemas(lake, logs.kept, logs.scratch)
+            run.finish(
+                quarantine=lambda due: write_quarantine(replace(logs, days=due)),
+                export=lambda due: write_exports(replace(logs, days=due), schemas),
+                define=lambda due: write_definitions(lake, due, schemas),
+                load=lambda due: store_events(replace(logs, days=due), schemas),
+            )
+
+    def register_and_archive() -> None:
+        run.finish(register=partial(register_days, lake), archive=partial(archive_days, lake))
+
+    # Views may have ended with the session that made them, so they are never taken as finished.
+    run_together(lake.spark, lambda: publish_tables(lake, database), register_and_archive)
 
 
 def publication_report(lake: Lake, earlier_catalog: DataFrame) -> DataFrame:

@@ -11,11 +11,18 @@ from chainlake.functions.dates import parse_days
 from chainlake.operators import extraction
 from chainlake.operators.blocks import after_midnight_second, final_blocks
 from chainlake.plans.lake import Lake
+from chainlake.session import run_together
 from chainlake.sources.logs import format_lines, parse_lines
 from chainlake.sources.tables import EVENT_COLUMNS, Chain
 from chainlake.storage.scratch import ScratchFolder
 
 
+def fetch(blocks: DataFrame, chain: Chain, scratch: ScratchFolder) -> tuple[DataFrame, DataFrame]:
+    """The decoded records of ``blocks`` and the transactions that they name, as scratch tables."""
+    records = scratch.hold(extraction.fetch_records(blocks, chain.objects))
+    return records, scratch.hold(extraction.named_transactions(records, chain.transactions))
+
+
 def extract_days(lake: Lake, chain: Chain, dates: Iterable[str], legacy: bool = False) -> None:
     """Replace the raw log and the rejects of each date, given as ``YYYY-MM-DD``.
 
@@ -28,10 +35,19 @@ def extract_days(lake: Lake, chain: Chain, dates: Iterable[str], legacy: bool =
     if legacy:
         blocks = blocks.where(after_midnight_second())
     with ScratchFolder(lake.spark) as scratch:
-        records = scratch.hold(extraction.fetch_records(blocks, chain.objects))
-        events = extraction.extracted_events(records, chain.transactions, legacy)
-        lake.raw_logs.replace(format_lines(events), days)
-        lake.extraction_rejects.replace(extraction.rejects(records, chain.transactions), days)
+        records, transactions = fetch(blocks, chain, scratch)
+        events = extraction.extracted_events(records, transactions, legacy)
+        rejects = extraction.rejects(records, transactions)
+        run_together(
+            lake.spark,
+            lambda: write_logs(lake, events, days),
+            lambda: lake.extraction_rejects.replace(rejects, days),
+        )
+
+
+def write_logs(lake: Lake, events: DataFrame, days: Sequence[date]) -> None:
+    """Replace the raw log of each of ``days`` by the raw events that are filed under it."""
+    lake.raw_logs.replace(format_lines(events), days)
 
 
 def logged_events(lake: Lake, days: Sequence[date] | None = None) -> DataFrame:

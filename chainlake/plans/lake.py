@@ -31,7 +31,7 @@ class Lake:
         self.progress = Progress(spark, f"{self.root}/progress")
 
         # Extraction
-        self.raw_logs = self._daily("raw_logs", _LINES, file_format="text")
+        self.raw_logs = self._daily("raw_logs", _LINES, file_format="text", rebalance=False)
         self.extraction_rejects = self._daily(
             "extraction_rejects", f"{_BLOCKS}, reason string, tx_id string, lost_events bigint"
         )

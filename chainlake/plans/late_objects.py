@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.functions.dates import epoch_seconds, utc_date
-from chainlake.operators.blocks import final_blocks, has_collections, without_object
-from chainlake.operators.extraction import extracted_events, fetch_records
+from chainlake.operators.blocks import final_blocks, has_collections
+from chainlake.operators.extraction import extracted_events
+from chainlake.plans.extract import fetch
 from chainlake.plans.lake import Lake
 from chainlake.sources.objects import with_block_ids
 from chainlake.sources.tables import Chain
@@ -35,12 +36,9 @@ def _repaired_blocks(lake: Lake) -> DataFrame:
 
 
 def _merge_blocks(lake: Lake, chain: Chain, blocks: DataFrame, repaired: bool) -> None:
-    events = extracted_events(fetch_records(blocks, chain.objects), chain.transactions)
-    lake.block_events.append(events.withColumn("repaired", F.lit(repaired)), _next_run(lake))
-
-
-def _not_stored(lake: Lake, blocks: DataFrame) -> DataFrame:
-    return blocks.join(merged_events(lake), ["file_date", "block_id"], "left_anti")
+    with ScratchFolder(lake.spark) as scratch:
+        events = extracted_events(*fetch(blocks, chain, scratch))
+        lake.block_events.append(events.withColumn("repaired", F.lit(repaired)), _next_run(lake))
 
 
 def extract_on_time(lake: Lake, chain: Chain, days: Sequence[date]) -> None:
@@ -50,8 +48,9 @@ def extract_on_time(lake: Lake, chain: Chain, days: Sequence[date]) -> None:
     """
     pending = lake.pending_blocks.read()
     blocks = final_blocks(chain.headers, days).where(has_collections()).select(*pending.columns)
-    was_late = pending.select("block_id").union(_repaired_blocks(lake).select("block_id"))
-    blocks = _not_stored(lake, blocks).join(was_late, "block_id", "left_anti")
+    stored = merged_events(lake).where(F.col("file_date").isin(list(days)))
+    for known in (stored, pending, _repaired_blocks(lake)):
+        blocks = blocks.join(known.select("block_id").distinct(), "block_id", "left_anti")
     uploads = with_block_ids(chain.objects).select(
         "block_id", utc_date(epoch_seconds("uploaded_at")).alias("upload_date")
     )
@@ -59,16 +58,22 @@ def extract_on_time(lake: Lake, chain: Chain, days: Sequence[date]) -> None:
     with ScratchFolder(lake.spark) as scratch:
         timed = scratch.hold(blocks.join(uploads, "block_id", "left"))
         _merge_blocks(lake, chain, timed.where(on_time), repaired=False)
-        lake.pending_blocks.replace(pending.unionByName(timed.where(~on_time).drop("upload_date")))
+        late = timed.where(~on_time).drop("upload_date")
+        lake.pending_blocks.replace(pending.unionByName(late))
 
 
 def repair_pending(lake: Lake, chain: Chain) -> None:
-    """Merge in the pending blocks whose object now exists. No other object is decoded."""
+    """Merge in the pending blocks whose object now exists. No other object is decoded.
+
+    A block id is either pending or stored, never both, so the merge only has to insert.
+    """
     pending = lake.pending_blocks.read()
-    arrived = pending.join(with_block_ids(chain.objects), "block_id", "left_semi")
-    _merge_blocks(lake, chain, _not_stored(lake, arrived), repaired=True)
-    lake.repaired_blocks.append(arrived, _next_run(lake))
-    lake.pending_blocks.replace(without_object(pending, chain.objects))
+    uploaded = with_block_ids(chain.objects).select("block_id")
+    with ScratchFolder(lake.spark) as scratch:
+        arrived = scratch.hold(pending.join(uploaded, "block_id"))
+        _merge_blocks(lake, chain, arrived, repaired=True)
+        lake.repaired_blocks.append(arrived, _next_run(lake))
+        lake.pending_blocks.replace(pending.join(arrived, "block_id", "left_anti"))
 
 
 def repair_report(lake: Lake, days: Sequence[date]) -> DataFrame:

@@ -8,51 +8,43 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.operators import schemas, typed
-from chainlake.operators.naming import column_names
+from chainlake.operators import typed
 from chainlake.plans.lake import Lake
-from chainlake.plans.logs import ParsedLogs, claim_table_names
-from chainlake.storage.scratch import materialize
+from chainlake.plans.logs import ParsedLogs, parse_logs, write_quarantine
+from chainlake.plans.registry import infer_daily_schemas, update_registry
+from chainlake.session import run_together
 
 
-def commit_registry(lake: Lake, fields: DataFrame) -> None:
-    """Make ``fields`` the registry's next version. Tables and columns keep the names they have."""
-    key = list(schemas.FIELD_KEY)
-    named = lake.registry.read().select(*key, "column_name")
-    columns = column_names(named.unionByName(fields.select(*key), allowMissingColumns=True))
-    tables = claim_table_names(lake, fields)
-    lake.registry.replace(fields.join(columns, key).join(tables, "event_type"))
+def store_events(logs: ParsedLogs, schemas: DataFrame, date_by_date: bool = False) -> None:
+    """Replace the stored events of the logs' dates, and the values that their columns reject.
 
+    The registry takes in the daily ``schemas`` in one step or, with ``date_by_date``, in one step
+    per date, so that the migration log tells on which date each change came. Events are stored
+    with their values as text, so they need not wait for that.
+    """
+    lake = logs.lake
+    steps = [[day] for day in sorted(logs.days)] if date_by_date else [list(logs.days)]
 
-def update_registry(lake: Lake, observed: DataFrame, day: date | None = None) -> DataFrame:
-    """Merge ``observed`` fields into the registry and log the migrations under ``day``.
+    def migrate() -> None:
+        for days in steps:
+            observed = schemas.where(F.col("file_date").isin(days))
+            update_registry(lake, observed, max(days, default=None))
+        lake.cast_rejects.replace(typed.cast_rejects(logs.kept, lake.registry.read()), logs.days)
 
-    Returns every field with its outcome. The log entry is numbered like the version it leads to,
-    so an update that stops half-way is logged once when it is repeated.
-    """
-    merged = materialize(schemas.merge_registry(lake.registry.read(), observed))
-    changes = schemas.migrations(merged).withColumn("file_date", F.lit(day).cast("date"))
-    lake.migrations.append(changes, lake.registry.version() + 1)
-    commit_registry(lake, merged)
-    return merged
+    def store() -> None:
+        lake.event_store.replace(typed.stored_events(logs.kept), logs.days)
 
+    run_together(lake.spark, migrate, store)
 
-def store_events(logs: ParsedLogs) -> None:
-    """Replace the stored events of the logs' dates, and the values that their columns reject."""
-    lake = logs.lake
-    fields = update_registry(lake, logs.daily_schemas, max(logs.days, default=None))
-    lake.event_store.replace(typed.stored_events(logs.kept), logs.days)
-    lake.cast_rejects.replace(typed.cast_rejects(logs.kept, fields), logs.days)
 
+def load_days(lake: Lake, days: Sequence[date], date_by_date: bool = False) -> None:
+    """Quarantine the faulty lines of the dates' raw logs and load the rest.
 
-def load_days(lake: Lake, days: Sequence[date]) -> None:
-    """Load the dates' raw logs together. Loading a date again replaces its rows."""
-    with ParsedLogs(lake, days) as logs:
-        logs.quarantine()
-        store_events(logs)
+    Loading a date again replaces its rows. See :func:`store_events` for ``date_by_date``.
+    """
+    with parse_logs(lake, days) as logs:
 
+        def load() -> None:
+            store_events(logs, infer_daily_schemas(lake, logs.kept, logs.scratch), date_by_date)
 
-def load_day_by_day(lake: Lake, days: Sequence[date]) -> None:
-    """Load the dates in order, so that the migration log tells on which one each change came."""
-    for day in sorted(days):
-        load_days(lake, [day])
+        run_together(lake.spark, load, lambda: write_quarantine(logs))

@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlake.functions.text import quote_name, sql_literal
-from chainlake.operators.typed import event_tables, select_list
+from chainlake.operators.typed import EventTable, event_tables, select_list
 from chainlake.plans.lake import Lake
-from chainlake.session import overridden
+from chainlake.session import overridden, run_together
 from chainlake.storage import files
 
 _log = logging.getLogger(__name__)
@@ -45,6 +46,19 @@ def _catalog_store(lake: Lake, database: str) -> str:
     return table
 
 
+def _create_view(table: EventTable, store: str, database: str | None) -> str:
+    name = table.dataset_name
+    view = f"TEMPORARY VIEW {quote_name(name)}"
+    if database and re.fullmatch(r"\w+", name, re.ASCII):
+        view = f"VIEW {quote_name(database)}.{quote_name(name)}"
+    elif database:
+        _log.warning("%r is not a valid catalog name; its view is temporary", name)
+    return (
+        f"CREATE OR REPLACE {view} AS SELECT {', '.join(select_list(table.columns))} "
+        f"FROM {store} WHERE event_type = {sql_literal(table.event_type)}"
+    )
+
+
 def publish_tables(lake: Lake, database: str | None = None) -> list[str]:
     """Create or refresh a view per event type under its newest schema, and return their names.
 
@@ -53,21 +67,13 @@ def publish_tables(lake: Lake, database: str | None = None) -> list[str]:
     reads only its own event type's folders.
     """
     store = _catalog_store(lake, database) if database else _temporary_store(lake)
-    published = []
+    statements = {
+        table.dataset_name: _create_view(table, store, database)
+        for table in event_tables(lake.registry.read())
+    }
     with overridden(lake.spark, _LITERAL_NAMES):
-        for table in event_tables(lake.registry.read()):
-            name = table.dataset_name
-            view = f"TEMPORARY VIEW {quote_name(name)}"
-            if database and re.fullmatch(r"\w+", name, re.ASCII):
-                view = f"VIEW {quote_name(database)}.{quote_name(name)}"
-            elif database:
-                _log.warning("%r is not a valid catalog name; its view is temporary", name)
-            lake.spark.sql(
-                f"CREATE OR REPLACE {view} AS SELECT {', '.join(select_list(table.columns))} "
-                f"FROM {store} WHERE event_type = {sql_literal(table.event_type)}"
-            )
-            published.append(name)
-    return sorted(published)
+        run_together(lake.spark, *(partial(lake.spark.sql, sql) for sql in statements.values()))
+    return sorted(statements)
 
 
 def open_table(spark: SparkSession, dataset_name: str, database: str | None = None) -> DataFrame:

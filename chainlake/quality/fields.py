@@ -5,11 +5,11 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.functions.column_types import TEXT_LIMIT_BYTES, merged_tag, sql_type
-from chainlake.operators.flatten import field_rows
+from chainlake.operators.flatten import field_rows, kept_events, kept_shapes
 from chainlake.operators.schemas import FIELD_KEY
 from chainlake.sources.definitions import REQUIRED
 
@@ -40,8 +40,17 @@ def required_columns(shapes: DataFrame) -> DataFrame:
     )
 
 
-def export_damage(kept: DataFrame) -> DataFrame:
-    """The columns with values that the legacy export alters or that exceed the text limit."""
+def _may_hold_damage() -> Column:
+    """Whether a payload's JSON has an escape, an asterisk, a space by a quote or enough bytes."""
+    signs = (F.col("payload").contains(sign) for sign in ("\\", "*", '" ', ' "'))
+    return reduce(or_, signs, F.octet_length("payload") > TEXT_LIMIT_BYTES)
+
+
+def export_damage(events: DataFrame) -> DataFrame:
+    """The columns with values that the legacy export alters or that exceed the text limit.
+
+    Only suspect payloads are unpacked; the values of the others are counted by payload shape.
+    """
     value = F.col("field_value")
     hazards = {
         "with_quote": value.contains('"'),
@@ -50,15 +59,21 @@ def export_damage(kept: DataFrame) -> DataFrame:
         "with_outer_space": value.startswith(" ") | value.endswith(" "),
         "too_long": F.octet_length(value) > TEXT_LIMIT_BYTES,
     }
-    return (
-        field_rows(kept, "event_type")
+    damaged = (
+        field_rows(kept_events(events.where(_may_hold_damage())), "event_type")
+        .where(reduce(or_, hazards.values()))
         .groupBy(*FIELD_KEY)
         .agg(
-            F.count(value).alias("value_count"),
             *(F.count_if(hazard).alias(name) for name, hazard in hazards.items()),
-            F.count_if(reduce(or_, hazards.values())).alias("damaged_count"),
+            F.count("*").alias("damaged_count"),
         )
-        .where("damaged_count > 0")
+    )
+    return (
+        field_rows(kept_shapes(events), "event_type", "row_count")
+        .where(value.isNotNull())
+        .groupBy(*FIELD_KEY)
+        .agg(F.sum("row_count").alias("value_count"))
+        .join(damaged, list(FIELD_KEY))
     )
 
 

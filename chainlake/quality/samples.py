@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlake.operators.flatten import with_fields
+from chainlake.functions.payload import is_kept
 from chainlake.storage.scratch import materialize
 
 _SHOWN = ("block_id", "tx_id", "block_time", "payload")
@@ -33,17 +33,17 @@ def sample_per_type(events: DataFrame, size: int = 20, seed: int = 0) -> DataFra
     """
     if size < 1:
         raise ValueError("size must be at least 1")
-    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*_SHOWN)), 256)).alias("fingerprint")
+    fingerprint = F.struct(F.xxhash64(*_SHOWN), F.xxhash64(*_SHOWN[::-1])).alias("fingerprint")
     key = ["event_type", "fingerprint"]
-    candidates = materialize(
-        with_fields(events).groupBy("event_type", fingerprint).agg(F.count("*").alias("copies"))
-    )
+    copies = F.count("*").alias("copies")
+    candidates = materialize(events.where(is_kept()).groupBy("event_type", fingerprint).agg(copies))
+    type_rows = candidates.groupBy("event_type").agg(F.sum("copies").alias("type_rows"))
     place = F.row_number().over(Window.partitionBy("event_type").orderBy("ticket", "fingerprint"))
     drawn = materialize(
         candidates.select(*key, F.explode(_lowest_tickets(size, seed)).alias("ticket"))
         .withColumn("place", place)
         .where(F.col("place") <= size)
-        .join(candidates.groupBy("event_type").agg(F.sum("copies").alias("type_rows")), "event_type")
+        .join(type_rows, "event_type")
     )
-    rows = events.select("event_type", fingerprint, *_SHOWN).join(drawn, key, "left_semi").distinct()
-    return drawn.join(rows, key).select("event_type", "type_rows", *_SHOWN)
+    winners = events.select("event_type", fingerprint, *_SHOWN).join(drawn, key, "left_semi")
+    return drawn.join(winners.dropDuplicates(key), key).select("event_type", "type_rows", *_SHOWN)

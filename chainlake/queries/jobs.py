@@ -23,6 +23,7 @@ from chainlake.plans import (
     logs,
     owners,
     register,
+    registry,
     rejects,
     repair,
     views,
@@ -124,9 +125,10 @@ def copy_exports_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw logs, load them into the session's warehouse, and count each table's rows."""
     target = Warehouse.of_session(spark)
     lake, days = lake_with_logs(spark, data_dir)
-    with logs.ParsedLogs(lake, days) as parsed:
-        export.write_exports(parsed)
-        export.write_definitions(lake, days, parsed.daily_schemas)
+    with logs.parse_logs(lake, days) as parsed:
+        columns = registry.infer_daily_schemas(lake, parsed.kept, parsed.scratch)
+        export.write_exports(parsed, columns)
+        export.write_definitions(lake, days, columns)
     loaded = warehouse.copy_days(lake, days, target)
     schema = pa.schema({"dataset_name": pa.string(), "loaded_rows": pa.int64()})
     return spark.createDataFrame(pa.table([list(loaded), list(loaded.values())], schema=schema))
@@ -135,16 +137,16 @@ def copy_exports_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw logs date after date, and return the log of schema migrations."""
     lake, days = lake_with_logs(spark, data_dir)
-    load.load_day_by_day(lake, days)
+    load.load_days(lake, days, date_by_date=True)
     return lake.migrations.read()
 
 
 def merge_schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive's fields into the stored registry, and return each field's outcome."""
     lake = Lake.temporary(spark)
-    load.commit_registry(lake, read_table(spark, data_dir, "registry_fields"))
+    registry.commit_registry(lake, read_table(spark, data_dir, "registry_fields"))
     observed = schemas.observed_fields(read_shapes(spark, data_dir))
-    return load.update_registry(lake, observed).drop("tag")
+    return registry.update_registry(lake, observed).drop("tag")
 
 
 def register_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,8 +179,7 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain.read(spark, data_dir)
     unlogged = set(bucket_days(chain.headers, chain.objects)) - set(logged)
     extract.extract_days(lake, chain, map(str, unlogged))
-    with logs.ParsedLogs(lake, lake.raw_logs.days()) as parsed:
-        parsed.quarantine()
+    logs.validate_days(lake, lake.raw_logs.days())
     return rejects.all_rejects(lake)
 
 

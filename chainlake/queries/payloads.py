@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chainlake.functions import payload
 from chainlake.operators import flatten
@@ -21,7 +20,7 @@ def scan_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_fieldless_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived events that reach a table: those with a readable payload and some field."""
-    return flatten.with_fields(read_events(spark, data_dir))
+    return read_events(spark, data_dir).where(payload.is_kept())
 
 
 def project_flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def payload_field_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_payload_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booleans and nested values that the flat tables leave out, one row per leaf."""
-    return nested_leaves(read_kept_events(spark, data_dir))
+    return nested_leaves(read_events(spark, data_dir))
 
 
 def profile_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def profile_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_damage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns whose values the legacy export alters or the warehouse refuses."""
-    return fields.export_damage(read_kept_events(spark, data_dir))
+    return fields.export_damage(read_events(spark, data_dir))
 
 
 def sample_events_per_type(spark: SparkSession, data_dir: str) -> DataFrame:

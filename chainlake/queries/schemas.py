@@ -59,8 +59,9 @@ def resolve_event_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A column name for every field that clashes with neither the envelope nor another field."""
-    layouts = schemas.layouts(read_shapes(spark, data_dir))
-    return naming.column_names(schemas.layout_fields(layouts))
+    field_name = F.explode("entries.name").alias("field_name")
+    found = read_shapes(spark, data_dir).select("event_type", field_name).distinct()
+    return naming.with_column_names(found)
 
 
 def assign_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def typed_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload value that its column cannot hold."""
-    registry = materialize(schemas.observed_fields(read_shapes(spark, data_dir)))
+    registry = materialize(schemas.resolve_schemas(read_shapes(spark, data_dir)))
     return typed.cast_rejects(read_kept_events(spark, data_dir), registry).drop("file_date")
 
 

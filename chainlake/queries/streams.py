@@ -9,6 +9,14 @@ from chainlake.sources.tables import RECORD_TABLES, read_table, read_tables
 from chainlake.storage.scratch import ScratchFolder
 from chainlake.streaming import ingest, monitors, sessions
 from chainlake.streaming.feeds import Recording, replay
+from chainlake.streaming.job import StreamJob
+
+_CONTENT = ("event_type", "block_time", "payload")
+_SENDING = ("proposer", "tx_id", "block_time")
+
+
+def _replay_events(job: StreamJob, data_dir: str, *columns: str) -> DataFrame:
+    return replay(job, Recording(read_events(job.spark, data_dir).select(*columns)))
 
 
 def stream_flatten_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,34 +35,34 @@ def stream_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event types, fields and column types discovered as events arrive."""
     job = ingest.SchemaRegistry(spark, ScratchFolder(spark).path)
-    return replay(job, Recording(read_events(spark, data_dir)))
+    return _replay_events(job, data_dir, *_CONTENT)
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly counts of events and unreadable payloads per event type."""
     job = monitors.HourlyEventCounts(spark, ScratchFolder(spark).path)
-    return replay(job, Recording(read_events(spark, data_dir)))
+    return _replay_events(job, data_dir, *_CONTENT, "file_date")
 
 
 def stream_token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's token balances, kept current."""
     job = monitors.TokenBalances(spark, ScratchFolder(spark).path)
-    return replay(job, Recording(read_events(spark, data_dir)))
+    return _replay_events(job, data_dir, *_CONTENT, "tx_id")
 
 
 def stream_listing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases matched to listings of the day before them as both arrive."""
     job = monitors.ListingSales(spark, ScratchFolder(spark).path)
-    return replay(job, Recording(read_events(spark, data_dir)))
+    return _replay_events(job, data_dir, *_CONTENT, "tx_id")
 
 
 def stream_proposer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that send three or more transactions within a sliding hour."""
     job = monitors.ProposerBursts(spark, ScratchFolder(spark).path)
-    return replay(job, Recording(read_events(spark, data_dir)))
+    return _replay_events(job, data_dir, *_SENDING)
 
 
 def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's activity grouped into sessions."""
     job = sessions.AccountSessions(spark, ScratchFolder(spark).path)
-    return replay(job, Recording(read_events(spark, data_dir)))
+    return _replay_events(job, data_dir, *_SENDING)

@@ -1,12 +1,18 @@
-"""Spark session set-up."""
+"""Setting up a Spark session, and sharing it between actions that run at the same time."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_CONCURRENT_ACTIONS = 8
+
 # Results never depend on these settings; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,10 +21,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams accept late rows for ever, so their state must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: the caller's own value, followed by the overrides that are in force.
+_override_stacks: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
+_override_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,16 +51,42 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's values back."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
+def _override(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _override_lock:
+        stack = _override_stacks.setdefault(spark, {}).setdefault(name, [])
+        if len(stack) <= 1:
+            stack[:] = [spark.conf.get(name, None)]
         spark.conf.set(name, value)
+        stack.append(value)
     try:
         yield
     finally:
-        for name, value in previous.items():
-            if value is None:
+        with _override_lock:
+            del stack[-1 - stack[::-1].index(value)]
+            if stack[-1] is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, stack[-1])
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block.
+
+    Blocks in different threads may overlap; the caller's values return when the last one ends.
+    """
+    with ExitStack() as overrides:
+        for name, value in settings.items():
+            overrides.enter_context(_override(spark, name, value))
+        yield
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions side by side, so that small jobs do not leave the cluster idle.
+
+    All of them run to their end, in the caller's job group. The first failure is raised then.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for future in futures:
+        future.result()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +14,8 @@ from chainlake.storage.frames import conform, read_folders
 
 _WHOLE = "whole"
 _CHANGES = "changes"
+# Markers are kept in pages, so that a stream that has run for years still lists only a few.
+_VERSIONS_PER_PAGE = 500
 
 
 @dataclass(frozen=True)
@@ -33,8 +36,7 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the newest version, or -1 if nothing was ever committed."""
-        commits = self._commits()
-        return int(commits[-1].split("-")[0]) if commits else -1
+        return next((int(name.split("-")[0]) for name in self._commits()), -1)
 
     def read(self) -> DataFrame:
         """The newest version. Later commits do not change the returned frame."""
@@ -78,18 +80,19 @@ class VersionedTable:
         # Names sort by version and, within a version, put a whole copy after the changes it folds.
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{name}")
-        files.write_marker(self.spark, f"{self.path}/_commits/{name}")
+        page = f"{version // _VERSIONS_PER_PAGE:010d}"
+        files.write_marker(self.spark, f"{self.path}/_commits/{page}/{name}")
 
-    def _commits(self) -> list[str]:
-        return files.child_names(self.spark, f"{self.path}/_commits")
+    def _commits(self) -> Iterator[str]:
+        """The names of the committed folders, newest first."""
+        for page in reversed(files.child_names(self.spark, f"{self.path}/_commits")):
+            yield from reversed(files.child_names(self.spark, f"{self.path}/_commits/{page}"))
 
     def _current_folders(self) -> tuple[list[str], list[str]]:
         """The newest whole copy, if there is one, and the changes made after it."""
-        whole: list[str] = []
         changes: list[str] = []
         for name in self._commits():
             if name.split("-")[1] == _WHOLE:
-                whole, changes = [name], []
-            else:
-                changes.append(name)
-        return whole, changes
+                return [name], changes
+            changes.append(name)
+        return [], changes

@@ -1,0 +1,29 @@
+"""Keep a hot key from landing in one task of a stream.
+
+Stateful operators neither combine rows before their shuffle nor get help from adaptive execution,
+so here the key is salted by hand.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_FAN_OUT = 4
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Leave at most one copy of a row per reading task, ahead of an exact ``dropDuplicates``."""
+    return rows.withColumn("_salt", F.spark_partition_id()).dropDuplicates().drop("_salt")
+
+
+def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], fan_out: int) -> DataFrame:
+    """An inner join that spreads a key's ``many`` rows over ``fan_out`` copies of its ``few``.
+
+    ``fan_out`` shapes the state, so it must stay the same for the life of a checkpoint.
+    """
+    spread = many.withColumn("_salt", F.pmod(F.hash(*many.columns), F.lit(fan_out)))
+    copies = few.withColumn("_salt", F.explode(F.lit(list(range(fan_out)))))
+    return spread.join(copies, [*keys, "_salt"]).drop("_salt")

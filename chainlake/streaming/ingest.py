@@ -12,6 +12,7 @@ from chainlake.operators.blocks import has_collections
 from chainlake.operators.schemas import FIELD_KEY
 from chainlake.storage.batches import BatchLog
 from chainlake.storage.scratch import ScratchFolder
+from chainlake.streaming.hot_keys import DEFAULT_FAN_OUT, salted_join
 from chainlake.streaming.job import AppendJob, StreamJob, UpsertJob
 
 
@@ -51,9 +52,7 @@ class FlattenLogs(StreamJob):
 class ExtractRecords(AppendJob):
     """Join a feed of execution records to a feed of transactions, whichever arrives first.
 
-    Redeliveries are dropped by id. A streaming join cannot split a hot key by itself, so each
-    transaction is offered in ``fan_out`` places and its events are spread over them. That number
-    is part of the state and must stay the same for the life of a checkpoint.
+    Redeliveries are dropped by id. The events of one transaction are spread over ``fan_out`` tasks.
     """
 
     schema = (
@@ -61,14 +60,15 @@ class ExtractRecords(AppendJob):
         "proposer string, payer string"
     )
 
-    def __init__(self, spark: SparkSession, root: str, headers: DataFrame, fan_out: int = 4) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, headers: DataFrame, fan_out: int = DEFAULT_FAN_OUT
+    ) -> None:
         super().__init__(spark, root)
         self._headers = headers
         self._fan_out = fan_out
 
     def rows(self, *feeds: DataFrame) -> DataFrame:
         records, transactions = feeds
-        spread = F.pmod(F.hash("block_id", "event_pos"), F.lit(self._fan_out))
         events = (
             records.where(F.col("error").isNull())
             .select("block_id", "block_time", "events.tx_id", "events.event_type")
@@ -79,22 +79,22 @@ class ExtractRecords(AppendJob):
                 "block_time",
                 F.posexplode(F.arrays_zip("tx_id", "event_type")).alias("event_pos", "event"),
             )
-            .select("block_id", "event_pos", "block_time", "event.*", spread.alias("place"))
+            .select("block_id", "event_pos", "block_time", "event.*")
         )
-        signed = (
-            transactions.select("tx_id", "proposer", "payer")
-            .dropDuplicates(["tx_id"])
-            .withColumn("place", F.explode(F.lit(list(range(self._fan_out)))))
-        )
-        return events.join(signed, ["tx_id", "place"])
+        signed = transactions.select("tx_id", "proposer", "payer").dropDuplicates(["tx_id"])
+        return salted_join(events, signed, ["tx_id"], self._fan_out)
 
 
 class SchemaRegistry(UpsertJob):
-    """Discover event types and fields, and widen their types. ``changes`` logs each step."""
+    """Discover event types and fields, and widen their types. ``changes`` logs each step.
+
+    The stored registry is the only state. That lets each batch be reduced to its distinct payload
+    shapes before anything is parsed.
+    """
 
     schema = (
         "event_type string, field_name string, sql_type string, row_count bigint, "
-        "first_time bigint, last_time bigint"
+        "first_time bigint, last_time bigint, tag string"
     )
     key = FIELD_KEY
 
@@ -108,24 +108,30 @@ class SchemaRegistry(UpsertJob):
         )
 
     def updates(self, events: DataFrame) -> DataFrame:
-        return (
-            flatten.field_rows(flatten.kept_events(events), "event_type", "block_time")
+        return events.select("event_type", "block_time", "payload")
+
+    def apply(self, updates: DataFrame, batch_id: int) -> None:
+        shapes = flatten.kept_shapes(updates)
+        seen = flatten.field_rows(shapes, "event_type", "row_count", "first_time", "last_time")
+        merged = (
+            seen.unionByName(self.table.read(), allowMissingColumns=True)
             .groupBy(*self.key)
             .agg(
                 merged_tag().alias("tag"),
-                F.count("*").alias("row_count"),
-                F.min("block_time").alias("first_time"),
-                F.max("block_time").alias("last_time"),
+                F.sum("row_count").alias("row_count"),
+                F.min("first_time").alias("first_time"),
+                F.max("last_time").alias("last_time"),
+                F.max("sql_type").alias("old_type"),
+                F.bool_or(F.col("sql_type").isNull()).alias("in_batch"),
             )
+            .where("in_batch")
             .withColumn("sql_type", sql_type())
         )
-
-    def apply(self, updates: DataFrame, batch_id: int) -> None:
         with ScratchFolder(self.spark) as scratch:
-            fields = scratch.hold(updates)
-            before = self.table.read().select(*self.key, F.col("sql_type").alias("old_type"))
-            changes = fields.join(before, list(self.key), "left").where(
-                "old_type IS DISTINCT FROM sql_type"
-            )
+            fields = scratch.hold(merged)
+            changes = fields.where("old_type IS DISTINCT FROM sql_type")
             self.changes.append(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
             super().apply(fields, batch_id)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("tag")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chainlake.analytics import events as typed
 from chainlake.functions.dates import DAY, HOUR, floor_to, utc_date
-from chainlake.operators.flatten import with_entries
+from chainlake.functions.payload import is_readable
+from chainlake.streaming.hot_keys import DEFAULT_FAN_OUT, salted_join, thin_out_copies
 from chainlake.streaming.job import AppendJob, UpsertJob
 
 
@@ -22,11 +23,11 @@ class HourlyEventCounts(UpsertJob):
 
     def updates(self, events: DataFrame) -> DataFrame:
         return (
-            with_entries(events)
+            events.withColumn("readable", is_readable())
             .groupBy("event_type", floor_to("block_time", HOUR).alias("hour_start"))
             .agg(
                 F.count("*").alias("event_count"),
-                F.count_if(F.col("entries").isNull()).alias("unreadable_count"),
+                F.count_if(~F.col("readable")).alias("unreadable_count"),
                 F.count_if(F.col("file_date") > utc_date()).alias("late_count"),
             )
         )
@@ -70,10 +71,11 @@ class ProposerBursts(UpsertJob):
         self._threshold = threshold
 
     def updates(self, events: DataFrame) -> DataFrame:
-        latest = floor_to("block_time", self._SLIDE)
-        starts = F.sequence(latest - (HOUR - self._SLIDE), latest, F.lit(self._SLIDE))
+        quarter = floor_to("block_time", self._SLIDE).alias("quarter")
+        starts = F.sequence(F.col("quarter") - (HOUR - self._SLIDE), "quarter", F.lit(self._SLIDE))
         return (
-            events.select("proposer", "tx_id", F.explode(starts).alias("window_start"))
+            thin_out_copies(events.select("proposer", "tx_id", quarter))
+            .select("proposer", "tx_id", F.explode(starts).alias("window_start"))
             .dropDuplicates()
             .groupBy(*self.key)
             .agg(F.count("*").alias("tx_count"))
@@ -89,6 +91,10 @@ class ListingSales(AppendJob):
         "seconds_to_sell bigint"
     )
 
+    def __init__(self, spark: SparkSession, root: str, fan_out: int = DEFAULT_FAN_OUT) -> None:
+        super().__init__(spark, root)
+        self._fan_out = fan_out
+
     def rows(self, *feeds: DataFrame) -> DataFrame:
         (events,) = feeds
         # Joining on the day of sale too means that a reused id only meets its own two days.
@@ -108,7 +114,7 @@ class ListingSales(AppendJob):
             .withColumn("sale_day", floor_to("sold_time", DAY))
         )
         return (
-            listings.join(purchases, ["listing_id", "sale_day"])
+            salted_join(purchases, listings, ["listing_id", "sale_day"], self._fan_out)
             .withColumn("seconds_to_sell", F.col("sold_time") - F.col("listed_time"))
             .where(F.col("seconds_to_sell").between(0, DAY))
         )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from chainlake.functions.dates import floor_to
 from chainlake.storage.batches import BatchLog
 from chainlake.storage.scratch import ScratchFolder
+from chainlake.streaming.hot_keys import thin_out_copies
 from chainlake.streaming.job import UpsertJob
 
 SESSION_GAP = 1_800
@@ -43,7 +44,7 @@ class AccountSessions(UpsertJob):
         rows = events.select(
             "proposer", "tx_id", "block_time", floor_to("block_time", SESSION_GAP).alias("slot")
         )
-        sightings = rows.drop("block_time").dropDuplicates()
+        sightings = thin_out_copies(rows.drop("block_time")).dropDuplicates()
         spanning = (
             rows.groupBy("proposer", "tx_id")
             .agg(F.collect_set("slot").alias("slots"))
@@ -58,7 +59,9 @@ class AccountSessions(UpsertJob):
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         with ScratchFolder(self.spark) as scratch:
             batch = scratch.hold(updates)
-            self._spanning.append(batch.where("slots IS NOT NULL").hint("rebalance"), batch_id)
+            spanning = batch.where("slots IS NOT NULL")
+            if not spanning.isEmpty():
+                self._spanning.append(spanning.hint("rebalance"), batch_id)
             slots = (
                 batch.where("slots IS NULL")
                 .groupBy("proposer", "slot")

@@ -27,8 +27,9 @@ def test_the_raw_log_has_every_matched_event_of_the_sealed_blocks(spark, chain_d
     assert rows(jobs.extract_daily_events(spark, chain_dir)) == EVENTS
 
 
-def test_too_many_headers_for_a_broadcast_give_the_same_log(spark, lake, chain, monkeypatch):
+def test_too_many_blocks_for_a_broadcast_give_the_same_log(spark, lake, chain, monkeypatch):
     monkeypatch.setattr(extraction, "MAX_BROADCAST_HEADERS", 1)
+    monkeypatch.setattr(extraction, "MAX_BROADCAST_TRANSACTIONS", 1)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         extract_days(lake, chain, map(str, DAYS))
     assert rows(logged_events(lake)) == EVENTS

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from chainlake.operators.typed import column_fill
-from chainlake.plans import export, load, logs, register, views, warehouse
+from chainlake.plans import export, load, logs, register, registry, views, warehouse
 from chainlake.sources.definitions import defined_columns
 from chainlake.sources.tables import read_table
 from chainlake.storage.jdbc import Warehouse
@@ -40,9 +40,9 @@ def test_every_view_holds_what_was_measured_even_after_a_reload(spark, lake, awk
     days = logs.import_logs(lake, read_table(spark, awkward_dir, "log_lines"))
     load.load_days(lake, days)
     measured = rows(column_fill(lake.event_store.read(), lake.registry.read()))
-    registry = rows(lake.registry.read())
+    columns = rows(lake.registry.read())
     load.load_days(lake, days[:1])
-    assert rows(lake.registry.read()) == registry
+    assert rows(lake.registry.read()) == columns
     found = []
     for name in views.publish_tables(lake):
         table = views.open_table(spark, name)
@@ -67,7 +67,7 @@ def test_earlier_rows_stay_readable_as_a_table_evolves(spark, lake):
     )
     load.load_days(lake, [DAY_1])
     views.publish_tables(lake, "evolving")
-    with stopped_at(load, "commit_registry"):
+    with stopped_at(registry, "commit_registry"):
         load.load_days(lake, [DAY_2])
     assert rows(spark.table("evolving.e_x_ran"), "n", "who") == [(7, None)]
     load.load_days(lake, [DAY_2])

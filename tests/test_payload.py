@@ -4,9 +4,14 @@ import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from chainlake.functions.payload import is_compact, packed_values, payload_shape
+from chainlake.functions.payload import (
+    is_compact,
+    is_kept,
+    is_readable,
+    packed_values,
+    payload_shape,
+)
 from chainlake.operators import flatten
 from chainlake.operators.nested import nested_leaves
 from tests.builders import event, frame, node, optional, payload, restyled
@@ -119,7 +124,7 @@ def test_leaves_have_no_depth_or_size_limit(spark):
     for _ in range(150):
         deep = node("Array", [deep])
     half_pair = json.dumps(json.loads(payload(s=node("Array", [node("String", "\ud800x")]))))
-    leaves = nested_leaves(flatten.kept_events(events_of(spark, [payload(a=deep), half_pair])))
+    leaves = nested_leaves(events_of(spark, [payload(a=deep), half_pair]))
     assert rows(leaves, "leaf_path", "leaf_value") == [
         ("a" + "[0]" * 150, str(10**60)),
         ("s[0]", "?x"),
@@ -155,6 +160,8 @@ def plain_entries_of(text):
 def test_all_readers_agree_with_a_plain_json_parser(spark, texts):
     events, expected = events_of(spark, texts), [plain_entries_of(text) for text in texts]
     assert parse(events) == expected
+    verdicts = [(number, found is not None, bool(found)) for number, found in enumerate(expected)]
+    assert rows(events.select("block_time", is_readable(), is_kept())) == verdicts
     blanked = [found and [(n, tag, v and "x") for n, tag, v in found] for found in expected]
     assert parse(events.withColumn("payload", payload_shape())) == blanked
     last_a = [(i, {n: v for n, _, v in found}.get("a")) for i, found in enumerate(expected) if found]

@@ -77,7 +77,7 @@ def test_columns_avoid_the_envelope_and_each_other(spark):
         "time": "time",
     }
     fields = frame(spark, [("T", name) for name in expected] * 2, "event_type string, field_name string")
-    assert dict(rows(naming.column_names(fields), "field_name", "column_name")) == expected
+    assert dict(rows(naming.with_column_names(fields), "field_name", "column_name")) == expected
 
 
 def test_table_names_match_a_sequential_assignment(spark):
