@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -11,8 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlake.functions.dates import parse_day
+from chainlake.operators.blocks import final_blocks
 from chainlake.plans import (
     archive,
+    audit,
     backfill,
     compaction,
     daily,
@@ -26,30 +27,26 @@ from chainlake.plans import (
     register,
     rejects,
     repair,
+    scripts,
     views,
     warehouse,
 )
 from chainlake.plans.lake import Lake
-from chainlake.queries import chain, graphs, jobs, models, payloads, reports, schemas, streams
+from chainlake.quality.chain import bucket_findings
+from chainlake.queries.index import QUERIES
 from chainlake.session import build_session
+from chainlake.sources.definitions import DEFAULT_SCHEMA
 from chainlake.sources.logs import read_log_files
-from chainlake.sources.objects import read_bucket
+from chainlake.sources.objects import download_objects, read_bucket
 from chainlake.sources.tables import RECORD_TABLES, SCHEMAS, Chain, read_table, read_tables
 from chainlake.storage import scratch
-from chainlake.storage.jdbc import Warehouse
+from chainlake.storage.jdbc import SETTINGS, Warehouse
 from chainlake.storage.progress import FIRST_RUN
 from chainlake.streaming import ingest, monitors, sessions
 from chainlake.streaming.feeds import watch_folder
 
 Handler = Callable[[SparkSession, Namespace], None]
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (jobs, chain, payloads, schemas, reports, graphs, streams, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 _LOG_STAGES = {
     "validate": logs.validate_days,
     "flatten": logs.flatten_days,
@@ -59,6 +56,7 @@ _LOG_STAGES = {
     "load": load.load_days,
     "register": register.register_days,
     "archive": archive.archive_days,
+    "restore": archive.restore_days,
 }
 
 _EVENT_STREAMS = {
@@ -81,13 +79,20 @@ def _day(text: str) -> date:
 _ARGUMENTS = {
     "--tables": {"required": True, "help": "folder of the input tables"},
     "--lake": {"required": True, "help": "root folder of the lake"},
-    "--bucket": {"help": "folder of <block_id>.cbor files, instead of the block_objects table"},
+    "--bucket": {"help": "URI of the <block_id>.cbor objects, instead of the block_objects table"},
     "--database": {"help": "catalog database in which to publish the typed tables"},
     "--run-id": {"default": FIRST_RUN, "help": "the same id resumes; a new one redoes the dates"},
     "--legacy": {"action": "store_true", "help": "apply the legacy extraction rules"},
     "--max-heights": {"type": int, "help": "the most heights to take in this run"},
     "--target-bytes": {"type": int, "default": compaction.DEFAULT_FILE_BYTES},
-    "--jdbc-url": {"required": True, "help": "JDBC address of the warehouse"},
+    "--schema": {"default": DEFAULT_SCHEMA, "help": "the warehouse schema that holds the tables"},
+    "--database-no": {
+        "type": int,
+        "default": register.DEFAULT_DATABASE_NO,
+        "help": "the warehouse's number in the dashboard catalog",
+    },
+    "--location": {"help": "the exports folder as the warehouse sees it"},
+    "--apply": {"action": "store_true", "help": "withdraw the entries, and do not just list them"},
     "--output": {"help": "new folder for the result as Parquet; without it a sample is printed"},
     "--root": {"required": True, "help": "folder for the stream's checkpoint and output"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
@@ -102,6 +107,8 @@ _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "see the 'queries' command"},
 }
 
+_RUN_OPTIONS = ("--lake", "--run-id", "--database", "--schema", "--database-no")
+
 _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
 
 
@@ -113,8 +120,22 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
     return add
 
 
-def _chain(spark: SparkSession, args: Namespace) -> Chain:
-    return Chain.read(spark, args.tables, read_bucket(spark, args.bucket) if args.bucket else None)
+def _chain(spark: SparkSession, args: Namespace, *further_blocks: DataFrame) -> Chain:
+    """The input tables; with a bucket, just the objects of the dates' and some further blocks."""
+    if not args.bucket:
+        return Chain.read(spark, args.tables)
+    blocks = final_blocks(read_table(spark, args.tables, "block_headers"), args.days)
+    for more in further_blocks:
+        blocks = blocks.select("block_id").union(more.select("block_id")).distinct()
+    objects = scratch.materialize(download_objects(blocks, args.bucket))
+    return Chain.read(spark, args.tables, objects)
+
+
+def _daily_run(spark: SparkSession, args: Namespace) -> daily.DailyRun:
+    lake = Lake(spark, args.lake)
+    return daily.DailyRun(
+        lake, args.days, args.run_id, args.database, args.schema, args.database_no
+    )
 
 
 def _emit(result: DataFrame, args: Namespace) -> None:
@@ -128,11 +149,18 @@ def _trigger(args: Namespace) -> dict[str, str | bool]:
     return {"processingTime": args.every} if args.every else {"availableNow": True}
 
 
-@_command("run", "days", "--tables", "--lake", "--bucket", "--database", "--run-id")
+@_command("run", "days", "--tables", "--bucket", *_RUN_OPTIONS)
 def _run(spark: SparkSession, args: Namespace) -> None:
     """take dates from blocks through all stages, resuming after a stop"""
-    lake = Lake(spark, args.lake)
-    daily.run_days(lake, _chain(spark, args), map(str, args.days), args.run_id, args.database)
+    run = _daily_run(spark, args)
+    run.extract(_chain(spark, args))
+    run.publish()
+
+
+@_command("publish", "days", *_RUN_OPTIONS)
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """take dates that have a raw log through all later stages"""
+    _daily_run(spark, args).publish()
 
 
 @_command("extract", "days", "--tables", "--lake", "--bucket", "--legacy")
@@ -154,16 +182,51 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
     _LOG_STAGES[args.stage](Lake(spark, args.lake), args.days)
 
 
-@_command("publish", "--lake", "--database")
-def _publish(spark: SparkSession, args: Namespace) -> None:
+@_command("views", "--lake", "--database")
+def _views(spark: SparkSession, args: Namespace) -> None:
     """create or refresh the views of the typed tables"""
     print(*views.publish_tables(Lake(spark, args.lake), args.database), sep="\n")
 
 
-@_command("copy", "days", "--lake", "--jdbc-url")
+@_command("copy", "days", "--lake")
 def _copy(spark: SparkSession, args: Namespace) -> None:
-    """load the dates' exports into a SQL warehouse"""
-    warehouse.copy_days(Lake(spark, args.lake), args.days, Warehouse(args.jdbc_url))
+    """load the dates' exports into a SQL warehouse over JDBC"""
+    target = Warehouse.configured(spark)
+    if target is None:
+        raise SystemExit(f"set {SETTINGS}.url to the warehouse's JDBC address")
+    warehouse.copy_days(Lake(spark, args.lake), args.days, target)
+
+
+@_command("load-scripts", "days", "--lake", "--location", "--schema")
+def _load_scripts(spark: SparkSession, args: Namespace) -> None:
+    """write the SQL with which a warehouse bulk-loads the dates' exports by itself"""
+    scripts.write_load_scripts(Lake(spark, args.lake), args.days, args.location, args.schema)
+
+
+@_command("prune-catalog", "--lake", "--schema", "--database-no", "--apply", "--output")
+def _prune_catalog(spark: SparkSession, args: Namespace) -> None:
+    """list or withdraw the dashboard entries that are repeated or have no table"""
+    lake = Lake(spark, args.lake)
+    dead = register.dead_entries(lake, args.database_no, args.schema)
+    _emit(dead, args)
+    if args.apply:
+        register.withdraw_entries(lake, dead)
+
+
+@_command("audit", "days", "--lake", "--output")
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """count the dates' rows in every output, and fail unless they add up"""
+    accounts = scratch.materialize(audit.line_accounts(Lake(spark, args.lake), args.days))
+    _emit(accounts, args)
+    if not accounts.where("NOT balanced").isEmpty():
+        raise SystemExit("some dates are not fully published")
+
+
+@_command("check-bucket", "folder", "--tables", "--output")
+def _check_bucket(spark: SparkSession, args: Namespace) -> None:
+    """list a bucket's missing, orphaned and stray objects"""
+    headers = read_table(spark, args.tables, "block_headers")
+    _emit(bucket_findings(headers, read_bucket(spark, args.folder)), args)
 
 
 @_command("rejects", "days", "--lake", "--output")
@@ -174,17 +237,20 @@ def _rejects(spark: SparkSession, args: Namespace) -> None:
 
 @_command("follow-head", "--tables", "--lake", "--max-heights")
 def _follow_head(spark: SparkSession, args: Namespace) -> None:
-    """extract from the height checkpoint up to the sealed head"""
-    tables = read_tables(spark, args.tables, *RECORD_TABLES)
-    incremental.extract_new_heights(Lake(spark, args.lake), *tables, args.max_heights)
+    """extract from the height checkpoint to the sealed head; print the dates with new logs"""
+    lake, tables = Lake(spark, args.lake), read_tables(spark, args.tables, *RECORD_TABLES)
+    incremental.extract_new_heights(lake, *tables, args.max_heights)
+    print(*incremental.refresh_logs(lake))
 
 
 @_command("merge-late", "days", "--tables", "--lake", "--bucket")
 def _merge_late(spark: SparkSession, args: Namespace) -> None:
-    """extract the dates as of their end, then merge in all objects that came late"""
-    lake, source = Lake(spark, args.lake), _chain(spark, args)
-    late_objects.extract_on_time(lake, source, args.days)
-    late_objects.repair_pending(lake, source)
+    """extract the dates and merge in all objects that came late; print the dates with new logs"""
+    lake = Lake(spark, args.lake)
+    chain = _chain(spark, args, lake.pending_blocks.read())
+    late_objects.extract_on_time(lake, chain, args.days)
+    late_objects.repair_pending(lake, chain)
+    print(*late_objects.refresh_logs(lake))
 
 
 @_command("backfill", "first", "last", "--tables", "--lake", "--run-id")

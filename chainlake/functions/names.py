@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from chainlake.functions.column_types import ENVELOPE
 from chainlake.functions.text import replace_each
 
+# File systems allow 255 bytes per name; the rest is left for the column's name and for suffixes.
+MAX_FOLDER_BYTES = 230
+# Spark writes each of these as three bytes in a folder name.
+_ESCAPED_IN_FOLDERS = r"""[\p{Cntrl}"#%'*/:=?\\{\[\]^]"""
+
 
 def event_name(event_type: Column | str = "event_type") -> Column:
     """What follows the last dot of an event type."""
@@ -28,6 +33,13 @@ def has_event_name(*names: str) -> Column:
     return matches
 
 
+def fits_folder(name: Column | str = "event_type") -> Column:
+    """Whether a folder can be named after ``name``."""
+    size = F.octet_length(name)
+    escaped_size = size + 2 * F.regexp_count(name, F.lit(_ESCAPED_IN_FOLDERS))
+    return (3 * size <= MAX_FOLDER_BYTES) | (escaped_size <= MAX_FOLDER_BYTES)
+
+
 def base_table_name(event_type: Column | str = "event_type") -> Column:
     """An event type with underscores for dots. Different types can share the result."""
     return replace_each(event_type, ".", "_")

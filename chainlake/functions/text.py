@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import Formatter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +55,14 @@ def strip_markers(text: Column | str) -> Column:
     return replace_each(text, '"*', "")
 
 
+def fill_template(template: str, **blanks: Column) -> Column:
+    """Like ``str.format``, with a column for each named blank."""
+    parts = []
+    for text, name, _, _ in Formatter().parse(template):
+        parts += [F.lit(text), blanks[name]] if name else [F.lit(text)]
+    return F.concat(*parts)
+
+
 def quoted(name: Column | str, mark: str = '"') -> Column:
     """A SQL identifier between quote marks, with inner marks doubled."""
     return F.concat(F.lit(mark), replace_each(name, mark, mark * 2), F.lit(mark))

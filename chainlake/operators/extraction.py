@@ -59,7 +59,7 @@ def extracted_events(
     A missing transaction loses its own events or, by the ``legacy`` rule, the rest of its block.
     """
     events = with_transactions(explode_events(records.where(is_active())), transactions)
-    return raw_envelope(before_first_miss(events) if legacy else events, "file_date")
+    return raw_envelope(before_first_miss(events) if legacy else events, "file_date", "height")
 
 
 def _unmatched_events(records: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ _GRANT_IN_ORDER = """
 def _with_unique_name(
     rows: DataFrame, scope: Sequence[str], source: str, wanted: Column, target: str
 ) -> DataFrame:
-    """Fill in ``target`` for rows that each have a different ``source`` within ``scope``.
+    """Fill in ``target`` for the distinct rows, which ``scope`` and ``source`` must identify.
 
     Rows that already have a target keep it. The others choose in code-point order. Who gets a
     name depends on who chose before, but only among names that are equal apart from case and
@@ -40,7 +40,7 @@ def _with_unique_name(
     named = F.arrays_zip("claims.row", F.expr(_GRANT_IN_ORDER))
     return (
         rows.groupBy(*scope, family)
-        .agg(F.sort_array(F.collect_list(claim)).alias("claims"))
+        .agg(F.sort_array(F.collect_set(claim)).alias("claims"))
         .select(F.inline(named).alias("row", target))
         .select("row.*", target)
     )
@@ -54,6 +54,6 @@ def table_names(rows: DataFrame) -> DataFrame:
 
 
 def with_column_names(fields: DataFrame, keys: Sequence[str] = ("event_type",)) -> DataFrame:
-    """Add a ``column_name`` to distinct fields, clear of the envelope and the others of ``keys``."""
+    """Give each field a ``column_name``, clear of the envelope and the others within ``keys``."""
     wanted = base_column_name(F.col("field_name"))
     return _with_unique_name(fields, keys, "field_name", wanted, "column_name")

@@ -59,3 +59,13 @@ def archive_lines(lake: Lake, lines: DataFrame) -> None:
     staged.replace(lines)
     archive_days(lake, staged.days(), staged)
     staging.release()
+
+
+def restore_days(lake: Lake, days: Sequence[date]) -> None:
+    """Put archived logs back as the dates' raw logs, unless they differ from their manifests."""
+    unknown = sorted(set(days) - set(lake.manifests.days()))
+    if unknown:
+        raise VerificationError(f"there is no manifest for {', '.join(map(str, unknown))}")
+    lines = lake.archive.read(days)
+    verify_copy(lake.manifests.read(days), manifest(lines), "file_date")
+    lake.raw_logs.replace(lines, days)

@@ -13,14 +13,13 @@ from chainlake.functions.dates import utc_date
 from chainlake.plans.archive import verify_copy
 from chainlake.sources.tables import SCHEMAS
 from chainlake.storage import files
-from chainlake.storage.frames import read_folders
+from chainlake.storage.frames import list_files, read_folders
 from chainlake.storage.scratch import ScratchFolder
 from chainlake.storage.versioned import VersionedTable
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 
 _SCHEMA = f"{SCHEMAS['raw_events']}, event_date date"
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary, event_date date"
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
@@ -86,7 +85,8 @@ class EventArchive:
                 F.zeroifnull(F.sum(F.octet_length("payload"))).alias("payload_bytes"),
             )
         )
-        for name, listing in {"files_before": files_before, "files_after": self.data_files()}.items():
+        listings = {"files_before": files_before, "files_after": self.data_files()}
+        for name, listing in listings.items():
             counts = listing.groupBy("event_date").agg(F.count("*").alias(name))
             days = days.join(counts, "event_date", "left").fillna(0, name)
         return days
@@ -131,7 +131,7 @@ class EventArchive:
         return read_folders(self._spark, self._data, folders, _SCHEMA)
 
     def _list_files(self, folders: Sequence[str]) -> DataFrame:
-        listing = read_folders(self._spark, self._data, folders, _LISTING, "binaryFile")
+        listing = list_files(self._spark, self._data, folders, "event_date date")
         file_name = F.substring_index("path", "/", -1).alias("file_name")
         return listing.select("event_date", file_name, "length")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from chainlake.functions.column_types import ENVELOPE
 from chainlake.functions.dates import parse_days
 from chainlake.functions.names import dataset_name
+from chainlake.operators.blocks import final_blocks
 from chainlake.plans.archive import archive_days
 from chainlake.plans.export import write_definitions, write_exports
 from chainlake.plans.extract import extract_days
 from chainlake.plans.lake import Lake
 from chainlake.plans.load import store_events
 from chainlake.plans.logs import parse_logs, write_quarantine
-from chainlake.plans.register import register_days, registered_names
+from chainlake.plans.register import DEFAULT_DATABASE_NO, register_days, registered_names
 from chainlake.plans.registry import infer_daily_schemas
 from chainlake.plans.views import publish_tables
 from chainlake.session import run_together
+from chainlake.sources.definitions import DEFAULT_SCHEMA
 from chainlake.sources.tables import Chain
 from chainlake.storage.progress import FIRST_RUN
 
@@ -33,63 +35,81 @@ Stage = Callable[[list[date]], object]
 
 
 @dataclass(frozen=True)
-class _Run:
-    """Which stages are finished for which dates under one run id."""
+class DailyRun:
+    """The stages that take ``days`` from blocks to published tables.
+
+    A finished stage is recorded under ``run_id`` with the date and the *edition* of its input. A
+    stopped run therefore resumes at its first unfinished stage, and a date is done again once it
+    has more sealed blocks or a new raw log. A new ``run_id`` redoes the dates in any case.
+
+    The typed tables become views in the catalog ``database``, or else of this session. Definitions
+    and dashboard entries name the warehouse's ``schema_name`` and ``database_no``.
+    """
 
     lake: Lake
     days: Sequence[date]
-    run_id: str
-
-    def due(self, *stages: str) -> list[date]:
-        """The dates that any of the named stages still has to do."""
-        steps = (f"{self.run_id}/{name}" for name in stages)
-        unfinished = self.lake.progress.unfinished
-        return sorted({day for step in steps for day in unfinished(step, self.days)})
-
-    def finish(self, **stages: Stage) -> None:
-        """Run stages that do not depend on each other, each on its unfinished dates."""
-        run_together(self.lake.spark, *(partial(self._finish, *stage) for stage in stages.items()))
-
-    def _finish(self, name: str, stage: Stage) -> None:
-        due = self.due(name)
-        if due:
-            _log.info("%s: %s", name, ", ".join(map(str, due)))
-            stage(due)
-            self.lake.progress.record(f"{self.run_id}/{name}", due)
-
-
-def run_days(
-    lake: Lake,
-    chain: Chain,
-    dates: Iterable[str],
-    run_id: str = FIRST_RUN,
-    database: str | None = None,
-) -> None:
-    """Take each date, given as ``YYYY-MM-DD``, through all stages.
-
-    Finished stages are recorded per date under ``run_id``. With the same id a stopped run resumes
-    at its first unfinished stage; a new id does the dates again and replaces their output. The
-    typed tables are published in ``database``, or as views of this session.
-    """
-    run = _Run(lake, parse_days(dates), run_id)
-    run.finish(extract=lambda due: extract_days(lake, chain, map(str, due)))
-
-    unparsed = run.due("quarantine", "export", "define", "load")
-    if unparsed:
-        with parse_logs(lake, unparsed) as logs:
-            schemas = infer_daily_schemas(lake, logs.kept, logs.scratch)
-            run.finish(
-                quarantine=lambda due: write_quarantine(replace(logs, days=due)),
-                export=lambda due: write_exports(replace(logs, days=due), schemas),
-                define=lambda due: write_definitions(lake, due, schemas),
-                load=lambda due: store_events(replace(logs, days=due), schemas),
-            )
-
-    def register_and_archive() -> None:
-        run.finish(register=partial(register_days, lake), archive=partial(archive_days, lake))
-
-    # Views may have ended with the session that made them, so they are never taken as finished.
-    run_together(lake.spark, lambda: publish_tables(lake, database), register_and_archive)
+    run_id: str = FIRST_RUN
+    database: str | None = None
+    schema_name: str = DEFAULT_SCHEMA
+    database_no: int = DEFAULT_DATABASE_NO
+
+    def extract(self, chain: Chain) -> None:
+        """Write each date's raw log and extraction rejects."""
+        sealed = dict(final_blocks(chain.headers, self.days).groupBy("file_date").count().collect())
+        editions = {day: str(sealed.get(day, 0)) for day in self.days}
+        self._finish(editions, extract=lambda due: extract_days(self.lake, chain, map(str, due)))
+
+    def publish(self) -> None:
+        """Take each date's raw log, wherever it came from, through all later stages."""
+        lake = self.lake
+        editions = {day: lake.raw_logs.edition(day) for day in self.days}
+        unparsed = self._due(editions, "quarantine", "export", "define", "load")
+        if unparsed:
+            with parse_logs(lake, unparsed) as logs:
+                schemas = infer_daily_schemas(lake, logs.kept, logs.scratch)
+                self._finish(
+                    editions,
+                    quarantine=lambda due: write_quarantine(replace(logs, days=due)),
+                    export=lambda due: write_exports(replace(logs, days=due), schemas),
+                    define=lambda due: write_definitions(lake, due, schemas, self.schema_name),
+                    load=lambda due: store_events(replace(logs, days=due), schemas),
+                )
+        run_together(
+            lake.spark,
+            # Views can end with the session that made them, so they never count as finished.
+            lambda: publish_tables(lake, self.database),
+            lambda: self._finish(
+                editions,
+                register=lambda due: register_days(lake, due, self.database_no, self.schema_name),
+                archive=lambda due: archive_days(lake, due),
+            ),
+        )
+
+    def _due(self, editions: Mapping[date, str], *stages: str) -> list[date]:
+        """The dates that any of the named stages has not finished in their current edition."""
+        finished = (set(self.lake.progress.finished(f"{self.run_id}/{name}")) for name in stages)
+        by_all = set.intersection(*finished)
+        return [day for day, edition in editions.items() if f"{day}_{edition}" not in by_all]
+
+    def _finish(self, editions: Mapping[date, str], **stages: Stage) -> None:
+        """Run stages that do not depend on each other, each on the dates that it has left."""
+
+        def finish(name: str) -> None:
+            due = self._due(editions, name)
+            if due:
+                _log.info("%s: %s", name, ", ".join(map(str, due)))
+                stages[name](due)
+                units = (f"{day}_{editions[day]}" for day in due)
+                self.lake.progress.record(f"{self.run_id}/{name}", units)
+
+        run_together(self.lake.spark, *(partial(finish, name) for name in stages))
+
+
+def run_days(lake: Lake, chain: Chain, dates: Iterable[str], run_id: str = FIRST_RUN) -> None:
+    """Take each date, given as ``YYYY-MM-DD``, through all stages of a :class:`DailyRun`."""
+    run = DailyRun(lake, parse_days(dates), run_id)
+    run.extract(chain)
+    run.publish()
 
 
 def publication_report(lake: Lake, earlier_catalog: DataFrame) -> DataFrame:

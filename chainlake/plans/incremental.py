@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainlake.operators.blocks import block_date, in_height_range, sealed_range
-from chainlake.operators.extraction import MAX_BROADCAST_HEADERS
+from chainlake.operators.extraction import (
+    MAX_BROADCAST_HEADERS,
+    extracted_events,
+    named_transactions,
+)
 from chainlake.operators.joins import broadcast_if_small
-from chainlake.operators.records import raw_envelope, record_events
+from chainlake.operators.records import is_active
+from chainlake.plans.extract import write_logs
 from chainlake.plans.lake import Lake
+from chainlake.storage.daily import distinct_days
+from chainlake.storage.scratch import ScratchFolder
 
-_STEP = "extracted_height"
+_EXTRACTED = "extracted_height"
+_LOGGED = "logged_height"
 
 
 def checkpoints(lake: Lake) -> list[int]:
     """The height at which each finished run ended, rising."""
-    return sorted(map(int, lake.progress.finished(_STEP)))
+    return sorted(map(int, lake.progress.finished(_EXTRACTED)))
 
 
 def extract_new_heights(
@@ -40,13 +51,25 @@ def extract_new_heights(
         return False
     last = head if max_heights is None else min(head, first + max_heights - 1)
     blocks = in_height_range(headers, first, last).withColumn("file_date", block_date())
-    wanted = broadcast_if_small(blocks.select("block_id"), MAX_BROADCAST_HEADERS)
-    events = record_events(records.join(wanted, "block_id", "left_semi"), blocks, transactions)
-    lake.height_events.append(raw_envelope(events, "height", "file_date"), len(reached))
-    lake.progress.record(_STEP, [last])
+    wanted = records.join(broadcast_if_small(blocks, MAX_BROADCAST_HEADERS), "block_id")
+    with ScratchFolder(lake.spark) as scratch:
+        active = scratch.hold(wanted.where(is_active()).dropDuplicates(["height"]))
+        events = extracted_events(active, named_transactions(active, transactions))
+        lake.height_events.append(events, len(reached))
+    lake.progress.record(_EXTRACTED, [last])
     return True
 
 
 def checkpointed_events(lake: Lake) -> DataFrame:
     """The raw events, with their height, of all runs that reached their checkpoint."""
     return lake.height_events.read(before=len(checkpoints(lake)))
+
+
+def refresh_logs(lake: Lake) -> list[date]:
+    """Rewrite the raw log of each date that gained events since the last call; return the dates."""
+    events = checkpointed_events(lake)
+    logged = max(map(int, lake.progress.finished(_LOGGED)), default=None)
+    days = distinct_days(events if logged is None else events.where(F.col("height") > logged))
+    write_logs(lake, events, days)
+    lake.progress.record(_LOGGED, checkpoints(lake)[-1:])
+    return days

@@ -61,6 +61,10 @@ class Lake:
             split_by="object_name",
         )
         self.definitions = self._daily("definitions", _LINES, file_format="text")
+        self.load_scripts = self._daily("load_scripts", _LINES, file_format="text")
+        self.scripted_columns = self._daily(
+            "scripted_columns", "file_date date, event_type string, field_name string, type string"
+        )
         self.daily_schemas = self._daily(
             "daily_schemas", f"file_date date, {_COLUMNS}, position int"
         )
@@ -89,6 +93,9 @@ class Lake:
 
         # Dashboard catalog
         self.datasets = self._versioned("datasets", SCHEMAS["dataset_entries"])
+        self.withdrawn_datasets = self._batches(
+            "withdrawn_datasets", f"{SCHEMAS['dataset_entries']}, reason string"
+        )
         self.stray_definitions = self._daily("stray_definitions", f"{_LINES}, reason string")
 
         # Archive

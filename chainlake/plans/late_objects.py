@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from chainlake.functions.dates import epoch_seconds, utc_date
 from chainlake.operators.blocks import final_blocks, has_collections
 from chainlake.operators.extraction import extracted_events
-from chainlake.plans.extract import fetch
+from chainlake.operators.tallies import daily_counts
+from chainlake.plans.extract import fetch, write_logs
 from chainlake.plans.lake import Lake
 from chainlake.sources.objects import with_block_ids
 from chainlake.sources.tables import Chain
+from chainlake.storage.daily import distinct_days
 from chainlake.storage.scratch import ScratchFolder
 
+_LOGGED = "logged_run"
+
 
 def _next_run(lake: Lake) -> int:
     return lake.pending_blocks.version() + 1
@@ -76,21 +80,22 @@ def repair_pending(lake: Lake, chain: Chain) -> None:
         lake.pending_blocks.replace(pending.join(arrived, "block_id", "left_anti"))
 
 
+def refresh_logs(lake: Lake) -> list[date]:
+    """Rewrite the raw log of each date that gained events since the last call; return the dates."""
+    logged = max(map(int, lake.progress.finished(_LOGGED)), default=0)
+    days = distinct_days(lake.block_events.read(since=logged, before=_next_run(lake)))
+    write_logs(lake, merged_events(lake), days)
+    lake.progress.record(_LOGGED, [_next_run(lake)])
+    return days
+
+
 def repair_report(lake: Lake, days: Sequence[date]) -> DataFrame:
     """For each of ``days``: what came on time, what was repaired and what is still pending."""
     events = merged_events(lake)
-    counted = {
-        "first_run_events": events.where("NOT repaired"),
-        "repaired_blocks": _repaired_blocks(lake),
-        "repaired_events": events.where("repaired"),
-        "pending_blocks": lake.pending_blocks.read(),
-    }
-    calendar = F.explode(F.lit(list(days)).cast("array<date>")).alias("file_date")
-    items = lake.spark.range(1).select(calendar, F.lit("day").alias("kind"))
-    for kind, rows in counted.items():
-        items = items.union(rows.select("file_date", F.lit(kind)))
-    return (
-        items.where(F.col("file_date").isin(list(days)))
-        .groupBy("file_date")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in counted))
+    return daily_counts(
+        days,
+        first_run_events=events.where("NOT repaired"),
+        repaired_blocks=_repaired_blocks(lake),
+        repaired_events=events.where("repaired"),
+        pending_blocks=lake.pending_blocks.read(),
     )

@@ -1,14 +1,15 @@
-"""Add tables to the dashboard catalog, unless they are in it already."""
+"""Keep the dashboard catalog in step with the tables: add new ones and withdraw dead entries."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.functions.names import dataset_name
+from chainlake.operators.joins import join_summary
 from chainlake.operators.ordered import number_rows
 from chainlake.plans.lake import Lake
 from chainlake.sources.definitions import DEFAULT_SCHEMA, statements, stray_lines
@@ -17,12 +18,16 @@ from chainlake.storage.scratch import materialize
 DEFAULT_DATABASE_NO = 1
 
 
+def _in_schema(database_no: int, schema_name: str) -> Column:
+    return (F.col("database_no") == database_no) & (F.col("schema_name") == schema_name)
+
+
 def registered_names(
     entries: DataFrame, database_no: int = DEFAULT_DATABASE_NO, schema_name: str = DEFAULT_SCHEMA
 ) -> DataFrame:
     """The table names that a catalog has in one database and schema, with their lowest id."""
-    ours = (F.col("database_no") == database_no) & (F.col("schema_name") == schema_name)
-    return entries.where(ours).groupBy("table_name").agg(F.min("dataset_id").alias("existing_id"))
+    ours = entries.where(_in_schema(database_no, schema_name))
+    return ours.groupBy("table_name").agg(F.min("dataset_id").alias("existing_id"))
 
 
 def register_days(
@@ -33,8 +38,8 @@ def register_days(
 ) -> DataFrame:
     """Give every table in the dates' definition files an entry in the lake's catalog.
 
-    Existing entries stay as they are and new ones get ids above all of theirs. Returns each table's
-    ``outcome``, ``added`` or ``present``, judged against the catalog as it was before.
+    Existing entries stay as they are, and new ones get ids that were never used. Returns each
+    table's ``outcome``, ``added`` or ``present``, judged against the catalog as it was before.
     """
     lines = lake.definitions.read(days)
     lake.stray_definitions.replace(stray_lines(lines, schema_name), days)
@@ -49,7 +54,8 @@ def register_days(
     )
     added = outcomes.where(F.col("outcome") == "added").select("table_name")
     if not added.isEmpty():
-        first_id = catalog.agg(F.zeroifnull(F.max("dataset_id")) + 1).scalar()
+        used = catalog.unionByName(lake.withdrawn_datasets.read().drop("reason"))
+        first_id = used.agg(F.zeroifnull(F.max("dataset_id")) + 1).scalar()
         entries = number_rows(added, [], ["table_name"], "number").select(
             (first_id + F.col("number")).alias("dataset_id"),
             F.lit(database_no).alias("database_no"),
@@ -59,3 +65,34 @@ def register_days(
         )
         lake.datasets.replace(catalog.unionByName(entries))
     return outcomes
+
+
+def dead_entries(
+    lake: Lake, database_no: int = DEFAULT_DATABASE_NO, schema_name: str = DEFAULT_SCHEMA
+) -> DataFrame:
+    """The catalog's entries in one schema that serve no purpose, each with its ``reason``.
+
+    That is ``retired`` if the lake has no such table, ``miscased`` if the name is not in lower
+    case, or ``duplicate`` if an entry with a lower id has the same name.
+    """
+    catalog = lake.datasets.read()
+    entries = catalog.where(_in_schema(database_no, schema_name))
+    live = lake.table_names.read().select(dataset_name().alias("dataset_name"))
+    reason = (
+        F.when(F.col("dataset_name").isNull(), "retired")
+        .when(F.col("table_name") != F.col("dataset_name"), "miscased")
+        .when(F.col("dataset_id") > F.col("existing_id"), "duplicate")
+    )
+    return (
+        join_summary(entries, registered_names(catalog, database_no, schema_name), ["table_name"])
+        .join(live, dataset_name() == F.col("dataset_name"), "left")
+        .select(*catalog.columns, reason.alias("reason"))
+        .where("reason IS NOT NULL")
+    )
+
+
+def withdraw_entries(lake: Lake, entries: DataFrame) -> None:
+    """Move ``entries`` from the catalog to the lake's ``withdrawn_datasets``."""
+    lake.withdrawn_datasets.append(entries, lake.datasets.version() + 1)
+    withdrawn = lake.withdrawn_datasets.read(since=lake.datasets.version() + 1)
+    lake.datasets.replace(lake.datasets.read().join(withdrawn, "dataset_id", "left_anti"))

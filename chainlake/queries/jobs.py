@@ -14,6 +14,7 @@ from chainlake.operators.blocks import bucket_days, final_blocks, sealed_range
 from chainlake.operators.records import without_payloads
 from chainlake.plans import (
     archive,
+    audit,
     daily,
     export,
     extract,
@@ -26,6 +27,7 @@ from chainlake.plans import (
     registry,
     rejects,
     repair,
+    scripts,
     views,
     warehouse,
 )
@@ -123,17 +125,22 @@ def load_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_exports_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw logs, load them into the session's warehouse, and count each table's rows."""
-    target = Warehouse.of_session(spark)
+    target = Warehouse.configured(spark) or Warehouse.embedded(spark)
     lake, days = lake_with_logs(spark, data_dir)
-    with logs.parse_logs(lake, days) as parsed:
-        columns = registry.infer_daily_schemas(lake, parsed.kept, parsed.scratch)
-        export.write_exports(parsed, columns)
-        export.write_definitions(lake, days, columns)
+    export.export_and_define_days(lake, days)
     loaded = warehouse.copy_days(lake, days, target)
     schema = pa.schema({"dataset_name": pa.string(), "loaded_rows": pa.int64()})
     return spark.createDataFrame(pa.table([list(loaded), list(loaded.values())], schema=schema))
 
 
+def generate_load_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw logs, and return the SQL with which a warehouse bulk-loads each table."""
+    lake, days = lake_with_logs(spark, data_dir)
+    export.export_and_define_days(lake, days)
+    scripts.write_load_scripts(lake, days, location="exports")
+    return lake.load_scripts.read()
+
+
 def evolve_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw logs date after date, and return the log of schema migrations."""
     lake, days = lake_with_logs(spark, data_dir)
@@ -157,6 +164,15 @@ def register_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.register_days(lake, lake.definitions.days())
 
 
+def prune_dataset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the catalog entries that repeat another or match no table of the archive."""
+    lake = Lake.temporary(spark)
+    lake.datasets.replace(read_table(spark, data_dir, "dataset_entries"))
+    registry.claim_table_names(lake, materialize(read_shapes(spark, data_dir).select("event_type")))
+    register.withdraw_entries(lake, register.dead_entries(lake))
+    return lake.withdrawn_datasets.read().select("dataset_id", "table_name", "reason")
+
+
 def archive_daily_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the raw logs into the archive, and return the manifest."""
     lake = Lake.temporary(spark)
@@ -173,6 +189,13 @@ def run_days_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.publication_report(lake, catalog)
 
 
+def publish_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each given raw log through all later stages, and account for every one of its lines."""
+    lake, days = lake_with_logs(spark, data_dir)
+    daily.DailyRun(lake, days).publish()
+    return audit.line_accounts(lake, days)
+
+
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the bucket, check those logs and the given ones, and list all that was set aside."""
     lake, logged = lake_with_logs(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -10,18 +11,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.text import hex_identifier
-from chainlake.sources import cbor
+from chainlake.sources import cbor, downloads
+from chainlake.sources.tables import SCHEMAS
 
 OBJECT_SUFFIX = ".cbor"
 UNREADABLE = "unreadable_object"
 UNDECODABLE = "undecodable_record"
 
-# Sending the decoder with its tasks means that executors need not have this package installed.
+# Sending these modules with their tasks means that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(cbor)
+cloudpickle.register_pickle_by_value(downloads)
+
+
+def download_objects(blocks: DataFrame, bucket: str) -> DataFrame:
+    """The objects of just these blocks, in the shape of the ``block_objects`` table.
+
+    Executors ask for each object by name, so a bucket with years of blocks is never listed.
+    ``bucket`` is a URI or absolute path that PyArrow can open. Every action downloads again, so
+    materialize a result that is used more than once.
+    """
+    names = blocks.select(F.concat("block_id", F.lit(OBJECT_SUFFIX)).alias("object_name"))
+    spread = names.repartition(blocks.sparkSession.sparkContext.defaultParallelism, "object_name")
+    return spread.mapInArrow(partial(downloads.download_batches, bucket), SCHEMAS["block_objects"])
 
 
 def read_bucket(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of objects in the shape of the ``block_objects`` table.
+    """A whole folder of objects, strays included, in the shape of the ``block_objects`` table.
 
     Spark lists empty files but gives no row for them, which would pass them off as absent. They
     are added from the listing, without an upload time.

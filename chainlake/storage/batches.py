@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ class BatchLog:
         """The numbers of the complete batches, rising."""
         return sorted(map(int, files.child_names(self.spark, f"{self.path}/_complete")))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those numbered below ``before``."""
-        names = [f"{_PREFIX}{n}" for n in self.batches() if before is None or n < before]
+    def read(self, since: int = 0, before: float = math.inf) -> DataFrame:
+        """The rows of the complete batches numbered from ``since`` to just below ``before``."""
+        names = [f"{_PREFIX}{number}" for number in self.batches() if since <= number < before]
         return read_folders(self.spark, self.path, names, self.schema)

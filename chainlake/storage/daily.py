@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chainlake.session import overridden
 from chainlake.storage import files
-from chainlake.storage.frames import conform, read_folders
+from chainlake.storage.frames import conform, list_files, read_folders
 
 # Creating a file takes time however small it is, so few bytes are no reason to use few tasks.
 _KEEP_ALL_CORES_WRITING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
@@ -48,11 +49,19 @@ class DailyTable:
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of ``days``, or of all dates. Other dates' folders are not even listed."""
-        names = self._stored_folders()
-        if days is not None:
-            names = sorted(set(names) & {self._folder(day) for day in days})
+        names = self._stored_folders(days)
         return read_folders(self.spark, self.path, names, self.schema, self.file_format)
 
+    def data_files(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The ``path``, ``length`` and folder columns of each file. None is opened."""
+        columns = f"{self.day_column} date" + (f", {self.split_by} string" if self.split_by else "")
+        return list_files(self.spark, self.path, self._stored_folders(days), columns)
+
+    def edition(self, day: date) -> str:
+        """A token that changes whenever the date of an unsplit table is written again."""
+        names = files.child_names(self.spark, f"{self.path}/{self._folder(day)}")
+        return hashlib.sha256("/".join(names).encode()).hexdigest()[:16]
+
     def replace(self, rows: DataFrame, days: Sequence[date] | None = None) -> None:
         """Make ``rows`` the whole content of ``days`` (by default, of the dates they have).
 
@@ -88,6 +97,8 @@ class DailyTable:
     def _folder(self, day: date) -> str:
         return f"{self.day_column}={day.isoformat()}"
 
-    def _stored_folders(self) -> list[str]:
+    def _stored_folders(self, days: Sequence[date] | None = None) -> list[str]:
         names = files.child_names(self.spark, self.path)
+        if days is not None:
+            return sorted(set(names) & {self._folder(day) for day in days})
         return [name for name in names if name.startswith(f"{self.day_column}=")]

@@ -37,3 +37,12 @@ def read_folders(
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
     with overridden(spark, listing):
         return reader.load([f"{root}/{name}" for name in names]).selectExpr(*columns.names)
+
+
+def list_files(
+    spark: SparkSession, root: str, names: Sequence[str], folder_columns: str
+) -> DataFrame:
+    """The ``path``, ``length`` and ``folder_columns`` of the files in chosen folders, unopened."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    found = read_folders(spark, root, names, f"{listing}, {folder_columns}", "binaryFile")
+    return found.drop("modificationTime", "content")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
@@ -13,18 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from chainlake.functions.text import quote_name
 from chainlake.session import runs_on_one_machine
 from chainlake.sources.definitions import DEFAULT_SCHEMA
+from chainlake.storage.dialects import DEFAULT_DIALECT, DERBY, Dialect
 
-URL_SETTING = "spark.chainlake.warehouse.url"
+SETTINGS = "spark.chainlake.warehouse"
 
-# What Apache Derby has in place of the warehouse types. Its decimals end at 31 digits.
-_DERBY_TYPES = {
-    "INT2": "SMALLINT",
-    "INT4": "INTEGER",
-    "INT8": "BIGINT",
-    "NUMERIC(38, 0)": "VARCHAR(39)",
-    "TEXT": "VARCHAR(32672)",
-    "VARCHAR(65535)": "CLOB",
-}
+# A type as the database reports it: JDBC type code, precision and scale.
+JdbcType = tuple[int, int, int]
 
 
 class Connection:
@@ -52,28 +46,38 @@ class Connection:
             result.next()
             return result.getLong(1)
 
-    def columns(self, schema_name: str) -> dict[str, set[str]]:
-        """The column names of each table in a schema."""
-        tables: dict[str, set[str]] = {}
-        with closing(self._connection.getMetaData().getColumns(None, schema_name, "%", "%")) as row:
-            while row.next():
-                names = tables.setdefault(row.getString("TABLE_NAME"), set())
-                names.add(row.getString("COLUMN_NAME"))
-        return tables
+    def tables(self, schema_name: str) -> set[str]:
+        """The names of the tables in a schema."""
+        with closing(self._connection.getMetaData().getTables(None, schema_name, "%", None)) as row:
+            return {row.getString("TABLE_NAME") for _ in iter(row.next, False)}
+
+    def describe(self, table: str, columns: Iterable[str] = ("*",)) -> dict[str, JdbcType]:
+        """The name and type of each of a table's columns, or of some expressions over them."""
+        with closing(self._connection.createStatement()) as cursor:
+            query = f"SELECT {', '.join(columns)} FROM {table} WHERE 1 = 0"
+            about = cursor.executeQuery(query).getMetaData()
+            return {
+                about.getColumnLabel(number): (
+                    about.getColumnType(number),
+                    about.getPrecision(number),
+                    about.getScale(number),
+                )
+                for number in range(1, about.getColumnCount() + 1)
+            }
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """Where to connect, and which existing schema to use.
 
-    ``properties`` are JDBC connection properties such as the user. ``types`` translates the column
-    types that a database spells differently. At most ``max_connections`` tasks write at once.
+    ``properties`` are JDBC connection properties such as the user. At most ``max_connections``
+    tasks write at once.
     """
 
     url: str
     schema_name: str = DEFAULT_SCHEMA
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    types: Mapping[str, str] = field(default_factory=dict)
+    dialect: Dialect = DEFAULT_DIALECT
     max_connections: int = 32
 
     @classmethod
@@ -83,25 +87,27 @@ class Warehouse:
         It uses the Derby library that ships with Spark. Executors in other processes cannot see it.
         """
         if not runs_on_one_machine(spark) or "cluster" in spark.sparkContext.master:
-            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+            raise RuntimeError(f"set {SETTINGS}.url to a database that all executors can reach")
         no_log_file = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.setProperty("derby.stream.error.method", no_log_file)
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", types=_DERBY_TYPES)
+        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", dialect=DERBY)
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> Warehouse:
-        """The warehouse that the session's settings name, or else an embedded one."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(url) if url else cls.embedded(spark)
+    def configured(cls, spark: SparkSession) -> Warehouse | None:
+        """The warehouse that the session's ``spark.chainlake.warehouse.*`` settings name, if any.
+
+        They are ``url`` and, optionally, ``schema``, ``user`` and ``password``.
+        """
+        names = ("url", "schema", "user", "password")
+        given = {name: spark.conf.get(f"{SETTINGS}.{name}", None) for name in names}
+        url, schema_name = given.pop("url"), given.pop("schema") or DEFAULT_SCHEMA
+        credentials = {name: value for name, value in given.items() if value is not None}
+        return cls(url, schema_name, credentials) if url else None
 
     def table(self, name: str) -> str:
         """A table's qualified, quoted name."""
         return ".".join(quote_name(part, '"') for part in (self.schema_name, name))
 
-    def type_of(self, sql_type: str) -> str:
-        """A column type as this database spells it."""
-        return self.types.get(sql_type, sql_type)
-
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator[Connection]:
         """Open a connection for the length of a block."""

@@ -30,7 +30,7 @@ class Progress:
         finished = set(self.finished(step))
         return [day for day in days if str(day) not in finished]
 
-    def record(self, step: str, units: Iterable[date | int]) -> None:
+    def record(self, step: str, units: Iterable[date | int | str]) -> None:
         """Note that ``step`` is done with ``units``. Call it after their output is complete."""
         for unit in units:
             files.write_marker(self.spark, f"{self.path}/{step}/{unit}")

@@ -46,6 +46,17 @@ def test_the_staged_log_is_released_only_after_the_archive_is_verified(spark, la
     assert rows(lake.manifests.read()) == manifests
 
 
+def test_a_log_is_restored_only_from_an_intact_archive(spark, lake):
+    lines = frame(spark, [(DAY_1, "a"), (DAY_1, "a"), (DAY_2, "b")], "log_lines")
+    archive.archive_lines(lake, lines)
+    lake.archive.replace(frame(spark, [(DAY_2, "c")], "log_lines"))
+    for day in (DAY_2, DAY_3):
+        with pytest.raises(archive.VerificationError, match=str(day)):
+            archive.restore_days(lake, [DAY_1, day])
+    archive.restore_days(lake, [DAY_1])
+    assert rows(lake.raw_logs.read()) == [(DAY_1, "a")] * 2
+
+
 def test_a_backfill_skips_finished_dates_and_replaces_unfinished_ones(spark, lake):
     bodies = [texts(a="1"), texts(a="1"), payload(), None]
     filed = [event("T", body, file_date=day) for day in (DAY_1, DAY_2, DAY_3) for body in bodies]

@@ -4,8 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from chainlake.cli import QUERIES
 from chainlake.queries.crosscheck import all_sql
+from chainlake.queries.index import QUERIES
 from chainlake.session import overridden
 from tests.builders import write_tables
 from tests.support import MANY_TASKS, assert_same_table, data_dir, duckdb_over

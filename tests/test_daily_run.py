@@ -1,17 +1,15 @@
-"""All stages together, and the command line."""
+"""All stages together."""
 
-from pathlib import Path
+from dataclasses import replace
 
-import pytest
+from pyspark.sql import functions as F
 
-from chainlake import cli
 from chainlake.plans import daily
-from chainlake.plans.extract import logged_events
+from chainlake.plans.audit import line_accounts
 from chainlake.plans.rejects import all_rejects
 from chainlake.queries import jobs
 from chainlake.sources.tables import read_table
 from tests.builders import DAY_1, DAY_2
-from tests.small_chain import EVENTS
 from tests.support import data_files, rows, stopped_at
 
 DATES = [str(DAY_1), str(DAY_2)]
@@ -63,35 +61,15 @@ def test_rejects_of_extraction_and_logs_come_in_one_table(spark, chain_dir):
     }
 
 
-def run(spark, *argv):
-    args = cli.build_parser().parse_args(map(str, argv))
-    args.handler(spark, args)
+def test_a_date_is_done_again_once_more_of_its_blocks_are_sealed(spark, lake, chain):
+    morning = replace(chain, headers=chain.headers.withColumn("sealed", F.col("height") == 0))
+    daily.run_days(lake, morning, DATES[:1])
+    assert rows(line_accounts(lake, [DAY_1])) == [(DAY_1, 2, 0, 0, 2, 2, 2, True)]
+    daily.run_days(lake, chain, DATES[:1])
+    assert rows(line_accounts(lake, [DAY_1])) == [(DAY_1, 6, 2, 0, 4, 4, 6, True)]
 
-
-def test_stages_can_be_run_one_by_one(spark, lake, chain_dir, tmp_path):
-    run(spark, "extract", *DATES, "--tables", chain_dir, "--lake", lake.root)
-    assert rows(logged_events(lake)) == EVENTS
-    run(spark, "stage", "flatten", DAY_1, "--lake", lake.root)
-    assert lake.flat_events.read().count() == 4
-    run(spark, "rejects", DAY_1, "--lake", lake.root, "--output", tmp_path / "rejects")
-    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 7
-
-
-def test_existing_log_files_can_be_imported(spark, lake, tmp_path: Path):
-    (tmp_path / f"{DAY_2}.tsv").write_text('a\t"b\n\nc\n')
-    (tmp_path / "notes.txt").write_text("not a log\n")
-    run(spark, "import-logs", tmp_path, "--lake", lake.root)
-    assert rows(lake.raw_logs.read()) == [(DAY_2, ""), (DAY_2, 'a\t"b'), (DAY_2, "c")]
-
-
-def test_queries_are_listed_and_run_by_name(spark, chain_dir, capsys):
-    cli.main(["queries"])
-    run(spark, "query", "latest_sealed_block", "--tables", chain_dir)
-    printed = capsys.readouterr().out
-    assert "height_gaps: " in printed and "|sealed_head|" in printed
-
-
-def test_a_malformed_date_is_refused_before_spark_starts(capsys):
-    with pytest.raises(SystemExit):
-        cli.main(["run", "01/03/2024", "--tables", "in", "--lake", "out"])
-    assert "YYYY-MM-DD" in capsys.readouterr().err
+    published = data_files(lake.root)
+    spark.catalog.dropTempView("b_up")
+    daily.run_days(lake, chain, DATES[:1])
+    assert data_files(lake.root) == published
+    assert spark.table("b_up").count() == 1

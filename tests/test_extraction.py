@@ -12,11 +12,11 @@ from chainlake.plans.extract import extract_days, logged_events
 from chainlake.queries import chain as chain_queries
 from chainlake.queries import jobs
 from chainlake.session import overridden
-from chainlake.sources.objects import read_bucket
+from chainlake.sources.objects import download_objects, read_bucket
 from chainlake.sources.tables import EVENT_COLUMNS, RECORD_TABLES, read_tables
 from chainlake.storage.progress import Progress
 from chainlake.storage.versioned import VersionedTable
-from tests.builders import DAY_1, DAY_2, tx_id
+from tests.builders import DAY_1, DAY_2, frame, tx_id
 from tests.small_chain import EVENTS, SOLD, START
 from tests.support import data_dir, data_files, rows, stopped_at
 
@@ -116,15 +116,39 @@ def test_an_empty_file_is_undecodable_and_not_absent(spark, tmp_path):
     assert rows(found, "block_id", "status") == [("empty", "undecodable")]
 
 
+def test_only_the_named_objects_are_downloaded(spark, tmp_path):
+    bucket = tmp_path / "bucket"
+    (bucket / "unreadable.cbor").mkdir(parents=True)
+    for name in ("wanted", "unwanted", "../outside"):
+        (bucket / f"{name}.cbor").write_bytes(name.encode())
+    (bucket / "empty.cbor").touch()
+    wanted = [(name,) for name in ("wanted", "empty", "unreadable", "absent", "../outside")]
+    found = download_objects(frame(spark, wanted, "block_id string"), bucket.as_uri())
+    assert rows(found, "object_name", "content") == [
+        ("empty.cbor", b""),
+        ("unreadable.cbor", None),
+        ("wanted.cbor", b"wanted"),
+    ]
+
+
+def test_a_wrong_bucket_is_an_error_and_not_a_day_of_missing_objects(chain, tmp_path):
+    with pytest.raises(Exception, match="not a bucket or folder"):
+        download_objects(chain.headers, str(tmp_path / "mistyped")).count()
+
+
 def test_late_objects_are_merged_once_despite_stops_and_repeats(lake, chain):
     late_objects.extract_on_time(lake, chain, DAYS)
     with stopped_at(VersionedTable, "replace"):
         late_objects.repair_pending(lake, chain)
-    assert rows(late_objects.repair_report(lake, DAYS)) == [(DAY_1, 4, 0, 0, 3), (DAY_2, 1, 0, 0, 0)]
+    unaffected = (DAY_2, 1, 0, 0, 0)
+    assert rows(late_objects.repair_report(lake, DAYS)) == [(DAY_1, 4, 0, 0, 3), unaffected]
+    assert late_objects.refresh_logs(lake) == DAYS
     late_objects.repair_pending(lake, chain)
     late_objects.repair_pending(lake, chain)
     late_objects.extract_on_time(lake, chain, DAYS)
-    assert rows(late_objects.repair_report(lake, DAYS)) == [(DAY_1, 4, 2, 2, 1), (DAY_2, 1, 0, 0, 0)]
+    assert rows(late_objects.repair_report(lake, DAYS)) == [(DAY_1, 4, 2, 2, 1), unaffected]
+    assert late_objects.refresh_logs(lake) == [DAY_1]
+    assert rows(logged_events(lake)) == EVENTS
     assert rows(late_objects.merged_events(lake), "file_date", *EVENT_COLUMNS) == EVENTS
 
 

@@ -1,18 +1,15 @@
-"""Jobs on raw logs: checking, exporting, loading, registering and copying to a warehouse.
+"""Jobs on raw logs: checking, exporting, loading and registering.
 
 The damaged lines are made up for these tests.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import functions as F
 
 from chainlake.operators.typed import column_fill
-from chainlake.plans import export, load, logs, register, registry, views, warehouse
+from chainlake.plans import export, load, logs, register, registry, views
 from chainlake.sources.definitions import defined_columns
 from chainlake.sources.tables import read_table
-from chainlake.storage.jdbc import Warehouse
-from tests.builders import DAY_1, DAY_2, event, frame, log_line, node, optional, payload
+from tests.builders import DAY_1, DAY_2, event, frame, log_line, node, optional, payload, texts
 from tests.support import rows, stopped_at
 
 
@@ -101,38 +98,26 @@ def test_registering_adds_each_name_once_and_changes_nothing_else(spark, lake, a
     assert rows(strays) == [("cut_statement", 4), ("not_a_statement", 8)]
 
 
-class RetriedWarehouse(Warehouse):
-    """Writes all rows twice, as tasks do that are lost right after their commit."""
-
-    def append(self, staged, table):
-        super().append(staged, table)
-        super().append(staged, table)
-
-
-def test_the_warehouse_gets_each_row_once_with_typed_columns(spark, lake):
-    target = RetriedWarehouse.embedded(spark)
-    first = event("S.Old", payload(price=node("UFix64", "0.00000001"), note=node("String", "it's")))
-    second = payload(n=node("UInt8", "99999"), price=node("UFix64", "2"), note=node("String", ""))
-
-    def copy(*events):
-        put_logs(lake, *events)
-        days = [events[0]["file_date"]]
-        export.export_days(lake, days)
-        export.define_days(lake, days)
-        return warehouse.copy_days(lake, days, target)
-
-    assert copy(first, first, first) == {"s_old": 3}
-    oversized = event("S.Old", second, file_date=DAY_2, payer="x" * 17)
-    assert copy(event("S.Old", second, file_date=DAY_2), oversized) == {"s_old": 1}
-    assert copy(first, first) == {"s_old": 2}
-    table = spark.read.jdbc(target.url, target.table("s_old"))
-    assert rows(table, "price", "note", "n", "Date") == [
-        *[(Decimal("0.00000001"), "it's", None, DAY_1)] * 2,
-        (2, None, None, DAY_1),
-    ]
-    assert rows(lake.warehouse_rejects.read(), "column_name", "reason") == [
-        ("Payer", "too_long"),
-        *[("n", "out_of_range")] * 2,
-    ]
-    with target.connect(spark) as connection:
-        assert list(connection.columns(target.schema_name)) == ["s_old"]
+def test_withdrawn_entries_leave_the_catalog_and_their_ids_are_not_reused(spark, lake):
+    entries = [(1, 1, "test", "a_b"), (2, 2, "test", "gone"), (3, 1, "test", "a_b")]
+    entries += [(4, 1, "test", "A_B"), (5, 1, "test", "gone")]
+    lake.datasets.replace(frame(spark, entries, "dataset_entries"))
+    days = put_logs(lake, event("A.B", texts(a="1")), event("New", texts(a="1")))
+    export.define_days(lake, days)
+    register.withdraw_entries(lake, register.dead_entries(lake))
+    withdrawn = rows(lake.withdrawn_datasets.read(), "dataset_id", "reason")
+    assert withdrawn == [(3, "duplicate"), (4, "miscased"), (5, "retired")]
+    register.register_days(lake, days)
+    remaining = rows(lake.datasets.read(), "dataset_id", "table_name")
+    assert remaining == [(1, "a_b"), (2, "gone"), (6, "new")]
+    assert register.dead_entries(lake).isEmpty()
+
+
+def test_an_event_type_too_long_for_a_folder_is_quarantined(lake):
+    fitting, too_long = ["a" * 230, "/" * 76], ["a" * 231, "/" * 77]
+    days = put_logs(lake, *(event(name, texts(a="1")) for name in fitting + too_long))
+    logs.flatten_days(lake, days)
+    export.export_legacy_days(lake, days)
+    assert rows(lake.flat_events.read(), "event_type") == [(name,) for name in sorted(fitting)]
+    assert rows(lake.quarantine.read(), "reason") == [("long_event_type",)] * 2
+    assert lake.legacy_exports.read().count() == 2

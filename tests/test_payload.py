@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from chainlake.functions.payload import (
+    field_addresses,
     is_compact,
     is_kept,
     is_readable,
@@ -106,6 +107,22 @@ def test_a_field_is_the_last_entry_of_its_exact_name(spark):
     assert rows(fields, "small", "big", "longer", "absent") == [(None, "1", "2", None)] * 2
 
 
+def test_addresses_come_from_fields_and_not_from_overridden_or_nested_entries(spark):
+    def address(text):
+        return node("Address", text)
+
+    flat = payload(
+        ("a", address("overridden")),
+        ("b", optional(address("0x01"))),
+        ("a", ONE),
+        ("c", address("")),
+        ("ab", address("0x01")),
+        ("Address", node("String", "0x02")),
+    )
+    events = events_of(spark, [flat, restyled(flat), payload(a=node("Array", [address("0x03")]))])
+    assert rows(events.select(field_addresses())) == [([],), *[(["0x01", "0x01"],)] * 2]
+
+
 def test_only_an_optional_empty_string_is_packed_without_a_marker(spark):
     empty = node("String", "")
     text = payload(a=empty, b=optional(empty), c=optional(None), d=node("String", "*"))

@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from chainlake.cli import QUERIES
 from chainlake.operators.blocks import final_blocks
 from chainlake.plans import load, logs, views
+from chainlake.queries.index import QUERIES
 from tests.builders import DAY_1, event, frame, log_line, texts
 from tests.support import data_dir
 

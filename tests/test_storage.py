@@ -61,7 +61,8 @@ def test_a_repeated_batch_replaces_itself_and_a_failed_one_is_not_seen(spark, tm
     assert rows(log.read(before=1)) == [("a", 1)]
 
 
-def test_upserts_and_deletions_survive_being_folded(spark, tmp_path):
+def test_upserts_and_deletions_survive_being_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chainlake.storage.versioned._VERSIONS_PER_PAGE", 2)
     table = VersionedTable(spark, str(tmp_path), PAIRS, key=("k",), max_changes=3)
     table.replace(frame(spark, [("a", 0), ("b", 0), ("c", 0)], PAIRS))
     first = table.read()
