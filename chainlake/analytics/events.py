@@ -70,7 +70,8 @@ def _of_type(events: DataFrame, *event_types: str) -> DataFrame:
 
 def movements(events: DataFrame, names: tuple[str, ...] = (DEBITED, CREDITED)) -> DataFrame:
     """Token debits and credits that have an amount; ``account`` is null if it is not known."""
-    moved = with_fields(events.where(has_event_name(*names)), amount="amount", out="from", into="to")
+    named = events.where(has_event_name(*names))
+    moved = with_fields(named, amount="amount", out="from", into="to")
     is_credit = event_name() == CREDITED
     return moved.select(
         "tx_id",

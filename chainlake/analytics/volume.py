@@ -48,8 +48,8 @@ def volume_rollup(events: DataFrame) -> DataFrame:
     """
     members = F.explode(F.create_map(F.lit(True), "tx_id", F.lit(False), "proposer"))
     cells = (
-        events.select(utc_date().alias("event_date"), "event_type", members.alias("is_tx", "member"))
-        .groupBy("is_tx", "member", "event_date", "event_type")
+        events.select("block_time", "event_type", members.alias("is_tx", "member"))
+        .groupBy("is_tx", "member", utc_date().alias("event_date"), "event_type")
         .count()
         .withColumns({"contract": contract(), "event_name": event_name()})
     )

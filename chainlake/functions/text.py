@@ -40,9 +40,10 @@ def trim_line_feeds(text: Column | str) -> Column:
     return F.rtrim(text, F.lit("\n"))
 
 
-def as_cell(text: Column | str) -> Column:
+def as_cell(text: Column) -> Column:
     """Make text safe for one cell of an unquoted line: tabs and line breaks become spaces."""
-    return replace_each(text, "\t\n\r", " ")
+    unsafe = text.contains("\t") | text.contains("\n") | text.contains("\r")
+    return F.when(unsafe, replace_each(text, "\t\n\r", " ")).otherwise(text)
 
 
 def tab_line(cells: Column) -> Column:

@@ -31,7 +31,8 @@ def _messenger(edges: DataFrame, out_degrees: DataFrame) -> Iterator[Callable[..
     shards = F.ceil(F.col("out_degree") / EDGES_PER_SHARD)
     laid_out = (
         edges.join(out_degrees.selectExpr("vertex AS src", "out_degree"), "src")
-        .select(F.col("src").alias("vertex"), F.pmod(F.xxhash64("dst"), shards).alias("shard"), "dst")
+        .withColumn("shard", F.pmod(F.xxhash64("dst"), shards))
+        .selectExpr("src AS vertex", "shard", "dst")
         .repartition("vertex", "shard")
         .sortWithinPartitions("vertex", "shard")
         .persist()

@@ -9,24 +9,33 @@ from pyspark.sql import functions as F
 
 from chainlake.analytics.events import account_movements
 from chainlake.graph import algorithms
-from chainlake.operators.joins import join_summary
+from chainlake.operators.joins import join_summary, tiled_join
 from chainlake.operators.overlap import similar_sets
 from chainlake.storage.scratch import materialize
 
+# Debits and credits that agree in these columns belong to one payment.
+_MATCH = ["tx_id", "token", "amount"]
 
-def payments(events: DataFrame) -> DataFrame:
-    """``src`` pays ``dst`` at ``time`` if one transaction debits and credits them the same amount.
 
-    Repeated movements are removed first, so the join yields nothing but the payments themselves.
-    """
-    match = ["tx_id", "token", "amount"]
+def _debits_and_credits(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides of all payments. Repeated movements are removed before they can multiply."""
     credit_time = F.when(F.col("is_credit"), F.col("block_time")).alias("time")
     moves = materialize(
-        account_movements(events).select(*match, "is_credit", "account", credit_time).distinct()
+        account_movements(events).select(*_MATCH, "is_credit", "account", credit_time).distinct()
     )
-    debits = moves.where("NOT is_credit").selectExpr(*match, "account AS src")
-    credits = moves.where("is_credit").selectExpr(*match, "account AS dst", "time")
-    return debits.join(credits, match).where("src != dst").select("src", "dst", "time")
+    return (
+        moves.where("NOT is_credit").selectExpr(*_MATCH, "account AS src"),
+        moves.where("is_credit").selectExpr(*_MATCH, "account AS dst", "time"),
+    )
+
+
+def _matched(debits: DataFrame, credits: DataFrame) -> DataFrame:
+    return tiled_join(debits, credits, _MATCH).where("src != dst").select("src", "dst", "time")
+
+
+def payments(events: DataFrame) -> DataFrame:
+    """``src`` pays ``dst`` at ``time`` if a transaction debits and credits them the same amount."""
+    return _matched(*_debits_and_credits(events))
 
 
 def payment_edges(events: DataFrame) -> DataFrame:
@@ -74,11 +83,17 @@ def similar_payers(
     """Every pair of accounts that pay nearly the same receivers, a sign of an account farm.
 
     A receiver with more than ``service_payers`` payers is a public service and says nothing about
-    them. Neither does a set of fewer than ``min_payees`` receivers.
+    them. Neither does a set of fewer than ``min_payees`` receivers. Whoever is credited against
+    more debits than that at once is a service for certain, so those pairs are never formed.
     """
-    edges = payment_edges(events).toDF("owner", "member")
+    debits, credits = _debits_and_credits(events)
+    crowded = debits.groupBy(*_MATCH).count().where(F.col("count") > service_payers + 1)
+    certain = materialize(join_summary(credits, crowded, _MATCH).select("dst").distinct())
+    paid = _matched(debits, credits.join(certain, "dst", "left_anti"))
+    edges = materialize(paid.selectExpr("src AS owner", "dst AS member").distinct())
     services = edges.groupBy("member").count().where(F.col("count") > service_payers)
     private = join_summary(edges, services, ["member"], "left_anti")
     busy = private.groupBy("owner").count().where(F.col("count") >= min_payees)
     payees = materialize(join_summary(private, busy, ["owner"], "left_semi"))
-    return similar_sets(payees, threshold).toDF("account_a", "account_b", "shared_payees", "jaccard")
+    alike = similar_sets(payees, threshold)
+    return alike.toDF("account_a", "account_b", "shared_payees", "jaccard")

@@ -73,9 +73,9 @@ def classify_accounts(events: DataFrame, labels: DataFrame, folder: str) -> Data
         .when(F.col("account").rlike(r"[0-3]\z"), "test")
         .otherwise("train")
     )
-    accounts = materialize(
-        behaviour(events).join(agreed_labels(labels), "account", "left").withColumn("subset", subset)
-    ).withColumn("features", array_to_vector(F.col("features")))
+    accounts = materialize(behaviour(events).join(agreed_labels(labels), "account", "left"))
+    features = array_to_vector(F.col("features"))
+    accounts = accounts.withColumns({"subset": subset, "features": features})
     train = accounts.where("subset = 'train'").select("features", F.col("label").cast("double"))
     if train.select("label").distinct().count() == 2:
         LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4).fit(train).save(f"{folder}/model")

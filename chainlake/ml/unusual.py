@@ -21,7 +21,7 @@ _PROFILE = ["event_mix", *_WITHIN_MIX]
 
 
 def transaction_profiles(events: DataFrame) -> DataFrame:
-    """Each transaction's set of event names, and its size, largest amount and signers in classes."""
+    """Each transaction's event names, and its size, largest amount and signers in classes."""
     pays_for_itself = F.array_contains(signers(), F.col("payer"))
     transactions = events.groupBy("tx_id").agg(
         F.min("block_time").alias("block_time"),

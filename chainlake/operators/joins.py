@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainlake.storage.scratch import materialize
+
+# A tile pairs about this many rows of one side with as many of the other.
+TILE_SIDE = 1_000
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -30,6 +35,40 @@ def aggregate_joined(joined: DataFrame, keys: Sequence[str], *aggregates: Column
     return grouped.select("_keys.*", *grouped.columns[1:])
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may repeat on both sides. Each side is read twice.
+
+    Adaptive execution judges skew by input bytes, so it would leave one task to pair ten thousand
+    rows with ten thousand others. Here the pairs of a large key are cut into a grid of tiles, each
+    with a join key of its own: a left row joins one row of the grid and a right row one column.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key")
+    grids = materialize(
+        left.select(key_hash, F.lit(True).alias("is_left"))
+        .union(right.select(key_hash, F.lit(False)))
+        .groupBy("_key")
+        .agg(
+            F.ceil(F.count_if("is_left") / TILE_SIDE).alias("_rows"),
+            F.ceil(F.count_if(~F.col("is_left")) / TILE_SIDE).alias("_columns"),
+        )
+        .where("_rows * _columns > 1")
+    )
+    if grids.isEmpty():
+        return left.join(right, list(keys))
+    tile = [*keys, "_row", "_column"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def place(side: DataFrame, one_of: str, all_of: str) -> DataFrame:
+        own = F.pmod(F.xxhash64(*side.columns), F.coalesce(f"{one_of}s", F.lit(1)))
+        every = F.explode(F.sequence(F.lit(0), F.coalesce(f"{all_of}s", F.lit(1)) - 1))
+        sized = side.select("*", key_hash).join(grids, "_key", "left")
+        placed = sized.select(*side.columns, own.alias(one_of), every.alias(all_of))
+        return placed.repartition(tasks, *tile)
+
+    tiles = place(left, "_row", "_column").join(place(right, "_column", "_row"), tile)
+    return tiles.drop("_row", "_column")
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     """Count rows of a known width and mark them for broadcast if there are at most ``max_rows``.
 

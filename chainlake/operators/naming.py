@@ -37,11 +37,12 @@ def _with_unique_name(
     row = F.struct(*rows.drop(target).columns).alias("row")
     claim = F.struct(given.isNull(), source, claimed.alias("wanted"), row)
     family = F.regexp_replace(F.lower(claimed), r"(?:_[0-9]++)++\z", "")
-    named = F.arrays_zip("claims.row", F.expr(_GRANT_IN_ORDER))
+    clash = F.size(F.array_distinct(F.transform("claims.wanted", F.lower))) < F.size("claims")
+    names = F.when(clash, F.expr(_GRANT_IN_ORDER)).otherwise(F.col("claims.wanted"))
     return (
         rows.groupBy(*scope, family)
         .agg(F.sort_array(F.collect_set(claim)).alias("claims"))
-        .select(F.inline(named).alias("row", target))
+        .select(F.inline(F.arrays_zip("claims.row", names)).alias("row", target))
         .select("row.*", target)
     )
 

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.operators.joins import join_summary
+from chainlake.operators.joins import join_summary, tiled_join
 from chainlake.operators.ordered import number_rows
 from chainlake.storage.scratch import materialize
 
@@ -55,8 +55,7 @@ def similar_sets(memberships: DataFrame, threshold: Fraction) -> DataFrame:
     sizes_allow = F.col("size_a") * threshold.denominator >= F.col("size_b") * threshold.numerator
     pair = ["owner_a", "size_a", "owner_b", "size_b"]
     candidates = (
-        prefix(2 * threshold / (1 + threshold), "a")
-        .join(prefix(threshold, "b"), "member")
+        tiled_join(prefix(2 * threshold / (1 + threshold), "a"), prefix(threshold, "b"), ["member"])
         .where(a_is_smaller & sizes_allow)
         .select(*pair)
         .distinct()

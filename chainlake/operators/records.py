@@ -77,7 +77,7 @@ def raw_envelope(events: DataFrame, *leading: str) -> DataFrame:
         empty_as_null("authorizers").alias("authorizers"),
         "block_time",
         "event_type",
-        empty_as_null(as_cell("payload")).alias("payload"),
+        empty_as_null(as_cell(F.col("payload"))).alias("payload"),
     )
 
 

@@ -16,7 +16,7 @@ from chainlake.storage.scratch import materialize
 
 
 def daily_drift(daily_shapes: DataFrame) -> DataFrame:
-    """Fields ``added``, ``removed`` or ``retagged`` since their event type's previous active day."""
+    """Fields ``added``, ``removed`` or ``retagged`` since their type's previous active day."""
     day = ["event_type", "event_date"]
     tags = F.array_join(F.sort_array(F.array_remove(F.collect_set("tag"), NO_TAG)), ",")
     sightings = layout_fields(layouts(daily_shapes, day))

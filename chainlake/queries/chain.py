@@ -69,7 +69,9 @@ def archive_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_block_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket's execution objects by block, with the size and digest of their content."""
     return objects.with_block_ids(read_table(spark, data_dir, "block_objects")).select(
-        "block_id", F.length("content").alias("content_bytes"), F.md5("content").alias("content_md5")
+        "block_id",
+        F.length("content").alias("content_bytes"),
+        F.md5("content").alias("content_md5"),
     )
 
 
@@ -115,7 +117,8 @@ def join_blocks_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered record beside its header, redeliveries removed."""
     paired = records.with_headers(*read_tables(spark, data_dir, "block_records", "block_headers"))
     event_count = F.array_size("events").alias("event_count")
-    return paired.select("height", "block_id", "collection_count", "block_time", event_count, "error")
+    header = ("height", "block_id", "collection_count")
+    return paired.select(*header, "block_time", event_count, "error")
 
 
 def filter_active_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

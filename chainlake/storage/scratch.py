@@ -48,7 +48,7 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 @dataclass
 class ScratchFolder:
-    """A new, uniquely named folder. It chooses its own path, so it can only remove its own files."""
+    """A new folder. It chooses its own unique path, so it can only remove its own files."""
 
     spark: SparkSession
     path: str = field(init=False)

@@ -20,8 +20,10 @@ _OFFSETS = (0, 1, 899, 900, 1_800, 1_801, 3_599, 3_600, 3_601, 5_401, DAY - 1)
 _DAYS = (0, 1, 2, 3, 7, 8, 9, 16, 17)
 _ACCOUNTS = [f"{number:016x}" for number in range(10, 24)]
 _AMOUNTS = ("1", "1.0", "01.00000000", "2.5", "0", "999999999999.99999999", "1e3", " 1", "-1", "")
-_NUMBERS = ("7", "-0", "007", "32768", "2147483648", "9" * 19, "9" * 38, "9" * 39, "1.5", "1.", "+1")
-_WORDS = ('a"b', "2*3", " pad ", "a\tb\nc", "a\rb", "}", '{"name":"id",', "\\", "é", "😀", "ｚ", "true")
+_NUMBERS = ("7", "-0", "007", "32768", "2147483648", *("9" * n for n in (19, 38, 39)))
+_NUMBERS += ("1.5", "1.", "+1")
+_WORDS = ('a"b', "2*3", " pad ", "a\tb\nc", "a\rb", "}", '{"name":"id",', "\\")
+_WORDS += ("é", "😀", "ｚ", "true")
 _NAMES = ("id", "ID", "id_2", "Id_2", "date", "newdate", "PAYER", "time", 'q"q', "a.b", "a`b", "é")
 _TAGS = ("UInt8", "Int32", "Int64", "UInt256", "Fix64", "UFix64", "Address", "String", "Mystery")
 _ODD_TYPES = ("A.b_c", "A_b.c", "a.B.c", "A.b.c_2", "Credited", "x y/z=%41.É", "12", "q'${x}.`")
@@ -138,7 +140,11 @@ def _chain(rng: Random) -> dict[str, list[Any]]:
             name = block_id + rng.choice([".cbor"] * 8 + [".cbor.tmp", "x.cbor"])
             objects.append((name, content, make.instant(seconds + rng.choice((0, 0.5, 2 * DAY)))))
             decoded = [
-                (make.tx_id(n) if n else None, kind, None if body is None else f"{body}\n\n".encode())
+                (
+                    make.tx_id(n) if n else None,
+                    kind,
+                    None if body is None else f"{body}\n\n".encode(),
+                )
                 for n, kind, body in events
             ]
             error = rng.choice([None] * 8 + ["cut"])
@@ -177,7 +183,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         **_chain(rng),
         raw_events=_with_copies(rng, [_event(rng, _DAYS) for _ in range(1_500)]),
         log_lines=_with_copies(rng, [_line(rng) for _ in range(400)]),
-        account_labels=[(rng.choice(_ACCOUNTS), rng.choice((True, False, None))) for _ in range(16)],
+        account_labels=[
+            (rng.choice(_ACCOUNTS), rng.choice((True, False, None))) for _ in range(16)
+        ],
         registry_fields=[(_ODD_TYPES[n // 4], *field) for n, field in enumerate(stored)],
         ddl_lines=_definitions(),
         dataset_entries=[

@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.sql.shuffle.partitions": "4",
+            # The recovery tests lose the same stage far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any use of the session's zone shows up as a wrong date.
             "spark.sql.session.timeZone": "Pacific/Chatham",

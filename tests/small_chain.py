@@ -1,4 +1,4 @@
-"""A two-day chain with one block for each way in which extraction can go. It is made up for tests."""
+"""A two-day chain, made up for tests, with a block for each way in which extraction can go."""
 
 from pathlib import Path
 

@@ -34,7 +34,8 @@ def test_the_staged_log_is_released_only_after_the_archive_is_verified(spark, la
     def staged_copies():
         return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*/raw_logs"))
 
-    lines, before = frame(spark, [(DAY_1, "a"), (DAY_1, "a"), (DAY_2, "")], "log_lines"), staged_copies()
+    lines = frame(spark, [(DAY_1, "a"), (DAY_1, "a"), (DAY_2, "")], "log_lines")
+    before = staged_copies()
     archive.archive_lines(lake, lines)
     manifests = rows(lake.manifests.read())
     archive.archive_lines(lake, lines)
@@ -66,7 +67,8 @@ def test_a_backfill_skips_finished_dates_and_replaces_unfinished_ones(spark, lak
     assert lake.backfill_events.days() == [DAY_1, DAY_2]
     assert backfill.backfill(lake, events, DAY_1, DAY_3) == [DAY_2, DAY_3]
     assert backfill.backfill(lake, events, DAY_1, DAY_3) == []
-    assert rows(backfill.backfill_report(lake)) == [(d, 4, 2, 1, 1, 1) for d in (DAY_1, DAY_2, DAY_3)]
+    report = rows(backfill.backfill_report(lake))
+    assert report == [(d, 4, 2, 1, 1, 1) for d in (DAY_1, DAY_2, DAY_3)]
 
 
 def test_a_repair_loses_no_row_and_leaves_nothing_to_repair(spark, lake, awkward_dir):
@@ -107,4 +109,5 @@ def test_late_and_repeated_files_never_displace_a_newer_owner(spark, lake):
     ]
     for day in (DAY_1, DAY_2, DAY_1):
         owners.upsert_owners(lake, frame(spark, receipts, "raw_events"), [day])
-    assert rows(lake.item_owners.read(), "item_id", "owner_account") == [("1", "new"), ("2", "known")]
+    current = rows(lake.item_owners.read(), "item_id", "owner_account")
+    assert current == [("1", "new"), ("2", "known")]

@@ -22,7 +22,8 @@ def test_events_keep_their_order_and_repeats():
 
 
 def test_key_order_and_other_keys_do_not_matter():
-    extended = encode_cbor({7: [-3, True], "x" * 30: {b"k": 2**40}, **dict(reversed(SOUND.items()))})
+    unknown = {7: [-3, True], "x" * 30: {b"k": 2**40}}
+    extended = encode_cbor({**unknown, **dict(reversed(SOUND.items()))})
     # One more pair, written by hand: an array as key, and a tagged double as value.
     extended = bytes([extended[0] + 1]) + extended[1:] + b"\x81\x01\xc1\xfb" + bytes(8)
     assert decode_record(extended) == decode_record(encode_cbor(SOUND))

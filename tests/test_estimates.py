@@ -75,7 +75,8 @@ def test_a_sample_has_exact_sizes_and_does_not_depend_on_partitioning(spark):
     events += [event("Copies", body)] * 50 + [event("Few", body)] * 2 + [event("Few", payload())]
     source = frame(spark, events, "raw_events")
     drawn = rows(sample_per_type(source))
-    assert Counter(row[:2] for row in drawn) == {("Many", 90): 20, ("Copies", 50): 20, ("Few", 2): 2}
+    sizes = Counter(row[:2] for row in drawn)
+    assert sizes == {("Many", 90): 20, ("Copies", 50): 20, ("Few", 2): 2}
     assert len({row for row in drawn if row[0] == "Many"}) == 20
     assert rows(sample_per_type(source.repartition(7))) == drawn
     assert rows(sample_per_type(source, seed=1)) != drawn
@@ -83,7 +84,9 @@ def test_a_sample_has_exact_sizes_and_does_not_depend_on_partitioning(spark):
 
 def test_copies_are_as_likely_to_be_drawn_as_other_rows(spark):
     times = [NOON] * 15 + list(range(15))
-    events = [event(f"T{n}", texts(a="1"), block_time=t, tx_id=str(n)) for n in range(400) for t in times]
+    events = [
+        event(f"T{n}", texts(a="1"), block_time=t, tx_id=str(n)) for n in range(400) for t in times
+    ]
     drawn = rows(sample_per_type(frame(spark, events, "raw_events"), size=6), "block_time")
     counts = Counter(time for (time,) in drawn)
     assert counts.pop(NOON) == pytest.approx(1_200, abs=80)

@@ -55,3 +55,17 @@ def test_public_services_and_small_sets_make_no_look_alikes(spark):
     ]
     found = payments.similar_payers(frame(spark, events, "raw_events"), service_payers=4)
     assert rows(found) == [("a", "b", 3, 0.6)]
+
+
+def test_a_receiver_among_its_own_crowd_of_payers_is_not_yet_a_service(spark):
+    def moves(tx, payers, receivers):
+        sides = [("Debited", "from", payers), ("Credited", "to", receivers)]
+        return [
+            event(f"Coin.{name}", texts(amount="1", **{side: account}), tx_id=tx)
+            for name, side, accounts in sides
+            for account in accounts
+        ]
+
+    events = frame(spark, moves("small", "abp", "p") + moves("large", "abcd", "q"), "raw_events")
+    found = payments.similar_payers(events, min_payees=1, service_payers=2)
+    assert rows(found) == [("a", "b", 1, 1.0)]

@@ -1,11 +1,12 @@
-"""Joins in which one key holds a third of the rows must be split by adaptive execution."""
+"""Joins in which one key holds a third of the rows must be split over several tasks."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from chainlake.operators.joins import aggregate_joined, broadcast_if_small, join_summary
+from chainlake.operators.joins import aggregate_joined, broadcast_if_small, join_summary, tiled_join
 from chainlake.operators.records import with_transactions
 from chainlake.session import overridden
+from tests.support import rows
 
 ROWS = 60_000
 
@@ -46,7 +47,7 @@ def test_a_join_that_is_aggregated_by_its_own_key_is_split(spark, skewed, capsys
 
 def test_the_events_of_a_hot_transaction_are_split(spark, skewed, capsys):
     transactions = spark.range(1000).selectExpr(
-        "string(id) AS tx_id", "hex(id) AS proposer", "bin(id) AS payer", "array('a') AS authorizers"
+        "string(id) AS tx_id", "hex(id) AS proposer", "bin(id) AS payer", "array('') AS authorizers"
     )
     assert "skew=true" in final_plan(with_transactions(skewed, transactions), capsys)
 
@@ -55,3 +56,13 @@ def test_the_events_of_a_hot_transaction_are_split(spark, skewed, capsys):
 def test_a_side_is_broadcast_only_up_to_its_limit(spark, skewed, capsys, max_rows, broadcast):
     joined = skewed.join(broadcast_if_small(spark.range(1000), max_rows), "id")
     assert ("BroadcastHashJoin" in final_plan(joined, capsys)) == broadcast
+
+
+def test_the_pairs_of_a_large_key_are_all_formed_but_in_many_tasks(spark, skewed, monkeypatch):
+    monkeypatch.setattr("chainlake.operators.joins.TILE_SIDE", 10)
+    left = skewed.where("id < 300")
+    right = skewed.where("id < 450").selectExpr("tx_id", "id DIV 6 AS copied")
+    pairs = tiled_join(left, right, ["tx_id"])
+    assert rows(pairs) == rows(left.join(right, "tx_id"))
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 10

@@ -34,13 +34,14 @@ def test_automated_accounts_are_ranked_well_without_seeing_test_labels(spark, ev
     assert metrics(spark, f"{tmp_path}/a").area_under_roc == pytest.approx(area)
     flipped = labels.withColumn("automated", F.expr("automated != (address RLIKE '[0-3]$')"))
     again = automation.classify_accounts(events, flipped, f"{tmp_path}/b")
-    assert dict(rows(again, "account", "score")) == pytest.approx(dict(rows(scores, "account", "score")))
+    original = dict(rows(scores, "account", "score"))
+    assert dict(rows(again, "account", "score")) == pytest.approx(original)
 
 
 def test_one_class_gives_equal_scores_and_conflicts_give_no_label(spark, tmp_path):
     events = frame(spark, [event(proposer=a) for a in ("a0", "a4", "a5", "a6")], "raw_events")
-    verdicts = [("a0", False), ("a4", True), ("a4", None), ("a5", True), ("a5", False), ("z", False)]
-    labels = frame(spark, verdicts, "account_labels")
+    verdicts = [("a0", False), ("a4", True), ("a4", None), ("a5", True), ("a5", False)]
+    labels = frame(spark, [*verdicts, ("z", False)], "account_labels")
     assert rows(automation.classify_accounts(events, labels, str(tmp_path))) == [
         ("a0", "test", False, 0.5),
         ("a4", "train", True, 0.5),
@@ -81,7 +82,8 @@ def test_a_price_never_depends_on_the_week_that_is_appraised(spark, tmp_path):
         return event(PURCHASED, body, block_time=NOON + day * DAY)
 
     latest = [sale("old", "900", 1), sale("unseen", "0.1", 7), sale("old", "0", 7)]
-    found = prices.appraise_sales(frame(spark, [sale("old", "4", 0), *latest], "raw_events"), f"{tmp_path}/a")
+    sales = frame(spark, [sale("old", "4", 0), *latest], "raw_events")
+    found = prices.appraise_sales(sales, f"{tmp_path}/a")
     assert rows(found, "predicted_price") == [(pytest.approx(4),)] * 2
     untrained = prices.appraise_sales(frame(spark, latest, "raw_events"), f"{tmp_path}/b")
     assert rows(untrained, "predicted_price") == [(None,)] * 2
@@ -125,7 +127,8 @@ def test_the_forecast_ignores_the_week_that_it_predicts(spark, tmp_path):
     days = [("Old", 0)] * 2 + [("Old", 1)] * 2 + [("Old", 8)] * 50 + [("New", 5)]
     events = [event(f"{name}.E", block_time=NOON + day * DAY) for name, day in days]
     found = forecast.forecast_volume(frame(spark, events, "raw_events"), str(tmp_path))
-    assert rows(found, "contract", "actual_count", "forecast") == [("Old", 0, 2)] * 6 + [("Old", 50, 2)]
+    week = rows(found, "contract", "actual_count", "forecast")
+    assert week == [("Old", 0, 2)] * 6 + [("Old", 50, 2)]
 
 
 def test_planted_oddities_rank_first_with_the_right_reason(spark, tmp_path):

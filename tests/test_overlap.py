@@ -24,7 +24,8 @@ def memberships(spark):
 
 
 def all_pairs(threshold):
-    sizes = ((a, b, len(SETS[a] & SETS[b]), len(SETS[a] | SETS[b])) for a, b in combinations(SETS, 2))
+    pairs = combinations(SETS, 2)
+    sizes = ((a, b, len(SETS[a] & SETS[b]), len(SETS[a] | SETS[b])) for a, b in pairs)
     return [(a, b, n, n / union) for a, b, n, union in sizes if n and n >= threshold * union]
 
 

@@ -181,5 +181,6 @@ def test_all_readers_agree_with_a_plain_json_parser(spark, texts):
     assert rows(events.select("block_time", is_readable(), is_kept())) == verdicts
     blanked = [found and [(n, tag, v and "x") for n, tag, v in found] for found in expected]
     assert parse(events.withColumn("payload", payload_shape())) == blanked
-    last_a = [(i, {n: v for n, _, v in found}.get("a")) for i, found in enumerate(expected) if found]
+    kept = [(number, found) for number, found in enumerate(expected) if found]
+    last_a = [(number, {n: v for n, _, v in found}.get("a")) for number, found in kept]
     assert rows(flatten.with_fields(events, a="a"), "block_time", "a") == last_a

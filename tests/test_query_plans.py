@@ -81,7 +81,8 @@ def test_height_and_time_bounds_reach_the_header_scan(chain, plan_of):
 
 
 def test_a_typed_table_reads_only_its_own_folders(spark, lake, plan_of):
-    lines = frame(spark, [log_line(event(name, texts(a="1"))) for name in ("P.A", "P.B")], "log_lines")
+    events = [event(name, texts(a="1")) for name in ("P.A", "P.B")]
+    lines = frame(spark, map(log_line, events), "log_lines")
     load.load_days(lake, logs.import_logs(lake, lines))
     views.publish_tables(lake)
     assert re.search(r"PartitionFilters: .*event_type#\d+ = P\.A", plan_of(spark.table("p_a")))

@@ -57,7 +57,8 @@ def test_tags_merge_into_one_type_that_holds_them_all(spark):
 
 def test_a_cell_is_exact_or_null_with_a_reject(spark):
     text = payload(*((f"c{n}", node(tag, value)) for n, (tag, value, _) in enumerate(CELLS)))
-    events = frame(spark, [event("T", text), event("Other", payload(c0=node("Bool", "no")))], "raw_events")
+    other = event("Other", payload(c0=node("Bool", "no")))
+    events = frame(spark, [event("T", text), other], "raw_events")
     (row,) = typed.typed_table(events, "T").collect()
     assert list(row[7:]) == [None if isinstance(cell, str) else cell for *_, cell in CELLS]
     rejects = typed.cast_rejects(kept_events(events), schemas.observed_fields(kept_shapes(events)))
@@ -76,7 +77,8 @@ def test_columns_avoid_the_envelope_and_each_other(spark):
         "newdate": "newdate_2",
         "time": "time",
     }
-    fields = frame(spark, [("T", name) for name in expected] * 2, "event_type string, field_name string")
+    repeated = [("T", name) for name in expected] * 2
+    fields = frame(spark, repeated, "event_type string, field_name string")
     assert dict(rows(naming.with_column_names(fields), "field_name", "column_name")) == expected
 
 
@@ -94,7 +96,8 @@ def test_table_names_match_a_sequential_assignment(spark):
 
 
 def test_a_name_once_given_is_not_taken_away(spark):
-    types = frame(spark, [("A_b.c", "A_b_c"), ("A.b.c", None)], "event_type string, table_name string")
+    claims = [("A_b.c", "A_b_c"), ("A.b.c", None)]
+    types = frame(spark, claims, "event_type string, table_name string")
     assert dict(rows(naming.table_names(types))) == {"A_b.c": "A_b_c", "A.b.c": "A_b_c_2"}
 
 
@@ -108,7 +111,7 @@ def daily_schema(spark):
 
 
 def test_generated_definitions_parse_back_to_their_columns(spark):
-    lines = exports.table_definitions(daily_schema(spark)).select("file_date", F.col("ddl").alias("line"))
+    lines = exports.table_definitions(daily_schema(spark)).withColumn("line", F.col("ddl"))
     columns = rows(defined_columns(lines), "ordinal", "column_name", "sql_type", "is_required")
     assert columns[0] == (0, "Date", "DATE", True)
     assert columns[6:] == [

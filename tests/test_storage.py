@@ -42,7 +42,9 @@ def test_a_date_is_replaced_whole_and_other_dates_are_not_rewritten(spark, tmp_p
 def test_a_hot_folder_is_written_by_several_tasks(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path), LINES, split_by="name")
     skewed = spark.range(0, 20_000, numPartitions=8).selectExpr(
-        f"DATE '{DAY_1}' AS file_date", "if(id > 9, 'hot', 'cold') AS name", "md5(string(id)) AS line"
+        f"DATE '{DAY_1}' AS file_date",
+        "if(id > 9, 'hot', 'cold') AS name",
+        "md5(string(id)) AS line",
     )
     with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         table.replace(skewed)
