@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,15 +56,18 @@ _LOG_STAGES = {
     "load": load.load_days,
     "register": register.register_days,
     "archive": archive.archive_days,
-    "restore": archive.restore_days,
 }
 
-_EVENT_STREAMS = {
-    "schema-registry": ingest.SchemaRegistry,
+_WINDOWED_STREAMS = {
     "hourly-counts": monitors.HourlyEventCounts,
-    "token-balances": monitors.TokenBalances,
     "listing-sales": monitors.ListingSales,
     "proposer-bursts": monitors.ProposerBursts,
+}
+
+_EVENT_STREAMS = {
+    **_WINDOWED_STREAMS,
+    "schema-registry": ingest.SchemaRegistry,
+    "token-balances": monitors.TokenBalances,
     "account-sessions": sessions.AccountSessions,
 }
 
@@ -96,6 +99,7 @@ _ARGUMENTS = {
     "--output": {"help": "new folder for the result as Parquet; without it a sample is printed"},
     "--root": {"required": True, "help": "folder for the stream's checkpoint and output"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "--late-days": {"type": float, "help": "drop rows that are later than this, to bound state"},
     "days": {"nargs": "+", "type": _day, "metavar": "YYYY-MM-DD"},
     "first": {"type": _day},
     "last": {"type": _day},
@@ -179,7 +183,17 @@ def _import_logs(spark: SparkSession, args: Namespace) -> None:
 @_command("stage", "stage", "days", "--lake")
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """run one stage on the dates' raw logs"""
-    _LOG_STAGES[args.stage](Lake(spark, args.lake), args.days)
+    lake = Lake(spark, args.lake)
+    unlogged = sorted(set(args.days) - set(lake.raw_logs.days()))
+    if unlogged:
+        raise SystemExit(f"there is no raw log for {', '.join(map(str, unlogged))}")
+    _LOG_STAGES[args.stage](lake, args.days)
+
+
+@_command("restore", "days", "--lake")
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """put archived logs back as raw logs, after checking them against their manifests"""
+    archive.restore_days(Lake(spark, args.lake), args.days)
 
 
 @_command("views", "--lake", "--database")
@@ -295,11 +309,17 @@ def _stream_records(spark: SparkSession, args: Namespace) -> None:
     job.start(records, transactions, **_trigger(args)).awaitTermination()
 
 
-@_command("stream-events", "job", "folder", "--root", "--every")
+@_command("stream-events", "job", "folder", "--root", "--every", "--late-days")
 def _stream_events(spark: SparkSession, args: Namespace) -> None:
     """keep a table current from raw events as they arrive"""
+    if args.late_days is None:
+        job = _EVENT_STREAMS[args.job](spark, args.root)
+    elif args.job in _WINDOWED_STREAMS:
+        job = _WINDOWED_STREAMS[args.job](spark, args.root, lateness=timedelta(args.late_days))
+    else:
+        raise SystemExit(f"--late-days applies only to {', '.join(_WINDOWED_STREAMS)}")
     events = watch_folder(spark, args.folder, SCHEMAS["raw_events"])
-    _EVENT_STREAMS[args.job](spark, args.root).start(events, **_trigger(args)).awaitTermination()
+    job.start(events, **_trigger(args)).awaitTermination()
 
 
 @_command("query", "name", "--tables", "--output")

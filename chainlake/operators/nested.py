@@ -14,6 +14,9 @@ from chainlake.sources import leaves
 # Sending the walker with its tasks means that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(leaves)
 
+# The only leaves that a compact payload can have: booleans, and strings that claim to have no tag.
+_COMPACT_LEAF = rf'e":(?:true|false|"{NO_TAG}")'
+
 _SCHEMA = (
     "tx_id string, event_type string, "
     "leaves array<struct<leaf_path: string, leaf_type: string, leaf_value: string>>"
@@ -23,14 +26,13 @@ _SCHEMA = (
 def nested_leaves(events: DataFrame) -> DataFrame:
     """One row per leaf, at any depth, of every entry that has no flat value.
 
-    Paths read like ``traits[0].key`` or ``terms.fee``. The only leaves that a compact payload can
-    have are booleans, so most are never unpacked. Only payloads with such an entry are handed to
-    Python, and nothing is shuffled.
+    Paths read like ``traits[0].key`` or ``terms.fee``. Compact payloads without a sign of a leaf
+    are never unpacked. Only payloads with such an entry go to Python, and nothing is shuffled.
     """
-    has_boolean = F.col("payload").contains(":true}") | F.col("payload").contains(":false}")
+    may_have_leaves = F.col("payload").rlike(_COMPACT_LEAF) | ~is_compact()
     places = F.transform("entries", lambda entry, place: F.when(entry["tag"] == NO_TAG, place))
     return (
-        kept_events(events.where(has_boolean | ~is_compact()))
+        kept_events(events.where(may_have_leaves))
         .where(F.array_contains("entries.tag", NO_TAG))
         .select("tx_id", "event_type", "payload", F.array_compact(places).alias("positions"))
         .mapInArrow(leaves.leaf_batches, _SCHEMA)

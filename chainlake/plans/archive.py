@@ -38,9 +38,12 @@ def verify_copy(source: DataFrame, copy: DataFrame, day_column: str) -> None:
 def archive_days(lake: Lake, days: Sequence[date], source: DailyTable | None = None) -> None:
     """Copy the dates' logs, by default the lake's raw logs, into the archive and verify them.
 
-    The manifest is measured on the archived copy and written only if that equals the source.
+    The manifest is measured on the archived copy and written only if that equals the source. A
+    date whose log is gone keeps what was archived for it.
     """
-    lines = (source or lake.raw_logs).read(days)
+    source = source or lake.raw_logs
+    days = sorted(set(days) & set(source.days()))
+    lines = source.read(days)
     lake.archive.replace(lines, days)
     with ScratchFolder(lake.spark) as scratch:
         archived = scratch.hold(manifest(lake.archive.read(days)))

@@ -62,7 +62,10 @@ class DailyRun:
     def publish(self) -> None:
         """Take each date's raw log, wherever it came from, through all later stages."""
         lake = self.lake
-        editions = {day: lake.raw_logs.edition(day) for day in self.days}
+        logged = set(lake.raw_logs.days())
+        editions = {day: lake.raw_logs.edition(day) for day in self.days if day in logged}
+        for day in sorted(set(self.days) - logged):
+            _log.warning("%s has no raw log, so nothing is published for it", day)
         unparsed = self._due(editions, "quarantine", "export", "define", "load")
         if unparsed:
             with parse_logs(lake, unparsed) as logs:

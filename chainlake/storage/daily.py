@@ -65,26 +65,22 @@ class DailyTable:
     def replace(self, rows: DataFrame, days: Sequence[date] | None = None) -> None:
         """Make ``rows`` the whole content of ``days`` (by default, of the dates they have).
 
-        Other dates are not touched. All new dates are written in one pass. A date that already
-        has a folder is overwritten on its own, because that is the only way in which Spark also
-        drops subfolders for which there are no longer any rows.
+        Other dates are not touched. All dates are written in one pass, and Spark swaps the new
+        folders in only when that has succeeded. A date that still has old files after that, in
+        folders for which there are no longer any rows, is then overwritten as a whole.
         """
-        rows = conform(rows, self.schema)
-        stored = set(self._stored_folders())
-        if days is None and not stored:
-            self._write_new(rows)
-            return
-        days = distinct_days(rows, self.day_column) if days is None else days
-        day_column = F.col(self.day_column)
-        new_days = [day for day in days if self._folder(day) not in stored]
-        if new_days:
-            self._write_new(rows.where(day_column.isin(new_days)))
-        for day in sorted(set(days) - set(new_days)):
-            own_rows = rows.where(day_column == day).drop(self.day_column)
-            self._write(own_rows, f"{self.path}/{self._folder(day)}", [], "static")
-
-    def _write_new(self, rows: DataFrame) -> None:
+        rows, day_column = conform(rows, self.schema), F.col(self.day_column)
+        if days is not None:
+            rows = rows.where(day_column.isin(list(days)))
+        else:
+            days = distinct_days(rows, self.day_column) if self._stored_folders() else []
+        old_files = set(self.read(days).inputFiles())
         self._write(rows, self.path, [self.day_column], "dynamic")
+        stale = old_files and old_files.intersection(self.read(days).inputFiles())
+        for day in days:
+            if any(f"/{self._folder(day)}/" in path for path in stale):
+                own_rows = rows.where(day_column == day).drop(self.day_column)
+                self._write(own_rows, f"{self.path}/{self._folder(day)}", [], "static")
 
     def _write(self, rows: DataFrame, path: str, folders: list[str], mode: str) -> None:
         folders = [*folders, self.split_by] if self.split_by else folders

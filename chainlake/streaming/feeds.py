@@ -13,15 +13,25 @@ from chainlake.session import overridden, runs_on_one_machine
 from chainlake.storage import files
 from chainlake.streaming.job import StreamJob
 
+DEFAULT_BATCH_BYTES = 256 * 1024**3
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def watch_folder(
-    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
-    """The files that appear anywhere under ``path``, as a stream with a declared schema."""
+    """The files that appear anywhere under ``path``, as a stream with a declared schema.
+
+    A backlog is taken in batches of about ``batch_bytes``, so a stop costs at most that much work.
+    """
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(recursiveFileLookup=True, lineSep="\n").load(path)
+    reader = reader.options(recursiveFileLookup=True, lineSep="\n", maxBytesPerTrigger=batch_bytes)
+    return reader.load(path)
 
 
 @dataclass(frozen=True)

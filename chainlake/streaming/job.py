@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chainlake.storage.frames import conform
 from chainlake.storage.versioned import VersionedTable
 
 
+def with_time(rows: DataFrame, name: str, time: Column, lateness: timedelta | None) -> DataFrame:
+    """Add a timestamp column and, if ``lateness`` is limited, a watermark that trails it."""
+    timed = rows.withColumn(name, time)
+    if lateness is None:
+        return timed
+    return timed.withWatermark(name, f"{lateness.total_seconds():f} seconds")
+
+
 class StreamJob(ABC):
     """A streaming query whose checkpoint and output lie under ``root``.
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.analytics import events as typed
-from chainlake.functions.dates import DAY, HOUR, floor_to, utc_date
+from chainlake.functions.dates import DAY, HOUR, epoch_seconds, floor_to, utc_date
 from chainlake.functions.payload import is_readable
 from chainlake.streaming.hot_keys import DEFAULT_FAN_OUT, salted_join, thin_out_copies
-from chainlake.streaming.job import AppendJob, UpsertJob
+from chainlake.streaming.job import AppendJob, UpsertJob, with_time
 
 
 class HourlyEventCounts(UpsertJob):
@@ -21,15 +23,21 @@ class HourlyEventCounts(UpsertJob):
     )
     key = ("event_type", "hour_start")
 
+    def __init__(self, spark: SparkSession, root: str, lateness: timedelta | None = None) -> None:
+        super().__init__(spark, root)
+        self._lateness = lateness
+
     def updates(self, events: DataFrame) -> DataFrame:
+        checked = events.withColumn("readable", is_readable()).drop("payload")
         return (
-            events.withColumn("readable", is_readable())
-            .groupBy("event_type", floor_to("block_time", HOUR).alias("hour_start"))
+            with_time(checked, "time", F.timestamp_seconds("block_time"), self._lateness)
+            .groupBy("event_type", F.window("time", "1 hour"))
             .agg(
                 F.count("*").alias("event_count"),
                 F.count_if(~F.col("readable")).alias("unreadable_count"),
                 F.count_if(F.col("file_date") > utc_date()).alias("late_count"),
             )
+            .withColumn("hour_start", epoch_seconds("window.start"))
         )
 
 
@@ -64,22 +72,24 @@ class ProposerBursts(UpsertJob):
     schema = "proposer string, window_start bigint, tx_count bigint"
     key = ("proposer", "window_start")
 
-    _SLIDE = HOUR // 4
-
-    def __init__(self, spark: SparkSession, root: str, threshold: int = 3) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, threshold: int = 3, lateness: timedelta | None = None
+    ) -> None:
         super().__init__(spark, root)
         self._threshold = threshold
+        self._lateness = lateness
 
     def updates(self, events: DataFrame) -> DataFrame:
-        quarter = floor_to("block_time", self._SLIDE).alias("quarter")
-        starts = F.sequence(F.col("quarter") - (HOUR - self._SLIDE), "quarter", F.lit(self._SLIDE))
+        quarter = F.timestamp_seconds(floor_to("block_time", HOUR // 4))
+        timed = with_time(events, "quarter", quarter, self._lateness)
         return (
-            thin_out_copies(events.select("proposer", "tx_id", quarter))
-            .select("proposer", "tx_id", F.explode(starts).alias("window_start"))
+            thin_out_copies(timed.select("proposer", "tx_id", "quarter"))
+            .select("proposer", "tx_id", F.window("quarter", "1 hour", "15 minutes"))
             .dropDuplicates()
-            .groupBy(*self.key)
+            .groupBy("proposer", "window")
             .agg(F.count("*").alias("tx_count"))
             .where(F.col("tx_count") >= self._threshold)
+            .withColumn("window_start", epoch_seconds("window.start"))
         )
 
 
@@ -91,30 +101,41 @@ class ListingSales(AppendJob):
         "seconds_to_sell bigint"
     )
 
-    def __init__(self, spark: SparkSession, root: str, fan_out: int = DEFAULT_FAN_OUT) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        fan_out: int = DEFAULT_FAN_OUT,
+        lateness: timedelta | None = None,
+    ) -> None:
         super().__init__(spark, root)
         self._fan_out = fan_out
+        self._lateness = lateness
 
     def rows(self, *feeds: DataFrame) -> DataFrame:
         (events,) = feeds
+        listings = self._distinct(events, typed.LISTED, "listed", "listing_id")
+        purchases = self._distinct(events, typed.PURCHASED, "sold", "listing_id", "tx_id")
+        listed_time, sold_time = epoch_seconds("listed"), epoch_seconds("sold")
         # Joining on the day of sale too means that a reused id only meets its own two days.
-        listed_day = floor_to("listed_time", DAY)
-        listings = (
-            typed.market_events(events, typed.LISTED)
-            .selectExpr("listing_id", "block_time AS listed_time")
-            .dropna()
-            .dropDuplicates()
-            .withColumn("sale_day", F.explode(F.array(listed_day, listed_day + DAY)))
-        )
-        purchases = (
-            typed.market_events(events, typed.PURCHASED)
-            .selectExpr("listing_id", "block_time AS sold_time", "tx_id AS sale_tx_id")
-            .dropna()
-            .dropDuplicates()
-            .withColumn("sale_day", floor_to("sold_time", DAY))
+        listed_day = floor_to(listed_time, DAY)
+        matches = salted_join(
+            purchases.withColumn("sale_day", floor_to(sold_time, DAY)),
+            listings.withColumn("sale_day", F.explode(F.array(listed_day, listed_day + DAY))),
+            ["listing_id", "sale_day"],
+            self._fan_out,
         )
+        # The interval only tells Spark when state may go. It has an hour to spare for a change of
+        # the session's clocks; the seconds decide.
         return (
-            salted_join(purchases, listings, ["listing_id", "sale_day"], self._fan_out)
-            .withColumn("seconds_to_sell", F.col("sold_time") - F.col("listed_time"))
-            .where(F.col("seconds_to_sell").between(0, DAY))
+            matches.where("sold >= listed AND sold <= listed + INTERVAL 25 HOURS")
+            .withColumns({"listed_time": listed_time, "sold_time": sold_time})
+            .withColumn("seconds_to_sell", sold_time - listed_time)
+            .where(F.col("seconds_to_sell") <= DAY)
+            .withColumnRenamed("tx_id", "sale_tx_id")
         )
+
+    def _distinct(self, events: DataFrame, event_type: str, time: str, *columns: str) -> DataFrame:
+        found = typed.market_events(events, event_type).where("listing_id IS NOT NULL")
+        timed = with_time(found, time, F.timestamp_seconds("block_time"), self._lateness)
+        return timed.select(*columns, time).dropDuplicates()

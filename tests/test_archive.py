@@ -54,6 +54,7 @@ def test_a_log_is_restored_only_from_an_intact_archive(spark, lake):
     for day in (DAY_2, DAY_3):
         with pytest.raises(archive.VerificationError, match=str(day)):
             archive.restore_days(lake, [DAY_1, day])
+    archive.archive_days(lake, [DAY_1])
     archive.restore_days(lake, [DAY_1])
     assert rows(lake.raw_logs.read()) == [(DAY_1, "a")] * 2
 

@@ -148,6 +148,14 @@ def test_leaves_have_no_depth_or_size_limit(spark):
     ]
 
 
+def test_compact_payloads_give_the_same_leaves_as_restyled_ones(spark):
+    nodes = [node("Bool", False), optional(node("Bool", True)), node("None", "text"), ONE]
+    compact = [payload(x=value) for value in nodes]
+    for styled in (compact, map(restyled, compact)):
+        leaves = nested_leaves(events_of(spark, styled))
+        assert rows(leaves, "leaf_value") == [("false",), ("text",), ("true",)]
+
+
 words = st.text('ab"\\{}[]:, \t\né', max_size=4) | st.sampled_from(["Optional", "name", "value"])
 flat_nodes = st.builds(node, words, words | st.text("ab", max_size=2) | st.booleans() | st.none())
 nodes = st.recursive(flat_nodes, lambda inner: st.builds(optional, inner), max_leaves=2)

@@ -39,6 +39,15 @@ def test_a_date_is_replaced_whole_and_other_dates_are_not_rewritten(spark, tmp_p
     assert data_files(tmp_path / f"file_date={DAY_1}") == untouched
 
 
+def test_a_failed_rerun_leaves_the_date_as_it_was(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), LINES, split_by="name")
+    table.replace(frame(spark, [(DAY_1, "a", "old")], LINES))
+    doomed = failing(spark).toDF("name", "line").withColumn("file_date", F.lit(DAY_1))
+    with pytest.raises(Exception, match="stop"):
+        table.replace(doomed, [DAY_1])
+    assert rows(table.read()) == [(DAY_1, "a", "old")]
+
+
 def test_a_hot_folder_is_written_by_several_tasks(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path), LINES, split_by="name")
     skewed = spark.range(0, 20_000, numPartitions=8).selectExpr(

@@ -1,9 +1,13 @@
 """Streams that get late rows, die between their output and their checkpoint, and resume."""
 
 import uuid
+from datetime import timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
+from chainlake.analytics.events import LISTED, PURCHASED
+from chainlake.functions.dates import DAY
 from chainlake.sources.tables import SCHEMAS
 from chainlake.storage.batches import BatchLog
 from chainlake.storage.versioned import VersionedTable
@@ -110,3 +114,21 @@ def test_the_burst_threshold_is_a_parameter(spark, tmp_path):
     job = monitors.ProposerBursts(spark, str(tmp_path / "job"), threshold=2)
     sent = [event(tx_id=tx, block_time=time) for tx, time in [("a", 0), ("a", 1), ("b", 3_599)]]
     assert rows(drain(job, Inbox(spark, tmp_path).put(*sent))) == [("alice", 0, 2)]
+
+
+@pytest.mark.parametrize(
+    "kind", [monitors.HourlyEventCounts, monitors.ProposerBursts, monitors.ListingSales]
+)
+def test_a_limit_on_lateness_frees_old_state_and_drops_older_rows(spark, tmp_path, kind):
+    def trade(listing, day):
+        cells = {"body": texts(id=listing), "block_time": NOON + day * DAY}
+        purchases = [event(PURCHASED, tx_id=listing + number, **cells) for number in "12"]
+        return [event(LISTED, **cells), *purchases]
+
+    inbox, job = Inbox(spark, tmp_path), kind(spark, str(tmp_path / "job"), lateness=timedelta(2))
+    drain(job, inbox.put(*trade("old", 0)))
+    query = job.start(inbox.put(*trade("new", 10)), availableNow=True)
+    query.awaitTermination()
+    assert all(operator.numRowsRemoved > 0 for operator in query.lastProgress.stateOperators)
+    before = rows(job.read())
+    assert before and rows(drain(job, inbox.put(*trade("too late", 1)))) == before
