@@ -79,6 +79,10 @@ def _day(text: str) -> date:
         raise ArgumentTypeError(str(error)) from error
 
 
+def _days_long(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 _ARGUMENTS = {
     "--tables": {"required": True, "help": "folder of the input tables"},
     "--lake": {"required": True, "help": "root folder of the lake"},
@@ -99,7 +103,7 @@ _ARGUMENTS = {
     "--output": {"help": "new folder for the result as Parquet; without it a sample is printed"},
     "--root": {"required": True, "help": "folder for the stream's checkpoint and output"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
-    "--late-days": {"type": float, "help": "drop rows that are later than this, to bound state"},
+    "--late-days": {"type": _days_long, "help": "drop rows later than this, to bound the state"},
     "days": {"nargs": "+", "type": _day, "metavar": "YYYY-MM-DD"},
     "first": {"type": _day},
     "last": {"type": _day},
@@ -300,10 +304,13 @@ def _stream_logs(spark: SparkSession, args: Namespace) -> None:
     ingest.FlattenLogs(spark, args.root).start(lines, **_trigger(args)).awaitTermination()
 
 
-@_command("stream-records", "records", "transactions", "--tables", "--root", "--every")
+@_command(
+    "stream-records", "records", "transactions", "--tables", "--root", "--every", "--late-days"
+)
 def _stream_records(spark: SparkSession, args: Namespace) -> None:
     """join execution records to transactions as both arrive"""
-    job = ingest.ExtractRecords(spark, args.root, read_table(spark, args.tables, "block_headers"))
+    headers = read_table(spark, args.tables, "block_headers")
+    job = ingest.ExtractRecords(spark, args.root, headers, lateness=args.late_days)
     records = watch_folder(spark, args.records, SCHEMAS["block_records"])
     transactions = watch_folder(spark, args.transactions, SCHEMAS["chain_transactions"])
     job.start(records, transactions, **_trigger(args)).awaitTermination()
@@ -315,7 +322,7 @@ def _stream_events(spark: SparkSession, args: Namespace) -> None:
     if args.late_days is None:
         job = _EVENT_STREAMS[args.job](spark, args.root)
     elif args.job in _WINDOWED_STREAMS:
-        job = _WINDOWED_STREAMS[args.job](spark, args.root, lateness=timedelta(args.late_days))
+        job = _WINDOWED_STREAMS[args.job](spark, args.root, lateness=args.late_days)
     else:
         raise SystemExit(f"--late-days applies only to {', '.join(_WINDOWED_STREAMS)}")
     events = watch_folder(spark, args.folder, SCHEMAS["raw_events"])

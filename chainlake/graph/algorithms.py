@@ -12,10 +12,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.storage.scratch import ScratchFolder, materialize
+from chainlake.storage.scratch import RollingScratch, ScratchFolder, materialize
 
 EDGES_PER_SHARD = 1_000_000
 
+# With random hashes, nearly every descent reaches a local minimum within this many steps.
+_DESCENT_STEPS = 3
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
@@ -49,18 +52,6 @@ def _messenger(edges: DataFrame, out_degrees: DataFrame) -> Iterator[Callable[..
         laid_out.unpersist()
 
 
-def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply ``step`` repeatedly, keeping only the newest state in the scratch folder."""
-    previous = None
-    for _ in range(times):
-        folder = ScratchFolder(state.sparkSession)
-        state = folder.hold(step(state))
-        if previous:
-            previous.release()
-        previous = folder
-    return state
-
-
 def degrees(edges: DataFrame) -> DataFrame:
     """The ``in_degree`` and ``out_degree`` of every ``vertex`` on an edge."""
     ends = edges.select(F.posexplode(F.array("dst", "src")).alias("is_source", "vertex"))
@@ -77,9 +68,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     vertices = materialize(degrees(edges))
     size = max(vertices.count(), 1)
 
-    def step(state: DataFrame) -> DataFrame:
+    def step(state: DataFrame, sent: DataFrame) -> DataFrame:
         stranded = state.where("out_degree = 0").agg(F.zeroifnull(F.sum("score"))).scalar()
-        shares = send(state).selectExpr("dst AS vertex", "score / out_degree AS share")
+        shares = sent.selectExpr("dst AS vertex", "score / out_degree AS share")
         received = (
             vertices.unionByName(shares, allowMissingColumns=True)
             .groupBy("vertex")
@@ -92,8 +83,11 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         score = (1 - damping) / size + damping * (F.col("score") + stranded / size)
         return received.withColumn("score", score)
 
+    ranks, scratch = vertices.withColumn("score", F.lit(1 / size)), RollingScratch()
     with _messenger(edges, vertices) as send:
-        return _iterate(vertices.withColumn("score", F.lit(1 / size)), step, iterations)
+        for _ in range(iterations):
+            ranks = scratch.hold(step(ranks, send(ranks)))
+    return ranks
 
 
 def propagate_labels(edges: DataFrame, iterations: int = 10) -> DataFrame:
@@ -104,37 +98,39 @@ def propagate_labels(edges: DataFrame, iterations: int = 10) -> DataFrame:
     links = _both_ways(edges).select("src", F.explode(F.array("src", "dst")).alias("dst"))
     links = materialize(links.distinct())
     vertices = materialize(degrees(links).drop("in_degree"))
-
-    def step(state: DataFrame) -> DataFrame:
-        votes = send(state).groupBy("dst", "label").count()
-        return votes.groupBy(F.col("dst").alias("vertex")).agg(
-            F.sum("count").alias("out_degree"),
-            F.min(F.struct(-F.col("count"), "label"))["label"].alias("label"),
-        )
-
+    commonest = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
+    labels, scratch = vertices.withColumn("label", F.col("vertex")), RollingScratch()
     with _messenger(links, vertices) as send:
-        labels = _iterate(vertices.withColumn("label", F.col("vertex")), step, iterations)
+        for _ in range(iterations):
+            votes = send(labels).groupBy(F.col("dst").alias("vertex"), "label").count()
+            elected = votes.groupBy("vertex").agg(F.sum("count").alias("out_degree"), commonest)
+            labels = scratch.hold(elected)
     return labels.select("vertex", "label")
 
 
+def _descend(links: DataFrame, seed: int, scratch: ScratchFolder) -> DataFrame:
+    """Label each ``vertex`` with where a few steps to the neighbour of lowest hash take it."""
+    candidates = links.selectExpr("src AS vertex", "explode(array(src, dst)) AS label")
+    lowest = F.min(F.struct(F.xxhash64("label", F.lit(seed)), "label"))["label"].alias("label")
+    labels = steps = scratch.hold(candidates.groupBy("vertex").agg(lowest))
+    for _ in range(_DESCENT_STEPS - 1):
+        stepped = labels.join(steps.toDF("label", "next"), "label")
+        labels = stepped.selectExpr("vertex", "next AS label")
+    return scratch.hold(labels)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``vertex`` that has a link one member of its component as ``label``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Each vertex merges into the neighbour with the lowest hash, which shrinks the
-    graph by a constant factor whatever its shape, so even long chains need few iterations.
+    analysis", 2020). Each vertex merges into a nearby one with a low hash, which shrinks the graph
+    by a constant factor whatever its shape, so even long chains need few iterations.
     """
     with ScratchFolder(edges.sparkSession) as scratch:
         links = scratch.hold(_both_ways(edges.where("src != dst")).distinct())
-        levels = []
+        levels: list[DataFrame] = []
         while not links.isEmpty():
-            candidates = links.select("src", F.explode(F.array("src", "dst")).alias("label"))
-            draw = F.struct(F.xxhash64("label", F.lit(len(levels))), "label")
-            merges = scratch.hold(
-                candidates.groupBy(F.col("src").alias("vertex")).agg(
-                    F.min(draw)["label"].alias("label")
-                )
-            )
+            merges = _descend(links, len(levels), scratch)
             levels.append(merges)
             links = scratch.hold(
                 links.join(merges.toDF("src", "new_src"), "src")
@@ -159,7 +155,8 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     lead into loops and are left out.
     """
     has_parent = parents.select(F.col("vertex").alias("root"), F.lit(False).alias("arrived"))
-    state = materialize(
+    scratch = RollingScratch()
+    state = scratch.hold(
         parents.selectExpr("vertex", "parent AS root", "1L AS depth")
         .join(has_parent, "root", "left")
         .select("vertex", "root", "depth", F.col("arrived").isNull().alias("arrived"))
@@ -177,7 +174,7 @@ def tree_roots(parents: DataFrame) -> DataFrame:
         now_arrived, total = state.agg(F.count_if("arrived"), F.count("*")).first()
         if now_arrived in (arrived, total):
             return state.where("arrived").drop("arrived")
-        arrived, state = now_arrived, materialize(climb(state))
+        arrived, state = now_arrived, scratch.hold(climb(state))
 
 
 def earliest_arrivals(timed_edges: DataFrame, source: str, max_hops: int) -> DataFrame:
@@ -186,8 +183,8 @@ def earliest_arrivals(timed_edges: DataFrame, source: str, max_hops: int) -> Dat
     Gives each other ``vertex`` the fewest ``hops`` and the earliest ``time`` of any path of at most
     ``max_hops`` edges. A vertex passes on its arrival only when that has just improved.
     """
-    onward = timed_edges.where(F.col("dst") != source)
-    reached = materialize(
+    onward, scratch = timed_edges.where(F.col("dst") != source), RollingScratch()
+    reached = scratch.hold(
         onward.where(F.col("src") == source)
         .groupBy(F.col("dst").alias("vertex"))
         .agg(F.lit(1).alias("hops"), F.min("time").alias("time"), F.lit(True).alias("improved"))
@@ -200,7 +197,7 @@ def earliest_arrivals(timed_edges: DataFrame, source: str, max_hops: int) -> Dat
             .select(F.col("dst").alias("vertex"), F.lit(hops).alias("hops"), "time")
         )
         known = F.min(F.when(F.col("hops") < hops, F.col("time")))
-        reached = materialize(
+        reached = scratch.hold(
             reached.drop("improved")
             .unionByName(offers)
             .groupBy("vertex")

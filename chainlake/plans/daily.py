@@ -100,7 +100,9 @@ class DailyRun:
         def finish(name: str) -> None:
             due = self._due(editions, name)
             if due:
-                _log.info("%s: %s", name, ", ".join(map(str, due)))
+                description = f"{name}: {', '.join(map(str, due))}"
+                _log.info(description)
+                self.lake.spark.sparkContext.setJobDescription(description)
                 stages[name](due)
                 units = (f"{day}_{editions[day]}" for day in due)
                 self.lake.progress.record(f"{self.run_id}/{name}", units)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,16 +12,22 @@ from chainlake.functions.dates import parse_days
 from chainlake.operators import extraction
 from chainlake.operators.blocks import after_midnight_second, final_blocks
 from chainlake.plans.lake import Lake
-from chainlake.session import run_together
+from chainlake.session import overridden, run_together
 from chainlake.sources.logs import format_lines, parse_lines
 from chainlake.sources.tables import EVENT_COLUMNS, Chain
 from chainlake.storage.scratch import ScratchFolder
 
+# Here a row is a whole block, and the usual batch of 4,096 rows could run to gigabytes.
+_LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
 
-def fetch(blocks: DataFrame, chain: Chain, scratch: ScratchFolder) -> tuple[DataFrame, DataFrame]:
+
+@contextmanager
+def fetched(blocks: DataFrame, chain: Chain) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The decoded records of ``blocks`` and the transactions that they name, as scratch tables."""
-    records = scratch.hold(extraction.fetch_records(blocks, chain.objects))
-    return records, scratch.hold(extraction.named_transactions(records, chain.transactions))
+    spark = blocks.sparkSession
+    with ScratchFolder(spark) as scratch, overridden(spark, _LARGE_ROWS):
+        records = scratch.hold(extraction.fetch_records(blocks, chain.objects))
+        yield records, scratch.hold(extraction.named_transactions(records, chain.transactions))
 
 
 def extract_days(lake: Lake, chain: Chain, dates: Iterable[str], legacy: bool = False) -> None:
@@ -34,8 +41,7 @@ def extract_days(lake: Lake, chain: Chain, dates: Iterable[str], legacy: bool =
     blocks = final_blocks(chain.headers, days)
     if legacy:
         blocks = blocks.where(after_midnight_second())
-    with ScratchFolder(lake.spark) as scratch:
-        records, transactions = fetch(blocks, chain, scratch)
+    with fetched(blocks, chain) as (records, transactions):
         events = extraction.extracted_events(records, transactions, legacy)
         rejects = extraction.rejects(records, transactions)
         run_together(

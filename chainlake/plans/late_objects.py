@@ -16,7 +16,7 @@ from chainlake.functions.dates import epoch_seconds, utc_date
 from chainlake.operators.blocks import final_blocks, has_collections
 from chainlake.operators.extraction import extracted_events
 from chainlake.operators.tallies import daily_counts
-from chainlake.plans.extract import fetch, write_logs
+from chainlake.plans.extract import fetched, write_logs
 from chainlake.plans.lake import Lake
 from chainlake.sources.objects import with_block_ids
 from chainlake.sources.tables import Chain
@@ -40,8 +40,8 @@ def _repaired_blocks(lake: Lake) -> DataFrame:
 
 
 def _merge_blocks(lake: Lake, chain: Chain, blocks: DataFrame, repaired: bool) -> None:
-    with ScratchFolder(lake.spark) as scratch:
-        events = extracted_events(*fetch(blocks, chain, scratch))
+    with fetched(blocks, chain) as (records, transactions):
+        events = extracted_events(records, transactions)
         lake.block_events.append(events.withColumn("repaired", F.lit(repaired)), _next_run(lake))
 
 

@@ -73,6 +73,21 @@ class ScratchFolder:
         self.release()
 
 
+class RollingScratch:
+    """Scratch space for a loop, in which each result replaces the one before."""
+
+    def __init__(self) -> None:
+        self._folder: ScratchFolder | None = None
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, which may read the previous result, and then release that one."""
+        previous, self._folder = self._folder, ScratchFolder(rows.sparkSession)
+        held = self._folder.hold(rows)
+        if previous:
+            previous.release()
+        return held
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table that lasts until :func:`release_all`.
 

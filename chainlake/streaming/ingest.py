@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,11 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from chainlake.functions.column_types import merged_tag, sql_type
 from chainlake.operators import flatten
 from chainlake.operators.blocks import has_collections
+from chainlake.operators.records import explode_events, without_payloads
 from chainlake.operators.schemas import FIELD_KEY
 from chainlake.storage.batches import BatchLog
 from chainlake.storage.scratch import ScratchFolder
 from chainlake.streaming.hot_keys import DEFAULT_FAN_OUT, salted_join
-from chainlake.streaming.job import AppendJob, StreamJob, UpsertJob
+from chainlake.streaming.job import AppendJob, StreamJob, UpsertJob, with_time
 
 
 class FlattenLogs(StreamJob):
@@ -53,6 +56,8 @@ class ExtractRecords(AppendJob):
     """Join a feed of execution records to a feed of transactions, whichever arrives first.
 
     Redeliveries are dropped by id. The events of one transaction are spread over ``fan_out`` tasks.
+    Transactions carry no time, so a ``lateness`` counts from arrival: it is how long a row waits
+    for its partner, and how long redeliveries are recognized.
     """
 
     schema = (
@@ -61,28 +66,38 @@ class ExtractRecords(AppendJob):
     )
 
     def __init__(
-        self, spark: SparkSession, root: str, headers: DataFrame, fan_out: int = DEFAULT_FAN_OUT
+        self,
+        spark: SparkSession,
+        root: str,
+        headers: DataFrame,
+        fan_out: int = DEFAULT_FAN_OUT,
+        lateness: timedelta | None = None,
     ) -> None:
         super().__init__(spark, root)
         self._headers = headers
         self._fan_out = fan_out
+        self._lateness = lateness
 
     def rows(self, *feeds: DataFrame) -> DataFrame:
         records, transactions = feeds
-        events = (
-            records.where(F.col("error").isNull())
-            .select("block_id", "block_time", "events.tx_id", "events.event_type")
-            .dropDuplicates(["block_id"])
-            .join(self._headers.where(has_collections()), "block_id", "left_semi")
-            .select(
-                "block_id",
-                "block_time",
-                F.posexplode(F.arrays_zip("tx_id", "event_type")).alias("event_pos", "event"),
+        sound = without_payloads(records.where(F.col("error").isNull()))
+        events = explode_events(
+            self._first_deliveries(sound, "block_id", "recorded").join(
+                self._headers.where(has_collections()), "block_id", "left_semi"
             )
-            .select("block_id", "event_pos", "block_time", "event.*")
         )
-        signed = transactions.select("tx_id", "proposer", "payer").dropDuplicates(["tx_id"])
-        return salted_join(events, signed, ["tx_id"], self._fan_out)
+        signed = self._first_deliveries(transactions.drop("authorizers"), "tx_id", "signed")
+        joined = salted_join(events, signed, ["tx_id"], self._fan_out)
+        if self._lateness is None:
+            return joined
+        wait = f"INTERVAL {self._lateness.total_seconds():f} SECONDS"
+        return joined.where(f"signed >= recorded - {wait} AND signed <= recorded + {wait}")
+
+    def _first_deliveries(self, rows: DataFrame, key: str, arrival: str) -> DataFrame:
+        if self._lateness is None:
+            return rows.dropDuplicates([key])
+        timed = with_time(rows, arrival, F.current_timestamp(), self._lateness)
+        return timed.dropDuplicatesWithinWatermark([key])
 
 
 class SchemaRegistry(UpsertJob):

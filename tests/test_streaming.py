@@ -97,11 +97,12 @@ def test_a_stop_between_events_and_quarantine_doubles_neither(spark, tmp_path):
     assert rows(job.quarantine.read(), "reason") == [("cell_count",), ("unreadable_payload",)]
 
 
-def test_records_wait_for_their_transactions_and_redeliveries_add_nothing(spark, tmp_path):
+@pytest.mark.parametrize("lateness", [None, timedelta(hours=1)])
+def test_records_wait_for_transactions_and_redeliveries_add_nothing(spark, tmp_path, lateness):
     records = Inbox(spark, tmp_path, "block_records")
     transactions = Inbox(spark, tmp_path, "chain_transactions")
     headers = frame(spark, [(1, "b", instant(NOON), 1, False)], "block_headers")
-    job = ingest.ExtractRecords(spark, str(tmp_path / "job"), headers)
+    job = ingest.ExtractRecords(spark, str(tmp_path / "job"), headers, lateness=lateness)
     record = ("b", None, [(tx, "T", None) for tx in ("early", "late", None, "late")], None)
     early, late = ("early", "alice", "bank", None), ("late", "bob", "bank", [])
     first = drain(job, records.put(record), transactions.put(early))
@@ -132,3 +133,20 @@ def test_a_limit_on_lateness_frees_old_state_and_drops_older_rows(spark, tmp_pat
     assert all(operator.numRowsRemoved > 0 for operator in query.lastProgress.stateOperators)
     before = rows(job.read())
     assert before and rows(drain(job, inbox.put(*trade("too late", 1)))) == before
+
+
+def test_a_record_that_waits_too_long_is_forgotten(spark, tmp_path):
+    records = Inbox(spark, tmp_path, "block_records")
+    transactions = Inbox(spark, tmp_path, "chain_transactions")
+    blocks = [(height, name, instant(NOON), 1, True) for height, name in enumerate("ab")]
+    headers = frame(spark, blocks, "block_headers")
+    job = ingest.ExtractRecords(spark, f"{tmp_path}/job", headers, lateness=timedelta(seconds=0.01))
+
+    def arrive(block, named, sent):
+        record = (block, NOON, [(named, "T", None)], None)
+        feeds = records.put(record), transactions.put((sent, "alice", "bank", None))
+        return rows(drain(job, *feeds), "tx_id")
+
+    assert arrive("a", named="slow", sent="other") == []
+    assert arrive("b", named="prompt", sent="prompt") == [("prompt",)]
+    assert arrive("unknown", named="other", sent="slow") == [("prompt",)]
