@@ -10,7 +10,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlake.functions.dates import parse_day
-from chainlake.operators.blocks import final_blocks
 from chainlake.plans import (
     archive,
     audit,
@@ -37,7 +36,7 @@ from chainlake.queries.index import QUERIES
 from chainlake.session import build_session
 from chainlake.sources.definitions import DEFAULT_SCHEMA
 from chainlake.sources.logs import read_log_files
-from chainlake.sources.objects import download_objects, read_bucket
+from chainlake.sources.objects import read_bucket
 from chainlake.sources.tables import RECORD_TABLES, SCHEMAS, Chain, read_table, read_tables
 from chainlake.storage import scratch
 from chainlake.storage.jdbc import SETTINGS, Warehouse
@@ -128,15 +127,8 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
     return add
 
 
-def _chain(spark: SparkSession, args: Namespace, *further_blocks: DataFrame) -> Chain:
-    """The input tables; with a bucket, just the objects of the dates' and some further blocks."""
-    if not args.bucket:
-        return Chain.read(spark, args.tables)
-    blocks = final_blocks(read_table(spark, args.tables, "block_headers"), args.days)
-    for more in further_blocks:
-        blocks = blocks.select("block_id").union(more.select("block_id")).distinct()
-    objects = scratch.materialize(download_objects(blocks, args.bucket))
-    return Chain.read(spark, args.tables, objects)
+def _chain(spark: SparkSession, args: Namespace) -> Chain:
+    return Chain.read(spark, args.tables, args.bucket)
 
 
 def _daily_run(spark: SparkSession, args: Namespace) -> daily.DailyRun:
@@ -264,8 +256,7 @@ def _follow_head(spark: SparkSession, args: Namespace) -> None:
 @_command("merge-late", "days", "--tables", "--lake", "--bucket")
 def _merge_late(spark: SparkSession, args: Namespace) -> None:
     """extract the dates and merge in all objects that came late; print the dates with new logs"""
-    lake = Lake(spark, args.lake)
-    chain = _chain(spark, args, lake.pending_blocks.read())
+    lake, chain = Lake(spark, args.lake), _chain(spark, args)
     late_objects.extract_on_time(lake, chain, args.days)
     late_objects.repair_pending(lake, chain)
     print(*late_objects.refresh_logs(lake))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.operators.blocks import has_collections
-from chainlake.operators.joins import broadcast_if_small
+from chainlake.operators.joins import broadcast_if_small, files_with_keys
 from chainlake.operators.records import (
     before_first_miss,
     explode_events,
@@ -25,15 +25,23 @@ MAX_BROADCAST_HEADERS = 500_000
 MAX_BROADCAST_TRANSACTIONS = 2_000_000
 
 
+def of_blocks(table: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Join a bulky table with all of history's objects or records to some of its ``blocks``.
+
+    Only the files that hold those blocks are read. For a daily run the headers are few enough to
+    broadcast, and the table's bytes are then never shuffled.
+    """
+    blocks = broadcast_if_small(blocks, MAX_BROADCAST_HEADERS)
+    return files_with_keys(table, blocks, "block_id").join(blocks, "block_id")
+
+
 def fetch_records(blocks: DataFrame, objects: DataFrame) -> DataFrame:
     """One row per block with its decoded record, or with the ``error`` that says why it has none.
 
-    Objects are matched before they are decoded, so other days cost no Python. For a daily run the
-    headers are few enough to broadcast, and the objects' bytes are then never shuffled.
+    Objects are matched before they are decoded, so other days cost no Python.
     """
     blocks = blocks.select("file_date", "height", "block_id", "collection_count")
-    contents = with_block_ids(objects).select("block_id", "content")
-    present = contents.join(broadcast_if_small(blocks, MAX_BROADCAST_HEADERS), "block_id")
+    present = of_blocks(with_block_ids(objects).select("block_id", "content"), blocks)
     absent = blocks.join(present.select("block_id"), "block_id", "left_anti")
     absent = absent.withColumn("error", F.lit(MISSING_OBJECT))
     return decode_objects(present).unionByName(absent, allowMissingColumns=True)

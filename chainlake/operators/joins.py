@@ -1,9 +1,10 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows, or one side is all of history."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,3 +77,20 @@ def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     before finding out. Beyond the limit the join stays a shuffle join.
     """
     return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def files_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Narrow a bulky table to the files that have a ``wanted`` key, ahead of a join on that key.
+
+    Random ids defeat Parquet's statistics, but rows that arrived together lie in the same files.
+    A scan of the key column alone finds those, and the other files' bulk is never read.
+    """
+    if len(table.inputFiles()) <= 1:
+        return table
+    try:
+        file_path = table.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        # The rows are not a plain scan, so they cannot be traced to files.
+        return table
+    hits = table.select(key, file_path).join(wanted, key, "left_semi").drop(key).distinct()
+    return table.where(file_path.isin([path for (path,) in hits.collect()]))

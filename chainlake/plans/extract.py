@@ -14,6 +14,7 @@ from chainlake.operators.blocks import after_midnight_second, final_blocks
 from chainlake.plans.lake import Lake
 from chainlake.session import overridden, run_together
 from chainlake.sources.logs import format_lines, parse_lines
+from chainlake.sources.objects import download_objects
 from chainlake.sources.tables import EVENT_COLUMNS, Chain
 from chainlake.storage.scratch import ScratchFolder
 
@@ -21,12 +22,20 @@ from chainlake.storage.scratch import ScratchFolder
 _LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
 
 
+def objects_for(blocks: DataFrame, chain: Chain, scratch: ScratchFolder) -> DataFrame:
+    """A table of objects in which to look for ``blocks``, downloaded if the chain has a bucket."""
+    if isinstance(chain.objects, str):
+        return scratch.hold(download_objects(blocks, chain.objects))
+    return chain.objects
+
+
 @contextmanager
 def fetched(blocks: DataFrame, chain: Chain) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The decoded records of ``blocks`` and the transactions that they name, as scratch tables."""
     spark = blocks.sparkSession
     with ScratchFolder(spark) as scratch, overridden(spark, _LARGE_ROWS):
-        records = scratch.hold(extraction.fetch_records(blocks, chain.objects))
+        objects = objects_for(blocks, chain, scratch)
+        records = scratch.hold(extraction.fetch_records(blocks, objects))
         yield records, scratch.hold(extraction.named_transactions(records, chain.transactions))
 
 

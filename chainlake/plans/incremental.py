@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.operators.blocks import block_date, in_height_range, sealed_range
-from chainlake.operators.extraction import (
-    MAX_BROADCAST_HEADERS,
-    extracted_events,
-    named_transactions,
-)
-from chainlake.operators.joins import broadcast_if_small
+from chainlake.operators.extraction import extracted_events, named_transactions, of_blocks
 from chainlake.operators.records import is_active
 from chainlake.plans.extract import write_logs
 from chainlake.plans.lake import Lake
@@ -51,7 +46,7 @@ def extract_new_heights(
         return False
     last = head if max_heights is None else min(head, first + max_heights - 1)
     blocks = in_height_range(headers, first, last).withColumn("file_date", block_date())
-    wanted = records.join(broadcast_if_small(blocks, MAX_BROADCAST_HEADERS), "block_id")
+    wanted = of_blocks(records, blocks)
     with ScratchFolder(lake.spark) as scratch:
         active = scratch.hold(wanted.where(is_active()).dropDuplicates(["height"]))
         events = extracted_events(active, named_transactions(active, transactions))

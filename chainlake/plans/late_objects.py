@@ -7,6 +7,7 @@ ends the run: one that stops earlier gets the same batch number again and replac
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from chainlake.functions.dates import epoch_seconds, utc_date
 from chainlake.operators.blocks import final_blocks, has_collections
 from chainlake.operators.extraction import extracted_events
 from chainlake.operators.tallies import daily_counts
-from chainlake.plans.extract import fetched, write_logs
+from chainlake.plans.extract import fetched, objects_for, write_logs
 from chainlake.plans.lake import Lake
 from chainlake.sources.objects import with_block_ids
 from chainlake.sources.tables import Chain
@@ -55,13 +56,13 @@ def extract_on_time(lake: Lake, chain: Chain, days: Sequence[date]) -> None:
     stored = merged_events(lake).where(F.col("file_date").isin(list(days)))
     for known in (stored, pending, _repaired_blocks(lake)):
         blocks = blocks.join(known.select("block_id").distinct(), "block_id", "left_anti")
-    uploads = with_block_ids(chain.objects).select(
-        "block_id", utc_date(epoch_seconds("uploaded_at")).alias("upload_date")
-    )
+    upload_date = utc_date(epoch_seconds("uploaded_at")).alias("upload_date")
     on_time = F.expr("coalesce(upload_date <= file_date, false)")
     with ScratchFolder(lake.spark) as scratch:
+        objects = objects_for(blocks, chain, scratch)
+        uploads = with_block_ids(objects).select("block_id", upload_date)
         timed = scratch.hold(blocks.join(uploads, "block_id", "left"))
-        _merge_blocks(lake, chain, timed.where(on_time), repaired=False)
+        _merge_blocks(lake, replace(chain, objects=objects), timed.where(on_time), repaired=False)
         late = timed.where(~on_time).drop("upload_date")
         lake.pending_blocks.replace(pending.unionByName(late))
 
@@ -72,10 +73,10 @@ def repair_pending(lake: Lake, chain: Chain) -> None:
     A block id is either pending or stored, never both, so the merge only has to insert.
     """
     pending = lake.pending_blocks.read()
-    uploaded = with_block_ids(chain.objects).select("block_id")
     with ScratchFolder(lake.spark) as scratch:
-        arrived = scratch.hold(pending.join(uploaded, "block_id"))
-        _merge_blocks(lake, chain, arrived, repaired=True)
+        objects = objects_for(pending, chain, scratch)
+        arrived = scratch.hold(pending.join(with_block_ids(objects).select("block_id"), "block_id"))
+        _merge_blocks(lake, replace(chain, objects=objects), arrived, repaired=True)
         lake.repaired_blocks.append(arrived, _next_run(lake))
         lake.pending_blocks.replace(pending.join(arrived, "block_id", "left_anti"))
 

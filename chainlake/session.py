@@ -13,9 +13,15 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Settings that cannot be changed once a session runs.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Results never depend on these settings; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,10 +32,12 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression slows down planning.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Adaptive execution merges small partitions but cannot split evenly large ones, so a cluster starts
+# with enough of them for shuffles of several terabytes.
+CLUSTER_SETTINGS = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384"}
+
 # Per session and setting: the caller's own value, followed by the overrides that are in force.
 _override_stacks: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
 _override_lock = Lock()
@@ -38,11 +46,16 @@ _override_lock = Lock()
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session with the recommended settings, overridden by ``settings``."""
+    """Start or join a session. Recommended settings fill in for those that nobody has chosen."""
     builder = SparkSession.builder.appName("chainlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    defaults = RECOMMENDED_SETTINGS | ({} if runs_on_one_machine(spark) else CLUSTER_SETTINGS)
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

@@ -58,17 +58,20 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 @dataclass(frozen=True)
 class Chain:
-    """What extraction reads: block headers, the bucket of execution objects and transactions."""
+    """What extraction reads: block headers, execution objects and transactions.
+
+    ``objects`` is a table, or the URI of a bucket from which they are downloaded as needed.
+    """
 
     headers: DataFrame
-    objects: DataFrame
+    objects: DataFrame | str
     transactions: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, objects: DataFrame | None = None) -> Chain:
-        """Open the tables in ``data_dir``, optionally with ``objects`` from somewhere else."""
+    def read(cls, spark: SparkSession, data_dir: str, bucket: str | None = None) -> Chain:
+        """Open the tables in ``data_dir``; a ``bucket`` stands in for the table of objects."""
         return cls(
             read_table(spark, data_dir, "block_headers"),
-            read_table(spark, data_dir, "block_objects") if objects is None else objects,
+            bucket or read_table(spark, data_dir, "block_objects"),
             read_table(spark, data_dir, "chain_transactions"),
         )

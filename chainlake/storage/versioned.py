@@ -25,7 +25,7 @@ class VersionedTable:
     A folder counts only after a marker of the same name appears in ``_commits``; until then
     readers see the previous version. Upserts write just the changed rows, identified by the
     non-null ``key`` columns, and are folded into a whole copy every ``max_changes`` versions.
-    One writer at a time is assumed.
+    One writer at a time is assumed; a write that another one overtakes fails.
     """
 
     spark: SparkSession
@@ -79,7 +79,10 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         # Names sort by version and, within a version, put a whole copy after the changes it folds.
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
+        newest = next(self._commits(), None)
         rows.write.parquet(f"{self.path}/{name}")
+        if next(self._commits(), None) != newest:
+            raise RuntimeError(f"another job changed {self.path} during this write")
         page = f"{version // _VERSIONS_PER_PAGE:010d}"
         files.write_marker(self.spark, f"{self.path}/_commits/{page}/{name}")
 

@@ -15,7 +15,7 @@ from chainlake.operators.records import explode_events, without_payloads
 from chainlake.operators.schemas import FIELD_KEY
 from chainlake.storage.batches import BatchLog
 from chainlake.storage.scratch import ScratchFolder
-from chainlake.streaming.hot_keys import DEFAULT_FAN_OUT, salted_join
+from chainlake.streaming.hot_keys import DEFAULT_FAN_OUT, salted_join, thin_out_copies
 from chainlake.streaming.job import AppendJob, StreamJob, UpsertJob, with_time
 
 
@@ -95,9 +95,9 @@ class ExtractRecords(AppendJob):
 
     def _first_deliveries(self, rows: DataFrame, key: str, arrival: str) -> DataFrame:
         if self._lateness is None:
-            return rows.dropDuplicates([key])
+            return thin_out_copies(rows).dropDuplicates([key])
         timed = with_time(rows, arrival, F.current_timestamp(), self._lateness)
-        return timed.dropDuplicatesWithinWatermark([key])
+        return thin_out_copies(timed).dropDuplicatesWithinWatermark([key])
 
 
 class SchemaRegistry(UpsertJob):

@@ -138,4 +138,4 @@ class ListingSales(AppendJob):
     def _distinct(self, events: DataFrame, event_type: str, time: str, *columns: str) -> DataFrame:
         found = typed.market_events(events, event_type).where("listing_id IS NOT NULL")
         timed = with_time(found, time, F.timestamp_seconds("block_time"), self._lateness)
-        return timed.select(*columns, time).dropDuplicates()
+        return thin_out_copies(timed.select(*columns, time)).dropDuplicates()

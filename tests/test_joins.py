@@ -3,10 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chainlake.operators.joins import aggregate_joined, broadcast_if_small, join_summary, tiled_join
+from chainlake.operators.joins import (
+    aggregate_joined,
+    broadcast_if_small,
+    files_with_keys,
+    join_summary,
+    tiled_join,
+)
 from chainlake.operators.records import with_transactions
 from chainlake.session import overridden
-from tests.support import rows
+from tests.support import data_files, rows
 
 ROWS = 60_000
 
@@ -66,3 +72,14 @@ def test_the_pairs_of_a_large_key_are_all_formed_but_in_many_tasks(spark, skewed
     assert rows(pairs) == rows(left.join(right, "tx_id"))
     per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < sum(per_task) / 10
+
+
+def test_only_the_files_that_hold_a_wanted_key_are_read(spark, tmp_path):
+    spark.range(0, 40, numPartitions=4).write.parquet(f"{tmp_path}/with space")
+    table, wanted = spark.read.parquet(f"{tmp_path}/with space"), spark.range(12, 14)
+    assert files_with_keys(table.union(table), wanted, "id").count() == 80
+    assert files_with_keys(table, wanted.where("false"), "id").isEmpty()
+    narrowed = files_with_keys(table.selectExpr("id + 1 AS id"), wanted, "id")
+    # Made unreadable on purpose: the narrowed table must not open it.
+    data_files(tmp_path)[0].write_bytes(b"damaged")
+    assert rows(narrowed) == [(number,) for number in range(11, 21)]

@@ -1,14 +1,20 @@
-"""Sharing a session between threads."""
+"""Setting up a session, and sharing it between threads."""
 
 from threading import Barrier
 
 import pytest
 
-from chainlake.session import overridden, run_together
+from chainlake.session import build_session, overridden, run_together
 
 SETTING = "spark.sql.files.maxRecordsPerFile"
 
 
+def test_recommended_settings_give_way_to_those_of_the_user(spark):
+    session = build_session()
+    assert session.conf.get("spark.sql.session.timeZone") == "Pacific/Chatham"
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_overlapping_overrides_hold_until_the_last_one_ends(spark):
     first, second = overridden(spark, {SETTING: "5"}), overridden(spark, {SETTING: "5"})
     first.__enter__()

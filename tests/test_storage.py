@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chainlake.session import overridden
@@ -94,6 +95,20 @@ def test_a_failed_write_leaves_the_earlier_version_readable(spark, tmp_path):
     assert (table.version(), rows(table.read())) == (0, [("a", 0)])
 
 
+def test_a_write_that_is_overtaken_by_another_is_not_committed(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), PAIRS)
+
+    def overtaken(writer, path):
+        monkeypatch.undo()
+        table.replace(frame(spark, [("fast", 0)], PAIRS))
+        writer.parquet(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.replace(frame(spark, [("slow", 0)], PAIRS))
+    assert rows(table.read()) == [("fast", 0)]
+
+
 def test_scratch_lies_in_the_shared_folder_and_releases_only_itself(spark):
     other = scratch.materialize(spark.range(3))
     with scratch.ScratchFolder(spark) as folder:
