@@ -35,9 +35,9 @@ def replace_each(text: Column | str, characters: str, replacement: str) -> Colum
     return text
 
 
-def trim_line_feeds(text: Column | str) -> Column:
-    """Drop the line feeds that end a text."""
-    return F.rtrim(text, F.lit("\n"))
+def trim_line_feeds(column: str) -> Column:
+    """The named text or binary column as text, without the line feeds that end it."""
+    return F.expr(rf"trim(TRAILING '\n' FROM string({column}))")
 
 
 def as_cell(text: Column) -> Column:

@@ -37,7 +37,7 @@ def explode_events(records: DataFrame) -> DataFrame:
     events = numbered.select("*", "event.*").drop("events", "event")
     if "payload" not in events.columns:
         return events
-    return events.withColumn("payload", trim_line_feeds(F.col("payload").cast("string")))
+    return events.withColumn("payload", trim_line_feeds("payload"))
 
 
 def with_transactions(events: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from chainlake.sources.logs import good_lines
 def line_accounts(lake: Lake, days: Sequence[date]) -> DataFrame:
     """Each date's rows in the log and in every output, counted on the files themselves.
 
-    A date is ``balanced`` if the archive has all of its lines, and both the exports and the typed
-    tables have all that were neither quarantined nor without fields.
+    A date is ``balanced`` if it has lines, the archive has all of them, and both the exports and
+    the typed tables have all that were neither quarantined nor without fields.
     """
     lines = lake.raw_logs.read(days)
     counts = daily_counts(
@@ -32,4 +32,5 @@ def line_accounts(lake: Lake, days: Sequence[date]) -> DataFrame:
     )
     kept = F.col("logged") - F.col("quarantined") - F.col("fieldless")
     published = (F.col("exported") == kept) & (F.col("loaded") == kept)
-    return counts.withColumn("balanced", published & (F.col("archived") == F.col("logged")))
+    archived = (F.col("logged") > 0) & (F.col("archived") == F.col("logged"))
+    return counts.withColumn("balanced", published & archived)

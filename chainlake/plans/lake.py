@@ -119,6 +119,11 @@ class Lake:
         )
 
         # Derived tables
+        self.account_sketches = self._daily(
+            "account_sketches",
+            "event_date date, contract string, event_count bigint, sketch binary",
+            day_column="event_date",
+        )
         self.item_owners = self._versioned(
             "item_owners",
             "collection string, item_id string, owner_account string, since_time bigint, "

@@ -19,6 +19,7 @@ from chainlake.operators.schemas import FIELD_KEY
 from chainlake.plans.lake import Lake
 from chainlake.plans.registry import update_registry
 from chainlake.sources.definitions import DEFAULT_SCHEMA, REQUIRED, STATEMENT_START
+from chainlake.storage import files
 from chainlake.storage.dialects import DEFAULT_DIALECT, Dialect
 from chainlake.storage.scratch import ScratchFolder
 
@@ -84,7 +85,8 @@ def write_load_scripts(
     """
     update_registry(lake, lake.daily_schemas.read(days), max(days, default=None))
     below_root = F.substring_index(F.substring_index("path", "/", -3), "/", 2)
-    folder = F.concat_ws("/", F.lit(location or lake.exports.path), below_root).alias("folder")
+    root = location or files.qualified(lake.spark, lake.exports.path).removeprefix("file:")
+    folder = F.concat_ws("/", F.lit(root.rstrip("/")), below_root).alias("folder")
     folders = lake.exports.data_files(days).select("file_date", "table_name", folder).distinct()
     column = F.struct("ordinal", quoted("column_name").alias("name"), "type", "old_type")
     with ScratchFolder(lake.spark) as scratch:

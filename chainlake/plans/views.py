@@ -34,13 +34,15 @@ def _catalog_store(lake: Lake, database: str) -> str:
     spark, store = lake.spark, lake.event_store
     table = f"{quote_name(database)}.{_store_name(lake)}"
     files.make_folder(spark, store.path)
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} "
-        f"LOCATION {sql_literal(f'{lake.root}/database')}"
-    )
+
+    def location(path: str) -> str:
+        return f"LOCATION {sql_literal(files.qualified(spark, path))}"
+
+    database_folder = f"{lake.root}/database"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} {location(database_folder)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({store.schema}) USING parquet "
-        f"PARTITIONED BY ({store.day_column}, {store.split_by}) LOCATION {sql_literal(store.path)}"
+        f"PARTITIONED BY ({store.day_column}, {store.split_by}) {location(store.path)}"
     )
     spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
     return table

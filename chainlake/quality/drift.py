@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.column_types import NO_TAG
 from chainlake.functions.names import contract
-from chainlake.operators.joins import join_summary
+from chainlake.operators.joins import join_summary, tiled_join
 from chainlake.operators.overlap import similar_sets
 from chainlake.operators.schemas import layout_fields, layouts
 from chainlake.storage.scratch import materialize
@@ -79,10 +79,11 @@ def similar_schemas(shapes: DataFrame, threshold: Fraction = Fraction(3, 5)) ->
         "owner AS owner_a", "owner AS owner_b", "size(fields) AS shared", "1D AS jaccard"
     )
     alike = similar_sets(field_sets.select("owner", F.explode("fields").alias("member")), threshold)
+    ones = types.selectExpr("owner AS owner_a", "event_type AS one")
+    others = types.selectExpr("owner AS owner_b", "event_type AS other")
+    halves = materialize(alike.unionByName(identical).join(ones, "owner_a"))
     return (
-        alike.unionByName(identical)
-        .join(types.selectExpr("owner AS owner_a", "event_type AS one"), "owner_a")
-        .join(types.selectExpr("owner AS owner_b", "event_type AS other"), "owner_b")
+        tiled_join(halves, others, ["owner_b"])
         .where("owner_a != owner_b OR one < other")
         .where(contract("one") != contract("other"))
         .select(

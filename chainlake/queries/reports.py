@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlake.analytics import accounts, market, sketches, tokens, volume
+from chainlake.plans.lake import Lake
 from chainlake.queries.inputs import read_events
-from chainlake.storage.scratch import ScratchFolder, materialize
+from chainlake.storage.scratch import ScratchFolder
 
 
 def daily_purchase_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +112,9 @@ def round_trip_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per contract and day, and estimate users over longer spans from them."""
-    stored = materialize(sketches.account_sketches(read_events(spark, data_dir)))
-    return sketches.active_account_estimates(stored)
+    stored = Lake.temporary(spark).account_sketches
+    stored.replace(sketches.account_sketches(read_events(spark, data_dir)))
+    return sketches.active_account_estimates(stored.read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ MAX_CONCURRENT_ACTIONS = 8
 # Settings that cannot be changed once a session runs.
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A daily run generates more classes than the usual cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -59,9 +59,9 @@ class AccountSessions(UpsertJob):
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         with ScratchFolder(self.spark) as scratch:
             batch = scratch.hold(updates)
-            spanning = batch.where("slots IS NOT NULL")
-            if not spanning.isEmpty():
-                self._spanning.append(spanning.hint("rebalance"), batch_id)
+            earliest, spanning_count = batch.agg(F.min("block_time"), F.count("slots")).first()
+            if spanning_count:
+                self._spanning.append(batch.where("slots IS NOT NULL").hint("rebalance"), batch_id)
             slots = (
                 batch.where("slots IS NULL")
                 .groupBy("proposer", "slot")
@@ -72,7 +72,8 @@ class AccountSessions(UpsertJob):
                     F.count_if(F.col("block_time").isNull()).alias("sightings"),
                 )
             )
-            stored = self.table.read().join(slots, "proposer", "left_semi")
+            within_reach = F.col("session_end") >= F.lit(earliest).cast("long") - SESSION_GAP
+            stored = self.table.read().where(within_reach).join(slots, "proposer", "left_semi")
             merged = scratch.hold(_merge(stored, slots))
             replaced = merged.select("proposer", F.explode("replaces").alias("session_start"))
             self.table.upsert(self._with_tx_counts(merged), replaced, batch_id)

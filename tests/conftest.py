@@ -25,6 +25,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.sql.shuffle.partitions": "4",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
+            # Lets all sessions share generated code and Python workers.
+            "spark.sql.artifact.isolation.enabled": "false",
             # The recovery tests lose the same stage far more often than a cluster would.
             "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",

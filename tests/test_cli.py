@@ -1,14 +1,16 @@
 """The command line."""
 
+import os
 from pathlib import Path
 
 import pytest
 
 from chainlake import cli
+from chainlake.functions.dates import DAY
 from chainlake.plans.extract import logged_events
 from chainlake.queries.chain import project_raw_envelope
 from chainlake.streaming.monitors import TokenBalances
-from tests.builders import DAY_1, DAY_2, NOON, event, frame, instant, texts, write_tables
+from tests.builders import DAY_1, DAY_2, DAY_3, NOON, event, frame, instant, texts, write_tables
 from tests.small_chain import EVENTS
 from tests.support import rows
 
@@ -62,6 +64,10 @@ def test_a_run_from_a_bucket_passes_its_audit(spark, lake, chain, chain_dir, tmp
         (6, "events", "b_up"),
     ]
     run(spark, "audit", *DATES, "--lake", lake.root)
+    with pytest.raises(SystemExit, match="not fully published"):
+        run(spark, "audit", DAY_3, "--lake", lake.root)
+    run(spark, "views", "--lake", os.path.relpath(lake.root), "--database", "from_bucket")
+    assert spark.table("from_bucket.a_shop_sold").count() == 4
 
 
 def test_the_audit_fails_for_a_log_that_is_not_published(spark, lake, chain_dir, capsys):
@@ -95,3 +101,23 @@ def test_a_stream_takes_what_has_arrived_and_ends(spark, tmp_path):
 def test_copying_needs_a_configured_warehouse(spark, lake):
     with pytest.raises(SystemExit, match="spark.chainlake.warehouse.url"):
         run(spark, "copy", DAY_1, "--lake", lake.root)
+
+
+def test_a_stage_refuses_a_date_without_a_log(spark, lake):
+    with pytest.raises(SystemExit, match=f"no raw log for {DAY_1}"):
+        run(spark, "stage", "export", DAY_1, "--lake", lake.root)
+
+
+def test_sketches_of_separate_runs_add_up(spark, lake, tmp_path):
+    sent = [("alice", 0), ("bob", 0), ("alice", 1), ("carol", 1)]
+    events = [event("C.E", proposer=account, block_time=NOON + day * DAY) for account, day in sent]
+    places = ("--tables", write_tables(tmp_path / "tables", raw_events=events), "--lake", lake.root)
+    for day in DATES:
+        run(spark, "estimate-accounts", day, *places, "--output", tmp_path / day)
+    estimates = spark.read.parquet(str(tmp_path / DATES[-1]))
+    assert rows(estimates) == [("C", DAY_1, 2, 2, 2, 2), ("C", DAY_2, 2, 2, 3, 3)]
+
+
+def test_a_trained_model_is_kept_with_its_predictions(spark, awkward_dir, tmp_path):
+    run(spark, "train", "forecast", tmp_path, "--tables", awkward_dir)
+    assert {path.name for path in tmp_path.iterdir()} == {"metrics", "model", "predictions"}
