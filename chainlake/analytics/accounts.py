@@ -99,12 +99,11 @@ def onboarding_funnel(events: DataFrame) -> DataFrame:
 
     Each stage starts from the accounts that reached the one before, and from the time they did.
     """
+    purchases = typed.market_events(events, [typed.PURCHASED], ["buyer"])
     steps = {
         "funded_accounts": typed.token_credits(events).where("amount > 0"),
         "active_accounts": events.withColumnRenamed("proposer", "account"),
-        "buying_accounts": typed.market_events(events, typed.PURCHASED).withColumnRenamed(
-            "buyer", "account"
-        ),
+        "buying_accounts": purchases.withColumnRenamed("buyer", "account"),
     }
     reached = materialize(
         typed.openings(events)

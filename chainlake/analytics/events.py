@@ -5,6 +5,8 @@ Each view filters on the event type before it parses, and reads fields by name w
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,16 @@ ITEM_MINTED = "ItemMinted"
 ITEM_RECEIVED = "ItemReceived"
 SWAPPED = "Swapped"
 
+# The payload field behind each column of a market event.
+_MARKET_FIELDS = {
+    "listing_id": "id",
+    "collection": "collection",
+    "item_id": "item",
+    "price": "price",
+    "seller": "seller",
+    "buyer": "buyer",
+}
+
 TOTAL_TYPE = "decimal(38,8)"
 
 
@@ -54,11 +66,6 @@ def signers() -> Column:
     return F.array_union(F.array("proposer"), split_authorizers())
 
 
-def first_day(events: DataFrame) -> Column:
-    """The day of the earliest event, as a scalar subquery."""
-    return events.agg(utc_date(F.min("block_time"))).scalar()
-
-
 def last_day(events: DataFrame) -> Column:
     """The day of the latest event, as a scalar subquery."""
     return events.agg(utc_date(F.max("block_time"))).scalar()
@@ -139,25 +146,19 @@ def item_receipts(events: DataFrame) -> DataFrame:
     ).where("item_id IS NOT NULL")
 
 
-def market_events(events: DataFrame, *event_types: str) -> DataFrame:
-    """Listings, purchases or withdrawals. Fields that an event lacks are null."""
-    fields = with_fields(
-        _of_type(events, *event_types),
-        listing_id="id",
-        collection="collection",
-        item_id="item",
-        price="price",
-        seller="seller",
-        buyer="buyer",
-    )
-    return fields.select(
-        "event_type",
-        "tx_id",
-        "block_time",
-        "listing_id",
-        "collection",
-        "item_id",
-        amount("price"),
-        account("seller").alias("seller"),
-        account("buyer").alias("buyer"),
+def market_events(
+    events: DataFrame, event_types: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Listings, purchases or withdrawals with some of their ``columns``; null if an event has none.
+
+    Spark cannot prune inside a payload, so ask only for the columns that are needed.
+    """
+    fields = {column: _MARKET_FIELDS[column] for column in columns}
+    converted = {
+        "price": amount("price"),
+        "seller": account("seller").alias("seller"),
+        "buyer": account("buyer").alias("buyer"),
+    }
+    return with_fields(_of_type(events, *event_types), **fields).select(
+        "event_type", "tx_id", "block_time", *(converted.get(column, column) for column in columns)
     )

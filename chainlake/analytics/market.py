@@ -18,7 +18,7 @@ _ITEM = ["collection", "item_id"]
 def daily_revenue(events: DataFrame) -> DataFrame:
     """Each day's purchases, exact revenue and distinct buyers."""
     return (
-        market_events(events, PURCHASED)
+        market_events(events, [PURCHASED], ["price", "buyer"])
         .groupBy(utc_date().alias("event_date"))
         .agg(
             F.count("*").alias("purchase_count"),
@@ -32,8 +32,8 @@ def listing_outcomes(events: DataFrame) -> DataFrame:
     """Each listing as first offered, and whether and when it was sold or withdrawn."""
     offer = F.struct(F.col("block_time").alias("listed_time"), "price", "collection")
     listings = materialize(
-        market_events(events, LISTED)
-        .dropna(subset=["listing_id", "collection", "price"])
+        market_events(events, [LISTED], ["listing_id", "collection", "price"])
+        .dropna()
         .groupBy("listing_id")
         .agg(F.min(offer).alias("offer"))
         .select("listing_id", "offer.collection", "offer.price", "offer.listed_time")
@@ -44,7 +44,7 @@ def listing_outcomes(events: DataFrame) -> DataFrame:
         F.when(F.col("event_type") == PURCHASED, "sold").otherwise("withdrawn").alias("outcome"),
     )
     closings = (
-        market_events(events, PURCHASED, DELISTED)
+        market_events(events, [PURCHASED, DELISTED], ["listing_id"])
         .join(listings.select("listing_id", "listed_time"), "listing_id")
         .where("block_time >= listed_time")
     )
@@ -118,7 +118,8 @@ def ownership_history(events: DataFrame) -> DataFrame:
 def round_trip_trades(events: DataFrame, within_seconds: int = WEEK) -> DataFrame:
     """Sales that return an item to someone who recently sold it, sales to oneself included."""
     sale = [*_ITEM, "block_time", "tx_id", "seller", "buyer"]
-    sales = materialize(market_events(events, PURCHASED).select(*sale).dropna().distinct())
+    purchases = market_events(events, [PURCHASED], [*_ITEM, "seller", "buyer"])
+    sales = materialize(purchases.select(*sale).dropna().distinct())
     sold = sales.selectExpr(*_ITEM, "seller AS buyer", "block_time", "block_time AS sold_time")
     return (
         ordered.join_as_of(sales, sold, [*_ITEM, "buyer"], time="block_time", value="sold_time")

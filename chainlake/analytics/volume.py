@@ -12,7 +12,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlake.analytics.events import first_day, last_day
 from chainlake.functions.dates import utc_date
 from chainlake.functions.names import contract, event_name
 from chainlake.operators.overlap import intersecting_sets
@@ -27,9 +26,10 @@ def contract_use(events: DataFrame) -> DataFrame:
 
 
 def daily_volume(events: DataFrame) -> DataFrame:
-    """The ``event_count`` of each contract on the days on which it has any."""
-    by_day = contract_use(events).groupBy("contract", "event_date")
-    return by_day.agg(F.count("*").alias("event_count"))
+    """The ``event_count`` of each contract on the days on which it has any, materialized."""
+    by_type = events.groupBy("event_type", utc_date().alias("event_date")).count()
+    by_contract = by_type.groupBy(contract().alias("contract"), "event_date")
+    return materialize(by_contract.agg(F.sum("count").alias("event_count")))
 
 
 def on_calendar(volume: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -94,7 +94,9 @@ def top_contracts(events: DataFrame, places: int = 10) -> DataFrame:
 
 def volume_anomalies(events: DataFrame, history_days: int = 7) -> DataFrame:
     """Each contract's daily volume as a z-score against the days before. Silent days count as 0."""
-    days = on_calendar(daily_volume(events), first_day(events), last_day(events))
+    volume = daily_volume(events)
+    first, last = (volume.agg(end("event_date")).scalar() for end in (F.min, F.max))
+    days = on_calendar(volume, first, last)
     before = Window.partitionBy("contract").orderBy("event_date").rowsBetween(-history_days, -1)
     return (
         days.select(

@@ -22,7 +22,7 @@ def forecast_volume(events: DataFrame, folder: str, history_days: int = 28) -> D
     """
     start = holdout_start(events)
     is_training = F.col("event_date") < start
-    volume = materialize(daily_volume(events))
+    volume = daily_volume(events)
     known = volume.join(volume.where(is_training).select("contract"), "contract", "left_semi")
     since = F.greatest(
         volume.agg(F.min("event_date")).scalar(), F.lit(start - timedelta(days=history_days))

@@ -40,7 +40,7 @@ _EFFECTS = (
 
 def _sales(events: DataFrame) -> DataFrame:
     tiers = item_mints(events).groupBy(*_ITEM).agg(F.min("tier").alias("tier"))
-    sales = market_events(events, PURCHASED).where("price > 0").dropna(subset=_ITEM)
+    sales = market_events(events, [PURCHASED], [*_ITEM, "price"]).where("price > 0").dropna()
     return join_summary(sales, tiers, _ITEM, "left").selectExpr(
         "tx_id", *_ITEM, "price", "block_time", "nvl(tier, '') AS tier", "ln(price) AS log_price"
     )

@@ -136,6 +136,6 @@ class ListingSales(AppendJob):
         )
 
     def _distinct(self, events: DataFrame, event_type: str, time: str, *columns: str) -> DataFrame:
-        found = typed.market_events(events, event_type).where("listing_id IS NOT NULL")
+        found = typed.market_events(events, [event_type], ["listing_id"]).dropna()
         timed = with_time(found, time, F.timestamp_seconds("block_time"), self._lateness)
         return thin_out_copies(timed.select(*columns, time)).dropDuplicates()
