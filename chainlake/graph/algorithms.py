@@ -1,7 +1,8 @@
 """Iterative graph algorithms on DataFrames of ``(src, dst)`` edges.
 
 Every iteration is joins and partial aggregates, so no vertex's neighbours are ever gathered in one
-place. State goes to the shared scratch folder, where it survives the loss of executors.
+place. State goes to the shared scratch folder, where it survives the loss of executors. Where an
+algorithm takes ``crowds``, their edges count as if they were among the others.
 """
 
 from __future__ import annotations
@@ -9,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainlake.graph.crowds import Blocks, Crowds
+from chainlake.operators.joins import join_summary
 from chainlake.storage.scratch import RollingScratch, ScratchFolder, materialize
 
 EDGES_PER_SHARD = 1_000_000
@@ -52,32 +55,53 @@ def _messenger(edges: DataFrame, out_degrees: DataFrame) -> Iterator[Callable[..
         laid_out.unpersist()
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """The ``in_degree`` and ``out_degree`` of every ``vertex`` on an edge."""
+def distinct_edges(edges: DataFrame, crowds: Crowds | None) -> tuple[DataFrame, Blocks | None]:
+    """A graph with every edge exactly once: in a block, or else in the materialized edges."""
+    edges = edges.select("src", "dst").distinct()
+    if crowds is None:
+        return materialize(edges), None
+    blocks = Blocks.of(crowds)
+    return materialize(blocks.uncovered(edges)), blocks
+
+
+def degrees(edges: DataFrame, blocks: Blocks | None = None) -> DataFrame:
+    """The ``in_degree`` and ``out_degree`` of every ``vertex`` of :func:`distinct_edges`."""
     ends = edges.select(F.posexplode(F.array("dst", "src")).alias("is_source", "vertex"))
+    ends = ends.withColumn("value", F.lit(1))
+    if blocks:
+        ones = blocks.members.selectExpr("vertex", "1 AS value")
+        for is_source, way in enumerate([blocks, blocks.reversed()]):
+            ends = ends.unionByName(way.deliver(ones).withColumn("is_source", F.lit(is_source)))
     return ends.groupBy("vertex").agg(
-        F.sum(1 - F.col("is_source")).alias("in_degree"), F.sum("is_source").alias("out_degree")
+        F.expr("sum(value * (1 - is_source))").alias("in_degree"),
+        F.expr("sum(value * is_source)").alias("out_degree"),
     )
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The PageRank ``score`` and the degrees of every ``vertex`` of distinct, materialized edges.
+def page_rank(
+    edges: DataFrame, crowds: Crowds | None = None, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
+    """The PageRank ``score`` and the degrees of every ``vertex``. A repeated edge counts once.
 
     Vertices without outgoing edges spread their score over all, so the scores always sum to 1.
     """
-    vertices = materialize(degrees(edges))
+    edges, blocks = distinct_edges(edges, crowds)
+    vertices = materialize(degrees(edges, blocks))
     size = max(vertices.count(), 1)
+    share = F.try_divide("score", "out_degree").alias("value")
 
     def step(state: DataFrame, sent: DataFrame) -> DataFrame:
         stranded = state.where("out_degree = 0").agg(F.zeroifnull(F.sum("score"))).scalar()
-        shares = sent.selectExpr("dst AS vertex", "score / out_degree AS share")
+        shares = sent.select(F.col("dst").alias("vertex"), share)
+        if blocks:
+            shares = shares.union(blocks.deliver(state.select("vertex", share)))
         received = (
             vertices.unionByName(shares, allowMissingColumns=True)
             .groupBy("vertex")
             .agg(
                 F.max("in_degree").alias("in_degree"),
                 F.max("out_degree").alias("out_degree"),
-                F.zeroifnull(F.sum("share")).alias("score"),
+                F.zeroifnull(F.sum("value")).alias("score"),
             )
         )
         score = (1 - damping) / size + damping * (F.col("score") + stranded / size)
@@ -90,20 +114,56 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return ranks
 
 
-def propagate_labels(edges: DataFrame, iterations: int = 10) -> DataFrame:
+def _commonest_label(votes: str) -> Column:
+    """Aggregate to the ``label`` with the most ``votes``; the smallest wins a tie."""
+    return F.min(F.struct(-F.col(votes), "label"))["label"].alias("label")
+
+
+def _with_block_votes(votes: DataFrame, members: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the ``totals`` of each member's class to its ``votes``.
+
+    Of the labels that a member hears of only through its class, none can beat the class's
+    favourite, so just that one is handed to it.
+    """
+    favourites = totals.groupBy("dst_class").agg(_commonest_label("value"))
+    handed = join_summary(members, favourites, ["dst_class"])
+    return (
+        votes.unionByName(handed.selectExpr("vertex", "label", "0 AS count", "0 AS votes"))
+        .join(members, "vertex", "left")
+        .join(totals, ["dst_class", "label"], "left")
+        .selectExpr("vertex", "label", "count", "votes + zeroifnull(value) AS votes")
+    )
+
+
+def propagate_labels(
+    edges: DataFrame, crowds: Crowds | None = None, iterations: int = 10
+) -> DataFrame:
     """Synchronous label propagation, ignoring direction: the final ``label`` of every ``vertex``.
 
     A vertex takes the commonest label among itself and its neighbours; the smallest wins a tie.
     """
     links = _both_ways(edges).select("src", F.explode(F.array("src", "dst")).alias("dst"))
-    links = materialize(links.distinct())
-    vertices = materialize(degrees(links).drop("in_degree"))
-    commonest = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
-    labels, scratch = vertices.withColumn("label", F.col("vertex")), RollingScratch()
+    if crowds:
+        crowds = crowds.both_ways()
+        links = links.union(crowds.senders.select("src", "src"))
+    links, blocks = distinct_edges(links, crowds)
+    vertices = degrees(links).drop("in_degree")
+    if blocks:
+        vertices = vertices.join(blocks.members.select("vertex"), "vertex", "full").fillna(0)
+    vertices = materialize(vertices)
+
+    labels = vertices.withColumn("label", F.col("vertex"))
+    scratch, totals_scratch = RollingScratch(), RollingScratch()
+    # Links run both ways, so the votes that arrive over them also give the vertex's degree again.
+    out_degree = F.sum("count").alias("out_degree")
     with _messenger(links, vertices) as send:
         for _ in range(iterations):
             votes = send(labels).groupBy(F.col("dst").alias("vertex"), "label").count()
-            elected = votes.groupBy("vertex").agg(F.sum("count").alias("out_degree"), commonest)
+            votes = votes.withColumn("votes", F.col("count"))
+            if blocks:
+                totals = blocks.class_totals(labels.withColumn("value", F.lit(1)), "label")
+                votes = _with_block_votes(votes, blocks.members, totals_scratch.hold(totals))
+            elected = votes.groupBy("vertex").agg(out_degree, _commonest_label("votes"))
             labels = scratch.hold(elected)
     return labels.select("vertex", "label")
 
@@ -177,24 +237,25 @@ def tree_roots(parents: DataFrame) -> DataFrame:
         arrived, state = now_arrived, scratch.hold(climb(state))
 
 
-def earliest_arrivals(timed_edges: DataFrame, source: str, max_hops: int) -> DataFrame:
+def earliest_arrivals(
+    timed_edges: DataFrame, source: str, max_hops: int, crowds: Crowds | None = None
+) -> DataFrame:
     """Where paths from ``source`` lead if their edges' ``time`` never goes back.
 
     Gives each other ``vertex`` the fewest ``hops`` and the earliest ``time`` of any path of at most
-    ``max_hops`` edges. A vertex passes on its arrival only when that has just improved.
+    ``max_hops`` edges. A vertex passes on its arrival only when that has just improved. In a crowd
+    the receivers carry the time.
     """
-    onward, scratch = timed_edges.where(F.col("dst") != source), RollingScratch()
-    reached = scratch.hold(
-        onward.where(F.col("src") == source)
-        .groupBy(F.col("dst").alias("vertex"))
-        .agg(F.lit(1).alias("hops"), F.min("time").alias("time"), F.lit(True).alias("improved"))
-    )
-    for hops in range(2, max_hops + 1):
+    start = {"vertex": source, "hops": 0, "time": -(2**63), "improved": True}
+    one_row, scratch = timed_edges.sparkSession.range(0, 1, numPartitions=1), RollingScratch()
+    reached = scratch.hold(one_row.select(*(F.lit(start[name]).alias(name) for name in start)))
+    for hops in range(1, max_hops + 1):
         frontier = reached.where("improved").selectExpr("vertex AS src", "time AS arrival")
-        offers = (
-            onward.join(frontier, "src")
-            .where("time >= arrival")
-            .select(F.col("dst").alias("vertex"), F.lit(hops).alias("hops"), "time")
+        onward = timed_edges.join(frontier, "src").drop("src")
+        if crowds:
+            onward = onward.unionByName(crowds.entered_by(frontier).drop("crowd"))
+        offers = onward.where("time >= arrival").select(
+            F.col("dst").alias("vertex"), F.lit(hops).alias("hops"), "time"
         )
         known = F.min(F.when(F.col("hops") < hops, F.col("time")))
         reached = scratch.hold(
@@ -207,4 +268,4 @@ def earliest_arrivals(timed_edges: DataFrame, source: str, max_hops: int) -> Dat
                 (~F.min("time").eqNullSafe(known)).alias("improved"),
             )
         )
-    return reached.drop("improved")
+    return reached.where("hops > 0").drop("improved")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chainlake.analytics.events import account_movements
 from chainlake.graph import algorithms
-from chainlake.operators.joins import join_summary, tiled_join
+from chainlake.graph.crowds import Crowds, pair_up
+from chainlake.operators.joins import join_summary
 from chainlake.operators.overlap import similar_sets
 from chainlake.storage.scratch import materialize
 
@@ -29,29 +30,23 @@ def _debits_and_credits(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _matched(debits: DataFrame, credits: DataFrame) -> DataFrame:
-    return tiled_join(debits, credits, _MATCH).where("src != dst").select("src", "dst", "time")
+def payments(events: DataFrame) -> tuple[DataFrame, Crowds | None]:
+    """``src`` pays ``dst`` at ``time`` if a transaction debits and credits them the same amount.
 
-
-def payments(events: DataFrame) -> DataFrame:
-    """``src`` pays ``dst`` at ``time`` if a transaction debits and credits them the same amount."""
-    return _matched(*_debits_and_credits(events))
-
-
-def payment_edges(events: DataFrame) -> DataFrame:
-    """Who has ever paid whom, materialized."""
-    return materialize(payments(events).select("src", "dst").distinct())
+    Where very many accounts are debited at once, the payments come as crowds instead of rows.
+    """
+    return pair_up(*_debits_and_credits(events), _MATCH)
 
 
 def rank_accounts(events: DataFrame) -> DataFrame:
     """Each account's PageRank in the payment graph, and how many it pays and is paid by."""
-    ranks = algorithms.page_rank(payment_edges(events))
+    ranks = algorithms.page_rank(*payments(events))
     return ranks.selectExpr("vertex AS account", "score", "in_degree", "out_degree")
 
 
 def communities(events: DataFrame) -> DataFrame:
     """Groups of accounts that mostly pay each other, found by label propagation."""
-    members = algorithms.propagate_labels(payments(events)).toDF("account", "community")
+    members = algorithms.propagate_labels(*payments(events)).toDF("account", "community")
     sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
     return join_summary(members, sizes, ["community"]).select(*members.columns, "community_size")
 
@@ -61,12 +56,13 @@ def trace_funds(events: DataFrame, source: str | None = None, max_hops: int = 6)
 
     Without a ``source``, the account that pays the most distinct accounts is traced.
     """
-    timed = materialize(payments(events).distinct())
+    timed, crowds = payments(events)
+    timed = materialize(timed.distinct())
     if source is None:
-        payers = timed.groupBy("src").agg(F.countDistinct("dst").alias("payees"))
-        busiest = payers.orderBy(F.desc("payees"), "src").first()
-        source = busiest.src if busiest else ""
-    return algorithms.earliest_arrivals(timed, source, max_hops).select(
+        payers = algorithms.degrees(*algorithms.distinct_edges(timed, crowds))
+        busiest = payers.orderBy(F.desc("out_degree"), "vertex").first()
+        source = busiest.vertex if busiest else ""
+    return algorithms.earliest_arrivals(timed, source, max_hops, crowds).select(
         F.col("vertex").alias("account"),
         F.lit(source).alias("source_account"),
         F.col("hops").alias("min_hops"),
@@ -89,7 +85,7 @@ def similar_payers(
     debits, credits = _debits_and_credits(events)
     crowded = debits.groupBy(*_MATCH).count().where(F.col("count") > service_payers + 1)
     certain = materialize(join_summary(credits, crowded, _MATCH).select("dst").distinct())
-    paid = _matched(debits, credits.join(certain, "dst", "left_anti"))
+    paid = debits.join(credits.join(certain, "dst", "left_anti"), _MATCH).where("src != dst")
     edges = materialize(paid.selectExpr("src AS owner", "dst AS member").distinct())
     services = edges.groupBy("member").count().where(F.col("count") > service_payers)
     private = join_summary(edges, services, ["member"], "left_anti")
