@@ -71,8 +71,10 @@ def scan_in_order(
     its input twice; pass rows that come from a shuffle or a table, not from a costly parse.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    if not keys:
+        ranged, keys = ranged.withColumn("_all", F.lit(True)), ["_all"]
     stored = materialize(ranged)
-    sliced = stored.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+    sliced = stored.withColumn("_group", F.struct(*keys))
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     if len(stored.inputFiles()) > 1:
         carried = _carried_between_slices(sliced, order, measures)

@@ -29,11 +29,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams accept late rows for ever, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Adaptive execution merges small partitions but cannot split evenly large ones, so a cluster starts
@@ -54,12 +49,16 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
     defaults = RECOMMENDED_SETTINGS | ({} if runs_on_one_machine(spark) else CLUSTER_SETTINGS)
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in unchosen(spark, defaults).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def unchosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which the session has not been given a value."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all executors of the session see this machine's file system."""
     return spark.sparkContext.master.startswith("local")

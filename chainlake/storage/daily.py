@@ -74,9 +74,9 @@ class DailyTable:
             rows = rows.where(day_column.isin(list(days)))
         else:
             days = distinct_days(rows, self.day_column) if self._stored_folders() else []
-        old_files = set(self.read(days).inputFiles())
+        old_files = self._file_paths(days)
         self._write(rows, self.path, [self.day_column], "dynamic")
-        stale = old_files and old_files.intersection(self.read(days).inputFiles())
+        stale = old_files & self._file_paths(days) if old_files else set()
         for day in days:
             if any(f"/{self._folder(day)}/" in path for path in stale):
                 own_rows = rows.where(day_column == day).drop(self.day_column)
@@ -90,6 +90,9 @@ class DailyTable:
         with overridden(self.spark, _KEEP_ALL_CORES_WRITING):
             writer.options(partitionOverwriteMode=mode, lineSep="\n").save(path)
 
+    def _file_paths(self, days: Sequence[date]) -> set[str]:
+        return set(self.read(days).inputFiles()) if self._stored_folders(days) else set()
+
     def _folder(self, day: date) -> str:
         return f"{self.day_column}={day.isoformat()}"
 

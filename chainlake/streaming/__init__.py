@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Blocks can be filed days late and must still count, so by default no row is too late and state grows
-with the data; ``build_session`` keeps it in RocksDB. The jobs that take a ``lateness`` instead drop
+with the data; on a cluster it is kept in RocksDB. The jobs that take a ``lateness`` instead drop
 rows that are later than that, and with them the old state.
 """

@@ -9,9 +9,18 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chainlake.session import overridden, runs_on_one_machine, unchosen
 from chainlake.storage.frames import conform
 from chainlake.storage.versioned import VersionedTable
 
+# By default no row is too late, so a cluster's state must be able to outgrow its heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def with_time(rows: DataFrame, name: str, time: Column, lateness: timedelta | None) -> DataFrame:
     """Add a timestamp column and, if ``lateness`` is limited, a watermark that trails it."""
@@ -34,7 +43,9 @@ class StreamJob(ABC):
     def start(self, *feeds: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start on the streaming frames ``feeds``, with the arguments of a Spark ``trigger``."""
         writer = self.writer(*feeds).option("checkpointLocation", f"{self.root}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        state = {} if runs_on_one_machine(self.spark) else unchosen(self.spark, STATE_ON_DISK)
+        with overridden(self.spark, state):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     @abstractmethod
     def writer(self, *feeds: DataFrame) -> DataStreamWriter:

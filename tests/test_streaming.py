@@ -8,15 +8,23 @@ import pytest
 
 from chainlake.analytics.events import LISTED, PURCHASED
 from chainlake.functions.dates import DAY
+from chainlake.session import overridden
 from chainlake.sources.tables import SCHEMAS
 from chainlake.storage.batches import BatchLog
 from chainlake.storage.versioned import VersionedTable
 from chainlake.streaming import ingest, monitors, sessions
 from chainlake.streaming.feeds import watch_folder
+from chainlake.streaming.job import STATE_ON_DISK
 from tests.builders import NOON, event, frame, instant, log_line, node, optional, payload, texts
 from tests.support import rows, stopped_at
 
 
+@pytest.fixture(autouse=True)
+def state_as_on_a_cluster(spark):
+    with overridden(spark, STATE_ON_DISK):
+        yield
+
+
 class Inbox:
     def __init__(self, spark, folder, table="raw_events"):
         self.spark, self.table, self.folder = spark, table, folder / table
