@@ -95,7 +95,7 @@ def find_cues(labelled: DataFrame, scratch: ScratchFolder) -> np.ndarray:
     return strongest.select("cue").toArrow()["cue"].to_numpy()
 
 
-def mark_cues(labelled: DataFrame, cues: np.ndarray) -> DataFrame:
+def mark_cues(labelled: DataFrame, cues: np.ndarray, scratch: ScratchFolder) -> DataFrame:
     """Add ``spans`` to rows of ``text`` and ``toxic``: the cue words of the toxic ones."""
 
     def mark(texts: pa.Array) -> list:
@@ -107,7 +107,7 @@ def mark_cues(labelled: DataFrame, cues: np.ndarray) -> DataFrame:
 
     toxic = labelled.where("toxic")
     marked = derive(toxic, ["text", "toxic"], [F.col("text")], mark, f"spans {SPANS_TYPE}")
-    return marked.unionByName(labelled.where("NOT toxic"), allowMissingColumns=True)
+    return scratch.hold(marked).unionByName(labelled.where("NOT toxic"), allowMissingColumns=True)
 
 
 def fit_from_verdicts(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -121,4 +121,4 @@ def fit_from_verdicts(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     with ScratchFolder(documents.sparkSession) as scratch:
         verdicts = small_side(scratch.hold(verdicts.dropna()))
         labelled = scratch.hold(texts.join(verdicts, "doc_id").select("text", "toxic"))
-        return fit_toxicity(mark_cues(labelled, find_cues(labelled, scratch)))
+        return fit_toxicity(mark_cues(labelled, find_cues(labelled, scratch), scratch))

@@ -20,13 +20,19 @@ THRESHOLD = 0.3
 # Features are hashed into 2 ** FEATURE_BITS weights, which bounds the size of a model.
 FEATURE_BITS = 22
 
-# A model is fitted on at most this many toxic documents and characters, and as many clean ones.
+# The tagger is fitted on at most this many toxic documents and characters, and as many clean ones.
 SAMPLE_DOCUMENTS = 2_000
-SAMPLE_CHARS = 1_200_000
+SAMPLE_CHARS = 1_000_000
+
+# The document score is fitted on the marginals of at most this many documents.
+SCORE_DOCUMENTS = 20_000
 
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
-_CHAIN_PENALTY, _SCORE_PENALTY, _ITERATIONS = 0.1, 0.05, 40
+_CHAIN_PENALTY, _SCORE_PENALTY, _ITERATIONS = 0.5, 0.05, 30
+
+# The score weights without examples that say otherwise: every text counts as harmless.
+_HARMLESS = np.array([-4.0, 0, 0, 0])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -79,7 +85,7 @@ def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
     highest = np.zeros(len(words.counts))
     np.maximum.at(highest, words.text, marginals)
     amount = np.bincount(words.text, marginals**2, len(highest))
-    density = np.sqrt(amount / np.maximum(words.counts, 1))
+    density = np.sqrt(100 * amount / np.maximum(words.counts, 1))
     return np.column_stack((np.ones_like(highest), highest, np.log1p(amount), density))
 
 
@@ -107,55 +113,65 @@ def _tags(words: Words, spans: Sequence[Sequence[dict[str, int]] | None]) -> np.
     return tags
 
 
-def _fit_score(evidence: np.ndarray, is_toxic: np.ndarray, shares: np.ndarray) -> np.ndarray:
+def _fit_tagger(sample: pa.Table) -> ToxicityModel:
+    words = Words(sample["text"].to_pylist())
+    features = words.features(FEATURE_BITS)
+    is_used = np.zeros(2**FEATURE_BITS, bool)
+    is_used[features] = True
+    numbers = (np.cumsum(is_used, dtype=np.int32) - 1)[features]
+    tags = _tags(words, sample["spans"].to_pylist())
+    weights, *chain = crf.fit_chain(numbers, tags, words.is_first, _CHAIN_PENALTY, _ITERATIONS)
+    slots = np.flatnonzero(is_used)
+    return ToxicityModel(slots, weights[: len(slots)], *chain, _HARMLESS)
+
+
+def _fit_score(examples: DataFrame, tagger: ToxicityModel, max_documents: int) -> np.ndarray:
+    """Logistic regression of the verdicts on the tagger's evidence, which executors work out.
+
+    Most of these documents are new to the tagger, so this sees how often it errs on clean text.
+    """
+    shared = examples.sparkSession.sparkContext.broadcast(tagger)
+
+    def weigh(texts: pa.Array) -> list:
+        words = Words(texts.to_pylist())
+        return [_evidence(words, shared.value.marginals(words)).tolist()]
+
+    lot = F.pmod(F.xxhash64("text"), F.lit(max(1, examples.count())))
+    drawn = examples.withColumn("lot", lot).where(lot < max_documents)
+    weighed = derive(drawn, ["lot", "toxic"], [F.col("text")], weigh, "evidence array<double>")
+    sample = weighed.orderBy("lot").limit(max_documents).toArrow()
+    evidence = np.array(sample["evidence"].to_pylist()).reshape(-1, len(_HARMLESS))
+    is_toxic = sample["toxic"].to_numpy()
+
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         logits = evidence @ point
-        loss = shares @ (np.logaddexp(0, logits) - is_toxic * logits)
-        gradient = (shares * (_logistic(logits) - is_toxic)) @ evidence
-        pull = point - harmless
+        loss = (np.logaddexp(0, logits) - is_toxic * logits).sum()
+        gradient = (_logistic(logits) - is_toxic) @ evidence
+        pull = point - _HARMLESS
         return loss + _SCORE_PENALTY * pull @ pull / 2, gradient + _SCORE_PENALTY * pull
 
-    # Without examples that say otherwise, a text counts as harmless.
-    harmless = np.array([-4.0, 0, 0, 0])
-    return crf.minimize(objective, harmless, 5 * _ITERATIONS)
+    return crf.minimize(objective, _HARMLESS, 5 * _ITERATIONS)
 
 
 def fit_toxicity(
-    examples: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, max_chars: int = SAMPLE_CHARS
+    examples: DataFrame,
+    max_documents: int = SAMPLE_DOCUMENTS,
+    max_chars: int = SAMPLE_CHARS,
+    score_documents: int = SCORE_DOCUMENTS,
 ) -> ToxicityModel:
     """Learn from a stored table of ``text``, a boolean ``toxic`` and the offending ``spans``.
 
-    The words in the spans are the tagger's labelled tokens. A logistic fit then turns its marginals
-    into the probability of ``toxic``. Both see a sample of at most ``max_documents`` and
-    ``max_chars`` per class, weighted back to the classes' true shares. Rows without a verdict are
-    ignored, and with no toxic example the model finds nothing.
+    The words in the spans are the labelled tokens of the tagger, which sees at most
+    ``max_documents`` and ``max_chars`` per class. A logistic fit on at most ``score_documents``
+    then turns its marginals into the probability of ``toxic``. Rows without a verdict are ignored,
+    and with no toxic example the model finds nothing.
     """
     examples = examples.select(text_or_empty().alias("text"), "toxic", "spans")
-    totals = dict(examples.groupBy("toxic").count().collect())
-    clean, toxic = (
-        _sample(examples.where(F.col("toxic") == verdict), max_documents, max_chars)
-        for verdict in (False, True)
-    )
-    sample = pa.concat_tables((clean, toxic))
-    words = Words(sample["text"].to_pylist())
-    features = words.features(FEATURE_BITS)
-    is_used = np.zeros(2**FEATURE_BITS, bool)
-    is_used[features] = True
-    numbers = (np.cumsum(is_used, dtype=np.int32) - 1)[features]
-    tags = _tags(words, sample["spans"].to_pylist())
-    weights, bias, coupling = crf.fit_chain(
-        numbers, tags, words.is_first, _CHAIN_PENALTY, _ITERATIONS
-    )
-    slots = np.flatnonzero(is_used)
-    tagger = ToxicityModel(slots, weights[: len(slots)], bias, coupling, np.zeros(4))
-    shares = np.repeat(
-        [totals.get(False, 0) / max(1, len(clean)), totals.get(True, 0) / max(1, len(toxic))],
-        [len(clean), len(toxic)],
-    )
-    is_toxic = np.arange(len(sample)) >= len(clean)
-    evidence = _evidence(words, tagger.marginals(words))
-    shares *= len(sample) / max(1, shares.sum())
-    return replace(tagger, score_weights=_fit_score(evidence, is_toxic, shares))
+    examples = examples.where("toxic IS NOT NULL")
+    classes = (examples.where(F.col("toxic") == verdict) for verdict in (False, True))
+    samples = (_sample(members, max_documents, max_chars) for members in classes)
+    tagger = _fit_tagger(pa.concat_tables(samples))
+    return replace(tagger, score_weights=_fit_score(examples, tagger, score_documents))
 
 
 def score_toxicity(

@@ -10,7 +10,7 @@ from functools import cache
 import numpy as np
 
 # Beginnings of these lengths let an unseen inflection count like the forms that were seen.
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = (3, 4, 5, 6, 7)
 
 _BASE = 0x9E3779B97F4A7C15
 

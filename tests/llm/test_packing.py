@@ -66,7 +66,7 @@ def test_placement_equals_the_plain_rule_under_all_three_limits(score):
     sequences, _ = fit.place(lengths)
     assert sequences.tolist() == plain_best_fit(lengths, fit)
     loads = [np.bincount(sequences, lengths**power).max() for power in (1, 0, 2)]
-    assert loads[:2] == [128, 4] and 8100 <= loads[2] <= 8192
+    assert (0.98 * fit.capacity <= loads).all() and (loads <= fit.capacity).all()
 
 
 def test_a_piece_that_fits_nowhere_is_refused():

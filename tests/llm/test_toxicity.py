@@ -93,8 +93,9 @@ def test_without_labels_nothing_is_toxic(spark):
 
 
 def test_held_out_accuracy(spark):
-    folder = data_dir("sf0.01")
+    """The smaller tables have only two toxic training documents in one of their languages."""
+    folder = data_dir("sf0.1")
     scored = queries.document_toxicity(spark, folder).where("held_out")
     judged = scored.join(read_corpus_table(spark, folder, "labels"), "doc_id")
     flagged = dict(rows(judged.groupBy("toxic").agg(F.avg("predicted"))))
-    assert flagged[1] >= 0.85 and flagged[0] <= 0.02
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
