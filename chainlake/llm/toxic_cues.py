@@ -12,7 +12,8 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.llm.joins import small_side
@@ -24,85 +25,89 @@ from chainlake.storage.scratch import ScratchFolder
 # A cue is tested for being this many times as frequent in toxic text as in clean text.
 LIFT = 200
 
-# A cue is in at least this many toxic documents. The strongest MAX_CUES are used.
+# A cue is in at least this many toxic documents. A model learns from the strongest MAX_CUES.
 MIN_DOCUMENTS = 3
-MAX_CUES = 100_000
+MAX_CUES = 1_000_000
 
 # The words before a cue, and those after it, are each counted in this many hash buckets.
 _CONTEXTS = 64
 
 
-def _count_sightings(texts: pa.Array, verdicts: pa.Array) -> list:
-    """Per cue and context, its occurrences, and the documents that it first occurs in there.
-
-    All of clean text is context 0. An occurrence in toxic text counts twice: in a negative context
-    for the word before it, and in a positive one for the word after it.
-    """
+def _count_forms(texts: pa.Array, verdicts: pa.Array) -> list:
+    """Each word's and stem's occurrences in clean and in toxic text, and its toxic documents."""
     words = Words(texts.to_pylist())
-    numbers, cues = words.cues()
-    is_new = ~pd.Index(cues + words.text[numbers]).duplicated()
+    numbers, hashes = words.cues()
+    codes, forms = pd.factorize(hashes)
     is_toxic = verdicts.to_numpy(zero_copy_only=False)[words.text[numbers]]
+    in_documents = np.unique((words.text[numbers] * len(forms) + codes)[is_toxic]) % len(forms)
+    counted = (codes[~is_toxic], codes[is_toxic], in_documents)
+    return [forms, *(np.bincount(some, minlength=len(forms)) for some in counted)]
 
-    def sightings(chosen: np.ndarray, neighbours: np.ndarray, side: int) -> pa.Table:
-        buckets = (mixed(neighbours[numbers[chosen]], 0) >> 32) % _CONTEXTS + 1
-        contexts = side * buckets.astype(np.int32)
-        return pa.table({"cue": cues[chosen], "context": contexts, "is_new": is_new[chosen]})
 
-    sides = ((~is_toxic, words.before, 0), (is_toxic, words.before, -1), (is_toxic, words.after, 1))
-    counted = (
-        pa.concat_tables(sightings(*side) for side in sides)
-        .group_by(["cue", "context"], use_threads=False)
-        .aggregate([("is_new", "count"), ("is_new", "sum")])
-    )
-    return [column.combine_chunks() for column in counted.columns]
+def _occurrences(words: Words, cues: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The word number and the hash of each occurrence of one of ``cues``."""
+    numbers, hashes = words.cues()
+    is_cue = cues.get_indexer(hashes) >= 0
+    return numbers[is_cue], hashes[is_cue]
 
 
-def find_cues(labelled: DataFrame, scratch: ScratchFolder) -> np.ndarray:
-    """The hashes of the cues in rows of ``text`` and ``toxic``.
+def _shared(cues: DataFrame) -> Broadcast[pd.Index]:
+    strongest = cues.orderBy(F.desc("evidence"), "cue").limit(MAX_CUES).select("cue").toArrow()
+    return cues.sparkSession.sparkContext.broadcast(pd.Index(strongest["cue"].to_numpy()))
 
-    Evidence is the log-likelihood ratio of ``LIFT`` against no difference, and must outweigh the
-    number of words tested. Occurrences count by their effective number of different neighbours, on
-    the side that has fewer. So the harmless words of a much-copied toxic document count about once.
-    """
-    seen, context = F.col("occurrences"), F.col("context")
 
-    def total(chosen: Column, value: Column) -> Column:
-        return F.sum(F.when(chosen, value).otherwise(0))
+def _variety(toxic: DataFrame, candidates: Broadcast[pd.Index]) -> DataFrame:
+    """Per ``cue``, its effective number of different neighbours on the side that has fewer, as a
+    share of its occurrences.
+    """
 
-    schema = "cue long, context int, occurrences long, documents long"
-    counts = scratch.hold(
-        map_slices(labelled.select("text", "toxic"), _count_sightings, schema)
-        .groupBy("cue", "context")
-        .agg(F.sum(seen).cast("double").alias("occurrences"), F.sum("documents").alias("documents"))
+    def contexts(texts: pa.Array) -> list:
+        words = Words(texts.to_pylist())
+        numbers, cues = _occurrences(words, candidates.value)
+        sides = (mixed(side[numbers], 0) >> 32 for side in (words.before, words.after))
+        return [cues, *((side % _CONTEXTS).astype(np.int32) for side in sides)]
+
+    count = F.col("count")
+    return (
+        map_slices(toxic.select("text"), contexts, "cue long, before int, after int")
+        .select("cue", F.posexplode(F.array("before", "after")).alias("side", "context"))
+        .groupBy("cue", "side", "context")
+        .count()
+        .groupBy("cue", "side")
+        .agg((F.sum(count) / F.sum(count**2)).alias("variety"))
         .groupBy("cue")
-        .agg(
-            total(context == 0, seen).alias("clean"),
-            total(context > 0, seen).alias("toxic"),
-            F.greatest(total(context < 0, seen**2), total(context > 0, seen**2)).alias("squares"),
-            total(context > 0, F.col("documents")).alias("documents"),
-        )
+        .agg(F.min("variety").alias("variety"))
     )
+
+
+def find_cues(labelled: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    """The hash of each ``cue`` in a stored table of ``text`` and ``toxic``, with its ``evidence``.
+
+    That is the log-likelihood ratio of ``LIFT`` against no difference, and must outweigh the number
+    of words tested. It is scaled down to the variety of the cue's contexts, so the harmless words
+    of a much-copied toxic document count about once.
+    """
+    measures = ("clean", "toxic", "documents")
+    schema = "cue long, clean long, toxic long, documents long"
+    partial_counts = map_slices(labelled.select("text", "toxic"), _count_forms, schema)
+    counts = scratch.hold(partial_counts.groupBy("cue").agg(*(F.sum(m).alias(m) for m in measures)))
     tested, clean, toxic = counts.agg(F.count("*"), F.sum("clean"), F.sum("toxic")).first()
-    if not (clean and toxic):
-        return np.zeros(0, np.int64)
-    against = math.log((clean + LIFT * toxic) / (clean + toxic))
-    support = F.try_divide(F.col("toxic") ** 2, F.col("squares"))
-    # Clean occurrences are scaled down like the toxic ones, which keeps the ratio between them.
-    doubts = F.try_divide(F.col("clean") * support, F.col("toxic"))
-    evidence = support * (math.log(LIFT) - against) - doubts * against
-    cues = counts.where((F.col("documents") >= MIN_DOCUMENTS) & (evidence >= math.log(tested)))
-    strongest = cues.orderBy(evidence.desc(), "cue").limit(MAX_CUES)
-    return strongest.select("cue").toArrow()["cue"].to_numpy()
-
-
-def mark_cues(labelled: DataFrame, cues: np.ndarray, scratch: ScratchFolder) -> DataFrame:
+    against = math.log((clean + LIFT * toxic) / (clean + toxic)) if tested else 0
+    evidence = F.col("toxic") * (math.log(LIFT) - against) - F.col("clean") * against
+    is_strong = (F.col("evidence") > math.log(tested + 1)) & (F.col("documents") >= MIN_DOCUMENTS)
+    candidates = counts.withColumn("evidence", evidence).where(is_strong)
+    varied = candidates.join(_variety(labelled.where("toxic"), _shared(candidates)), "cue")
+    return varied.withColumn("evidence", F.col("evidence") * F.col("variety")).where(is_strong)
+
+
+def mark_cues(labelled: DataFrame, cues: DataFrame, scratch: ScratchFolder) -> DataFrame:
     """Add ``spans`` to rows of ``text`` and ``toxic``: the cue words of the toxic ones."""
+    shared = _shared(cues)
 
     def mark(texts: pa.Array) -> list:
         words = Words(texts.to_pylist())
-        numbers, hashes = words.cues()
         is_cue = np.zeros(len(words.text), bool)
-        is_cue[numbers[np.isin(hashes, cues)]] = True
+        is_cue[_occurrences(words, shared.value)[0]] = True
         return [spans_of(words, is_cue)]
 
     toxic = labelled.where("toxic")
