@@ -33,8 +33,7 @@ def blob_id() -> Column:
 
 
 def _matches(rule: SecretRule) -> Column:
-    """A rule's matches in ``text``, if it is ``due``, each with the ``gap`` since the one before."""
-    pattern = F.lit(rule.pattern)
+    """A rule's matches in ``text``, each with the ``gap`` since the one before; null if none."""
 
     def measured(found: Column) -> Column:
         gaps = F.slice(F.split("text", rule.pattern), 1, F.size(found))
@@ -49,8 +48,7 @@ def _matches(rule: SecretRule) -> Column:
             (F.length(checked) >= rule.min_chars).alias("passes"),
         )
 
-    found = _let(F.regexp_extract_all("text", pattern, 0), measured)
-    return F.when(F.array_contains("due", rule.version), found)
+    return _let(F.regexp_extract_all("text", F.lit(rule.pattern), 0), measured)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -59,12 +57,13 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """The ``findings`` of the rules that are ``due``, for each ``blob_id`` that has any.
+    """The ``findings`` of the rules that ``is_due`` flags, for each ``blob_id`` that has any.
 
     Spark's regular expressions return text but no offsets. A running sum over the lengths of the
     matches and the gaps between them gives those in linear time, and shuffles no text.
     """
-    every_match = F.flatten(F.array_compact(F.array(*map(_matches, rules))))
+    by_rule = (F.when(F.col("is_due")[place], _matches(rule)) for place, rule in enumerate(rules))
+    every_match = F.flatten(F.array_compact(F.array(*by_rule)))
     matches = blobs.select("blob_id", F.posexplode(every_match)).select("blob_id", "pos", "col.*")
     so_far = Window.partitionBy("blob_id", "rule_version").orderBy("pos")
     return (
@@ -135,8 +134,9 @@ class SecretLedger:
             )
             if unseen.isEmpty():
                 return
-            chosen = blobs.join(small_side(unseen.select("holder")), "holder", "left_semi")
-            texts = chosen.withColumn("blob_id", blob_id()).join(unseen, ["blob_id", "holder"])
+            is_due = F.transform(wanted, lambda version: F.array_contains("due", version))
+            chosen = small_side(unseen.select("blob_id", "holder", is_due.alias("is_due")))
+            texts = blobs.withColumn("blob_id", blob_id()).join(chosen, ["blob_id", "holder"])
             scanned = unseen.join(_scan(texts, self.rules), "blob_id", "left")
             batch = max(self.entries.batches(), default=-1) + 1
             self.entries.append(scanned.withColumnRenamed("due", "rule_versions"), batch)
