@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.llm.joins import small_side
@@ -30,7 +30,7 @@ MIN_DOCUMENTS = 3
 MAX_CUES = 1_000_000
 
 # The words before a cue, and those after it, are each counted in this many hash buckets.
-_CONTEXTS = 64
+_CONTEXTS = 256
 
 
 def _count_forms(texts: pa.Array, verdicts: pa.Array) -> list:
@@ -57,8 +57,10 @@ def _shared(cues: DataFrame) -> Broadcast[pd.Index]:
 
 
 def _variety(toxic: DataFrame, candidates: Broadcast[pd.Index]) -> DataFrame:
-    """Per ``cue``, its effective number of different neighbours on the side that has fewer, as a
-    share of its occurrences.
+    """The number of independent ``contexts`` of each ``cue``.
+
+    Beside its commonest pair of neighbours, only pairs count that differ from it on both sides.
+    An edit in a near copy seldom changes both.
     """
 
     def contexts(texts: pa.Array) -> list:
@@ -67,16 +69,16 @@ def _variety(toxic: DataFrame, candidates: Broadcast[pd.Index]) -> DataFrame:
         sides = (mixed(side[numbers], 0) >> 32 for side in (words.before, words.after))
         return [cues, *((side % _CONTEXTS).astype(np.int32) for side in sides)]
 
-    count = F.col("count")
+    usual = F.max(F.struct("count", "before", "after")).over(Window.partitionBy("cue"))
+    fewer = F.least(F.size(F.collect_set("before")), F.size(F.collect_set("after")))
     return (
         map_slices(toxic.select("text"), contexts, "cue long, before int, after int")
-        .select("cue", F.posexplode(F.array("before", "after")).alias("side", "context"))
-        .groupBy("cue", "side", "context")
+        .groupBy("cue", "before", "after")
         .count()
-        .groupBy("cue", "side")
-        .agg((F.sum(count) / F.sum(count**2)).alias("variety"))
+        .withColumn("usual", usual)
+        .where("(before = usual.before) = (after = usual.after)")
         .groupBy("cue")
-        .agg(F.min("variety").alias("variety"))
+        .agg(fewer.alias("contexts"))
     )
 
 
@@ -84,7 +86,7 @@ def find_cues(labelled: DataFrame, scratch: ScratchFolder) -> DataFrame:
     """The hash of each ``cue`` in a stored table of ``text`` and ``toxic``, with its ``evidence``.
 
     That is the log-likelihood ratio of ``LIFT`` against no difference, and must outweigh the number
-    of words tested. It is scaled down to the variety of the cue's contexts, so the harmless words
+    of words tested. Occurrences count only as far as their contexts differ, so the harmless words
     of a much-copied toxic document count about once.
     """
     measures = ("clean", "toxic", "documents")
@@ -97,7 +99,7 @@ def find_cues(labelled: DataFrame, scratch: ScratchFolder) -> DataFrame:
     is_strong = (F.col("evidence") > math.log(tested + 1)) & (F.col("documents") >= MIN_DOCUMENTS)
     candidates = counts.withColumn("evidence", evidence).where(is_strong)
     varied = candidates.join(_variety(labelled.where("toxic"), _shared(candidates)), "cue")
-    return varied.withColumn("evidence", F.col("evidence") * F.col("variety")).where(is_strong)
+    return varied.withColumn("evidence", F.expr("evidence * contexts / toxic")).where(is_strong)
 
 
 def mark_cues(labelled: DataFrame, cues: DataFrame, scratch: ScratchFolder) -> DataFrame:
