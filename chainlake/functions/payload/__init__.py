@@ -47,7 +47,8 @@ def _by_either_reader(if_compact: str, otherwise: str) -> Column:
 def payload_entries(keep_nested: bool = False) -> Column:
     """The entries of the ``payload`` column in order; null if the payload is unreadable.
 
-    With ``keep_nested``, a value that is neither a string nor null is given as its JSON text.
+    With ``keep_nested``, a value that is neither a string nor null is given as its JSON text. Of a
+    payload beyond the limits of Spark's parser, that text is only an outline; see ``outsized``.
     """
     if keep_nested:
         return F.expr(general.entries(keep_nested))

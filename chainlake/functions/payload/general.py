@@ -3,28 +3,19 @@
 from __future__ import annotations
 
 from chainlake.functions.column_types import NO_TAG
+from chainlake.functions.payload import outsized
 from chainlake.functions.text import sql_literal
 
 # Names and values are variants, because a string column cannot tell `true` from `"true"`.
 _DOCUMENT_SCHEMA = (
-    "body struct<value: struct<fields: array<"
-    "struct<name: variant, value: struct<type: string, value: variant>>>>>, "
-    "complete boolean, damaged string"
+    "value struct<fields: array<struct<name: variant, value: struct<type: string, value: variant>>>>"
 )
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'damaged')"
-)
-
-# The parser ignores whatever follows the first JSON value, so a key is placed behind the payload:
-# it is only reached if the payload ends cleanly.
-_DOCUMENT = """concat('{"body":', payload, ',"complete":true}')"""
 
-# The parser also reports a node of an unexpected shape as damage. The second opinion tells that
-# apart from broken syntax.
-_IS_VALID = (
-    f"document.complete AND (document.damaged IS NULL OR try_parse_json({_DOCUMENT}) IS NOT NULL)"
-)
+# The parser ignores whatever follows the first JSON value, so the payload is put into a list before
+# its own digest. That comes second only if the payload ends cleanly, and no payload can contain it.
+_PARSES = """
+    try_variant_get(try_parse_json(concat('[', payload, ',"', md5(payload), '"]')), '$[1]', 'string')
+    = md5(payload)"""
 
 # The type and content of an item's node, once an `Optional` is unwrapped.
 _IS_OPTIONAL = "item.value.type <=> 'Optional'"
@@ -60,16 +51,13 @@ def _entry(keep_nested: bool) -> str:
 
 def entries(keep_nested: bool = False) -> str:
     """SQL for the payload's entries; null if it is unreadable."""
-    named_entries = _let(
+    valid = f"if({_PARSES}, payload, {outsized.shrunk()})"
+    items = f"from_json({valid}, '{_DOCUMENT_SCHEMA}').value.fields"
+    return _let(
         "found",
-        f"transform(document.body.value.fields, item -> {_entry(keep_nested)})",
+        f"transform({items}, item -> {_entry(keep_nested)})",
         "if(forall(found, one -> one.name IS NOT NULL), found, NULL)",
     )
-    return _let(
-        "document",
-        f"from_json({_DOCUMENT}, '{_DOCUMENT_SCHEMA}', {_STRICT_JSON})",
-        f"if({_IS_VALID}, {named_entries}, NULL)",
-    )
 
 
 def last_entries(parsed: str) -> str:

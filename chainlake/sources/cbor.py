@@ -27,46 +27,71 @@ _EVENTS = pa.list_(
     pa.struct([("tx_id", pa.binary()), ("event_type", pa.string()), ("payload", pa.string())])
 )
 
-Event = tuple[bytes, str, str | None]
+# The parts of a record that are read: maps by key, lists by their items, and None for plain values.
+_LAYOUT = {
+    "Block": {"Header": {"Timestamp": None}},
+    "Events": [{"Type": None, "TransactionID": None, "Payload": None}],
+}
 
+Event = tuple[bytes, str, str | None]
 
-def _read_item(data: bytes, at: int) -> tuple[Any, int]:
-    """The item that starts at ``at``, and where it ends.
 
-    The layout has no use for numbers and booleans, so they all read as a placeholder.
-    """
-    head = data[at]
-    major, size = head >> 5, head & 0x1F
-    at += 1
-    if size >= 24:
-        if size > 27 or (major == _SIMPLE and size == 24 and data[at] < 32):
-            raise ValueError("indefinite length or reserved encoding")
-        end = at + (1 << (size - 24))
-        size, at = int.from_bytes(data[at:end], "big"), end
+def _read_head(data: bytes, at: int) -> tuple[int, int | None, int]:
+    """An item's major type, its size (None for null) and where its content starts, past any tags."""
+    while True:
+        head = data[at]
+        major, size = head >> 5, head & 0x1F
+        at += 1
+        if size >= 24:
+            if size > 27 or (major == _SIMPLE and size == 24 and data[at] < 32):
+                raise ValueError("indefinite length or reserved encoding")
+            end = at + (1 << (size - 24))
+            size, at = int.from_bytes(data[at:end], "big"), end
+        if major != _TAG:
+            return major, None if head == _NULL else size, at
+
+
+def _skip_item(data: bytes, at: int) -> int:
+    """Where an item ends. Counting the items still to come needs no recursion and builds nothing."""
+    pending = 1
+    while pending:
+        major, size, at = _read_head(data, at)
+        pending -= 1
+        if major in (_BYTES, _TEXT):
+            at += size
+        elif major in (_ARRAY, _MAP):
+            pending += size if major == _ARRAY else 2 * size
+    return at
+
+
+def _read_item(data: bytes, start: int, layout: Any = None) -> tuple[Any, int]:
+    """An item and where it ends. Whatever the ``layout`` has no use for reads as a placeholder."""
+    major, size, at = _read_head(data, start)
     if major == _TEXT:
         return data[at : at + size].decode(), at + size
     if major == _BYTES:
         return data[at : at + size], at + size
-    if major == _MAP:
+    if major == _MAP and isinstance(layout, dict):
         pairs = {}
         for _ in range(size):
             key_size = data[at] - (_TEXT << 5)
             if 0 <= key_size < 24:
-                # Nearly every key is a short text, and reading it here saves a call.
+                # Nearly every key is a short text, and reading it here saves two calls.
                 key, at = data[at + 1 : at + 1 + key_size].decode(), at + 1 + key_size
             else:
                 key, at = _read_item(data, at)
-            pairs[key if isinstance(key, str) else None], at = _read_item(data, at)
+            if key in layout:
+                pairs[key], at = _read_item(data, at, layout[key])
+            else:
+                at = _skip_item(data, at)
         return pairs, at
-    if major == _ARRAY:
+    if major == _ARRAY and isinstance(layout, list):
         items = []
         for _ in range(size):
-            value, at = _read_item(data, at)
+            value, at = _read_item(data, at, layout[0])
             items.append(value)
         return items, at
-    if major == _TAG:
-        return _read_item(data, at)
-    return (None if head == _NULL else ...), at
+    return (None if size is None else ...), _skip_item(data, start)
 
 
 def _epoch_seconds(text: str) -> int:
@@ -89,12 +114,12 @@ def _event(item: dict[str, Any]) -> Event:
 def decode_record(data: bytes) -> tuple[int, list[Event]] | None:
     """A record's epoch seconds and events, or None unless ``data`` is exactly one sound record."""
     try:
-        record, end = _read_item(data, 0)
+        record, end = _read_item(data, 0, _LAYOUT)
         events = [] if record["Events"] is None else record["Events"]
         if end != len(data) or not isinstance(events, list):
             return None
         return _epoch_seconds(record["Block"]["Header"]["Timestamp"]), list(map(_event, events))
-    except (LookupError, TypeError, ValueError, RecursionError):
+    except (LookupError, TypeError, ValueError):
         return None
 
 

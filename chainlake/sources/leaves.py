@@ -8,6 +8,7 @@ rest of the package.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from typing import Any
 
@@ -17,9 +18,32 @@ _LEAVES = pa.list_(
     pa.struct([(name, pa.string()) for name in ("leaf_path", "leaf_type", "leaf_value")])
 )
 
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^\s,:\[\]{}"]++')
+
 Leaf = tuple[str, str | None, str]
 
 
+def _parse_deep(payload: str) -> Any:
+    """Read valid JSON without recursion. An open container is the list of its items so far."""
+    containers: list[list[Any]] = [[]]
+    for token in _TOKEN.findall(payload):
+        if token in "[{":
+            containers.append([])
+        elif token in "]}":
+            items = containers.pop()
+            containers[-1].append(items if token == "]" else dict(zip(items[::2], items[1::2])))
+        else:
+            containers[-1].append(json.loads(token, parse_int=str))
+    return containers[0][0]
+
+
+def _parse(payload: str) -> Any:
+    try:
+        return json.loads(payload, parse_int=str)
+    except RecursionError:
+        return _parse_deep(payload)
+
+
 def _objects(value: Any) -> list[tuple[int, dict[str, Any]]]:
     items = enumerate(value) if isinstance(value, list) else ()
     return [(place, item) for place, item in items if isinstance(item, dict)]
@@ -47,7 +71,7 @@ def _children(path: str, kind: Any, value: Any) -> list[tuple[str, Any]]:
 
 def payload_leaves(payload: str, positions: list[int]) -> list[Leaf]:
     """The strings, booleans and whole numbers under chosen entries of a readable payload."""
-    entries = json.loads(payload, parse_int=str)["value"]["fields"]
+    entries = _parse(payload)["value"]["fields"]
     waiting = [(entries[place]["name"], entries[place].get("value")) for place in positions]
     leaves = []
     while waiting:

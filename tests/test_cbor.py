@@ -29,6 +29,12 @@ def test_key_order_and_other_keys_do_not_matter():
     assert decode_record(extended) == decode_record(encode_cbor(SOUND))
 
 
+def test_an_ignored_value_may_be_nested_to_any_depth():
+    sound = encode_cbor(SOUND)
+    extended = bytes([sound[0] + 1]) + sound[1:] + b"\x61x" + b"\x81\xa1\x01\xc1" * 50_000 + b"\x00"
+    assert decode_record(extended) == decode_record(sound)
+
+
 @pytest.mark.parametrize(
     ("text", "seconds"),
     [

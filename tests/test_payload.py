@@ -53,6 +53,14 @@ UNREADABLE = [
     payload(a=ONE) + "x",
     payload(a=ONE) + "}",
     payload(a=ONE) * 2,
+    payload(a=ONE) + ',"x":1',
+    payload(a=ONE) + ',"x"',
+    payload(a=ONE) + ',"x"] junk',
+    payload(a=ONE) + ',"complete":true} junk',
+    *(
+        payload(a=ONE, b="@").replace('"@"', "[" * 1_100 + inside + "]" * 1_100)
+        for inside in ("[}", "1,", "01", "1 2", '{"k"}', '"k":1', '{"k":1,}', "nul", "]", "-")
+    ),
     payload(a=ONE).replace('"', "'"),
     payload(a=ONE).replace('"1"', "NaN"),
     payload(a=ONE).replace('"1"', '"raw\ttab"'),
@@ -148,6 +156,27 @@ def test_leaves_have_no_depth_or_size_limit(spark):
     ]
 
 
+def test_payloads_beyond_the_limits_of_sparks_parser_keep_their_fields_and_leaves(spark):
+    def nested(levels):
+        return '{"type":"Array","value":[' * levels + '{"type":"Bool","value":true}' + "]}" * levels
+
+    repeated = '{"type":"Int", "value" : "1","x":[{"k":1,"k":2}],"value":"a\\":1,"}'
+    nodes = [
+        nested(600),
+        nested(12_000),
+        f'{{"type":"Int","value":{"9" * 1_200}}}',
+        f'{{"type":"Optional","value":{repeated}}}',
+    ]
+    events = events_of(spark, [payload(a="@", b=ONE).replace('"@"', text) for text in nodes])
+    flat = ("b", "Int", "1")
+    assert parse(events) == [[("a", "None", None), flat]] * 3 + [[("a", "Int", 'a":1,'), flat]]
+    assert rows(nested_leaves(events), "leaf_path", "leaf_value") == [
+        ("a", "9" * 1_200),
+        ("a" + "[0]" * 600, "true"),
+        ("a" + "[0]" * 12_000, "true"),
+    ]
+
+
 def test_compact_payloads_give_the_same_leaves_as_restyled_ones(spark):
     nodes = [node("Bool", False), optional(node("Bool", True)), node("None", "text"), ONE]
     compact = [payload(x=value) for value in nodes]
