@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.functions.names import base_column_name, base_table_name
+from chainlake.operators.joins import join_summary
 
-# Takes the claims in order; each gets the name it wants, or that name with the first free suffix.
-_GRANT_IN_ORDER = """
-    aggregate(
-        claims.wanted,
-        CAST(array() AS array<string>),
-        (granted, wanted) -> array_append(granted, if(
-            exists(granted, name -> lower(name) = lower(wanted)),
-            concat(wanted, '_', substring_index(array_except(
-                transform(sequence(2, size(granted) + 2), n -> concat(lower(wanted), '_', n)),
-                transform(granted, name -> lower(name)))[0], '_', -1)),
-            wanted)))
-"""
+
+def _with_suffixes(claims: DataFrame) -> DataFrame:
+    """Take each family's claims in turn, and add the first ``suffix`` that makes the name free.
+
+    The search for a name's next suffix goes on where its last one ended, so this is one pass.
+    """
+
+    def grant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, last_tried = None, {}
+        for batch in batches:
+            suffixes = []
+            for family, name in zip(batch["family"].to_pylist(), batch["name"].to_pylist()):
+                if family != current:
+                    current, last_tried = family, {}
+                suffix = ""
+                while name + suffix in last_tried:
+                    last_tried[name] += 1
+                    suffix = f"_{last_tried[name]}"
+                last_tried[name + suffix] = 1
+                suffixes.append(suffix)
+            yield batch.select(["claim"]).append_column("suffix", pa.array(suffixes, pa.string()))
+
+    in_turn = claims.repartition("family").sortWithinPartitions("family", "claim")
+    return in_turn.mapInArrow(grant, claims.select("claim").schema.add("suffix", "string"))
 
 
 def _with_unique_name(
@@ -28,23 +42,32 @@ def _with_unique_name(
 ) -> DataFrame:
     """Fill in ``target`` for the distinct rows, which ``scope`` and ``source`` must identify.
 
-    Rows that already have a target keep it. The others choose in code-point order. Who gets a
-    name depends on who chose before, but only among names that are equal apart from case and
-    numeric suffixes, so each such family of look-alikes is settled on its own.
+    Rows that already have a target keep it. The others choose in code-point order. A clash can only
+    reach longer names of its family, which are those that are equal apart from case and numeric
+    suffixes. All other names are granted directly, wherever they are.
     """
     given = F.col(target) if target in rows.columns else F.lit(None).cast("string")
     claimed = F.coalesce(given, wanted)
     row = F.struct(*rows.drop(target).columns).alias("row")
-    claim = F.struct(given.isNull(), source, claimed.alias("wanted"), row)
-    family = F.regexp_replace(F.lower(claimed), r"(?:_[0-9]++)++\z", "")
-    clash = F.size(F.array_distinct(F.transform("claims.wanted", F.lower))) < F.size("claims")
-    names = F.when(clash, F.expr(_GRANT_IN_ORDER)).otherwise(F.col("claims.wanted"))
-    return (
-        rows.groupBy(*scope, family)
-        .agg(F.sort_array(F.collect_set(claim)).alias("claims"))
-        .select(F.inline(F.arrays_zip("claims.row", names)).alias("row", target))
-        .select("row.*", target)
+    within = F.to_json(F.struct(*scope)) if scope else F.lit("")
+    claims = (
+        rows.select(
+            F.struct(given.isNull(), source, claimed.alias("wanted"), row).alias("claim"),
+            F.concat_ws("", within, F.lower(claimed)).alias("name"),
+        )
+        .repartition("name")
+        .distinct()
+        .withColumn("clashes", F.count("*").over(Window.partitionBy("name")) > 1)
+        .withColumn("family", F.xxhash64(F.regexp_replace("name", r"(?:_[0-9]++)++\z", "")))
+        .withColumn("depth", F.regexp_count("name", F.lit("_")))
     )
+    clashes = claims.where("clashes").groupBy("family").agg(F.min("depth").alias("clash_depth"))
+    judged = join_summary(claims, clashes, ["family"], "left")
+    in_reach = F.expr("clashes OR (depth > clash_depth) IS TRUE")
+    granted = judged.where(~in_reach).select("claim", F.lit("").alias("suffix"))
+    settled = _with_suffixes(judged.where(in_reach).select("family", "name", "claim"))
+    name = F.concat("claim.wanted", "suffix").alias(target)
+    return granted.union(settled).select("claim.row.*", name)
 
 
 def table_names(rows: DataFrame) -> DataFrame:

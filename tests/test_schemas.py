@@ -3,6 +3,7 @@
 from decimal import Decimal
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainlake.functions.column_types import sql_type
@@ -82,17 +83,28 @@ def test_columns_avoid_the_envelope_and_each_other(spark):
     assert dict(rows(naming.with_column_names(fields), "field_name", "column_name")) == expected
 
 
-def test_table_names_match_a_sequential_assignment(spark):
-    rng = Random(5)
-    types = {"".join(rng.choices(["a", "A", ".2", "_2", "_3", "."], k=4)) for _ in range(400)}
+def sequential_names(types):
     expected, taken = {}, set()
     for event_type in sorted(types):
         base = event_type.replace(".", "_")
         candidates = (base if n == 1 else f"{base}_{n}" for n in range(1, len(types) + 2))
         expected[event_type] = next(name for name in candidates if name.lower() not in taken)
         taken.add(expected[event_type].lower())
+    return expected
+
+
+def test_table_names_match_a_sequential_assignment(spark):
+    rng = Random(5)
+    types = {"".join(rng.choices(["a", "A", ".2", "_2", "_3", "."], k=4)) for _ in range(400)}
     named = naming.table_names(frame(spark, [(t,) for t in types], "event_type string"))
-    assert dict(rows(named)) == expected
+    assert dict(rows(named)) == sequential_names(types)
+
+
+@pytest.mark.parametrize("clash", [["t.7"], ["t", "T"]])
+def test_one_clash_among_very_many_suffixed_names(spark, clash):
+    types = [*(f"T.{number}" for number in range(100_000)), *clash]
+    named = naming.table_names(frame(spark, [(t,) for t in types], "event_type string")).toArrow()
+    assert dict(zip(*named.to_pydict().values())) == sequential_names(types)
 
 
 def test_a_name_once_given_is_not_taken_away(spark):
