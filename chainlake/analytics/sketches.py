@@ -11,17 +11,15 @@ from chainlake.analytics.events import token_credits
 from chainlake.analytics.volume import contract_use
 from chainlake.functions.dates import utc_date
 from chainlake.functions.payload import field_addresses
-from chainlake.operators.ordered import exact_quantiles
+from chainlake.operators.joins import join_summary
 from chainlake.storage.scratch import materialize
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _HLL_BITS = 14
 
-_QUANTILES = {"p50": Fraction(1, 2), "p90": Fraction(9, 10), "p99": Fraction(99, 100)}
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of a sketched quantile is off by at most one part in this many.
 _RANK_ACCURACY = 5_000
-# Below this, an amount with eight decimals has at most the fifteen digits that a double preserves.
-_EXACT_AS_DOUBLE = 10**7
 
 # With this many counters, a count is off by less than 0.03% of all mentions.
 _TRACKED_ADDRESSES = 10_000
@@ -62,27 +60,34 @@ def active_account_estimates(sketches: DataFrame) -> DataFrame:
 def amount_quantiles(events: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of each token's daily credits, as amounts that occur.
 
-    The sketch works on doubles. The rare groups whose answer is too large for a double to carry
-    every decimal are ranked exactly instead.
+    The sketch works on doubles, and several large amounts can round to one double. So each
+    estimate is snapped to the amount, among those that round to it, whose rank is closest.
     """
     key = ["token", "event_date"]
-    credits = token_credits(events).select("token", utc_date().alias("event_date"), "amount")
-    shares = [float(share) for share in _QUANTILES.values()]
-    sketch = F.percentile_approx(F.col("amount").cast("double"), shares, _RANK_ACCURACY)
-    groups = materialize(
-        credits.groupBy(*key).agg(F.count("*").alias("credit_count"), sketch.alias("estimates"))
+    credits = materialize(
+        token_credits(events).select("token", utc_date().alias("event_date"), "amount")
     )
-    precise = F.array_max("estimates") < _EXACT_AS_DOUBLE
-    amounts = (
-        F.col("estimates")[place].cast("decimal(20,8)").alias(name)
-        for place, name in enumerate(_QUANTILES)
+    rounded, shares = F.col("amount").cast("double"), list(_QUANTILES.values())
+    sketch = F.percentile_approx(rounded, shares, _RANK_ACCURACY).alias("estimates")
+    groups = credits.groupBy(*key).agg(F.count("*").alias("credit_count"), sketch)
+    target = [*key, "credit_count", "quantile"]
+    rank = F.sum("count").over(Window.partitionBy(*target).orderBy("candidate"))
+    is_reached = rank >= F.col("credit_count") * F.get(F.lit(shares), "quantile")
+
+    def snapped(place: int) -> Column:
+        candidate = F.when(F.col("quantile") == place, F.col("candidate"))
+        return F.coalesce(F.min(F.when(F.col("is_reached"), candidate)), F.max(candidate))
+
+    return (
+        join_summary(credits, groups, key)
+        .select("*", F.posexplode("estimates").alias("quantile", "estimate"))
+        .where(rounded <= F.col("estimate"))
+        .groupBy(*target, F.when(rounded == F.col("estimate"), F.col("amount")).alias("candidate"))
+        .count()
+        .withColumn("is_reached", is_reached)
+        .groupBy(*key, "credit_count")
+        .agg(*(snapped(place).alias(name) for place, name in enumerate(_QUANTILES)))
     )
-    sketched = groups.where(precise).select(*key, "credit_count", *amounts)
-    large = groups.where(~precise).drop("estimates")
-    if large.isEmpty():
-        return sketched
-    exact = exact_quantiles(credits.join(large, key, "left_semi"), key, "amount", _QUANTILES)
-    return sketched.unionByName(large.join(exact, key))
 
 
 def frequent_addresses(events: DataFrame, min_share: Fraction = Fraction(3, 2000)) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.analytics.volume import daily_volume, on_calendar
@@ -12,28 +12,40 @@ from chainlake.ml.artifacts import HOLDOUT_DAYS, holdout_start, save_table
 from chainlake.storage.scratch import materialize
 
 
-def forecast_volume(events: DataFrame, folder: str, history_days: int = 28) -> DataFrame:
+def _weighted_medians(days: DataFrame) -> DataFrame:
+    """Each contract's ``level``: the middle of its ``adjusted`` counts by ``weight``."""
+    contract = Window.partitionBy("contract")
+    half = F.sum("weight").over(contract) / 2
+
+    def reaches_half(order: Column) -> Column:
+        return F.when(F.sum("weight").over(contract.orderBy(order)) >= half, F.col("adjusted"))
+
+    sides = {"upper": reaches_half(F.asc("adjusted")), "lower": reaches_half(F.desc("adjusted"))}
+    level = F.zeroifnull((F.min("upper") + F.max("lower")) / 2).alias("level")
+    return days.withColumns(sides).groupBy("contract").agg(level)
+
+
+def forecast_volume(events: DataFrame, folder: str, half_life_days: float = 90) -> DataFrame:
     """Forecast the latest week for each contract that was used before it.
 
     The forecast is the contract's level times a weekday factor. The factors are shared, because
-    most contracts are too quiet to show a weekly pattern of their own. The level is the median of
-    the last ``history_days`` adjusted counts, so a one-day surge does not lift it. ``metrics`` has
-    the absolute error beside that of repeating the previous week.
+    most contracts are too quiet to show a weekly pattern of their own. The level is a median of the
+    adjusted counts of all training days, so a one-day surge does not lift it. A day's weight halves
+    every ``half_life_days``, and the days before a contract's first event have none. ``metrics``
+    has the absolute error beside that of repeating the previous week.
     """
     start = holdout_start(events)
     is_training = F.col("event_date") < start
     volume = daily_volume(events)
     known = volume.join(volume.where(is_training).select("contract"), "contract", "left_semi")
-    since = F.greatest(
-        volume.agg(F.min("event_date")).scalar(), F.lit(start - timedelta(days=history_days))
-    )
+    since = volume.agg(F.min("event_date")).scalar()
+    so_far = Window.partitionBy("contract").orderBy("event_date")
     days = materialize(
         on_calendar(known, since, F.lit(start + timedelta(days=HOLDOUT_DAYS - 1))).withColumns(
             {
                 "weekday": F.weekday("event_date"),
-                "week_before": F.lag("event_count", 7, 0).over(
-                    Window.partitionBy("contract").orderBy("event_date")
-                ),
+                "week_before": F.lag("event_count", 7, 0).over(so_far),
+                "has_begun": F.max("event_count").over(so_far) > 0,
             }
         )
     )
@@ -42,10 +54,13 @@ def forecast_volume(events: DataFrame, folder: str, history_days: int = 28) -> D
     weekdays = save_table(
         training.groupBy("weekday").agg(factor.alias("factor")), folder, "model/weekdays"
     )
-    level = F.zeroifnull(F.median(F.try_divide("event_count", "factor"))).alias("level")
-    levels = save_table(
-        training.join(weekdays, "weekday").groupBy("contract").agg(level), folder, "model/levels"
+    weight = F.pow(0.5, F.datediff(F.lit(start), "event_date") / half_life_days)
+    weighted = training.join(weekdays, "weekday").select(
+        "contract",
+        F.try_divide("event_count", "factor").alias("adjusted"),
+        F.when(F.col("has_begun") & (F.col("factor") > 0), weight).alias("weight"),
     )
+    levels = save_table(_weighted_medians(weighted), folder, "model/levels")
     forecasts = (
         days.where(~is_training)
         .join(levels, "contract")

@@ -16,11 +16,8 @@ from chainlake.storage.scratch import materialize
 _PRIOR_USERS = 20
 
 
-def _affinities(members: DataFrame, contracts: DataFrame, penalty: float) -> DataFrame:
-    """For each ``used`` contract, by how much its users favour other contracts over everyone else.
-
-    The surplus share of users is reduced by ``penalty``, so that weak evidence counts for nothing.
-    """
+def _affinities(members: DataFrame, contracts: DataFrame) -> DataFrame:
+    """For each ``used`` contract, the others that its users favour over everyone, and by how much."""
     both_ways = """inline(array(
         named_struct('used', owner_a, 'contract', owner_b),
         named_struct('used', owner_b, 'contract', owner_a)))"""
@@ -30,15 +27,13 @@ def _affinities(members: DataFrame, contracts: DataFrame, penalty: float) -> Dat
         .selectExpr(both_ways, "shared")
         .join(contracts.selectExpr("contract AS used", "users AS used_by"), "used")
         .join(contracts, "contract")
-        .withColumn("affinity", surplus - penalty)
+        .withColumn("affinity", surplus)
         .where("affinity > 0")
         .select("used", "contract", "popularity", "affinity")
     )
 
 
-def recommend_contracts(
-    events: DataFrame, folder: str, places: int = 5, penalty: float = 0.05
-) -> DataFrame:
+def recommend_contracts(events: DataFrame, folder: str, places: int = 5) -> DataFrame:
     """The best ``places`` unused contracts for each account, learned from all but the latest week.
 
     This is a sparse item-to-item model. A contract scores its share of all accounts plus its

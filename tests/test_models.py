@@ -131,6 +131,15 @@ def test_the_forecast_ignores_the_week_that_it_predicts(spark, tmp_path):
     assert week == [("Old", 0, 2)] * 6 + [("Old", 50, 2)]
 
 
+def test_the_early_days_of_a_long_history_count(spark, tmp_path):
+    days = [("Even", day) for day in range(100)]
+    days += [("Once busy", day) for day in range(100) for _ in range(30 if day < 65 else 1)]
+    events = [event(f"{name}.E", block_time=NOON + day * DAY) for name, day in days]
+    found = forecast.forecast_volume(frame(spark, events, "raw_events"), str(tmp_path))
+    weekly = dict(rows(found.groupBy("contract").sum("forecast")))
+    assert weekly["Once busy"] > 2 * weekly["Even"] > 0
+
+
 def test_planted_oddities_rank_first_with_the_right_reason(spark, tmp_path):
     def payment(tx, amount="5", **cells):
         return event("Coin.Debited", texts(amount=amount), tx_id=tx, **cells)
