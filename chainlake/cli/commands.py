@@ -35,6 +35,7 @@ _ARGUMENTS = {
     "--bucket": {"help": "URI of the <block_id>.cbor objects, instead of the block_objects table"},
     "--database": {"help": "catalog database in which to publish the typed tables"},
     "--run-id": {"default": FIRST_RUN, "help": "the same id resumes; a new one redoes the dates"},
+    "--release-log": {"action": "store_true", "help": "keep the raw log in the archive only"},
     "--legacy": {"action": "store_true", "help": "apply the legacy extraction rules"},
     "--max-heights": {"type": int, "help": "the most heights to take in this run"},
     "--target-bytes": {"type": int, "default": compaction.DEFAULT_FILE_BYTES},

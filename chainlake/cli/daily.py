@@ -45,18 +45,15 @@ def _chain(spark: SparkSession, args: Namespace) -> Chain:
 
 
 def _daily_run(spark: SparkSession, args: Namespace) -> daily.DailyRun:
-    lake = Lake(spark, args.lake)
-    return daily.DailyRun(
-        lake, args.days, args.run_id, args.database, args.schema, args.database_no
-    )
+    """Views of the session would end with this process, so only a database gets any."""
+    places = args.database, args.schema, args.database_no
+    return daily.DailyRun(Lake(spark, args.lake), args.days, args.run_id, *places, session_views=False)
 
 
-@command("run", "days", "--tables", "--bucket", *_RUN_OPTIONS)
+@command("run", "days", "--tables", "--bucket", "--release-log", *_RUN_OPTIONS)
 def _run(spark: SparkSession, args: Namespace) -> None:
-    """take dates from blocks through all stages, resuming after a stop"""
-    run = _daily_run(spark, args)
-    run.extract(_chain(spark, args))
-    run.publish()
+    """take dates from blocks through all stages; again, to resume or to pick up late input"""
+    _daily_run(spark, args).run(_chain(spark, args), args.release_log)
 
 
 @command("publish", "days", *_RUN_OPTIONS)

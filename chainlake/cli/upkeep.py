@@ -7,7 +7,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from chainlake.cli.commands import command, emit
-from chainlake.plans import archive, audit, backfill, compaction, register, rejects, repair
+from chainlake.plans import archive, audit, backfill, compaction, register, rejects, repair, restore
 from chainlake.plans.lake import Lake
 from chainlake.quality.chain import bucket_findings
 from chainlake.sources.objects import read_bucket
@@ -53,6 +53,19 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
     archive.restore_days(Lake(spark, args.lake), args.days)
 
 
+@command("restore-events", "--lake", "--output")
+def _restore_events(spark: SparkSession, args: Namespace) -> None:
+    """check the flattened events against the raw ones, and rebuild the dates that differ"""
+    lake = Lake(spark, args.lake)
+    emit(restore.restore_published(lake.raw_events, lake.flat_events), args)
+
+
+@command("status", "days", "--lake", "--output")
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """show the dates' published rows, and the objects and transactions that they still lack"""
+    emit(audit.completeness(Lake(spark, args.lake), args.days), args)
+
+
 @command("backfill", "first", "last", "--tables", "--lake", "--run-id")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """flatten the archived events of a date range"""

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from chainlake.functions.column_types import ENVELOPE
 from chainlake.functions.text import replace_each
 
-# File systems allow 255 bytes per name; the rest is left for the column's name and for suffixes.
-MAX_FOLDER_BYTES = 230
-# Spark writes each of these as three bytes in a folder name.
-_ESCAPED_IN_FOLDERS = r"""[\p{Cntrl}"#%'*/:=?\\{\[\]^]"""
+HASHED_KEY_MARK = "~"
+
+# What any file system takes as a folder name, less the two forms that Spark gives a meaning.
+_PLAIN_KEY = r"\A(?!__HIVE_DEFAULT_PARTITION__\z)[\w.-]{1,200}(?<!\._COPYING_)\z"
 
 
 def event_name(event_type: Column | str = "event_type") -> Column:
@@ -33,11 +33,10 @@ def has_event_name(*names: str) -> Column:
     return matches
 
 
-def fits_folder(name: Column | str = "event_type") -> Column:
-    """Whether a folder can be named after ``name``."""
-    size = F.octet_length(name)
-    escaped_size = size + 2 * F.regexp_count(name, F.lit(_ESCAPED_IN_FOLDERS))
-    return (3 * size <= MAX_FOLDER_BYTES) | (escaped_size <= MAX_FOLDER_BYTES)
+def folder_key(column: str = "event_type") -> Column:
+    """What to call a name's folder: the name itself if it is short and plain, or else its hash."""
+    hashed = F.concat(F.lit(HASHED_KEY_MARK), F.sha2(column, 256))
+    return F.when(F.col(column).rlike(_PLAIN_KEY), F.col(column)).otherwise(hashed)
 
 
 def base_table_name(event_type: Column | str = "event_type") -> Column:

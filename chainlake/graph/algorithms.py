@@ -187,12 +187,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     by a constant factor whatever its shape, so even long chains need few iterations.
     """
     with ScratchFolder(edges.sparkSession) as scratch:
-        links = scratch.hold(_both_ways(edges.where("src != dst")).distinct())
+        links, remaining = scratch.hold_counted(_both_ways(edges.where("src != dst")).distinct())
         levels: list[DataFrame] = []
-        while not links.isEmpty():
+        while remaining:
             merges = _descend(links, len(levels), scratch)
             levels.append(merges)
-            links = scratch.hold(
+            links, remaining = scratch.hold_counted(
                 links.join(merges.toDF("src", "new_src"), "src")
                 .join(merges.toDF("dst", "new_dst"), "dst")
                 .selectExpr("new_src AS src", "new_dst AS dst")

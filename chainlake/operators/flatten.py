@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.column_types import sql_type
 from chainlake.functions.dates import utc_date
-from chainlake.functions.names import fits_folder
 from chainlake.functions.payload import (
     is_compact,
     is_readable,
@@ -24,7 +23,6 @@ from chainlake.functions.payload import (
 from chainlake.sources.logs import parse_lines
 
 UNREADABLE_PAYLOAD = "unreadable_payload"
-LONG_TYPE = "long_event_type"
 
 FLAT_COLUMNS = (
     "event_date",
@@ -92,20 +90,6 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.coalesce("reason", unreadable))
 
 
-def refuse_long_types(checked: DataFrame) -> DataFrame:
-    """Also count a kept line as faulty if no folder can be named after its event type.
-
-    Anyone can deploy a contract, and one such event would otherwise fail the whole date.
-    """
-    refused = (F.size("entries") > 0) & ~fits_folder()
-    return checked.withColumns(
-        {
-            "reason": F.when(refused, LONG_TYPE).otherwise(F.col("reason")),
-            "entries": F.when(fits_folder(), F.col("entries")),
-        }
-    )
-
-
 def with_faults(lines: DataFrame) -> DataFrame:
     """Like :func:`check_lines`, but cheaper, for jobs that pass the payloads on as they are."""
     unreadable = F.when(~is_readable(), UNREADABLE_PAYLOAD)

@@ -8,11 +8,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.storage.scratch import materialize
+from chainlake.storage.frames import input_file_count
+from chainlake.storage.scratch import ScratchFolder
 
 # A tile pairs about this many rows of one side with as many of the other.
 TILE_SIDE = 1_000
 
+# A scan is narrowed to at most this many files by name. If more are needed it reads them all.
+MAX_NAMED_FILES = 10_000
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -36,7 +40,9 @@ def aggregate_joined(joined: DataFrame, keys: Sequence[str], *aggregates: Column
     return grouped.select("_keys.*", *grouped.columns[1:])
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], scratch: ScratchFolder | None = None
+) -> DataFrame:
     """An inner join in which a key may repeat on both sides. Each side is read twice.
 
     Adaptive execution judges skew by input bytes, so it would leave one task to pair ten thousand
@@ -44,7 +50,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     with a join key of its own: a left row joins one row of the grid and a right row one column.
     """
     key_hash = F.xxhash64(*keys).alias("_key")
-    grids = materialize(
+    grids = (scratch or ScratchFolder(left.sparkSession)).hold(
         left.select(key_hash, F.lit(True).alias("is_left"))
         .union(right.select(key_hash, F.lit(False)))
         .groupBy("_key")
@@ -85,7 +91,7 @@ def files_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Random ids defeat Parquet's statistics, but rows that arrived together lie in the same files.
     A scan of the key column alone finds those, and the other files' bulk is never read.
     """
-    if len(table.inputFiles()) <= 1:
+    if input_file_count(table) <= 1:
         return table
     try:
         file_path = table.metadataColumn("_metadata")["file_path"]
@@ -93,4 +99,5 @@ def files_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
         # The rows are not a plain scan, so they cannot be traced to files.
         return table
     hits = table.select(key, file_path).join(wanted, key, "left_semi").drop(key).distinct()
-    return table.where(file_path.isin([path for (path,) in hits.collect()]))
+    paths = [path for (path,) in hits.take(MAX_NAMED_FILES + 1)]
+    return table.where(file_path.isin(paths)) if len(paths) <= MAX_NAMED_FILES else table

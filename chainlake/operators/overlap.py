@@ -89,15 +89,14 @@ def intersecting_sets(memberships: DataFrame) -> DataFrame:
     sizes = memberships.groupBy("owner").agg(F.count("*").alias("size"))
     by_size = sizes.withColumn("smallness", -F.col("size"))
     owners = materialize(number_rows(by_size, [], ["smallness", "owner"], "number"))
-    words = (
+    words = materialize(
         memberships.join(owners, "owner")
         .groupBy("member", F.expr(f"number DIV {_WORD_BITS}").alias("word"))
         .agg(F.expr(f"bit_or(shiftleft(1L, int(number % {_WORD_BITS})))").alias("bits"))
     )
     shared = F.sum("shared").alias("shared")
     pairs = (
-        _suffixed(words, "a", "member")
-        .join(_suffixed(words, "b", "member"), "member")
+        tiled_join(_suffixed(words, "a", "member"), _suffixed(words, "b", "member"), ["member"])
         .where("word_a <= word_b")
         .groupBy("word_a", "bits_a", "word_b", "bits_b")
         .agg(F.count("*").alias("shared"))

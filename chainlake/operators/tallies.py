@@ -5,15 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def calendar(spark: SparkSession, days: Sequence[date]) -> DataFrame:
+    """A row with the ``file_date`` of each of ``days``."""
+    dates = F.explode(F.lit(list(days)).cast("array<date>")).alias("file_date")
+    return spark.range(0, 1, numPartitions=1).select(dates)
+
+
 def daily_counts(days: Sequence[date], **counted: DataFrame) -> DataFrame:
     """A row for each of ``days``, with a column per keyword: its rows of that ``file_date``."""
     spark = next(iter(counted.values())).sparkSession
-    calendar = F.explode(F.lit(list(days)).cast("array<date>")).alias("file_date")
-    items = spark.range(0, 1, numPartitions=1).select(calendar, F.lit("").alias("kind"))
+    items = calendar(spark, days).withColumn("kind", F.lit(""))
     for kind, rows in counted.items():
         items = items.union(rows.select("file_date", F.lit(kind)))
     return (

@@ -27,28 +27,41 @@ def manifest(lines: DataFrame) -> DataFrame:
     )
 
 
+def measured(lines: DataFrame) -> DataFrame:
+    """The :func:`manifest` of some lines, computed now. It has one row per date."""
+    return lines.sparkSession.createDataFrame(manifest(lines).toArrow())
+
+
 def verify_copy(source: DataFrame, copy: DataFrame, day_column: str) -> None:
     """Raise unless two summaries with one row per date are the same."""
-    unmatched = source.unionByName(copy).groupBy(*source.columns).count().where("count != 2")
-    days = distinct_days(unmatched, day_column)
+    unmatched = set(source.collect()) ^ set(copy.select(source.columns).collect())
+    days = sorted({row[day_column] for row in unmatched})
     if days:
         raise VerificationError(f"the copy differs from its source on {', '.join(map(str, days))}")
 
 
-def archive_days(lake: Lake, days: Sequence[date], source: DailyTable | None = None) -> None:
+def archive_days(
+    lake: Lake,
+    days: Sequence[date],
+    source: DailyTable | None = None,
+    expected: DataFrame | None = None,
+) -> None:
     """Copy the dates' logs, by default the lake's raw logs, into the archive and verify them.
 
-    The manifest is measured on the archived copy and written only if that equals the source. A
+    The manifest is measured on the archived copy. It is written only if it equals ``expected``, the
+    manifest of the rows from which a log was made, or for other dates that of the log itself. A
     date whose log is gone keeps what was archived for it.
     """
     source = source or lake.raw_logs
     days = sorted(set(days) & set(source.days()))
-    lines = source.read(days)
-    lake.archive.replace(lines, days)
-    with ScratchFolder(lake.spark) as scratch:
-        archived = scratch.hold(manifest(lake.archive.read(days)))
-        verify_copy(manifest(lines), archived, "file_date")
-        lake.manifests.replace(archived, days)
+    lake.archive.replace(source.read(days), days)
+    vouched_for = [] if expected is None else distinct_days(expected)
+    due = manifest(source.read(sorted(set(days) - set(vouched_for))))
+    if vouched_for:
+        due = due.unionByName(expected.where(F.col("file_date").isin(days)))
+    archived = measured(lake.archive.read(days))
+    verify_copy(due, archived, "file_date")
+    lake.manifests.replace(archived, days)
 
 
 def archive_lines(lake: Lake, lines: DataFrame) -> None:
@@ -60,7 +73,7 @@ def archive_lines(lake: Lake, lines: DataFrame) -> None:
     staging = ScratchFolder(lake.spark)
     staged = Lake(lake.spark, staging.path).raw_logs
     staged.replace(lines)
-    archive_days(lake, staged.days(), staged)
+    archive_days(lake, staged.days(), staged, measured(lines))
     staging.release()
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlake.operators.extraction import MISSING_OBJECT, MISSING_TRANSACTION
 from chainlake.operators.flatten import dropped_events
 from chainlake.operators.tallies import daily_counts
 from chainlake.plans.lake import Lake
@@ -18,9 +20,11 @@ def line_accounts(lake: Lake, days: Sequence[date]) -> DataFrame:
     """Each date's rows in the log and in every output, counted on the files themselves.
 
     A date is ``balanced`` if it has lines, the archive has all of them, and both the exports and
-    the typed tables have all that were neither quarantined nor without fields.
+    the typed tables have all that were neither quarantined nor without fields. Where the raw log
+    was released, its verified copy in the archive stands in for it.
     """
-    lines = lake.raw_logs.read(days)
+    released = set(days).intersection(lake.manifests.days()) - set(lake.raw_logs.days())
+    lines = lake.raw_logs.read(days).union(lake.archive.read(sorted(released)))
     counts = daily_counts(
         days,
         logged=lines,
@@ -34,3 +38,18 @@ def line_accounts(lake: Lake, days: Sequence[date]) -> DataFrame:
     published = (F.col("exported") == kept) & (F.col("loaded") == kept)
     archived = (F.col("logged") > 0) & (F.col("archived") == F.col("logged"))
     return counts.withColumn("balanced", published & archived)
+
+
+def completeness(lake: Lake, days: Sequence[date]) -> DataFrame:
+    """Each date's stored rows, the input that it still waits for, and its unreleased log lines."""
+    rejects = lake.extraction_rejects.read(days)
+    logs = (log.read(days) for log in (lake.raw_logs, *lake.working_logs()))
+    return daily_counts(
+        days,
+        archived_lines=lake.archive.read(days),
+        exported_lines=lake.exports.read(days),
+        table_rows=lake.event_store.read(days),
+        missing_objects=rejects.where(F.col("reason") == MISSING_OBJECT),
+        missing_transactions=rejects.where(F.col("reason") == MISSING_TRANSACTION),
+        working_lines=reduce(DataFrame.union, logs),
+    )

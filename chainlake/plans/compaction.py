@@ -31,7 +31,7 @@ def _fingerprints(rows: DataFrame) -> DataFrame:
 class EventArchive:
     """Parquet under ``<path>/data/segment=<id>/event_date=<day>``, listed in a manifest.
 
-    Every write makes a new segment and then commits a new manifest. Until that commit readers see
+    Every write makes a new segment and then enters it in the manifest. Until that commit readers see
     the old files, so a stop at any point leaves each day whole. Replaced folders stay in place for
     readers that are still running; :meth:`retired_folders` lists them for a retention job.
     """
@@ -39,12 +39,12 @@ class EventArchive:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._data = f"{path}/data"
-        self._manifest = VersionedTable(spark, f"{path}/manifest", "folder string")
+        self._manifest = VersionedTable(spark, f"{path}/manifest", "folder string", ("folder",))
 
     def append(self, events: DataFrame) -> None:
         """Add raw events, each under the UTC day of its block time."""
         added = self._write_segment(events.withColumn("event_date", utc_date()))
-        self._commit(self._live_folders() + added)
+        self._manifest.upsert(self._listing(added))
 
     def read(self) -> DataFrame:
         """All stored events with their ``event_date``."""
@@ -72,7 +72,7 @@ class EventArchive:
                 return
             new = self._rewrite(old, packing, sum(bins.values()))
         verify_copy(_fingerprints(self._read(old)), _fingerprints(self._read(new)), "event_date")
-        self._commit(sorted(set(live) - set(old)) + new)
+        self._manifest.upsert(self._listing(new), removed=self._listing(old))
 
     def report(self, files_before: DataFrame) -> DataFrame:
         """Each day's content, and its file count now and in an earlier :meth:`data_files`."""
@@ -138,6 +138,6 @@ class EventArchive:
     def _live_folders(self) -> list[str]:
         return sorted(row.folder for row in self._manifest.read().collect())
 
-    def _commit(self, folders: Sequence[str]) -> None:
+    def _listing(self, folders: Sequence[str]) -> DataFrame:
         listing = pa.table({"folder": pa.array(folders, pa.string())})
-        self._manifest.replace(self._spark.createDataFrame(listing).hint("rebalance"))
+        return self._spark.createDataFrame(listing).coalesce(1)

@@ -17,7 +17,7 @@ from chainlake.functions.names import dataset_name
 from chainlake.operators.blocks import final_blocks
 from chainlake.plans.archive import archive_days
 from chainlake.plans.export import write_definitions, write_exports
-from chainlake.plans.extract import extract_days
+from chainlake.plans.extract import days_with_late_input, extract_days
 from chainlake.plans.lake import Lake
 from chainlake.plans.load import store_events
 from chainlake.plans.logs import parse_logs, write_quarantine
@@ -39,11 +39,13 @@ class DailyRun:
     """The stages that take ``days`` from blocks to published tables.
 
     A finished stage is recorded under ``run_id`` with the date and the *edition* of its input. A
-    stopped run therefore resumes at its first unfinished stage, and a date is done again once it
-    has more sealed blocks or a new raw log. A new ``run_id`` redoes the dates in any case.
+    stopped run therefore resumes at its first unfinished stage. A date is done again once it has
+    more sealed blocks, a late object or transaction, or a new raw log. A new ``run_id`` redoes the
+    dates in any case.
 
-    The typed tables become views in the catalog ``database``, or else of this session. Definitions
-    and dashboard entries name the warehouse's ``schema_name`` and ``database_no``.
+    The typed tables become views in the catalog ``database``, or else, with ``session_views``, of
+    this session. Definitions and dashboard entries name the warehouse's ``schema_name`` and
+    ``database_no``.
     """
 
     lake: Lake
@@ -52,19 +54,46 @@ class DailyRun:
     database: str | None = None
     schema_name: str = DEFAULT_SCHEMA
     database_no: int = DEFAULT_DATABASE_NO
+    session_views: bool = True
 
-    def extract(self, chain: Chain) -> None:
-        """Write each date's raw log and extraction rejects."""
+    def run(self, chain: Chain, release_log: bool = False) -> None:
+        """Extract the dates that need it, and publish them.
+
+        With ``release_log`` the archive is the only copy of the log that stays. The run extracts to
+        a working log of its own, and removes that once the archive is verified against the
+        extracted rows. A run that fails leaves it for inspection, and the next one extracts again.
+        """
         sealed = dict(final_blocks(chain.headers, self.days).groupBy("file_date").count().collect())
-        editions = {day: str(sealed.get(day, 0)) for day in self.days}
-        self._finish(editions, extract=lambda due: extract_days(self.lake, chain, map(str, due)))
 
-    def publish(self) -> None:
-        """Take each date's raw log, wherever it came from, through all later stages."""
+        def editions() -> dict[date, str]:
+            rejects = self.lake.extraction_rejects
+            return {day: f"{sealed.get(day, 0)}-{rejects.edition(day)}" for day in self.days}
+
+        due = self._due(editions(), "extract")
+        due += days_with_late_input(self.lake, chain, sorted(set(self.days) - set(due)))
+        if not due:
+            self.publish()
+            return
+        self._announce("extract", due)
+        if release_log:
+            lake, working_log = self.lake.with_working_log()
+            replace(self, lake=lake).publish(extract_days(lake, chain, map(str, due)))
+            self._record("extract", due, editions())
+            working_log.release()
+        else:
+            extracted = extract_days(self.lake, chain, map(str, due))
+            self._record("extract", due, editions())
+            self.publish(extracted)
+
+    def publish(self, extracted: DataFrame | None = None) -> None:
+        """Take each date's raw log, wherever it came from, through all later stages.
+
+        ``extracted`` is the manifest of the rows that were just written to some of the logs.
+        """
         lake = self.lake
         logged = set(lake.raw_logs.days())
         editions = {day: lake.raw_logs.edition(day) for day in self.days if day in logged}
-        for day in sorted(set(self.days) - logged):
+        for day in sorted(set(self.days) - logged - set(lake.archive.days())):
             _log.warning("%s has no raw log, so nothing is published for it", day)
         unparsed = self._due(editions, "quarantine", "export", "define", "load")
         if unparsed:
@@ -77,14 +106,19 @@ class DailyRun:
                     define=lambda due: write_definitions(lake, due, schemas, self.schema_name),
                     load=lambda due: store_events(replace(logs, days=due), schemas),
                 )
+
+        def refresh_views() -> None:
+            # Views can end with the session that made them, so they never count as finished.
+            if self.database or self.session_views:
+                publish_tables(lake, self.database, self.days)
+
         run_together(
             lake.spark,
-            # Views can end with the session that made them, so they never count as finished.
-            lambda: publish_tables(lake, self.database),
+            refresh_views,
             lambda: self._finish(
                 editions,
                 register=lambda due: register_days(lake, due, self.database_no, self.schema_name),
-                archive=lambda due: archive_days(lake, due),
+                archive=lambda due: archive_days(lake, due, expected=extracted),
             ),
         )
 
@@ -100,21 +134,31 @@ class DailyRun:
         def finish(name: str) -> None:
             due = self._due(editions, name)
             if due:
-                description = f"{name}: {', '.join(map(str, due))}"
-                _log.info(description)
-                self.lake.spark.sparkContext.setJobDescription(description)
+                self._announce(name, due)
                 stages[name](due)
-                units = (f"{day}_{editions[day]}" for day in due)
-                self.lake.progress.record(f"{self.run_id}/{name}", units)
+                self._record(name, due, editions)
 
         run_together(self.lake.spark, *(partial(finish, name) for name in stages))
 
+    def _announce(self, stage: str, days: Sequence[date]) -> None:
+        description = f"{stage}: {', '.join(map(str, days))}"
+        _log.info(description)
+        self.lake.spark.sparkContext.setJobDescription(description)
+
+    def _record(self, stage: str, days: Sequence[date], editions: Mapping[date, str]) -> None:
+        units = (f"{day}_{editions[day]}" for day in days)
+        self.lake.progress.record(f"{self.run_id}/{stage}", units)
+
 
-def run_days(lake: Lake, chain: Chain, dates: Iterable[str], run_id: str = FIRST_RUN) -> None:
+def run_days(
+    lake: Lake,
+    chain: Chain,
+    dates: Iterable[str],
+    run_id: str = FIRST_RUN,
+    release_log: bool = False,
+) -> None:
     """Take each date, given as ``YYYY-MM-DD``, through all stages of a :class:`DailyRun`."""
-    run = DailyRun(lake, parse_days(dates), run_id)
-    run.extract(chain)
-    run.publish()
+    DailyRun(lake, parse_days(dates), run_id).run(chain, release_log)
 
 
 def publication_report(lake: Lake, earlier_catalog: DataFrame) -> DataFrame:

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from chainlake.functions.dates import parse_days
 from chainlake.operators import extraction
 from chainlake.operators.blocks import after_midnight_second, final_blocks
+from chainlake.operators.joins import broadcast_if_small
+from chainlake.plans.archive import measured
 from chainlake.plans.lake import Lake
 from chainlake.session import overridden, run_together
 from chainlake.sources.logs import format_lines, parse_lines
 from chainlake.sources.objects import download_objects
 from chainlake.sources.tables import EVENT_COLUMNS, Chain
+from chainlake.storage.daily import distinct_days
 from chainlake.storage.scratch import ScratchFolder
 
 # Here a row is a whole block, and the usual batch of 4,096 rows could run to gigabytes.
@@ -39,12 +42,12 @@ def fetched(blocks: DataFrame, chain: Chain) -> Iterator[tuple[DataFrame, DataFr
         yield records, scratch.hold(extraction.named_transactions(records, chain.transactions))
 
 
-def extract_days(lake: Lake, chain: Chain, dates: Iterable[str], legacy: bool = False) -> None:
+def extract_days(lake: Lake, chain: Chain, dates: Iterable[str], legacy: bool = False) -> DataFrame:
     """Replace the raw log and the rejects of each date, given as ``YYYY-MM-DD``.
 
     Only blocks up to the sealed head are taken. Objects are decoded once for both outputs.
     ``legacy`` reproduces older logs, which lack the blocks of the midnight second and everything
-    in a block after its first unknown transaction.
+    in a block after its first unknown transaction. Returns the manifest of the extracted rows.
     """
     days = parse_days(dates)
     blocks = final_blocks(chain.headers, days)
@@ -53,11 +56,31 @@ def extract_days(lake: Lake, chain: Chain, dates: Iterable[str], legacy: bool =
     with fetched(blocks, chain) as (records, transactions):
         events = extraction.extracted_events(records, transactions, legacy)
         rejects = extraction.rejects(records, transactions)
-        run_together(
+        *_, extracted = run_together(
             lake.spark,
             lambda: write_logs(lake, events, days),
             lambda: lake.extraction_rejects.replace(rejects, days),
+            lambda: measured(format_lines(events)),
         )
+    return extracted
+
+
+def days_with_late_input(lake: Lake, chain: Chain, days: Sequence[date]) -> list[date]:
+    """Those extracted dates for which a rejected object or transaction has turned up or changed.
+
+    Only the rejects are looked up again, so this costs far less than extracting the dates.
+    """
+    if not set(days) & set(lake.extraction_rejects.days()):
+        return []
+    rejects = lake.extraction_rejects.read(days)
+    failed = rejects.where("tx_id IS NULL").select("block_id", "reason")
+    blocks = final_blocks(chain.headers, days).join(failed, "block_id", "left_semi")
+    unknown = broadcast_if_small(rejects.where("tx_id IS NOT NULL"), extraction.MAX_BROADCAST_HEADERS)
+    arrived = chain.transactions.join(unknown, "tx_id").select("file_date")
+    with ScratchFolder(lake.spark) as scratch, overridden(lake.spark, _LARGE_ROWS):
+        records = extraction.fetch_records(blocks, objects_for(blocks, chain, scratch))
+        changed = records.join(failed, "block_id").where("error IS DISTINCT FROM reason")
+        return distinct_days(arrived.union(changed.select("file_date")))
 
 
 def write_logs(lake: Lake, events: DataFrame, days: Sequence[date]) -> None:

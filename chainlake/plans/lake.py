@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from copy import copy
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from chainlake.sources.tables import SCHEMAS
+from chainlake.storage import files
 from chainlake.storage.batches import BatchLog
 from chainlake.storage.daily import DailyTable
 from chainlake.storage.progress import Progress
@@ -29,6 +33,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.progress = Progress(spark, f"{self.root}/progress")
+        self._working_root = f"{self.root}/working_logs"
 
         # Extraction
         self.raw_logs = self._daily("raw_logs", _LINES, file_format="text", rebalance=False)
@@ -136,6 +141,17 @@ class Lake:
         """An empty lake in the session's shared scratch space."""
         return cls(spark, ScratchFolder(spark).path)
 
+    def with_working_log(self) -> tuple[Lake, ScratchFolder]:
+        """This lake with its raw logs in a new folder, which the caller releases when it is done."""
+        folder, lake = ScratchFolder(self.spark, self._working_root), copy(self)
+        lake.raw_logs = replace(self.raw_logs, path=folder.path)
+        return lake, folder
+
+    def working_logs(self) -> list[DailyTable]:
+        """The working logs that were not released, because their run failed or is still going."""
+        names = files.child_names(self.spark, self._working_root)
+        return [replace(self.raw_logs, path=f"{self._working_root}/{name}") for name in names]
+
     def _daily(self, name: str, schema: str, **layout: str | bool) -> DailyTable:
         return DailyTable(self.spark, f"{self.root}/{name}", schema, **layout)
 

@@ -46,9 +46,13 @@ def update_registry(lake: Lake, observed: DataFrame, day: date | None = None) ->
     """Merge ``observed`` fields into the registry and log the migrations under ``day``.
 
     Returns every field with its outcome. The log entry is numbered like the version it leads to,
-    so an update that stops half-way is logged once when it is repeated.
+    so an update that stops half-way is logged once when it is repeated. Without a change, no
+    version is added.
     """
-    merged = materialize(schemas.merge_registry(lake.registry.read(), observed))
+    stored = lake.registry.read()
+    merged = materialize(schemas.merge_registry(stored, observed))
+    if merged.join(stored, [*schemas.FIELD_KEY, "tag"], "left_anti").isEmpty():
+        return merged
     changes = schemas.migrations(merged).withColumn("file_date", F.lit(day).cast("date"))
     lake.migrations.append(changes, lake.registry.version() + 1)
     commit_registry(lake, merged)

@@ -1,14 +1,23 @@
-"""Make a lake's typed tables queryable by SQL, each as a view under its lower-cased name."""
+"""Make a lake's typed tables queryable by SQL, each as a view under its lower-cased name.
+
+All views read one partitioned catalog table over the event store. A daily run registers only its
+own dates' folders there, and writes only the views that are absent or whose columns have changed.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import logging
 import re
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chainlake.functions.names import dataset_name
 from chainlake.functions.text import quote_name, sql_literal
 from chainlake.operators.typed import EventTable, event_tables, select_list
 from chainlake.plans.lake import Lake
@@ -20,66 +29,104 @@ _log = logging.getLogger(__name__)
 # Names come from the chain, so `${...}` inside one must not be expanded.
 _LITERAL_NAMES = {"spark.sql.variable.substitute": "false"}
 
+# A one-row view that says from which store and registry version the others were last made.
+_STAMP = "chainlake_published_views"
 
-def _store_name(lake: Lake) -> str:
-    return f"event_store_{hashlib.sha256(lake.root.encode()).hexdigest()[:12]}"
+# The catalog gets this many partitions in one statement, and this many views are held at a time.
+_AT_ONCE = 1_000
 
 
-def _temporary_store(lake: Lake) -> str:
-    lake.event_store.read().createOrReplaceTempView(_store_name(lake))
-    return _store_name(lake)
+def _name_in(database: str | None, name: str) -> str:
+    return ".".join(map(quote_name, [database, name] if database else [name]))
 
 
-def _catalog_store(lake: Lake, database: str) -> str:
-    spark, store = lake.spark, lake.event_store
-    table = f"{quote_name(database)}.{_store_name(lake)}"
-    files.make_folder(spark, store.path)
+def _create_view(name: str, database: str | None, query: str) -> str:
+    if database and not re.fullmatch(r"\w{1,128}", name, re.ASCII):
+        _log.warning("%r is not a valid catalog name; its view is temporary", name)
+        database = None
+    kind = "VIEW" if database else "TEMPORARY VIEW"
+    return f"CREATE OR REPLACE {kind} {_name_in(database, name)} AS {query}"
 
-    def location(path: str) -> str:
-        return f"LOCATION {sql_literal(files.qualified(spark, path))}"
 
-    database_folder = f"{lake.root}/database"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} {location(database_folder)}")
+def _create_store(lake: Lake, database: str | None) -> str:
+    spark, store = lake.spark, lake.event_store
+    path = files.qualified(spark, store.path)
+    table = _name_in(database, f"event_store_{hashlib.sha256(path.encode()).hexdigest()[:12]}")
+    files.make_folder(spark, path)
+    if database:
+        folder = sql_literal(files.qualified(spark, f"{lake.root}/database"))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {folder}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({store.schema}) USING parquet "
-        f"PARTITIONED BY ({store.day_column}, {store.split_by}) {location(store.path)}"
+        f"PARTITIONED BY ({store.day_column}, {store.split_by}) LOCATION {sql_literal(path)}"
     )
-    spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
     return table
 
 
-def _create_view(table: EventTable, store: str, database: str | None) -> str:
-    name = table.dataset_name
-    view = f"TEMPORARY VIEW {quote_name(name)}"
-    if database and re.fullmatch(r"\w+", name, re.ASCII):
-        view = f"VIEW {quote_name(database)}.{quote_name(name)}"
-    elif database:
-        _log.warning("%r is not a valid catalog name; its view is temporary", name)
-    return (
-        f"CREATE OR REPLACE {view} AS SELECT {', '.join(select_list(table.columns))} "
-        f"FROM {store} WHERE event_type = {sql_literal(table.event_type)}"
-    )
+def _register_folders(lake: Lake, table: str, day: date) -> None:
+    """Make the catalog's partitions of one date those that the event store has."""
+    spark, store = lake.spark, lake.event_store
+    on_day = f"{store.day_column} = '{day}'"
+    listed = spark.sql(f"SHOW PARTITIONS {table} PARTITION ({on_day})").collect()
+    known, stored = {name.rpartition("=")[2] for (name,) in listed}, set(store.folder_keys(day))
+    for action, separator, keys in (("ADD", " ", stored - known), ("DROP", ", ", known - stored)):
+        for some in batched(sorted(keys), _AT_ONCE):
+            specs = (f"PARTITION ({on_day}, {store.split_by} = {sql_literal(key)})" for key in some)
+            spark.sql(f"ALTER TABLE {table} {action} {separator.join(specs)}")
 
 
-def publish_tables(lake: Lake, database: str | None = None) -> list[str]:
-    """Create or refresh a view per event type under its newest schema, and return their names.
+def _published_version(spark: SparkSession, store: str, database: str | None) -> int | None:
+    stamp = _name_in(database, _STAMP)
+    if not spark.catalog.tableExists(stamp):
+        return None
+    published_store, version = spark.table(stamp).first()
+    return version if published_store == store else None
+
+
+def _outdated_columns(lake: Lake, database: str | None, published: int) -> DataFrame:
+    """The registry's rows of the tables that have no view, or were migrated since it was made."""
+    scope = f"IN {quote_name(database)}" if database else ""
+    views = lake.spark.sql(f"SHOW VIEWS {scope}").where(F.col("isTemporary") | bool(database))
+    migrated = lake.migrations.read(since=published + 1).select("event_type")
+    has_view = dataset_name().isin(views.select("viewName"))
+    return lake.registry.read().where(~has_view | F.col("event_type").isin(migrated))
+
+
+def publish_tables(
+    lake: Lake, database: str | None = None, days: Sequence[date] | None = None
+) -> list[str]:
+    """Bring the view of every event type up to date, and return the names of those written.
 
     With a ``database`` the views are stored in the session's catalog, for every reader that shares
     it. Otherwise, or if the catalog would refuse a name, they last as long as the session. A view
-    reads only its own event type's folders.
+    reads only its own event type's folders. If ``days`` says which dates were loaded since the
+    last call, no other date is listed, unless the lake is new to the catalog.
     """
-    store = _catalog_store(lake, database) if database else _temporary_store(lake)
-    statements = {
-        table.dataset_name: _create_view(table, store, database)
-        for table in event_tables(lake.registry.read())
-    }
-    with overridden(lake.spark, _LITERAL_NAMES):
-        run_together(lake.spark, *(partial(lake.spark.sql, sql) for sql in statements.values()))
-    return sorted(statements)
-
-
-def open_table(spark: SparkSession, dataset_name: str, database: str | None = None) -> DataFrame:
+    spark = lake.spark
+    with overridden(spark, _LITERAL_NAMES):
+        store, version = _create_store(lake, database), lake.registry.version()
+        published = _published_version(spark, store, database)
+        if days is None or published is None:
+            days = lake.event_store.days()
+        run_together(spark, *(partial(_register_folders, lake, store, day) for day in days))
+        spark.catalog.refreshTable(store)
+
+        def write_view(table: EventTable) -> str:
+            rows = f"FROM {store} WHERE event_type = {sql_literal(table.folder_key)}"
+            query = f"SELECT {', '.join(select_list(table.columns))} {rows}"
+            spark.sql(_create_view(table.dataset_name, database, query))
+            return table.dataset_name
+
+        is_new = published is None
+        due = lake.registry.read() if is_new else _outdated_columns(lake, database, published)
+        written = []
+        for tables in batched(event_tables(due), _AT_ONCE):
+            written += run_together(spark, *(partial(write_view, table) for table in tables))
+        spark.sql(_create_view(_STAMP, database, f"VALUES ({sql_literal(store)}, {version})"))
+    return sorted(written)
+
+
+def open_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """A published table by its plain name, whatever characters that has."""
-    parts = [database, dataset_name] if database else [dataset_name]
     with overridden(spark, _LITERAL_NAMES):
-        return spark.table(".".join(map(quote_name, parts)))
+        return spark.table(_name_in(database, name))

@@ -95,12 +95,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
         yield
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions side by side, so that small jobs do not leave the cluster idle.
 
     All of them run to their end, in the caller's job group. The first failure is raised then.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]

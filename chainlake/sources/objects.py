@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from functools import partial
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.functions.text import hex_identifier
+from chainlake.functions.text import hex_identifier, replace_each
 from chainlake.sources import cbor, downloads
 from chainlake.sources.tables import SCHEMAS
+from chainlake.storage.frames import input_files
 
 OBJECT_SUFFIX = ".cbor"
 UNREADABLE = "unreadable_object"
@@ -39,7 +38,7 @@ def read_bucket(spark: SparkSession, path: str) -> DataFrame:
     """A whole folder of objects, strays included, in the shape of the ``block_objects`` table.
 
     Spark lists empty files but gives no row for them, which would pass them off as absent. They
-    are added from the listing, without an upload time.
+    are added from Spark's own listing, without an upload time.
     """
     files = spark.read.format("binaryFile").load(path)
     filled = files.select(
@@ -47,8 +46,8 @@ def read_bucket(spark: SparkSession, path: str) -> DataFrame:
         "content",
         F.col("modificationTime").alias("uploaded_at"),
     )
-    names = pa.array((unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()), pa.string())
-    listed = spark.createDataFrame(pa.table({"object_name": names}))
+    escaped_name = replace_each(F.substring_index("uri", "/", -1), "+", "%2B")
+    listed = input_files(files).select(F.url_decode(escaped_name).alias("object_name"))
     empty = listed.join(filled, "object_name", "left_anti").withColumn("content", F.lit(b""))
     return filled.unionByName(empty, allowMissingColumns=True)
 

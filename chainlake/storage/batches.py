@@ -35,6 +35,11 @@ class BatchLog:
         writer.parquet(f"{self.path}/{_PREFIX}{batch}")
         files.write_marker(self.spark, f"{self.path}/_complete/{batch}")
 
+    def has(self, batch: int) -> bool:
+        """Whether a batch is complete."""
+        system, marker = files.locate(self.spark, f"{self.path}/_complete/{batch}")
+        return system.exists(marker)
+
     def batches(self) -> list[int]:
         """The numbers of the complete batches, rising."""
         return sorted(map(int, files.child_names(self.spark, f"{self.path}/_complete")))

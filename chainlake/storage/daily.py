@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chainlake.functions.names import HASHED_KEY_MARK, folder_key
+from chainlake.operators.joins import join_summary
 from chainlake.session import overridden
 from chainlake.storage import files
 from chainlake.storage.frames import conform, list_files, read_folders
@@ -17,6 +21,11 @@ from chainlake.storage.frames import conform, list_files, read_folders
 # Creating a file takes time however small it is, so few bytes are no reason to use few tasks.
 _KEEP_ALL_CORES_WRITING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
+# Folders beside the dates, which Spark's readers skip because of their underscore.
+_WRITING, _COMPLETE, _REPLACED, _NAMES = "_writing-", "_complete-", "_replaced", "_names"
+
+_BYTE_ORDER_MARK = "﻿"
+
 
 def distinct_days(rows: DataFrame, column: str = "file_date") -> list[date]:
     """The dates in a column, rising. The calendar bounds their number."""
@@ -25,10 +34,11 @@ def distinct_days(rows: DataFrame, column: str = "file_date") -> list[date]:
 
 @dataclass(frozen=True)
 class DailyTable:
-    """Parquet or text under ``<path>/<day_column>=<date>[/<split_by>=<value>]``.
+    """Parquet or text under ``<path>/<day_column>=<date>[/<split_by>=<key>]``.
 
-    ``schema`` includes the folder columns. A text table has one further column, the line. Only a
-    line feed ends a line, so a carriage return in the data survives.
+    ``schema`` includes the folder columns. A text table has one further column, the ``line``. Only
+    a line feed ends a line, so a carriage return in the data survives. A folder's key is the value
+    itself, or a hash where no folder could be named so; a side table gives those their names back.
 
     With ``rebalance`` the rows are shuffled by folder before they are written: Spark merges small
     folders into one task and splits a hot one over many. Turn it off for rows that already
@@ -45,59 +55,129 @@ class DailyTable:
 
     def days(self) -> list[date]:
         """The dates that have a folder, rising."""
-        return [date.fromisoformat(name.partition("=")[2]) for name in self._stored_folders()]
+        names = (name for names in self._locations().values() for name in names)
+        return sorted(date.fromisoformat(name.partition("=")[2]) for name in names)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of ``days``, or of all dates. Other dates' folders are not even listed."""
-        names = self._stored_folders(days)
-        return read_folders(self.spark, self.path, names, self.schema, self.file_format)
+        return self._open(days, partial(read_folders, file_format=self.file_format), self.schema)
 
     def data_files(self, days: Sequence[date] | None = None) -> DataFrame:
         """The ``path``, ``length`` and folder columns of each file. None is opened."""
         columns = f"{self.day_column} date" + (f", {self.split_by} string" if self.split_by else "")
-        return list_files(self.spark, self.path, self._stored_folders(days), columns)
+        return self._open(days, list_files, columns)
+
+    def folder_keys(self, day: date) -> list[str]:
+        """The keys of a split table's folders on one date."""
+        return [name.partition("=")[2] for name in self._children(day) if "=" in name]
 
     def edition(self, day: date) -> str:
         """A token that changes whenever the date of an unsplit table is written again."""
-        names = files.child_names(self.spark, f"{self.path}/{self._folder(day)}")
-        return hashlib.sha256("/".join(names).encode()).hexdigest()[:16]
+        return hashlib.sha256("/".join(self._children(day)).encode()).hexdigest()[:16]
 
     def replace(self, rows: DataFrame, days: Sequence[date] | None = None) -> None:
         """Make ``rows`` the whole content of ``days`` (by default, of the dates they have).
 
-        Other dates are not touched. All dates are written in one pass, and Spark swaps the new
-        folders in only when that has succeeded. A date that still has old files after that, in
-        folders for which there are no longer any rows, is then overwritten as a whole.
+        Other dates are not touched. The rows are written once, to a folder that readers ignore
+        until one rename marks it complete. Its dates are then moved into place. Wherever a job
+        stops, each date reads as all old or all new, and the next write finishes the move.
         """
-        rows, day_column = conform(rows, self.schema), F.col(self.day_column)
+        self._move_in_complete()
+        rows = conform(rows, self.schema)
         if days is not None:
-            rows = rows.where(day_column.isin(list(days)))
-        else:
-            days = distinct_days(rows, self.day_column) if self._stored_folders() else []
-        old_files = self._file_paths(days)
-        self._write(rows, self.path, [self.day_column], "dynamic")
-        stale = old_files & self._file_paths(days) if old_files else set()
-        for day in days:
-            if any(f"/{self._folder(day)}/" in path for path in stale):
-                own_rows = rows.where(day_column == day).drop(self.day_column)
-                self._write(own_rows, f"{self.path}/{self._folder(day)}", [], "static")
-
-    def _write(self, rows: DataFrame, path: str, folders: list[str], mode: str) -> None:
-        folders = [*folders, self.split_by] if self.split_by else folders
+            rows = rows.where(F.col(self.day_column).isin(list(days)))
+        write_id = uuid.uuid4().hex
+        staging = f"{self.path}/{_WRITING}{write_id}"
+        self._write(rows, staging)
+        if self.split_by and files.any_match(self.spark, staging, f"*/*={HASHED_KEY_MARK}*"):
+            hashed = rows.select(self.split_by).where(folder_key(self.split_by) != rows[self.split_by])
+            hashed.distinct().write.parquet(f"{self.path}/{_NAMES}/{write_id}")
+        for emptied in self._locations(days or [])[self.path]:
+            files.make_folder(self.spark, f"{staging}/{emptied}")
+        files.move(self.spark, staging, f"{self.path}/{_COMPLETE}{write_id}")
+        self._move_in_complete()
+
+    def replaced_folders(self) -> list[str]:
+        """Where the earlier content of rewritten dates is kept, for a retention job."""
+        kept = f"{self.path}/{_REPLACED}"
+        return [f"{kept}/{name}" for name in files.child_names(self.spark, kept)]
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        folders = [self.day_column]
+        if self.split_by:
+            folders.append(self.split_by)
+            rows = rows.withColumn(self.split_by, folder_key(self.split_by))
         if self.rebalance:
-            rows = rows.hint("rebalance", *folders)
-        writer = rows.write.format(self.file_format).mode("overwrite").partitionBy(*folders)
-        with overridden(self.spark, _KEEP_ALL_CORES_WRITING):
-            writer.options(partitionOverwriteMode=mode, lineSep="\n").save(path)
-
-    def _file_paths(self, days: Sequence[date]) -> set[str]:
-        return set(self.read(days).inputFiles()) if self._stored_folders(days) else set()
+            self._save(rows.hint("rebalance", *folders), path, *folders)
+        elif self.file_format == "text" and not self.split_by:
+            self._save_verbatim(rows, path)
+        else:
+            self._save(rows, path, *folders)
 
-    def _folder(self, day: date) -> str:
-        return f"{self.day_column}={day.isoformat()}"
+    def _save(self, rows: DataFrame, path: str, *folders: str) -> None:
+        writer = rows.write.format(self.file_format).mode("append").partitionBy(*folders)
+        if self.file_format == "text":
+            writer = writer.options(lineSep="\n", maxRecordsPerFile=0)
+        with overridden(self.spark, _KEEP_ALL_CORES_WRITING):
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(path)
 
-    def _stored_folders(self, days: Sequence[date] | None = None) -> list[str]:
-        names = files.child_names(self.spark, self.path)
+    def _save_verbatim(self, lines: DataFrame, path: str) -> None:
+        """Text readers drop a byte-order mark at the start of a file. So the rare lines that begin
+        with one go into files of their own, in which the first line has a second mark to lose.
+        """
+        day, line, marked = F.col(self.day_column), F.col("line"), Observation()
+        is_marked = F.coalesce(line.startswith(_BYTE_ORDER_MARK), F.lit(False))
+        watched = lines.observe(marked, F.collect_set(F.when(is_marked, day.cast("string"))))
+        self._save(watched.where(~is_marked), path, self.day_column)
+        (marked_days,) = marked.get.values()
+        starts_file = F.monotonically_increasing_id() % 2**33 == 0
+        for marked_day in map(date.fromisoformat, marked_days):
+            guarded = F.concat(F.when(starts_file, _BYTE_ORDER_MARK).otherwise(""), line)
+            own = lines.where(is_marked & (day == marked_day)).select(guarded)
+            self._save(own, f"{path}/{self._folder(marked_day)}")
+
+    def _move_in_complete(self) -> None:
+        """Put the dates of complete writes in place. What they replace is kept, not deleted."""
+        present = files.child_names(self.spark, self.path)
+        for write in (name for name in present if name.startswith(_COMPLETE)):
+            kept = f"{self.path}/{_REPLACED}/{write.removeprefix(_COMPLETE)}"
+            for name in self._dated(files.child_names(self.spark, f"{self.path}/{write}")):
+                if name in present:
+                    files.move(self.spark, f"{self.path}/{name}", f"{kept}/{name}")
+                files.move(self.spark, f"{self.path}/{write}/{name}", f"{self.path}/{name}")
+            files.move(self.spark, f"{self.path}/{write}", f"{kept}/_done")
+
+    def _open(
+        self, days: Sequence[date] | None, reader: Callable[..., DataFrame], schema: str
+    ) -> DataFrame:
+        parts = (reader(self.spark, *place, schema) for place in self._locations(days).items())
+        rows = reduce(DataFrame.union, parts)
+        root = f"{self.path}/{_NAMES}"
+        side_tables = files.child_names(self.spark, root) if self.split_by else []
+        if not side_tables:
+            return rows
+        names = read_folders(self.spark, root, side_tables, f"{self.split_by} string").distinct()
+        keyed = names.select(folder_key(self.split_by), self.split_by).toDF(self.split_by, "_name")
+        named = join_summary(rows, keyed, [self.split_by], "left")
+        return named.withColumn(self.split_by, F.coalesce("_name", self.split_by)).select(rows.columns)
+
+    def _locations(self, days: Sequence[date] | None = None) -> dict[str, list[str]]:
+        """The dates' folders by their parent: the table, or a write that is not moved in yet."""
+        present = files.child_names(self.spark, self.path)
+        writes = (f"{self.path}/{name}" for name in present if name.startswith(_COMPLETE))
+        newer = {write: self._dated(files.child_names(self.spark, write), days) for write in writes}
+        return {self.path: sorted(set(self._dated(present, days)).difference(*newer.values())), **newer}
+
+    def _children(self, day: date) -> list[str]:
+        for parent, names in self._locations([day]).items():
+            if names:
+                return files.child_names(self.spark, f"{parent}/{names[0]}")
+        return []
+
+    def _dated(self, names: Sequence[str], days: Sequence[date] | None = None) -> list[str]:
         if days is not None:
             return sorted(set(names) & {self._folder(day) for day in days})
         return [name for name in names if name.startswith(f"{self.day_column}=")]
+
+    def _folder(self, day: date) -> str:
+        return f"{self.day_column}={day.isoformat()}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,26 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything within a folder matches a glob pattern."""
+    system, location = locate(spark, re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    return len(system.globStatus(location) or ()) > 0
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that does not exist yet."""
+    (system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = locate(spark, path)

@@ -46,3 +46,16 @@ def list_files(
     listing = "path string, modificationTime timestamp, length bigint, content binary"
     found = read_folders(spark, root, names, f"{listing}, {folder_columns}", "binaryFile")
     return found.drop("modificationTime", "content")
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that a frame reads, empty ones too. No name passes through Python."""
+    spark = rows.sparkSession
+    uris = getattr(spark._jvm, "java.util.Arrays").asList(rows._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
+def input_file_count(rows: DataFrame) -> int:
+    """The number of files that a frame reads."""
+    return len(rows._jdf.inputFiles())

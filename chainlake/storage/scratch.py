@@ -14,7 +14,8 @@ from dataclasses import dataclass, field
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chainlake.session import runs_on_one_machine
 from chainlake.storage import files
@@ -48,20 +49,29 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 @dataclass
 class ScratchFolder:
-    """A new folder. It chooses its own unique path, so it can only remove its own files."""
+    """A new folder. It chooses its own unique name, so it can only remove its own files.
+
+    It lies in the application's scratch space, or under ``parent`` if it should outlast a failure.
+    """
 
     spark: SparkSession
+    parent: str | None = None
     path: str = field(init=False)
 
     def __post_init__(self) -> None:
-        self.path = f"{_application_folder(self.spark)}/{uuid.uuid4().hex}"
+        self.path = f"{self.parent or _application_folder(self.spark)}/{uuid.uuid4().hex}"
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` to a table in this folder and read them back."""
         table = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(table)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(table)
         return self.spark.read.schema(rows.schema).parquet(table)
 
+    def hold_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`hold`, and also give the number of rows, which the write counts for free."""
+        written = Observation()
+        return self.hold(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
     def release(self) -> None:
         """Remove the folder. Frames that read from it stop working."""
         _delete_own(self.spark, self.path)

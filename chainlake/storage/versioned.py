@@ -14,6 +14,7 @@ from chainlake.storage.frames import conform, read_folders
 
 _WHOLE = "whole"
 _CHANGES = "changes"
+_MERGED = "merged"
 # Markers are kept in pages, so that a stream that has run for years still lists only a few.
 _VERSIONS_PER_PAGE = 500
 
@@ -24,7 +25,8 @@ class VersionedTable:
 
     A folder counts only after a marker of the same name appears in ``_commits``; until then
     readers see the previous version. Upserts write just the changed rows, identified by the
-    non-null ``key`` columns, and are folded into a whole copy every ``max_changes`` versions.
+    non-null ``key`` columns. Every ``max_changes`` versions the changes are merged into one folder,
+    and only once they have ``fold_share`` of the table's bytes is the whole table written again.
     One writer at a time is assumed; a write that another one overtakes fails.
     """
 
@@ -33,6 +35,7 @@ class VersionedTable:
     schema: str
     key: tuple[str, ...] = ()
     max_changes: int = 20
+    fold_share: float = 0.25
 
     def version(self) -> int:
         """The number of the newest version, or -1 if nothing was ever committed."""
@@ -44,13 +47,7 @@ class VersionedTable:
         rows = read_folders(self.spark, self.path, whole, self.schema)
         if not changes:
             return rows
-        schema = f"{self.schema}, _version bigint, _removed boolean"
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"), "_removed")
-        latest = (
-            read_folders(self.spark, self.path, changes, schema)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-        )
+        latest = self._latest_changes(changes)
         untouched = rows.join(latest, list(self.key), "left_anti")
         return latest.where("NOT _removed").select(*rows.columns).unionByName(untouched)
 
@@ -69,16 +66,36 @@ class VersionedTable:
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self._commit(changes.withColumn("_version", F.lit(version).cast("long")), version, _CHANGES)
         if len(self._current_folders()[1]) >= self.max_changes:
-            self._commit(self.read(), version, _WHOLE)
+            self._fold(version)
 
     def superseded_folders(self) -> list[str]:
         """Committed folders that the newest version does not need, for a retention job."""
         whole, changes = self._current_folders()
         return [f"{self.path}/{name}" for name in self._commits() if name not in whole + changes]
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        # Names sort by version and, within a version, put a whole copy after the changes it folds.
-        name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
+    def _latest_changes(self, changes: list[str]) -> DataFrame:
+        schema = f"{self.schema}, _version bigint, _removed boolean"
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"), "_removed")
+        return (
+            read_folders(self.spark, self.path, changes, schema)
+            .withColumn("_age", F.row_number().over(newest_first))
+            .where("_age = 1")
+            .drop("_age")
+        )
+
+    def _fold(self, version: int) -> None:
+        def size(names: list[str]) -> int:
+            return sum(files.total_bytes(self.spark, f"{self.path}/{name}") for name in names)
+
+        whole, changes = self._current_folders()
+        if size(changes) >= self.fold_share * size(whole):
+            self._commit(self.read(), version, _WHOLE)
+        else:
+            self._commit(self._latest_changes(changes), version, _MERGED, *whole)
+
+    def _commit(self, rows: DataFrame, version: int, kind: str, *base: str) -> None:
+        # Names sort by version and, within a version, put a fold after the changes that it holds.
+        name = "-".join([f"{version:012d}", kind, uuid.uuid4().hex, *base])
         newest = next(self._commits(), None)
         rows.write.parquet(f"{self.path}/{name}")
         if next(self._commits(), None) != newest:
@@ -95,7 +112,10 @@ class VersionedTable:
         """The newest whole copy, if there is one, and the changes made after it."""
         changes: list[str] = []
         for name in self._commits():
-            if name.split("-")[1] == _WHOLE:
+            _, kind, _, *base = name.split("-", 3)
+            if kind == _WHOLE:
                 return [name], changes
             changes.append(name)
+            if kind == _MERGED:
+                return base, changes
         return [], changes

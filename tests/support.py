@@ -26,6 +26,8 @@ MANY_TASKS = {
 
 def data_dir(scale: str) -> str:
     """The folder of the test tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

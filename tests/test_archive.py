@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from chainlake.plans import archive, backfill, compaction, owners, repair
+from chainlake.plans import archive, backfill, compaction, owners, repair, restore
 from chainlake.queries import jobs
 from chainlake.sources.tables import read_table
 from chainlake.storage.daily import DailyTable
 from chainlake.storage.progress import Progress
 from tests.builders import DAY_1, DAY_2, DAY_3, NOON, event, frame, payload, texts
-from tests.support import rows, stopped_at
+from tests.support import data_files, rows, stopped_at
 
 
 def test_the_manifest_matches_a_plain_count(spark, awkward_dir):
@@ -26,6 +26,31 @@ def test_the_manifest_matches_a_plain_count(spark, awkward_dir):
     ]
 
 
+def test_a_byte_order_mark_survives_at_the_start_of_a_file(spark, lake):
+    lines = [(DAY_1, "\ufeffa"), (DAY_1, "\ufeff\ufeff"), (DAY_1, "b"), (DAY_2, "\ufeff")]
+    archive.archive_lines(lake, frame(spark, lines, "log_lines").coalesce(1))
+    assert rows(lake.archive.read()) == sorted(lines)
+    assert rows(lake.manifests.read([DAY_2])) == [(DAY_2, 1, 4, zlib.crc32(b"\xef\xbb\xbf"))]
+
+
+def test_only_the_dates_that_differ_from_the_archive_are_rebuilt(spark, lake):
+    raw, flat = lake.raw_events, lake.flat_events
+    bodies = [texts(a=None, b="1"), texts(a=None, b="1"), payload()]
+    events = [event("T", body, file_date=day) for day in (DAY_1, DAY_2, DAY_3) for body in bodies]
+    raw.replace(frame(spark, events, "raw_events"))
+    restore.publish_flat(raw, flat)
+    sound, untouched = rows(flat.read()), data_files(f"{flat.path}/file_date={DAY_1}")
+    scrambled = flat.read([DAY_2]).withColumn("field_values", F.reverse("field_values"))
+    flat.replace(scrambled.union(flat.read([DAY_3]).distinct()))
+    assert rows(restore.restore_published(raw, flat)) == [
+        (DAY_1, 0, 0, False, 2),
+        (DAY_2, 2, 2, True, 2),
+        (DAY_3, 1, 0, True, 2),
+    ]
+    assert rows(flat.read()) == sound and all(path.exists() for path in untouched)
+    assert restore.restore_published(raw, flat).where("is_restored").isEmpty()
+
+
 def test_the_staged_log_is_released_only_after_the_archive_is_verified(spark, lake):
     class LosesRepeats(DailyTable):
         def replace(self, lines, days=None):

@@ -2,13 +2,16 @@
 
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainlake.plans import daily
-from chainlake.plans.audit import line_accounts
+from chainlake.plans.archive import VerificationError
+from chainlake.plans.audit import completeness, line_accounts
 from chainlake.plans.rejects import all_rejects
 from chainlake.queries import jobs
 from chainlake.sources.tables import read_table
+from chainlake.storage.daily import DailyTable
 from tests.builders import DAY_1, DAY_2
 from tests.support import data_files, rows, stopped_at
 
@@ -73,3 +76,27 @@ def test_a_date_is_done_again_once_more_of_its_blocks_are_sealed(spark, lake, ch
     daily.run_days(lake, chain, DATES[:1])
     assert data_files(lake.root) == published
     assert spark.table("b_up").count() == 1
+
+
+def test_running_again_picks_up_late_input_and_releases_only_a_verified_log(spark, lake, chain):
+    class LosesRepeats(DailyTable):
+        def replace(self, lines, days=None):
+            super().replace(lines.distinct(), days)
+
+    def run(visible):
+        daily.run_days(lake, visible, DATES[:1], release_log=True)
+        return rows(completeness(lake, [DAY_1]))[0][1:]
+
+    all_objects = replace(chain, transactions=chain.transactions.where("proposer = 'alice'"))
+    early = replace(all_objects, objects=chain.objects.where("object_name != 'midnight.cbor'"))
+    assert run(early) == (1, 1, 1, 3, 3, 0)
+
+    sound_archive, lake.archive = lake.archive, LosesRepeats(**vars(lake.archive))
+    with pytest.raises(VerificationError):
+        run(all_objects)
+    assert [log.read().count() for log in lake.working_logs()] == [3]
+
+    lake.archive = sound_archive
+    assert run(chain) == (6, 4, 4, 2, 1, 3)
+    assert spark.table("b_up").count() == 1
+    assert rows(line_accounts(lake, [DAY_1]), "balanced") == [(True,)]

@@ -3,12 +3,19 @@
 The damaged lines are made up for these tests.
 """
 
+from datetime import timedelta
+from pathlib import Path
+from unittest.mock import patch
+
+import pytest
 from pyspark.sql import functions as F
 
 from chainlake.operators.typed import column_fill
 from chainlake.plans import export, load, logs, register, registry, views
+from chainlake.plans.daily import DailyRun
 from chainlake.sources.definitions import defined_columns
 from chainlake.sources.tables import read_table
+from chainlake.storage import files
 from tests.builders import DAY_1, DAY_2, event, frame, log_line, node, optional, payload, texts
 from tests.support import rows, stopped_at
 
@@ -113,11 +120,48 @@ def test_withdrawn_entries_leave_the_catalog_and_their_ids_are_not_reused(spark,
     assert register.dead_entries(lake).isEmpty()
 
 
-def test_an_event_type_too_long_for_a_folder_is_quarantined(lake):
-    fitting, too_long = ["a" * 230, "/" * 76], ["a" * 231, "/" * 77]
-    days = put_logs(lake, *(event(name, texts(a="1")) for name in fitting + too_long))
+def test_types_that_no_folder_can_be_named_after_keep_their_names_everywhere(spark, lake):
+    types = sorted(["a" * 235, "é/" * 334, "A.1.C._COPYING_", "__HIVE_DEFAULT_PARTITION__", "~x", "P"])
+    tables = sorted(name.replace(".", "_") for name in types)
+    days = put_logs(lake, *(event(name, texts(a=name)) for name in types))
     logs.flatten_days(lake, days)
     export.export_legacy_days(lake, days)
-    assert rows(lake.flat_events.read(), "event_type") == [(name,) for name in sorted(fitting)]
-    assert rows(lake.quarantine.read(), "reason") == [("long_event_type",)] * 2
-    assert lake.legacy_exports.read().count() == 2
+    DailyRun(lake, days).publish()
+
+    def column(table, name):
+        return [value for (value,) in rows(table.read(), name)]
+
+    for table in (lake.flat_events, lake.event_store, lake.migrations):
+        assert column(table, "event_type") == types
+    assert column(lake.exports, "table_name") == tables
+    assert column(lake.legacy_exports, "object_name") == [f"{name}_csv" for name in tables]
+    assert lake.quarantine.read().isEmpty()
+    for name in types:
+        assert rows(views.open_table(spark, name.replace(".", "_").lower()), "a") == [(name,)]
+
+
+@pytest.mark.parametrize("database", [None, "long_history"])
+def test_a_day_costs_no_listing_of_other_dates_and_no_unchanged_view(spark, lake, database):
+    history = [DAY_1 - timedelta(age) for age in range(1, 9)]
+    events = (event(name, texts(a="1"), file_date=day) for day in history for name in ("H.A", "H.B"))
+    load.load_days(lake, put_logs(lake, *events))
+    assert views.publish_tables(lake, database, history[:1]) == ["h_a", "h_b"]
+
+    def publish(*raw):
+        put_logs(lake, *raw)
+        load.load_days(lake, [DAY_1])
+        with patch.object(files, "child_names", wraps=files.child_names) as listing:
+            written = views.publish_tables(lake, database, [DAY_1])
+        dated = [call.args[1] for call in listing.call_args_list if "file_date=" in call.args[1]]
+        assert dated == [f"{lake.event_store.path}/file_date={DAY_1}"]
+        return written
+
+    # Spark refuses a data set with such a folder, so any listing of all dates would now fail.
+    stray = Path(lake.event_store.path, f"file_date={history[0]}", "other=1")
+    stray.mkdir()
+    (stray / "part-0").write_text("not Parquet")
+    assert publish(event("H.A", texts(a="1")), event("H.B", texts(b="1"))) == ["h_b"]
+    version = lake.registry.version()
+    assert publish(*[event("H.A", texts(a="1"))] * 2) == []
+    assert lake.registry.version() == version
+    assert [views.open_table(spark, name, database).count() for name in ("h_a", "h_b")] == [10, 8]

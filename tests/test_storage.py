@@ -2,18 +2,19 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chainlake.session import overridden
-from chainlake.storage import scratch
+from chainlake.storage import files, scratch
 from chainlake.storage.batches import BatchLog
 from chainlake.storage.daily import DailyTable
 from chainlake.storage.versioned import VersionedTable
 from tests.builders import DAY_1, DAY_2, DAY_3, frame
-from tests.support import data_files, rows
+from tests.support import data_files, rows, stopped_at
 
 LINES = "file_date date, name string, line string"
 PAIRS = "k string, v int"
@@ -49,6 +50,39 @@ def test_a_failed_rerun_leaves_the_date_as_it_was(spark, tmp_path):
     assert rows(table.read()) == [(DAY_1, "a", "old")]
 
 
+@pytest.mark.parametrize("moves", range(6))
+def test_a_stop_while_dates_are_switched_leaves_them_all_old_or_all_new(spark, tmp_path, moves):
+    table = DailyTable(spark, str(tmp_path), LINES, split_by="name")
+    old = [(day, name, "old") for day in (DAY_1, DAY_2) for name in "ab"]
+    new = [(DAY_1, "a", "new"), (DAY_2, "c", "new")]
+    table.replace(frame(spark, old, LINES))
+    with stopped_at(files, "move", after_calls=moves):
+        table.replace(frame(spark, new, LINES))
+    assert rows(table.read()) == (new if moves else old)
+    table.replace(frame(spark, [(DAY_3, "a", "next")], LINES))
+    assert rows(table.read()) == [*(new if moves else old), (DAY_3, "a", "next")]
+
+
+def test_a_rerun_in_which_a_folder_vanishes_writes_once(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), LINES, split_by="name")
+    table.replace(frame(spark, [(DAY_1, name, "old") for name in "ab"], LINES))
+    with patch.object(DataFrameWriter, "save", autospec=True, side_effect=DataFrameWriter.save) as save:
+        table.replace(frame(spark, [(DAY_1, "a", "new")], LINES))
+    assert (save.call_count, table.folder_keys(DAY_1)) == (1, ["a"])
+    assert sum(len(data_files(folder)) for folder in table.replaced_folders()) == 2
+
+
+def test_small_changes_to_a_large_table_are_merged_without_rewriting_it(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, key=("k",), max_changes=2)
+    table.replace(spark.range(5_000).selectExpr("if(id < 2, string(id), md5(string(id))) AS k", "0 AS v"))
+    table.upsert(frame(spark, [("0", 1)], PAIRS), frame(spark, [("1",)], "k string"))
+    for pair in [("new", 2), ("0", 3)]:
+        table.upsert(frame(spark, [pair], PAIRS))
+    assert rows(table.read().where("length(k) < 9")) == [("0", 3), ("new", 2)]
+    assert table.read().count() == 5_000
+    assert [path.name[:12] for path in tmp_path.glob("????????????-whole-*")] == ["0" * 12]
+
+
 def test_a_hot_folder_is_written_by_several_tasks(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path), LINES, split_by="name")
     skewed = spark.range(0, 20_000, numPartitions=8).selectExpr(
