@@ -1,7 +1,8 @@
 """Write SQL scripts with which a warehouse bulk-loads the export files by itself.
 
 This is the way to load a warehouse that can read the lake's storage: no row passes through a
-connection. Run each date's script once, in date order.
+connection. Run the dates' scripts in the order in which they were written. Running one again
+replaces its date's rows.
 """
 
 from __future__ import annotations
@@ -12,62 +13,116 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlake.functions.column_types import ENVELOPE, by_tag_sql
-from chainlake.functions.names import dataset_name
+from chainlake.functions.column_types import ENVELOPE, TEXT, by_tag_sql
+from chainlake.functions.names import dataset_name, folder_key
 from chainlake.functions.text import fill_template, quote_name, quoted, replace_each, sql_literal
 from chainlake.operators.schemas import FIELD_KEY
 from chainlake.plans.lake import Lake
 from chainlake.plans.registry import update_registry
+from chainlake.plans.warehouse import FILE_DATE_COLUMN
 from chainlake.sources.definitions import DEFAULT_SCHEMA, REQUIRED, STATEMENT_START
 from chainlake.storage import files
 from chainlake.storage.dialects import DEFAULT_DIALECT, Dialect
+from chainlake.storage.jdbc import SETTINGS
 from chainlake.storage.scratch import ScratchFolder
 
+# The setting that names the exports folder as the warehouse sees it.
+EXPORTS_SETTING = f"{SETTINGS}.exports"
+
+_STAGING = '"chainlake_staging"'
+
 
 def _exported_columns(lake: Lake, days: Sequence[date], dialect: Dialect) -> DataFrame:
     """The columns of the dates' exports, and the ``old_type`` that earlier scripts gave them.
 
     A column takes the registry's type, which holds the values of every date seen so far.
     """
-    key = list(FIELD_KEY)
+    key, is_due = list(FIELD_KEY), F.col("file_date").isin(list(days))
     column_type = F.expr(by_tag_sql("tag", lambda kind: sql_literal(dialect.type_of(kind.sql))))
-    current = lake.registry.read().select(*key, "column_name", column_type.alias("type"))
+    current = lake.registry.read().select(*key, "column_name", "tag", column_type.alias("type"))
     exported = lake.daily_schemas.read(days).drop("column_name", "tag").join(current, key)
-    earlier = lake.scripted_columns.read().where(~F.col("file_date").isin(list(days)))
-    history = Window.partitionBy(*key).orderBy("file_date")
-    first_date = F.min("file_date").over(Window.partitionBy("event_type"))
+    history = Window.partitionBy(*key).orderBy(is_due, "file_date")
+    first_date = F.first("file_date").over(history.partitionBy("event_type"))
     return (
-        exported.unionByName(earlier, allowMissingColumns=True)
+        exported.unionByName(lake.scripted_columns.read().where(~is_due), allowMissingColumns=True)
         .withColumn("new_table", F.col("file_date") == first_date)
         .withColumn("old_type", F.lag("type").over(history))
-        .where(F.col("file_date").isin(list(days)))
+        .where(is_due)
+        .join(_scripted_before(lake, days), ["file_date", *key], "left")
+        .withColumn("old_type", F.coalesce("own_type", "old_type"))
     )
 
 
+def _scripted_before(lake: Lake, days: Sequence[date]) -> DataFrame:
+    """For dates that are scripted again, the ``own_type`` that their last script gave a column."""
+    return lake.scripted_columns.read(days).withColumnRenamed("type", "own_type")
+
+
 def _statements(schema_name: str, dialect: Dialect) -> Column:
-    """The statements that bring a table up to date with its ``columns`` and load its ``folder``."""
+    """The statements that bring a table up to date with its ``columns`` and load its ``folder``.
+
+    Files are copied into a staging table of text, so no value can abort the copy or get rounded.
+    """
     table = F.concat(F.lit(quote_name(schema_name, '"') + "."), quoted(dataset_name()))
+    cells = [f"c{place}" for place in range(len(ENVELOPE))]
+    text_type = dialect.type_of(TEXT.sql)
 
     def listed(envelope: list[str], item: Callable[[Column], Column]) -> Column:
         return F.concat_ws(", ", F.lit(envelope), F.transform("columns", item))
 
     def alter(column: Column) -> Column:
         blanks = {"table": table, "column": column["name"], "type": column["type"]}
-        add = fill_template(dialect.add_column, **blanks)
+        add = fill_template(dialect.add_missing_column, **blanks)
         retype = fill_template("; ".join(dialect.retype_column), **blanks)
-        changed = column["old_type"] != column["type"]
-        return F.when(column["old_type"].isNull(), add).when(changed, retype)
+        is_missing = column["old_type"].isNull() & ~F.col("is_created")
+        return F.when(is_missing, add).when(column["old_type"] != column["type"], retype)
+
+    blanks = {
+        "table": table,
+        "day": F.concat(F.lit("cast('"), "file_date", F.lit("' as DATE)")),
+        "folder": replace_each("folder", "'", "''"),
+        "staged": listed([f"{cell} {text_type}" for cell in cells], lambda c: c["staged"]),
+        "names": listed([f'"{c.name}"' for c in ENVELOPE], lambda c: c["name"]),
+        "definitions": listed(
+            [f'"{c.name}" {dialect.type_of(c.lasting_sql)}{REQUIRED * c.required}' for c in ENVELOPE],
+            lambda c: F.concat_ws(" ", c["name"], c["type"]),
+        ),
+        "values": listed(
+            [f"cast({cell} as {dialect.type_of(c.lasting_sql)})" for cell, c in zip(cells, ENVELOPE)],
+            lambda c: c["value"],
+        ),
+    }
+    file_date = f'"{FILE_DATE_COLUMN}"'
+    create = f"{STATEMENT_START}{{table}} ({{definitions}}, {file_date} DATE{REQUIRED})"
+    load = (
+        f"create temporary table {_STAGING} ({{staged}})",
+        dialect.copy.replace("{table}", _STAGING),
+        "begin",
+        f"delete from {{table}} where {file_date} = {{day}}",
+        f"insert into {{table}} ({{names}}, {file_date}) select {{values}}, {{day}} from {_STAGING}",
+        "commit",
+        f"drop table {_STAGING};",
+    )
+    return F.concat_ws(
+        "; ",
+        fill_template(create, **blanks),
+        F.transform("columns", alter),
+        fill_template("; ".join(load), **blanks),
+    )
 
-    definitions = listed(
-        [f'"{c.name}" {dialect.type_of(c.lasting_sql)}{REQUIRED * c.required}' for c in ENVELOPE],
-        lambda column: F.concat_ws(" ", column["name"], column["type"]),
+
+def _column(dialect: Dialect) -> Column:
+    """A column's name and types, its ``staged`` form, and the SQL for its checked ``value``."""
+    cell = F.concat(F.lit("c"), F.col("ordinal") + len(ENVELOPE))
+    cast = F.expr(by_tag_sql("tag", lambda kind: sql_literal(dialect.checked_cast("{cell}", kind))))
+    return F.struct(
+        "ordinal",
+        quoted("column_name").alias("name"),
+        "type",
+        "old_type",
+        F.concat_ws(" ", cell, F.lit(dialect.type_of(TEXT.sql))).alias("staged"),
+        F.replace(cast, F.lit("{cell}"), cell).alias("value"),
     )
-    names = listed([f'"{c.name}"' for c in ENVELOPE], lambda column: column["name"])
-    create = F.concat(F.lit(STATEMENT_START), table, F.lit(" ("), definitions, F.lit(")"))
-    prepare = F.when(F.col("new_table"), F.array(create)).otherwise(F.transform("columns", alter))
-    folder = replace_each("folder", "'", "''")
-    copy = fill_template(dialect.copy + ";", table=table, columns=names, folder=folder)
-    return F.concat_ws("; ", prepare, copy)
 
 
 def write_load_scripts(
@@ -79,22 +134,29 @@ def write_load_scripts(
 ) -> None:
     """Replace the load scripts of dates that are exported and defined.
 
-    A script has one line per table, which creates or alters it and then copies its files in. Lines
-    are independent, so they may run in parallel. Copies name their columns, so drifting fields
-    cannot land in the wrong one. ``location`` is the exports folder as the warehouse sees it.
+    A script has one line per table, which creates or alters it and then replaces the date's rows.
+    Lines are independent, so separate sessions may run them in parallel. As in the lake's own
+    tables, a value that does not fit its column is null. ``location`` is the exports folder as the
+    warehouse sees it; by default it is read from ``EXPORTS_SETTING``, or else is the lake's own.
     """
+    spark, exports = lake.spark, lake.exports
     update_registry(lake, lake.daily_schemas.read(days), max(days, default=None))
-    below_root = F.substring_index(F.substring_index("path", "/", -3), "/", 2)
-    root = location or files.qualified(lake.spark, lake.exports.path).removeprefix("file:")
-    folder = F.concat_ws("/", F.lit(root.rstrip("/")), below_root).alias("folder")
-    folders = lake.exports.data_files(days).select("file_date", "table_name", folder).distinct()
-    column = F.struct("ordinal", quoted("column_name").alias("name"), "type", "old_type")
-    with ScratchFolder(lake.spark) as scratch:
+    root = location or spark.conf.get(EXPORTS_SETTING, None) or files.qualified(spark, exports.path)
+    folder = fill_template(
+        f"{{root}}/{exports.day_column}={{day}}/{exports.split_by}={{key}}",
+        root=F.lit(root.removeprefix("file:").rstrip("/")),
+        day=F.col("file_date"),
+        key=folder_key("table_name"),
+    )
+    with ScratchFolder(spark) as scratch:
         columns = scratch.hold(_exported_columns(lake, days, dialect))
         lines = (
-            columns.groupBy("file_date", "table_name", "new_table")
-            .agg(F.sort_array(F.collect_list(column)).alias("columns"))
-            .join(folders, ["file_date", "table_name"])
+            columns.groupBy("file_date", "table_name")
+            .agg(
+                F.sort_array(F.collect_list(_column(dialect))).alias("columns"),
+                F.bool_and(F.col("new_table") & F.col("old_type").isNull()).alias("is_created"),
+            )
+            .withColumn("folder", folder)
             .withColumn("line", _statements(schema_name, dialect))
         )
         lake.load_scripts.replace(lines, days)

@@ -3,17 +3,24 @@
 from decimal import Decimal
 
 import duckdb
+import pytest
 
+from chainlake.functions.text import quote_name
+from chainlake.operators.typed import column_fill
 from chainlake.plans import export, load, logs, scripts, views, warehouse
+from chainlake.plans.daily import DailyRun
 from chainlake.queries import jobs
+from chainlake.session import overridden
+from chainlake.sources.tables import read_table
 from chainlake.storage.dialects import Dialect
 from chainlake.storage.jdbc import Warehouse
 from tests.builders import DAY_1, DAY_2, DAY_3, event, frame, log_line, node, optional, payload
 from tests.support import assert_same_table, data_dir, rows
 
 DUCKDB = Dialect(
-    copy="copy {table} ({columns}) from '{folder}/part-*' "
-    "(format csv, delimiter '\t', quote '', header false, auto_detect false)"
+    copy="copy {table} from '{folder}/part-*' "
+    "(format csv, delimiter '\t', quote '', header false, auto_detect false)",
+    is_short="true",
 )
 
 # Over three dates, `n` widens, `late` gets its first type, `code` turns to text and `N` appears.
@@ -107,10 +114,37 @@ def test_running_the_load_scripts_gives_the_same_table_as_the_lake(spark, lake):
     assert_same_table(loaded.select(expected.columns), expected.toArrow())
 
 
-def test_each_exported_table_has_a_script_line_and_is_created_once(spark):
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_scripts_load_real_exports_like_the_lake_and_can_run_twice(spark, lake, awkward_dir, tables):
+    folder = awkward_dir if tables == "awkward" else data_dir("sf0.01")
+    days = logs.import_logs(lake, read_table(spark, folder, "log_lines"))
+    DailyRun(lake, days).publish()
+    assert not lake.cast_rejects.read().isEmpty()
+    scripts.write_load_scripts(lake, days, schema_name="main", dialect=DUCKDB)
+    database = duckdb.connect()
+    for _, line in rows(lake.load_scripts.read()) * 2:
+        database.execute(line)
+    measured = rows(column_fill(lake.event_store.read(), lake.registry.read()))
+    loaded = {
+        name: database.sql(f"FROM {quote_name(name, chr(34))}").to_arrow_table()
+        for (name,) in database.sql("SHOW TABLES").fetchall()
+    }
+    assert loaded.keys() == {row[0] for row in measured}
+    for name, _, column, _, row_count, filled_count in measured:
+        cells = loaded[name][column]
+        assert (len(cells), len(cells) - cells.null_count) == (row_count, filled_count)
+    rejecting = lake.cast_rejects.read().join(lake.table_names.read(), "event_type")
+    for (name,) in rows(rejecting.selectExpr("lower(table_name)").distinct()):
+        expected = views.open_table(spark, name)
+        assert_same_table(loaded[name].select(expected.columns), expected.toArrow())
+
+
+def test_each_exported_table_has_a_script_line_that_names_the_configured_folder(spark):
     folder = data_dir("sf0.001")
-    lines = [line for _, line in jobs.generate_load_scripts(spark, folder).collect()]
+    with overridden(spark, {scripts.EXPORTS_SETTING: "s3://made-up/exports"}):
+        lines = [line for _, line in jobs.generate_load_scripts(spark, folder).collect()]
     tables = rows(jobs.generate_table_ddl(spark, folder), "file_date", "table_name")
     sources = sorted(line.split(" from '")[1].split("/part-")[0] for line in lines)
-    assert sources == sorted(f"exports/file_date={day}/table_name={name}" for day, name in tables)
-    assert sum(line.startswith("create") for line in lines) == len({name for _, name in tables})
+    folders = (f"s3://made-up/exports/file_date={day}/table_name={name}" for day, name in tables)
+    assert sources == sorted(folders)
+    assert len({line.split(" (")[0] for line in lines}) == len({name for _, name in tables})
