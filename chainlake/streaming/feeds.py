@@ -56,10 +56,9 @@ class _Player:
         self.feed = watch_folder(self._spark, self._inbox, rows.schema, recording.file_format)
 
     def deliver(self, number: int) -> None:
-        system, source = files.locate(self._spark, f"{self._outbox}/delivery={number}")
-        _, target = files.locate(self._spark, f"{self._inbox}/{number}")
-        if system.exists(source) and not system.rename(source, target):
-            raise OSError(f"could not deliver {source.toString()}")
+        name = f"delivery={number}"
+        if name in files.child_names(self._spark, self._outbox):
+            files.move(self._spark, f"{self._outbox}/{name}", f"{self._inbox}/{number}")
 
 
 def replay(job: StreamJob, *recordings: Recording, deliveries: int = 3) -> DataFrame:

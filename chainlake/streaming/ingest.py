@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chainlake.functions.column_types import merged_tag, sql_type
 from chainlake.operators import flatten
 from chainlake.operators.blocks import has_collections
+from chainlake.operators.joins import broadcast_if_small, join_summary
 from chainlake.operators.records import explode_events, without_payloads
 from chainlake.operators.schemas import FIELD_KEY
 from chainlake.storage.batches import BatchLog
 from chainlake.storage.scratch import ScratchFolder
-from chainlake.streaming.hot_keys import DEFAULT_FAN_OUT, salted_join, thin_out_copies
-from chainlake.streaming.job import AppendJob, StreamJob, UpsertJob, with_time
+from chainlake.streaming.job import AppendJob, StreamJob, UpsertJob
+from chainlake.streaming.memory import Memory
+
+_RECORDED_EVENT = "block_id string, event_pos int, block_time bigint, tx_id string, event_type string"
+
+# Up to this many of a batch's transaction ids are broadcast, so that stored ones need no shuffle.
+_MAX_IDS = 500_000
 
 
 class FlattenLogs(StreamJob):
@@ -55,49 +61,59 @@ class FlattenLogs(StreamJob):
 class ExtractRecords(AppendJob):
     """Join a feed of execution records to a feed of transactions, whichever arrives first.
 
-    Redeliveries are dropped by id. The events of one transaction are spread over ``fan_out`` tasks.
+    It remembers each block's id, each transaction's signers, and the events that had to wait.
     Transactions carry no time, so a ``lateness`` counts from arrival: it is how long a row waits
     for its partner, and how long redeliveries are recognized.
     """
 
-    schema = (
-        "block_id string, event_pos int, block_time bigint, tx_id string, event_type string, "
-        "proposer string, payer string"
-    )
+    schema = f"{_RECORDED_EVENT}, proposer string, payer string"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        headers: DataFrame,
-        fan_out: int = DEFAULT_FAN_OUT,
-        lateness: timedelta | None = None,
+        self, spark: SparkSession, root: str, headers: DataFrame, lateness: timedelta | None = None
     ) -> None:
         super().__init__(spark, root)
         self._headers = headers
-        self._fan_out = fan_out
         self._lateness = lateness
+        self._blocks, self._signed, self._waiting = (
+            Memory(spark, f"{root}/{name}", f"{columns}, arrived timestamp")
+            for name, columns in (
+                ("blocks", "block_id string"),
+                ("transactions", "tx_id string, proposer string, payer string"),
+                ("waiting", _RECORDED_EVENT),
+            )
+        )
 
-    def rows(self, *feeds: DataFrame) -> DataFrame:
+    def arrivals(self, *feeds: DataFrame) -> DataFrame:
         records, transactions = feeds
         sound = without_payloads(records.where(F.col("error").isNull()))
+        both = sound.unionByName(transactions.drop("authorizers"), allowMissingColumns=True)
+        return both.withColumn("arrived", F.current_timestamp())
+
+    def new_rows(self, arrivals: DataFrame, batch_id: int, scratch: ScratchFolder) -> DataFrame:
+        is_recent = self._is_recent(arrivals)
+        records = arrivals.where("block_id IS NOT NULL").drop("tx_id", "proposer", "payer")
+        blocks = self._blocks.add_unseen(records, batch_id, ["block_id"], is_recent)
+        transactions = arrivals.where("tx_id IS NOT NULL")
+        newly_signed = self._signed.add_unseen(transactions, batch_id, ["tx_id"], is_recent)
+        signed = self._signed.before(batch_id).where(is_recent).union(newly_signed)
         events = explode_events(
-            self._first_deliveries(sound, "block_id", "recorded").join(
-                self._headers.where(has_collections()), "block_id", "left_semi"
-            )
+            records.dropDuplicates(["block_id"])
+            .join(blocks, "block_id", "left_semi")
+            .join(self._headers.where(has_collections()), "block_id", "left_semi")
         )
-        signed = self._first_deliveries(transactions.drop("authorizers"), "tx_id", "signed")
-        joined = salted_join(events, signed, ["tx_id"], self._fan_out)
-        if self._lateness is None:
-            return joined
-        wait = f"INTERVAL {self._lateness.total_seconds():f} SECONDS"
-        return joined.where(f"signed >= recorded - {wait} AND signed <= recorded + {wait}")
-
-    def _first_deliveries(self, rows: DataFrame, key: str, arrival: str) -> DataFrame:
+        wanted = broadcast_if_small(records.select(F.explode("events.tx_id").alias("tx_id")), _MAX_IDS)
+        named = signed.drop("arrived").join(wanted, "tx_id", "left_semi")
+        joined = scratch.hold(join_summary(events, named, ["tx_id"], "left"))
+        self._waiting.add(joined.where("proposer IS NULL"), batch_id)
+        released = self._waiting.before(batch_id).where(is_recent)
+        released = released.join(newly_signed.drop("arrived"), "tx_id")
+        return released.union(joined.where("proposer IS NOT NULL").select(released.columns))
+
+    def _is_recent(self, arrivals: DataFrame) -> Column:
         if self._lateness is None:
-            return thin_out_copies(rows).dropDuplicates([key])
-        timed = with_time(rows, arrival, F.current_timestamp(), self._lateness)
-        return thin_out_copies(timed).dropDuplicatesWithinWatermark([key])
+            return F.lit(True)
+        (now,) = arrivals.agg(F.unix_micros(F.max("arrived"))).first()
+        return F.col("arrived") >= F.timestamp_micros(F.lit(now or 0)) - self._lateness
 
 
 class SchemaRegistry(UpsertJob):

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chainlake.session import overridden, runs_on_one_machine, unchosen
-from chainlake.storage.frames import conform
+from chainlake.storage.batches import BatchLog
+from chainlake.storage.scratch import ScratchFolder
 from chainlake.storage.versioned import VersionedTable
 
 # By default no row is too late, so a cluster's state must be able to outgrow its heap.
@@ -57,20 +58,32 @@ class StreamJob(ABC):
 
 
 class AppendJob(StreamJob):
-    """A job whose rows are final when they are emitted. Spark's file sink writes each one once."""
+    """A job whose rows are final when they are emitted. A repeated batch adds nothing."""
 
     schema: ClassVar[str]
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.table = BatchLog(spark, f"{root}/table", self.schema)
+
     @abstractmethod
-    def rows(self, *feeds: DataFrame) -> DataFrame:
-        """The streaming query, in append mode."""
+    def arrivals(self, *feeds: DataFrame) -> DataFrame:
+        """The streaming query, which has no state."""
+
+    @abstractmethod
+    def new_rows(self, arrivals: DataFrame, batch_id: int, scratch: ScratchFolder) -> DataFrame:
+        """What one batch, given as a stored table, adds to the output."""
 
     def writer(self, *feeds: DataFrame) -> DataStreamWriter:
-        rows = conform(self.rows(*feeds), self.schema)
-        return rows.writeStream.format("parquet").option("path", f"{self.root}/table")
+        return self.arrivals(*feeds).writeStream.foreachBatch(self._append_once)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/table")
+        return self.table.read()
+
+    def _append_once(self, arrivals: DataFrame, batch_id: int) -> None:
+        if not self.table.has(batch_id):
+            with ScratchFolder(self.spark) as scratch:
+                self.table.append(self.new_rows(scratch.hold(arrivals), batch_id, scratch), batch_id)
 
 
 class UpsertJob(StreamJob):

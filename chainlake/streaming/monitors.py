@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from chainlake.analytics import events as typed
 from chainlake.functions.dates import DAY, HOUR, epoch_seconds, floor_to, utc_date
 from chainlake.functions.payload import is_readable
-from chainlake.streaming.hot_keys import DEFAULT_FAN_OUT, salted_join, thin_out_copies
+from chainlake.operators.joins import tiled_join
+from chainlake.storage.scratch import ScratchFolder
 from chainlake.streaming.job import AppendJob, UpsertJob, with_time
+from chainlake.streaming.memory import Memory, not_too_late, time_span
+
+_QUARTER = HOUR // 4
 
 
 class HourlyEventCounts(UpsertJob):
@@ -65,8 +69,8 @@ class TokenBalances(UpsertJob):
 class ProposerBursts(UpsertJob):
     """Alert on accounts with at least ``threshold`` transactions in an hour, sliding by quarters.
 
-    State is one small entry per transaction and window, plus one counter per account and window.
-    A busy account's transactions are thus spread over all partitions and never held as a set.
+    It remembers one row per account, transaction and quarter of an hour, and counts again the
+    windows that a batch adds to. A busy account's transactions are never held as a set.
     """
 
     schema = "proposer string, window_start bigint, tx_count bigint"
@@ -78,64 +82,78 @@ class ProposerBursts(UpsertJob):
         super().__init__(spark, root)
         self._threshold = threshold
         self._lateness = lateness
+        self.memory = Memory(spark, f"{root}/sent", "proposer string, tx_id string, quarter bigint")
 
     def updates(self, events: DataFrame) -> DataFrame:
-        quarter = F.timestamp_seconds(floor_to("block_time", HOUR // 4))
-        timed = with_time(events, "quarter", quarter, self._lateness)
-        return (
-            thin_out_copies(timed.select("proposer", "tx_id", "quarter"))
-            .select("proposer", "tx_id", F.window("quarter", "1 hour", "15 minutes"))
-            .dropDuplicates()
-            .groupBy("proposer", "window")
-            .agg(F.count("*").alias("tx_count"))
-            .where(F.col("tx_count") >= self._threshold)
-            .withColumn("window_start", epoch_seconds("window.start"))
+        return events.select("proposer", "tx_id", floor_to("block_time", _QUARTER).alias("quarter"))
+
+    def apply(self, updates: DataFrame, batch_id: int) -> None:
+        earlier = self.memory.before(batch_id)
+        with ScratchFolder(self.spark) as scratch:
+            sent = not_too_late(scratch.hold(updates.distinct()), earlier, "quarter", self._lateness)
+            is_near = time_span(sent, "quarter", margin=HOUR - _QUARTER)
+            new = self.memory.add_unseen(sent, batch_id, sent.columns, is_near)
+        starts = F.sequence(F.col("quarter") - (HOUR - _QUARTER), "quarter", F.lit(_QUARTER))
+        window = F.explode(starts).alias("window_start")
+        counts = (
+            earlier.where(is_near)
+            .withColumn("is_new", F.lit(False))
+            .union(new.withColumn("is_new", F.lit(True)))
+            .select("*", window)
+            .groupBy(*self.key)
+            .agg(F.countDistinct("tx_id").alias("tx_count"), F.max("is_new").alias("is_new"))
         )
+        super().apply(counts.where(F.col("is_new") & (F.col("tx_count") >= self._threshold)), batch_id)
 
 
 class ListingSales(AppendJob):
-    """Report listings that are bought within a day, whichever of the two events arrives first."""
+    """Report listings that are bought within a day, whichever of the two events arrives first.
+
+    It remembers each distinct listing and purchase once.
+    """
 
     schema = (
         "listing_id string, listed_time bigint, sold_time bigint, sale_tx_id string, "
         "seconds_to_sell bigint"
     )
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        fan_out: int = DEFAULT_FAN_OUT,
-        lateness: timedelta | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, lateness: timedelta | None = None) -> None:
         super().__init__(spark, root)
-        self._fan_out = fan_out
         self._lateness = lateness
-
-    def rows(self, *feeds: DataFrame) -> DataFrame:
-        (events,) = feeds
-        listings = self._distinct(events, typed.LISTED, "listed", "listing_id")
-        purchases = self._distinct(events, typed.PURCHASED, "sold", "listing_id", "tx_id")
-        listed_time, sold_time = epoch_seconds("listed"), epoch_seconds("sold")
-        # Joining on the day of sale too means that a reused id only meets its own two days.
-        listed_day = floor_to(listed_time, DAY)
-        matches = salted_join(
-            purchases.withColumn("sale_day", floor_to(sold_time, DAY)),
-            listings.withColumn("sale_day", F.explode(F.array(listed_day, listed_day + DAY))),
-            ["listing_id", "sale_day"],
-            self._fan_out,
+        columns = "listing_id string, block_time bigint, is_sale boolean, sale_tx_id string"
+        self.memory = Memory(spark, f"{root}/market", columns)
+
+    def arrivals(self, *feeds: DataFrame) -> DataFrame:
+        found = typed.market_events(*feeds, [typed.LISTED, typed.PURCHASED], ["listing_id"])
+        is_sale = F.col("event_type") == typed.PURCHASED
+        sale_tx_id = F.when(is_sale, F.col("tx_id")).otherwise("").alias("sale_tx_id")
+        return found.select("listing_id", "block_time", is_sale.alias("is_sale"), sale_tx_id).dropna()
+
+    def new_rows(self, arrivals: DataFrame, batch_id: int, scratch: ScratchFolder) -> DataFrame:
+        earlier = self.memory.before(batch_id)
+        arrivals = not_too_late(arrivals, earlier, "block_time", self._lateness)
+        is_near = time_span(arrivals, "block_time", margin=DAY)
+        new = self.memory.add_unseen(arrivals, batch_id, arrivals.columns, is_near)
+        old = earlier.where(is_near).join(new.select("listing_id"), "listing_id", "left_semi")
+        both = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
+        # Joining on the day of sale too means that a reused id only meets its own two days, and
+        # joining on `new_sale` that an old listing only meets new purchases.
+        day = floor_to("block_time", DAY)
+        purchases = both.where("is_sale").select(
+            "listing_id",
+            day.alias("sale_day"),
+            F.col("is_new").alias("new_sale"),
+            F.col("block_time").alias("sold_time"),
+            "sale_tx_id",
+        )
+        listings = both.where("NOT is_sale").select(
+            "listing_id",
+            F.explode(F.array(day, day + DAY)).alias("sale_day"),
+            F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new")))).alias("new_sale"),
+            F.col("block_time").alias("listed_time"),
         )
-        # The interval only tells Spark when state may go. It has an hour to spare for a change of
-        # the session's clocks; the seconds decide.
         return (
-            matches.where("sold >= listed AND sold <= listed + INTERVAL 25 HOURS")
-            .withColumns({"listed_time": listed_time, "sold_time": sold_time})
-            .withColumn("seconds_to_sell", sold_time - listed_time)
-            .where(F.col("seconds_to_sell") <= DAY)
-            .withColumnRenamed("tx_id", "sale_tx_id")
+            tiled_join(purchases, listings, ["listing_id", "sale_day", "new_sale"], scratch)
+            .withColumn("seconds_to_sell", F.col("sold_time") - F.col("listed_time"))
+            .where(F.col("seconds_to_sell").between(0, DAY))
         )
-
-    def _distinct(self, events: DataFrame, event_type: str, time: str, *columns: str) -> DataFrame:
-        found = typed.market_events(events, [event_type], ["listing_id"]).dropna()
-        timed = with_time(found, time, F.timestamp_seconds("block_time"), self._lateness)
-        return thin_out_copies(timed.select(*columns, time)).dropDuplicates()

@@ -4,10 +4,9 @@ Time is cut into slots as long as the session gap, so all of an account's rows i
 session. Rows are reduced to one per account and slot before they meet the stored sessions, which
 bounds the work for the busiest account at 48 rows a day.
 
-Distinct transactions are counted without keeping a set per session. A *sighting* is a distinct
-account, transaction and slot, and sightings simply add up when sessions merge. The rare
-transaction that is seen in several slots is kept in a side table, from which its surplus
-sightings are subtracted.
+Distinct transactions are counted without keeping a set per session. The job remembers each
+*sighting*, a distinct account, transaction and slot, once, and counts a session that has changed
+from the sightings in its own slots.
 """
 
 from __future__ import annotations
@@ -16,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlake.functions.dates import floor_to
-from chainlake.storage.batches import BatchLog
 from chainlake.storage.scratch import ScratchFolder
-from chainlake.streaming.hot_keys import thin_out_copies
 from chainlake.streaming.job import UpsertJob
+from chainlake.streaming.memory import Memory, time_span
 
 SESSION_GAP = 1_800
 
@@ -29,71 +27,45 @@ class AccountSessions(UpsertJob):
 
     schema = (
         "proposer string, session_start bigint, session_end bigint, event_count bigint, "
-        "tx_count bigint, sightings bigint"
+        "tx_count bigint"
     )
     key = ("proposer", "session_start")
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._spanning = BatchLog(
-            spark, f"{root}/spanning", "proposer string, tx_id string, slots array<bigint>"
-        )
+        self.memory = Memory(spark, f"{root}/sightings", "proposer string, tx_id string, slot bigint")
 
     def updates(self, events: DataFrame) -> DataFrame:
-        """Three kinds of rows: events, first sightings, and transactions that span slots."""
-        rows = events.select(
-            "proposer", "tx_id", "block_time", floor_to("block_time", SESSION_GAP).alias("slot")
-        )
-        sightings = thin_out_copies(rows.drop("block_time")).dropDuplicates()
-        spanning = (
-            rows.groupBy("proposer", "tx_id")
-            .agg(F.collect_set("slot").alias("slots"))
-            .where(F.size("slots") > 1)
-        )
-        return (
-            rows.drop("tx_id")
-            .unionByName(sightings.drop("tx_id"), allowMissingColumns=True)
-            .unionByName(spanning, allowMissingColumns=True)
-        )
+        slot = floor_to("block_time", SESSION_GAP).alias("slot")
+        return events.select("proposer", "tx_id", slot, "block_time")
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         with ScratchFolder(self.spark) as scratch:
             batch = scratch.hold(updates)
-            earliest, spanning_count = batch.agg(F.min("block_time"), F.count("slots")).first()
-            if spanning_count:
-                self._spanning.append(batch.where("slots IS NOT NULL").hint("rebalance"), batch_id)
-            slots = (
-                batch.where("slots IS NULL")
-                .groupBy("proposer", "slot")
-                .agg(
-                    F.min("block_time").alias("session_start"),
-                    F.max("block_time").alias("session_end"),
-                    F.count("block_time").alias("event_count"),
-                    F.count_if(F.col("block_time").isNull()).alias("sightings"),
-                )
+            first, last = batch.agg(F.min("slot"), F.max("slot")).fillna(0).first()
+            sighting, is_near = ["proposer", "tx_id", "slot"], F.col("slot").between(first, last)
+            self.memory.add_unseen(batch.select(sighting), batch_id, sighting, is_near)
+            slots = batch.groupBy("proposer", "slot").agg(
+                F.min("block_time").alias("session_start"),
+                F.max("block_time").alias("session_end"),
+                F.count("*").alias("event_count"),
             )
-            within_reach = F.col("session_end") >= F.lit(earliest).cast("long") - SESSION_GAP
+            within_reach = F.col("session_end") >= first - SESSION_GAP
             stored = self.table.read().where(within_reach).join(slots, "proposer", "left_semi")
             merged = scratch.hold(_merge(stored, slots))
             replaced = merged.select("proposer", F.explode("replaces").alias("session_start"))
-            self.table.upsert(self._with_tx_counts(merged), replaced, batch_id)
-
-    def read(self) -> DataFrame:
-        return super().read().drop("sightings")
+            self.table.upsert(self._with_tx_counts(merged, batch_id), replaced, batch_id)
 
-    def _with_tx_counts(self, sessions: DataFrame) -> DataFrame:
-        seen = self._spanning.read().select("proposer", "tx_id", F.explode("slots").alias("slot"))
-        covered = F.sequence(
-            floor_to("session_start", SESSION_GAP), "session_end", F.lit(SESSION_GAP)
-        )
-        surplus = (
-            sessions.select(*self.key, F.explode(covered).alias("slot"))
-            .join(seen.distinct(), ["proposer", "slot"])
-            .groupBy(*self.key)
-            .agg((F.count("*") - F.countDistinct("tx_id")).alias("surplus"))
+    def _with_tx_counts(self, sessions: DataFrame, batch_id: int) -> DataFrame:
+        slots = F.sequence(floor_to("session_start", SESSION_GAP), "session_end", F.lit(SESSION_GAP))
+        covered = sessions.drop("replaces").withColumn("slot", F.explode(slots))
+        return (
+            self.memory.before(batch_id + 1)
+            .where(time_span(covered, "slot"))
+            .join(covered, ["proposer", "slot"])
+            .groupBy(*self.key, "session_end", "event_count")
+            .agg(F.countDistinct("tx_id").alias("tx_count"))
         )
-        counted = sessions.join(surplus, list(self.key), "left")
-        return counted.withColumn("tx_count", F.col("sightings") - F.zeroifnull("surplus"))
 
 
 def _merge(stored: DataFrame, slots: DataFrame) -> DataFrame:
@@ -110,7 +82,6 @@ def _merge(stored: DataFrame, slots: DataFrame) -> DataFrame:
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("event_count").alias("event_count"),
-            F.sum("sightings").alias("sightings"),
             F.collect_list(F.when(is_stored, F.col("session_start"))).alias("replaces"),
             F.bool_and(is_stored).alias("untouched"),
         )

@@ -15,6 +15,7 @@ from chainlake.storage.versioned import VersionedTable
 from chainlake.streaming import ingest, monitors, sessions
 from chainlake.streaming.feeds import watch_folder
 from chainlake.streaming.job import STATE_ON_DISK
+from chainlake.streaming.memory import Memory
 from tests.builders import NOON, event, frame, instant, log_line, node, optional, payload, texts
 from tests.support import rows, stopped_at
 
@@ -119,6 +120,31 @@ def test_records_wait_for_transactions_and_redeliveries_add_nothing(spark, tmp_p
     assert rows(second, "event_pos", "proposer") == [(0, "alice"), (1, "bob"), (3, "bob")]
 
 
+def test_a_busy_key_is_remembered_once_and_matched_across_batches(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path), monitors.ListingSales(spark, str(tmp_path / "job"))
+
+    def market(kind, time, tx="t"):
+        return [event(kind, texts(id="hot"), block_time=time, tx_id=tx)] * 50
+
+    drain(job, inbox.put(*market(PURCHASED, DAY), *market(LISTED, DAY)))
+    with stopped_at(BatchLog, "append"):
+        drain(job, inbox.put(*market(LISTED, 0), *market(LISTED, -1), *market(PURCHASED, DAY)))
+    drain(job, inbox.feed)
+    sales = drain(job, inbox.put(*market(PURCHASED, 2 * DAY, "u"), *market(LISTED, 0)))
+    assert rows(sales, "listed_time", "sale_tx_id") == [(0, "t"), (DAY, "t"), (DAY, "u")]
+    assert job.memory.before(3).count() == 5
+
+
+def test_a_long_memory_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chainlake.streaming.memory._MERGE_FACTOR", 3)
+    memory = Memory(spark, str(tmp_path), "n bigint")
+    for batch in range(10):
+        memory.add(spark.range(batch, batch + 1, numPartitions=1).toDF("n"), batch)
+    assert rows(memory.before(8)) == [(n,) for n in range(8)]
+    assert rows(memory.before(10)) == [(n,) for n in range(10)]
+    assert len({uri.rpartition("/")[0] for uri in memory.before(10).inputFiles()}) == 2
+
+
 def test_the_burst_threshold_is_a_parameter(spark, tmp_path):
     job = monitors.ProposerBursts(spark, str(tmp_path / "job"), threshold=2)
     sent = [event(tx_id=tx, block_time=time) for tx, time in [("a", 0), ("a", 1), ("b", 3_599)]]
