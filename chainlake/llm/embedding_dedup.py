@@ -117,7 +117,7 @@ class PivotIndex:
         """Which of two blocks' pivot lists have enough in common, and nothing below ``pivot``."""
         names, codes = np.unique(np.concatenate((left, right)), return_inverse=True)
         codes = codes.reshape(-1, left.shape[1])
-        # Row p is pivot p's inverted list within the right block. A lower pivot outweighs all others.
+        # Row p is pivot p's inverted list in the right block. A lower pivot outweighs all others.
         lists = np.zeros((len(names), len(right)), np.int16)
         votes = np.where(right < pivot, -left.shape[1], 1)
         lists[codes[len(left) :], np.arange(len(right))[:, None]] = votes

@@ -69,7 +69,7 @@ def _path_scores(outline: Outline, blocks: Sequence[Block]) -> Counter[str]:
         if container not in credit:
             continue
         traits, parent = container.traits, container.parent
-        factor = _ARTICLE_FACTOR if traits.is_article else _CONTENT_FACTOR if traits.is_content else 1
+        factor = max(1, _ARTICLE_FACTOR * traits.is_article, _CONTENT_FACTOR * traits.is_content)
         title = _TITLE_CHARS if container.has_title and parent else 0
         scores[container.path] += (credit[container] + title) * factor
         if parent:

@@ -17,7 +17,7 @@ def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
 
 
-# Elements that can hold an article, further ones that begin a block of text, and those never closed.
+# Elements that can hold an article, others that begin a block of text, and those never closed.
 _CONTAINERS = _names("article center div form main section td")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _BLOCKS = (_CONTAINERS | _HEADINGS) | _names(
@@ -53,7 +53,9 @@ _FURNITURE_WORDS = _names(
 _CONTENT_WORDS = _names("article body content entry main post story text")
 
 # Classes such as "has-sidebar" or "tag-cookies" describe an element's state and not its kind.
-_STATE_CLASS = re.compile(r"^(?:has|no|is|tag|category|author)[-_]|(?:^|[-_])(?:with|open)(?:[-_]|$)")
+_STATE_CLASS = re.compile(
+    r"^(?:has|no|is|tag|category|author)[-_]|(?:^|[-_])(?:with|open)(?:[-_]|$)"
+)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(

@@ -51,15 +51,20 @@ _LGPL = (
     rf"{_GRANT}(?:gnu )?(?:(?:lesser|library) general public license(?: lgpl)?|lgpl)"
     rf"{_FOUNDATION}{_VERSION}"
 )
-_CC_BY = rf"(?:(?:{_GRANT}|^)(?:cc by|creative commons attribution)|creativecommons org licenses by)"
+_CC_BY = (
+    rf"(?:(?:{_GRANT}|^)(?:cc by|creative commons attribution)|creativecommons org licenses by)"
+)
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
 
 # Sentence ids with the wording that identifies them: the first that is found in a sentence wins.
 # They see lower-case words and numbers between single spaces, with "licence" spelled "license".
 SENTENCES = (
-    ("denial", r"(?:not|never|no longer) (?:licensed|released|distributed|available|in the public)"),
+    ("denial", "(?:not|never|no longer) (?:licensed|released|distributed|available|in the public)"),
     ("mit_grant", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit_notice", "the above copyright notice and this permission notice .{0,40}shall be included"),
+    (
+        "mit_notice",
+        "the above copyright notice and this permission notice .{0,40}shall be included",
+    ),
     ("mit_warranty", "the software is provided as is without warranty of any kind"),
     ("boost_grant", "permission is hereby granted free of charge to any person or organization"),
     ("isc_grant", "permission to use copy modify and (?:or )?distribute this software for any"),
@@ -101,7 +106,10 @@ SENTENCES = (
     ("cc_by_nd", _CC_BY + _ND),
     ("cc_by", _CC_BY),
     ("cc_zero", f"{_GRANT}(?:creative commons )?(?:cc0|zero)"),
-    ("public_domain", "(?:dedicated to|released into|placed in|(?:work|file) is in) the public domain"),
+    (
+        "public_domain",
+        "(?:dedicated to|released into|placed in|(?:work|file) is in) the public domain",
+    ),
     ("liability", "in no event (?:shall|will) .{1,80} be (?:held )?liable for any"),
     ("rights_reserved", "all rights reserved"),
     ("copyright", r"copyright (?:c )?\d{4}"),
@@ -122,7 +130,9 @@ RULES = (
     LicenseRule("MIT", "permissive", "mit_grant mit_notice mit_warranty? liability?"),
     LicenseRule("MIT-0", "permissive", "mit_grant mit_warranty liability?"),
     LicenseRule("ISC", "permissive", "isc_grant isc_warranty liability?"),
-    LicenseRule("Apache-2.0", "permissive", "apache_2 apache_copy? apache_warranty? apache_limits?"),
+    LicenseRule(
+        "Apache-2.0", "permissive", "apache_2 apache_copy? apache_warranty? apache_limits?"
+    ),
     LicenseRule("BSL-1.0", "permissive", "boost_grant"),
     LicenseRule("Zlib", "permissive", "zlib_grant"),
     LicenseRule("AGPL-3.0", "copyleft", f"agpl {_GNU_NOTICE}"),

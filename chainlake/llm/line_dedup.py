@@ -36,7 +36,7 @@ def _document_key() -> Column:
 
 
 def line_sightings(documents: DataFrame, site: str = "source") -> DataFrame:
-    """The ``line_hash`` of every non-blank line, with its document's ``key`` and hashed ``site``."""
+    """The ``line_hash`` of each non-blank line, with its document's ``key`` and hashed ``site``."""
     keyed = documents.select(
         _document_key().alias("key"),
         F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"),

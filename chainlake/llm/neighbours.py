@@ -95,11 +95,12 @@ def search_index(
 
     blocks, block_counts = _dealt(queries, "block", block_vectors)
     shard_counts = index.groupBy("width").agg((F.max("shard") + 1).alias("parts"))
+    shard_counts = small_side(materialize(shard_counts))
     task = ("width", "shard", "block")
     found = (
         for_all_parts(index, block_counts, "block")
         .groupBy(*task)
-        .cogroup(for_all_parts(blocks, small_side(materialize(shard_counts)), "shard").groupBy(*task))
+        .cogroup(for_all_parts(blocks, shard_counts, "shard").groupBy(*task))
         .applyInArrow(search, "query_id long, vec_id long, score double")
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -110,7 +111,7 @@ def search_index(
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, relaxation: float = RELAXATION
 ) -> DataFrame:
-    """Index ``vectors`` with :func:`build_index` and answer ``queries`` with :func:`search_index`."""
+    """Run :func:`build_index` on ``vectors``, and :func:`search_index` for ``queries``."""
     return search_index(materialize(build_index(vectors)), queries, k, relaxation)
 
 

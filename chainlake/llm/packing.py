@@ -116,7 +116,7 @@ def cut_documents(
 def pack_pieces(
     pieces: DataFrame, fit: BestFit = BestFit(), shard_pieces: int = SHARD_PIECES
 ) -> DataFrame:
-    """Add a ``sequence_id``, and an ``offset`` there, to rows with ``doc_id``, ``piece``, ``length``.
+    """Add a ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
     The longest pieces go first, ties by document and piece, each into the best sequence that has
     room in all three respects. Offsets are gapless from 0. Repeated rows are all packed, and a null
@@ -158,7 +158,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -94,7 +94,7 @@ def derive(
     compute: Callable[..., Sequence[Any]],
     schema: str,
 ) -> DataFrame:
-    """Per row, the ``keep`` columns and those of ``schema`` that ``compute`` makes of ``inputs``."""
+    """Per row, the ``keep`` columns and the ``schema`` that ``compute`` makes of ``inputs``."""
     added = StructType.fromDDL(schema)
     carried = columns_except(frame.select(*keep), *added.names)
     count = len(carried)

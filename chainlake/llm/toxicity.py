@@ -50,7 +50,7 @@ def spans_of(words: Words, is_tagged: np.ndarray) -> pa.ListArray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A tagger, as ``weights`` of the feature ``slots`` in use, and the weights of a text's score."""
+    """A tagger, as ``weights`` of the feature ``slots`` in use, and the weights of the score."""
 
     slots: np.ndarray
     weights: np.ndarray
@@ -70,7 +70,7 @@ class ToxicityModel:
         return crf.forward_backward(scores, self.coupling, words.is_first).marginals
 
     def tag(self, texts: Sequence[str]) -> tuple[np.ndarray, pa.ListArray]:
-        """Each text's probability of being toxic, and the spans that are likelier toxic than not."""
+        """Each text's probability of being toxic, and its spans of probably toxic words."""
         words = Words(texts)
         marginals = self.marginals(words)
         scores = _logistic(_evidence(words, marginals) @ self.score_weights)

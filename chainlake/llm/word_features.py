@@ -62,7 +62,7 @@ class Words:
         self.after = np.roll(whole, -1) * ~np.roll(self.is_first, -1)
 
     def cues(self) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers with the signed hash of each word, and of each stem that it is long enough for."""
+        """Word numbers with the signed hash of each word, and of each of its full-length stems."""
         lengths = self.ends - self.starts
         numbers = [np.flatnonzero(lengths >= letters) for letters in (0, *STEM_LETTERS)]
         hashes = [mixed(form[at], salt) for salt, (form, at) in enumerate(zip(self.forms, numbers))]

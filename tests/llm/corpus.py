@@ -19,9 +19,9 @@ ODD_TEXTS = [
     "\n\t \r\n",
     "x",
     "  two  spaces   and a tail  ",
-    "naïve café ΟΔΟΣ Straße İstanbul ǅ J̌ é",
-    "😀 emoji 👩‍👩‍👧 and 漢字かな, \U0002a6a5 rare",
-    "﻿mark\x00nul\x1cseparator\x85next\xa0hard line",
+    "naïve café ΟΔΟΣ Straße İstanbul ǅ J\u030c e\u0301",
+    "😀 emoji 👩\u200d👩\u200d👧 and 漢字かな, \U0002a6a5 rare",
+    "\ufeffmark\x00nul\x1cseparator\x85next\xa0hard\u2028line",
     "a▁ b ▁▁c <s> </s> <unk> <0x41> <|endoftext|> <|ENDOFTEXT|>",
     "It's 12,345.60... isn't it?! (yes)",
 ]
@@ -31,7 +31,8 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]]) ->
     """A frame of literal rows, spread over a few partitions."""
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns))).coalesce(3)
+    content = pa.Table.from_pylist(records, to_arrow_schema(columns))
+    return spark.createDataFrame(content).coalesce(3)
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -21,7 +21,8 @@ LINKS = "<ul><li><a href=/a>Home page</a><li><a href=/b>About us</a></ul>"
 LAYOUTS = [
     f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
     f"<section id=comments><article><p>{ONE * 9}</article></section></main><footer>{ASIDE}",
-    f"<div class=x1>{LINKS}</div><div class=x2><div class=q>{BODY}</div><div class=r>{ASIDE}</div></div>",
+    f"<div class=x1>{LINKS}</div>"
+    f"<div class=x2><div class=q>{BODY}</div><div class=r>{ASIDE}</div></div>",
     f"<table><tr><td>{LINKS}<td>{BODY}<td>{ASIDE}<tr><td>{ASIDE}</table>",
     f"<div><div>{LINKS}</div><div>{BODY}</div><div><p>{ASIDE}</div></div>",
     f"<body class=has-sidebar>{LINKS}{BODY}<div class=cookieNotice>{ASIDE}</div>",
@@ -66,7 +67,8 @@ def test_any_nesting_gives_only_the_pages_words(parts):
 
 def blog_page(number, article, remarks):
     return (
-        f"<div class='k-{number} tag-{article[:4]}'><p>{article}</div><div class=z><p>{remarks}</div>"
+        f"<div class='k-{number} tag-{article[:4]}'><p>{article}</div>"
+        f"<div class=z><p>{remarks}</div>"
     )
 
 

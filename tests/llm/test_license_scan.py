@@ -29,18 +29,22 @@ GPL = (
     "2 of the License, or\n(at your option) any later version."
 )
 CASES = [
-    ("Copyright (c) 2020 A. All rights reserved.\n" + "\n".join(BSD), ["BSD-3-Clause"], "permissive"),
+    (
+        "Copyright (c) 2020 A. All rights reserved.\n" + "\n".join(BSD),
+        ["BSD-3-Clause"],
+        "permissive",
+    ),
     (" ".join(BSD[:3]), ["BSD-2-Clause"], "permissive"),
     (" ".join(BSD[::-1]), [], "unknown"),
     (MIT, ["MIT"], "permissive"),
     (GPL, ["GPL-2.0-or-later"], "copyleft"),
-    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
+    ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
     ("no full stop\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
     ("RELEASED UNDER THE MIT LICENCE", ["MIT"], "permissive"),
     ("// SPDX-License-Identifier: LGPL-2.1", ["LGPL-2.1"], "copyleft"),
     ("It is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "copyleft"),
-    ("Licensed under CC BY-NC 4.0.\nCode is released under MIT.", ["CC-BY-NC", "MIT"], "restricted"),
-    ("Available under a Creative Commons Attribution-ShareAlike licence.", ["CC-BY-SA"], "copyleft"),
+    ("Licensed under CC BY-NC 4.0.\nCode released under MIT.", ["CC-BY-NC", "MIT"], "restricted"),
+    ("Available under Creative Commons Attribution-ShareAlike.", ["CC-BY-SA"], "copyleft"),
     ("Copyright 2021 Someone. All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
     ("This is not released under the MIT License.", [], "unknown"),
     ("We talked about the MIT License.", [], "unknown"),

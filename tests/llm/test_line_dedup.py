@@ -44,7 +44,7 @@ def test_lines_go_by_distinct_sites_and_odd_rows_survive(spark):
 
 def test_exact_counts_correct_coarse_sketches_near_the_threshold(spark):
     spreads = [1, 20, 97, 98, 99, 100, 101, 102, 130, 900]
-    given = [(n, f"site {spread} {n}", f"line {spread}") for spread in spreads for n in range(spread)]
+    given = [(n, f"site {size} {n}", f"line {size}") for size in spreads for n in range(size)]
     found = widespread_lines(line_sightings(table(spark, SCHEMA, given)), min_sites=100, bits=6)
     *counted, (estimate, is_exact) = rows(found, "n_sites", "is_exact")
     assert counted == [(100, True), (101, True), (102, True), (130, True)]

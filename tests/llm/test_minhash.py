@@ -65,7 +65,7 @@ def test_query_equals_brute_force(spark):
 
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(prose(1, 100))
-    given = [(None, text), (2, text), (2, text), (3, text + " more"), (4, None), (5, None), (6, "b")]
+    given = [(None, text), (2, text), (2, text), (3, f"{text} too"), (4, None), (5, None), (6, "b")]
     frame = with_clashes(table(spark, "doc_id long, text string", given), "kept", "rows")
     kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns

@@ -48,7 +48,8 @@ def plain_best_fit(lengths, fit):
         def cost(number):
             room = bins[number] / fit.capacity
             share = need / fit.capacity
-            return np.dot(fit.weights, (room - share) ** 2 if fit.score == "norm" else -room * share)
+            terms = (room - share) ** 2 if fit.score == "norm" else -room * share
+            return np.dot(fit.weights, terms)
 
         fitting = [number for number, room in enumerate(bins) if (room >= need).all()]
         if not fitting:
@@ -98,7 +99,8 @@ def test_plan_covers_odd_documents_without_gaps(spark):
 
 def test_shards_cost_about_a_sequence_each(spark):
     lengths = np.random.default_rng(2).lognormal(6, 0.8, 4_000).clip(1, 2048).astype(int).tolist()
-    pieces = table(spark, "doc_id long, piece int, length long", zip(range(4_000), [0] * 4_000, lengths))
+    pieces = table(spark, "doc_id long, length long", enumerate(lengths))
+    pieces = pieces.selectExpr("*", "0 AS piece")
     packed = pack_pieces(with_clashes(pieces, "shard", "offset"), shard_pieces=1_000)
     sizes = [size for _, size in rows(packed.groupBy("sequence_id").sum("length"))]
     assert sum(sizes) == sum(lengths) and max(sizes) <= 2048

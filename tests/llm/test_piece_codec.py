@@ -14,7 +14,7 @@ from chainlake.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import data_dir, rows
 
-TRICKY = st.text("ab Z.\t\n▁ﬁ①Ａ㍿ｶﾞẹ́　​\xa0\xa8\x00\x01😀한")
+TRICKY = st.text("ab Z.\t\n▁ﬁ①Ａ㍿ｶﾞe\u0301\u0323\u3000\u200b\xa0\xa8\x00\x01😀한")
 
 
 @cache
@@ -24,7 +24,10 @@ def model(rules: str) -> PieceModel:
     if rules == "given":
         return PieceModel(content)
     spec = SentencePieceNormalizer(
-        rule_name=rules, add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+        rule_name=rules,
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
     ).serialized_normalizer_spec()
     size = bytes([len(spec) & 0x7F | 0x80, len(spec) >> 7 & 0x7F | 0x80, len(spec) >> 14])
     return PieceModel(content + b"\x1a" + size + spec)
@@ -66,7 +69,8 @@ def test_encoding_and_decoding_odd_rows(spark):
 
 
 def test_ids_that_cannot_be_decoded_give_null(spark):
-    lists = table(spark, "doc_id long, ids array<int>", enumerate([None, [None], [10**6], [], [264]]))
+    given_ids = [None, [None], [10**6], [], [264]]
+    lists = table(spark, "doc_id long, ids array<int>", enumerate(given_ids))
     decoded = rows(decode_ids(lists, tokenizer_file(queries.PIECE_MODEL)))
     assert [text for _, text in decoded] == [None, None, None, "", "a"]
 

@@ -33,7 +33,8 @@ def test_inference_equals_a_sum_over_all_taggings(size):
 
 
 def test_a_words_features_do_not_depend_on_its_place_or_case():
-    alone, among = Words(["😀 Ärger, sagt er"]), Words(["", "other text " * 99, "ärger SAGT er", "?"])
+    alone = Words(["😀 Ärger, sagt er"])
+    among = Words(["", "other text " * 99, "ärger SAGT er", "?"])
     assert (alone.features(20) == among.features(20)[:, -3:]).all()
     assert list(zip(alone.starts, alone.ends)) == [(2, 7), (9, 13), (14, 16)]
 

@@ -52,7 +52,7 @@ def test_a_larger_relaxation_compares_fewer_vectors():
     tree = VantageTree.build(ids, matrix, 16)
     exact, usual, loose = (TreeSearch(tree, ids[:200], matrix[:200], 10, r) for r in (1, 1.5, 8))
     assert loose.comparisons < usual.comparisons < exact.comparisons < 200 * 4_000 / 10
-    assert exact.ids.ravel().tolist() == [row[2] for row in exact_neighbours(matrix, range(200), 10)]
+    assert list(exact.ids.ravel()) == [row[2] for row in exact_neighbours(matrix, range(200), 10)]
     assert np.mean([np.isin(a, b).mean() for a, b in zip(exact.ids, usual.ids)]) >= 0.9
 
 
@@ -97,7 +97,8 @@ def test_crowds_chains_and_copies_equal_brute_force(spark):
     for _ in range(15):
         chain.append(at_cosine(chain[-1], 0.94, rng))
     crowd = at_cosine(np.repeat(loners[:1], 200, axis=0), 0.95, rng)
-    parts = [loners, *chain, crowd, crowd[:20], 5 * loners[2:9], at_cosine(loners[9:60], 0.899, rng)]
+    near_misses = at_cosine(loners[9:60], 0.899, rng)
+    parts = [loners, *chain, crowd, crowd[:20], 5 * loners[2:9], near_misses]
     matrix = as_stored(rng.permutation(np.concatenate(parts)))
     frame = with_clashes(embeddings(spark, matrix), "n_links", "pivots", "root", "kept")
     assert rows(similar_vector_groups(frame, PivotIndex(block_vectors=64))) == exact_groups(matrix)
@@ -113,7 +114,7 @@ def test_pairs_just_above_the_threshold_are_nearly_all_found(spark):
 
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_grouping_odd_rows(spark, is_empty):
-    usable = [(None, [1, 0]), (1, [1, 0]), (2, [3e38, 1]), (2, [3e38, 1]), (3, [1, 0, 0]), (4, [0, 1])]
+    usable = [(None, [1, 0]), (1, [1, 0]), *[(2, [3e38, 1])] * 2, (3, [1, 0, 0]), (4, [0, 1])]
     given = [] if is_empty else [*usable, *enumerate(UNUSABLE * 2, 10)]
     expected = [(None, 0, None, True), (1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False)]
     expected += [(number, 0, number, True) for number, _ in given[4:]]
