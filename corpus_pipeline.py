@@ -28,7 +28,7 @@ def _recounted(rows: DataFrame, is_changed: Column) -> DataFrame:
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a tagger, trained on the corpus's labels, finds toxic. Null text counts as empty."""
+    """Drop what a tagger trained on the corpus's labels finds toxic. Null text counts as empty."""
     return drop_toxic(_as_documents(docs), toxicity_model(spark, sf_dir))
 
 
