@@ -47,7 +47,8 @@ def _chain(spark: SparkSession, args: Namespace) -> Chain:
 def _daily_run(spark: SparkSession, args: Namespace) -> daily.DailyRun:
     """Views of the session would end with this process, so only a database gets any."""
     places = args.database, args.schema, args.database_no
-    return daily.DailyRun(Lake(spark, args.lake), args.days, args.run_id, *places, session_views=False)
+    lake = Lake(spark, args.lake)
+    return daily.DailyRun(lake, args.days, args.run_id, *places, session_views=False)
 
 
 @command("run", "days", "--tables", "--bucket", "--release-log", *_RUN_OPTIONS)

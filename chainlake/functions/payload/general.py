@@ -8,14 +8,15 @@ from chainlake.functions.text import sql_literal
 
 # Names and values are variants, because a string column cannot tell `true` from `"true"`.
 _DOCUMENT_SCHEMA = (
-    "value struct<fields: array<struct<name: variant, value: struct<type: string, value: variant>>>>"
+    "value struct<fields: array<"
+    "struct<name: variant, value: struct<type: string, value: variant>>>>"
 )
 
 # The parser ignores whatever follows the first JSON value, so the payload is put into a list before
 # its own digest. That comes second only if the payload ends cleanly, and no payload can contain it.
 _PARSES = """
-    try_variant_get(try_parse_json(concat('[', payload, ',"', md5(payload), '"]')), '$[1]', 'string')
-    = md5(payload)"""
+    md5(payload) = try_variant_get(
+        try_parse_json(concat('[', payload, ',"', md5(payload), '"]')), '$[1]', 'string')"""
 
 # The type and content of an item's node, once an `Optional` is unwrapped.
 _IS_OPTIONAL = "item.value.type <=> 'Optional'"

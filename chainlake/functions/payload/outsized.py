@@ -1,4 +1,4 @@
-"""SQL that shrinks a valid ``payload`` which Spark's JSON parser refuses, without changing an entry.
+"""SQL that shrinks a valid ``payload`` which Spark's JSON parser refuses, keeping every entry.
 
 That parser stops at 1,000 levels and 1,000 digits, and at a repeated key within a value. Anyone can
 emit such an event, and its flat fields still count. None of this runs for a payload that parses.

@@ -17,7 +17,7 @@ _PRIOR_USERS = 20
 
 
 def _affinities(members: DataFrame, contracts: DataFrame) -> DataFrame:
-    """For each ``used`` contract, the others that its users favour over everyone, and by how much."""
+    """For each ``used`` contract, those that its users favour more than others, and by how much."""
     both_ways = """inline(array(
         named_struct('used', owner_a, 'contract', owner_b),
         named_struct('used', owner_b, 'contract', owner_a)))"""

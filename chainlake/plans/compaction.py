@@ -31,7 +31,7 @@ def _fingerprints(rows: DataFrame) -> DataFrame:
 class EventArchive:
     """Parquet under ``<path>/data/segment=<id>/event_date=<day>``, listed in a manifest.
 
-    Every write makes a new segment and then enters it in the manifest. Until that commit readers see
+    Every write makes a new segment and then enters it in the manifest. Until then readers see
     the old files, so a stop at any point leaves each day whole. Replaced folders stay in place for
     readers that are still running; :meth:`retired_folders` lists them for a retention job.
     """

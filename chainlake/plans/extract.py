@@ -75,7 +75,8 @@ def days_with_late_input(lake: Lake, chain: Chain, days: Sequence[date]) -> list
     rejects = lake.extraction_rejects.read(days)
     failed = rejects.where("tx_id IS NULL").select("block_id", "reason")
     blocks = final_blocks(chain.headers, days).join(failed, "block_id", "left_semi")
-    unknown = broadcast_if_small(rejects.where("tx_id IS NOT NULL"), extraction.MAX_BROADCAST_HEADERS)
+    unknown = rejects.where("tx_id IS NOT NULL").select("file_date", "tx_id")
+    unknown = broadcast_if_small(unknown, extraction.MAX_BROADCAST_HEADERS)
     arrived = chain.transactions.join(unknown, "tx_id").select("file_date")
     with ScratchFolder(lake.spark) as scratch, overridden(lake.spark, _LARGE_ROWS):
         records = extraction.fetch_records(blocks, objects_for(blocks, chain, scratch))

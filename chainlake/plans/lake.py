@@ -142,7 +142,7 @@ class Lake:
         return cls(spark, ScratchFolder(spark).path)
 
     def with_working_log(self) -> tuple[Lake, ScratchFolder]:
-        """This lake with its raw logs in a new folder, which the caller releases when it is done."""
+        """This lake with its raw logs in a new folder, which the caller releases afterwards."""
         folder, lake = ScratchFolder(self.spark, self._working_root), copy(self)
         lake.raw_logs = replace(self.raw_logs, path=folder.path)
         return lake, folder

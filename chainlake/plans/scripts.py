@@ -84,11 +84,11 @@ def _statements(schema_name: str, dialect: Dialect) -> Column:
         "staged": listed([f"{cell} {text_type}" for cell in cells], lambda c: c["staged"]),
         "names": listed([f'"{c.name}"' for c in ENVELOPE], lambda c: c["name"]),
         "definitions": listed(
-            [f'"{c.name}" {dialect.type_of(c.lasting_sql)}{REQUIRED * c.required}' for c in ENVELOPE],
+            [f'"{c.name}" {kind}{REQUIRED * c.required}' for c, kind in zip(ENVELOPE, types)],
             lambda c: F.concat_ws(" ", c["name"], c["type"]),
         ),
         "values": listed(
-            [f"cast({cell} as {dialect.type_of(c.lasting_sql)})" for cell, c in zip(cells, ENVELOPE)],
+            [f"cast({cell} as {kind})" for cell, kind in zip(cells, types)],
             lambda c: c["value"],
         ),
     }
@@ -99,7 +99,8 @@ def _statements(schema_name: str, dialect: Dialect) -> Column:
         dialect.copy.replace("{table}", _STAGING),
         "begin",
         f"delete from {{table}} where {file_date} = {{day}}",
-        f"insert into {{table}} ({{names}}, {file_date}) select {{values}}, {{day}} from {_STAGING}",
+        f"insert into {{table}} ({{names}}, {file_date}) "
+        f"select {{values}}, {{day}} from {_STAGING}",
         "commit",
         f"drop table {_STAGING};",
     )

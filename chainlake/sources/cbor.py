@@ -37,7 +37,7 @@ Event = tuple[bytes, str, str | None]
 
 
 def _read_head(data: bytes, at: int) -> tuple[int, int | None, int]:
-    """An item's major type, its size (None for null) and where its content starts, past any tags."""
+    """An item's major type, its size (None for null) and where its content starts, past tags."""
     while True:
         head = data[at]
         major, size = head >> 5, head & 0x1F
@@ -52,7 +52,7 @@ def _read_head(data: bytes, at: int) -> tuple[int, int | None, int]:
 
 
 def _skip_item(data: bytes, at: int) -> int:
-    """Where an item ends. Counting the items still to come needs no recursion and builds nothing."""
+    """Where an item ends. Counting the items to come needs no recursion and builds nothing."""
     pending = 1
     while pending:
         major, size, at = _read_head(data, at)

@@ -24,7 +24,7 @@ _KEEP_ALL_CORES_WRITING = {"spark.sql.adaptive.coalescePartitions.minPartitionSi
 # Folders beside the dates, which Spark's readers skip because of their underscore.
 _WRITING, _COMPLETE, _REPLACED, _NAMES = "_writing-", "_complete-", "_replaced", "_names"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def distinct_days(rows: DataFrame, column: str = "file_date") -> list[date]:
@@ -90,8 +90,9 @@ class DailyTable:
         staging = f"{self.path}/{_WRITING}{write_id}"
         self._write(rows, staging)
         if self.split_by and files.any_match(self.spark, staging, f"*/*={HASHED_KEY_MARK}*"):
-            hashed = rows.select(self.split_by).where(folder_key(self.split_by) != rows[self.split_by])
-            hashed.distinct().write.parquet(f"{self.path}/{_NAMES}/{write_id}")
+            names = rows.select(self.split_by).distinct()
+            hashed = names.where(folder_key(self.split_by) != F.col(self.split_by))
+            hashed.write.parquet(f"{self.path}/{_NAMES}/{write_id}")
         for emptied in self._locations(days or [])[self.path]:
             files.make_folder(self.spark, f"{staging}/{emptied}")
         files.move(self.spark, staging, f"{self.path}/{_COMPLETE}{write_id}")
@@ -119,7 +120,7 @@ class DailyTable:
         if self.file_format == "text":
             writer = writer.options(lineSep="\n", maxRecordsPerFile=0)
         with overridden(self.spark, _KEEP_ALL_CORES_WRITING):
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(path)
+            writer.options(**files.NO_SUCCESS_FILE).save(path)
 
     def _save_verbatim(self, lines: DataFrame, path: str) -> None:
         """Text readers drop a byte-order mark at the start of a file. So the rare lines that begin
@@ -159,14 +160,16 @@ class DailyTable:
         names = read_folders(self.spark, root, side_tables, f"{self.split_by} string").distinct()
         keyed = names.select(folder_key(self.split_by), self.split_by).toDF(self.split_by, "_name")
         named = join_summary(rows, keyed, [self.split_by], "left")
-        return named.withColumn(self.split_by, F.coalesce("_name", self.split_by)).select(rows.columns)
+        true_name = F.coalesce("_name", self.split_by)
+        return named.withColumn(self.split_by, true_name).select(rows.columns)
 
     def _locations(self, days: Sequence[date] | None = None) -> dict[str, list[str]]:
         """The dates' folders by their parent: the table, or a write that is not moved in yet."""
         present = files.child_names(self.spark, self.path)
         writes = (f"{self.path}/{name}" for name in present if name.startswith(_COMPLETE))
         newer = {write: self._dated(files.child_names(self.spark, write), days) for write in writes}
-        return {self.path: sorted(set(self._dated(present, days)).difference(*newer.values())), **newer}
+        in_place = set(self._dated(present, days)).difference(*newer.values())
+        return {self.path: sorted(in_place), **newer}
 
     def _children(self, day: date) -> list[str]:
         for parent, names in self._locations([day]).items():

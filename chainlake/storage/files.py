@@ -7,6 +7,9 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Write options for a folder whose completeness is recorded in another way.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path in that system's terms."""

@@ -49,7 +49,7 @@ def list_files(
 
 
 def input_files(rows: DataFrame) -> DataFrame:
-    """The ``uri`` of each file that a frame reads, empty ones too. No name passes through Python."""
+    """The ``uri`` of each file that a frame reads, empty ones too. None passes through Python."""
     spark = rows.sparkSession
     uris = getattr(spark._jvm, "java.util.Arrays").asList(rows._jdf.inputFiles())
     as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()

@@ -64,7 +64,7 @@ class ScratchFolder:
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` to a table in this folder and read them back."""
         table = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(table)
+        rows.write.options(**files.NO_SUCCESS_FILE).parquet(table)
         return self.spark.read.schema(rows.schema).parquet(table)
 
     def hold_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:

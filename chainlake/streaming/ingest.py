@@ -19,7 +19,9 @@ from chainlake.storage.scratch import ScratchFolder
 from chainlake.streaming.job import AppendJob, StreamJob, UpsertJob
 from chainlake.streaming.memory import Memory
 
-_RECORDED_EVENT = "block_id string, event_pos int, block_time bigint, tx_id string, event_type string"
+_RECORDED_EVENT = (
+    "block_id string, event_pos int, block_time bigint, tx_id string, event_type string"
+)
 
 # Up to this many of a batch's transaction ids are broadcast, so that stored ones need no shuffle.
 _MAX_IDS = 500_000
@@ -101,7 +103,8 @@ class ExtractRecords(AppendJob):
             .join(blocks, "block_id", "left_semi")
             .join(self._headers.where(has_collections()), "block_id", "left_semi")
         )
-        wanted = broadcast_if_small(records.select(F.explode("events.tx_id").alias("tx_id")), _MAX_IDS)
+        tx_ids = records.select(F.explode("events.tx_id").alias("tx_id"))
+        wanted = broadcast_if_small(tx_ids, _MAX_IDS)
         named = signed.drop("arrived").join(wanted, "tx_id", "left_semi")
         joined = scratch.hold(join_summary(events, named, ["tx_id"], "left"))
         self._waiting.add(joined.where("proposer IS NULL"), batch_id)

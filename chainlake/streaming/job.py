@@ -83,7 +83,8 @@ class AppendJob(StreamJob):
     def _append_once(self, arrivals: DataFrame, batch_id: int) -> None:
         if not self.table.has(batch_id):
             with ScratchFolder(self.spark) as scratch:
-                self.table.append(self.new_rows(scratch.hold(arrivals), batch_id, scratch), batch_id)
+                rows = self.new_rows(scratch.hold(arrivals), batch_id, scratch)
+                self.table.append(rows, batch_id)
 
 
 class UpsertJob(StreamJob):

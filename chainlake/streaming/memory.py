@@ -71,7 +71,7 @@ def _covering(end: int) -> Iterator[tuple[int, int]]:
 
 
 def time_span(rows: DataFrame, column: str, margin: int = 0) -> Column:
-    """A filter for the range of ``column`` in ``rows``, widened by ``margin``, that a scan can use."""
+    """A filter that a scan can use: the range of ``column`` in ``rows``, widened by ``margin``."""
     first, last = rows.agg(F.min(column) - margin, F.max(column) + margin).first()
     return F.lit(False) if first is None else F.col(column).between(first, last)
 
@@ -81,4 +81,6 @@ def not_too_late(
 ) -> DataFrame:
     """With a limit on ``lateness``, drop the rows that trail the newest earlier one by more."""
     newest = None if lateness is None else earlier.agg(F.max(column)).first()[0]
-    return rows if newest is None else rows.where(F.col(column) >= newest - lateness.total_seconds())
+    if newest is None:
+        return rows
+    return rows.where(F.col(column) >= newest - lateness.total_seconds())

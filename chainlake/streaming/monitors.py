@@ -90,7 +90,8 @@ class ProposerBursts(UpsertJob):
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         earlier = self.memory.before(batch_id)
         with ScratchFolder(self.spark) as scratch:
-            sent = not_too_late(scratch.hold(updates.distinct()), earlier, "quarter", self._lateness)
+            sent = scratch.hold(updates.distinct())
+            sent = not_too_late(sent, earlier, "quarter", self._lateness)
             is_near = time_span(sent, "quarter", margin=HOUR - _QUARTER)
             new = self.memory.add_unseen(sent, batch_id, sent.columns, is_near)
         starts = F.sequence(F.col("quarter") - (HOUR - _QUARTER), "quarter", F.lit(_QUARTER))
@@ -103,7 +104,8 @@ class ProposerBursts(UpsertJob):
             .groupBy(*self.key)
             .agg(F.countDistinct("tx_id").alias("tx_count"), F.max("is_new").alias("is_new"))
         )
-        super().apply(counts.where(F.col("is_new") & (F.col("tx_count") >= self._threshold)), batch_id)
+        alerts = counts.where(F.col("is_new") & (F.col("tx_count") >= self._threshold))
+        super().apply(alerts, batch_id)
 
 
 class ListingSales(AppendJob):
@@ -127,7 +129,8 @@ class ListingSales(AppendJob):
         found = typed.market_events(*feeds, [typed.LISTED, typed.PURCHASED], ["listing_id"])
         is_sale = F.col("event_type") == typed.PURCHASED
         sale_tx_id = F.when(is_sale, F.col("tx_id")).otherwise("").alias("sale_tx_id")
-        return found.select("listing_id", "block_time", is_sale.alias("is_sale"), sale_tx_id).dropna()
+        listed = found.where("listing_id IS NOT NULL")
+        return listed.select("listing_id", "block_time", is_sale.alias("is_sale"), sale_tx_id)
 
     def new_rows(self, arrivals: DataFrame, batch_id: int, scratch: ScratchFolder) -> DataFrame:
         earlier = self.memory.before(batch_id)

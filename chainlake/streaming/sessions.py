@@ -33,7 +33,8 @@ class AccountSessions(UpsertJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.memory = Memory(spark, f"{root}/sightings", "proposer string, tx_id string, slot bigint")
+        columns = "proposer string, tx_id string, slot bigint"
+        self.memory = Memory(spark, f"{root}/sightings", columns)
 
     def updates(self, events: DataFrame) -> DataFrame:
         slot = floor_to("block_time", SESSION_GAP).alias("slot")
@@ -57,7 +58,8 @@ class AccountSessions(UpsertJob):
             self.table.upsert(self._with_tx_counts(merged, batch_id), replaced, batch_id)
 
     def _with_tx_counts(self, sessions: DataFrame, batch_id: int) -> DataFrame:
-        slots = F.sequence(floor_to("session_start", SESSION_GAP), "session_end", F.lit(SESSION_GAP))
+        first_slot = floor_to("session_start", SESSION_GAP)
+        slots = F.sequence(first_slot, "session_end", F.lit(SESSION_GAP))
         covered = sessions.drop("replaces").withColumn("slot", F.explode(slots))
         return (
             self.memory.before(batch_id + 1)

@@ -121,7 +121,8 @@ def test_withdrawn_entries_leave_the_catalog_and_their_ids_are_not_reused(spark,
 
 
 def test_types_that_no_folder_can_be_named_after_keep_their_names_everywhere(spark, lake):
-    types = sorted(["a" * 235, "é/" * 334, "A.1.C._COPYING_", "__HIVE_DEFAULT_PARTITION__", "~x", "P"])
+    special = ["A.1.C._COPYING_", "__HIVE_DEFAULT_PARTITION__", "~x"]
+    types = sorted(["P", "a" * 235, "é/" * 334, *special])
     tables = sorted(name.replace(".", "_") for name in types)
     days = put_logs(lake, *(event(name, texts(a=name)) for name in types))
     logs.flatten_days(lake, days)
@@ -143,7 +144,7 @@ def test_types_that_no_folder_can_be_named_after_keep_their_names_everywhere(spa
 @pytest.mark.parametrize("database", [None, "long_history"])
 def test_a_day_costs_no_listing_of_other_dates_and_no_unchanged_view(spark, lake, database):
     history = [DAY_1 - timedelta(age) for age in range(1, 9)]
-    events = (event(name, texts(a="1"), file_date=day) for day in history for name in ("H.A", "H.B"))
+    events = (event(f"H.{name}", texts(a="1"), file_date=day) for day in history for name in "AB")
     load.load_days(lake, put_logs(lake, *events))
     assert views.publish_tables(lake, database, history[:1]) == ["h_a", "h_b"]
 

@@ -66,7 +66,8 @@ def test_a_stop_while_dates_are_switched_leaves_them_all_old_or_all_new(spark, t
 def test_a_rerun_in_which_a_folder_vanishes_writes_once(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path), LINES, split_by="name")
     table.replace(frame(spark, [(DAY_1, name, "old") for name in "ab"], LINES))
-    with patch.object(DataFrameWriter, "save", autospec=True, side_effect=DataFrameWriter.save) as save:
+    original = DataFrameWriter.save
+    with patch.object(DataFrameWriter, "save", autospec=True, side_effect=original) as save:
         table.replace(frame(spark, [(DAY_1, "a", "new")], LINES))
     assert (save.call_count, table.folder_keys(DAY_1)) == (1, ["a"])
     assert sum(len(data_files(folder)) for folder in table.replaced_folders()) == 2
@@ -74,7 +75,8 @@ def test_a_rerun_in_which_a_folder_vanishes_writes_once(spark, tmp_path):
 
 def test_small_changes_to_a_large_table_are_merged_without_rewriting_it(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS, key=("k",), max_changes=2)
-    table.replace(spark.range(5_000).selectExpr("if(id < 2, string(id), md5(string(id))) AS k", "0 AS v"))
+    key = "if(id < 2, string(id), md5(string(id))) AS k"
+    table.replace(spark.range(5_000).selectExpr(key, "0 AS v"))
     table.upsert(frame(spark, [("0", 1)], PAIRS), frame(spark, [("1",)], "k string"))
     for pair in [("new", 2), ("0", 3)]:
         table.upsert(frame(spark, [pair], PAIRS))

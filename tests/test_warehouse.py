@@ -115,7 +115,7 @@ def test_running_the_load_scripts_gives_the_same_table_as_the_lake(spark, lake):
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_scripts_load_real_exports_like_the_lake_and_can_run_twice(spark, lake, awkward_dir, tables):
+def test_scripts_load_real_exports_like_the_lake_even_twice(spark, lake, awkward_dir, tables):
     folder = awkward_dir if tables == "awkward" else data_dir("sf0.01")
     days = logs.import_logs(lake, read_table(spark, folder, "log_lines"))
     DailyRun(lake, days).publish()

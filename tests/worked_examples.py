@@ -228,7 +228,7 @@ EXAMPLES = {
         "cohort_week weeks_later active_accounts cohort_size retention",
         *[(day(-3), 0, 2, 2, 1), (day(-3), 2, 1, 2, 0.5), (day(4), 0, 1, 1, 1)],
         raw_events=[
-            use("C", who, time) for who, time in zip("aabca", (0, 0, 4 * DAY - 1, 4 * DAY, 11 * DAY))
+            use("C", *visit) for visit in zip("aabca", (0, 0, 4 * DAY - 1, 4 * DAY, 11 * DAY))
         ],
     ),
     "fee_payer_summary": example(
@@ -245,7 +245,7 @@ EXAMPLES = {
         "opened_date opened_accounts funded_accounts active_accounts buying_accounts",
         (day(0), 4, 2, 1, 1),
         raw_events=[
-            *(at(5, ACCOUNT_OPENED, address=who) for who in ("0xall", "idle", "zero", "early", None)),
+            *(at(5, ACCOUNT_OPENED, address=a) for a in ("0xall", "idle", "zero", "early", None)),
             at(DAY, ACCOUNT_OPENED, address="all"),
             *(at(5, "T.Credited", amount="1", to=who) for who in ("all", "idle")),
             at(5, "T.Credited", amount="0", to="zero"),
@@ -336,12 +336,14 @@ EXAMPLES = {
         raw_events=[
             event("T", payload(absent=ONE, empty=ONE, last=ONE, wrapped=optional(ONE))),
             event(
-                "T", payload(("last", optional(None)), last=ONE, empty=node("UInt8", ""), wrapped=ONE)
+                "T",
+                payload(("last", optional(None)), last=ONE, empty=node("UInt8", ""), wrapped=ONE),
             ),
         ],
     ),
     "profile_event_fields": example(
-        "field_name present_count filled_count distinct_count min_bytes max_bytes top_value top_count",
+        "field_name present_count filled_count distinct_count min_bytes max_bytes top_value "
+        "top_count",
         ("a", 6, 5, 3, 1, 2, "z", 2),
         ("b", 1, 0, 0, None, None, None, 0),
         raw_events=[*(at(0, "T", a=text) for text in [*"ééz", "z", "z ", ""]), at(0, "T", b=None)],
