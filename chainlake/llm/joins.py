@@ -30,9 +30,14 @@ def amend_rows(
     """Look up each row's ``key`` in the ``key`` column of ``results``, and add or replace columns.
 
     ``changes`` see the row as the struct ``row`` beside the columns of ``results``, which are null
-    without a match, so no name of the caller's can clash with one of theirs. Pass a stored table:
-    Spark then broadcasts it only if it is small, and otherwise splits a hot key over many tasks.
+    without a match, so no name of the caller's can clash with one of theirs.
+
+    ``results`` is a stored table of ``key`` and one list of short items. It is broadcast if there
+    are few items in all. Otherwise the rows are shuffled, and Spark splits a hot key over tasks.
     """
+    (items,) = results.drop("key").columns
+    if results.agg(F.zeroifnull(F.sum(F.size(items)))).first()[0] <= MAX_BROADCAST_ROWS:
+        results = F.broadcast(results)
     joined = rows.select(F.struct("*").alias("row"), key.alias("key")).join(results, "key", "left")
     changed = joined.select("row", *(value.alias(name) for name, value in changes.items()))
     kept = [name for name in rows.columns if name.lower() not in changes or name in changes]
