@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -20,11 +21,10 @@ from chainlake.plans.export import write_definitions, write_exports
 from chainlake.plans.extract import days_with_late_input, extract_days
 from chainlake.plans.lake import Lake
 from chainlake.plans.load import store_events
-from chainlake.plans.logs import parse_logs, write_quarantine
+from chainlake.plans.logs import ParsedLogs, parse_logs, write_quarantine
 from chainlake.plans.register import DEFAULT_DATABASE_NO, register_days, registered_names
-from chainlake.plans.registry import infer_daily_schemas
 from chainlake.plans.views import publish_tables
-from chainlake.session import run_together
+from chainlake.session import once, run_together
 from chainlake.sources.definitions import DEFAULT_SCHEMA
 from chainlake.sources.tables import Chain
 from chainlake.storage.progress import FIRST_RUN
@@ -96,31 +96,32 @@ class DailyRun:
         for day in sorted(set(self.days) - logged - set(lake.archive.days())):
             _log.warning("%s has no raw log, so nothing is published for it", day)
         unparsed = self._due(editions, "quarantine", "export", "define", "load")
-        if unparsed:
-            with parse_logs(lake, unparsed) as logs:
-                schemas = infer_daily_schemas(lake, logs.kept, logs.scratch)
-                self._finish(
-                    editions,
-                    quarantine=lambda due: write_quarantine(replace(logs, days=due)),
-                    export=lambda due: write_exports(replace(logs, days=due), schemas),
-                    define=lambda due: write_definitions(lake, due, schemas, self.schema_name),
-                    load=lambda due: store_events(replace(logs, days=due), schemas),
-                )
-
-        def refresh_views() -> None:
-            # Views can end with the session that made them, so they never count as finished.
-            if self.database or self.session_views:
-                publish_tables(lake, self.database, self.days)
-
-        run_together(
-            lake.spark,
-            refresh_views,
-            lambda: self._finish(
-                editions,
-                register=lambda due: register_days(lake, due, self.database_no, self.schema_name),
-                archive=lambda due: archive_days(lake, due, expected=extracted),
-            ),
-        )
+        finish = partial(self._finish, editions)
+        with ExitStack() as scratch:
+            parsed = once(lambda: scratch.enter_context(parse_logs(lake, unparsed)))
+
+            def logs(due: list[date]) -> ParsedLogs:
+                return replace(parsed(), days=due)
+
+            def define_and_register() -> None:
+                name = self.schema_name
+                finish("define", lambda due: write_definitions(lake, due, parsed().schemas(), name))
+                finish("register", lambda due: register_days(lake, due, self.database_no, name))
+
+            def load_and_show() -> None:
+                finish("load", lambda due: store_events(logs(due)))
+                # Views can end with the session that made them, so they never count as finished.
+                if self.database or self.session_views:
+                    publish_tables(lake, self.database, self.days)
+
+            run_together(
+                lake.spark,
+                load_and_show,
+                define_and_register,
+                lambda: finish("export", lambda due: write_exports(logs(due))),
+                lambda: finish("quarantine", lambda due: write_quarantine(logs(due))),
+                lambda: finish("archive", lambda due: archive_days(lake, due, expected=extracted)),
+            )
 
     def _due(self, editions: Mapping[date, str], *stages: str) -> list[date]:
         """The dates that any of the named stages has not finished in their current edition."""
@@ -128,17 +129,13 @@ class DailyRun:
         by_all = set.intersection(*finished)
         return [day for day, edition in editions.items() if f"{day}_{edition}" not in by_all]
 
-    def _finish(self, editions: Mapping[date, str], **stages: Stage) -> None:
-        """Run stages that do not depend on each other, each on the dates that it has left."""
-
-        def finish(name: str) -> None:
-            due = self._due(editions, name)
-            if due:
-                self._announce(name, due)
-                stages[name](due)
-                self._record(name, due, editions)
-
-        run_together(self.lake.spark, *(partial(finish, name) for name in stages))
+    def _finish(self, editions: Mapping[date, str], name: str, stage: Stage) -> None:
+        """Run a stage on the dates that it has left."""
+        due = self._due(editions, name)
+        if due:
+            self._announce(name, due)
+            stage(due)
+            self._record(name, due, editions)
 
     def _announce(self, stage: str, days: Sequence[date]) -> None:
         description = f"{stage}: {', '.join(map(str, days))}"

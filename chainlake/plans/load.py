@@ -5,20 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.operators import typed
 from chainlake.plans.lake import Lake
 from chainlake.plans.logs import ParsedLogs, parse_logs, write_quarantine
-from chainlake.plans.registry import infer_daily_schemas, update_registry
+from chainlake.plans.registry import update_registry
 from chainlake.session import run_together
 
 
-def store_events(logs: ParsedLogs, schemas: DataFrame, date_by_date: bool = False) -> None:
+def store_events(logs: ParsedLogs, date_by_date: bool = False) -> None:
     """Replace the stored events of the logs' dates, and the values that their columns reject.
 
-    The registry takes in the daily ``schemas`` in one step or, with ``date_by_date``, in one step
+    The registry takes in the daily schemas in one step or, with ``date_by_date``, in one step
     per date, so that the migration log tells on which date each change came. Events are stored
     with their values as text, so they need not wait for that.
     """
@@ -27,7 +26,7 @@ def store_events(logs: ParsedLogs, schemas: DataFrame, date_by_date: bool = Fals
 
     def migrate() -> None:
         for days in steps:
-            observed = schemas.where(F.col("file_date").isin(days))
+            observed = logs.schemas().where(F.col("file_date").isin(days))
             update_registry(lake, observed, max(days, default=None))
         lake.cast_rejects.replace(typed.cast_rejects(logs.kept, lake.registry.read()), logs.days)
 
@@ -43,8 +42,6 @@ def load_days(lake: Lake, days: Sequence[date], date_by_date: bool = False) -> N
     Loading a date again replaces its rows. See :func:`store_events` for ``date_by_date``.
     """
     with parse_logs(lake, days) as logs:
-
-        def load() -> None:
-            store_events(logs, infer_daily_schemas(lake, logs.kept, logs.scratch), date_by_date)
-
-        run_together(lake.spark, load, lambda: write_quarantine(logs))
+        run_together(
+            lake.spark, lambda: store_events(logs, date_by_date), lambda: write_quarantine(logs)
+        )

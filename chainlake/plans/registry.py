@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chainlake.operators import naming, schemas
 from chainlake.operators.exports import DAILY_TABLE_KEY
 from chainlake.plans.lake import Lake
+from chainlake.session import run_together
 from chainlake.storage.scratch import ScratchFolder, materialize
 
 
@@ -17,7 +18,7 @@ def claim_table_names(lake: Lake, rows: DataFrame) -> DataFrame:
     """The lake's table names, after giving one to each event type in ``rows`` that has none."""
     stored = lake.table_names.read()
     unnamed = rows.select("event_type").join(stored, "event_type", "left_anti")
-    if unnamed.isEmpty():
+    if lake.table_names.version() >= 0 and unnamed.isEmpty():
         return stored
     claims = stored.unionByName(unnamed, allowMissingColumns=True)
     lake.table_names.replace(naming.table_names(claims))
@@ -27,11 +28,15 @@ def claim_table_names(lake: Lake, rows: DataFrame) -> DataFrame:
 def infer_daily_schemas(lake: Lake, kept: DataFrame, scratch: ScratchFolder) -> DataFrame:
     """The named, ordered and typed columns of each event type, resolved for each date on its own.
 
-    ``kept`` holds events or their shapes. Types that are new to the lake get their table name.
+    ``kept`` is a stored table of events or their shapes. New types get their table name.
     """
     resolved = schemas.resolve_schemas(kept, DAILY_TABLE_KEY)
-    columns = scratch.hold(naming.with_column_names(resolved, DAILY_TABLE_KEY))
-    return columns.join(claim_table_names(lake, columns), "event_type")
+    columns, tables = run_together(
+        lake.spark,
+        lambda: scratch.hold(naming.with_column_names(resolved, DAILY_TABLE_KEY)),
+        lambda: claim_table_names(lake, kept),
+    )
+    return columns.join(tables, "event_type")
 
 
 def commit_registry(lake: Lake, fields: DataFrame) -> None:
@@ -51,7 +56,8 @@ def update_registry(lake: Lake, observed: DataFrame, day: date | None = None) ->
     """
     stored = lake.registry.read()
     merged = materialize(schemas.merge_registry(stored, observed))
-    if merged.join(stored, [*schemas.FIELD_KEY, "tag"], "left_anti").isEmpty():
+    differing = merged.join(stored, [*schemas.FIELD_KEY, "tag"], "left_anti")
+    if lake.registry.version() >= 0 and differing.isEmpty():
         return merged
     changes = schemas.migrations(merged).withColumn("file_date", F.lit(day).cast("date"))
     lake.migrations.append(changes, lake.registry.version() + 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from functools import cache
 from threading import Lock
 from weakref import WeakKeyDictionary
 
@@ -95,6 +96,17 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
         yield
 
 
+def once[T](compute: Callable[[], T]) -> Callable[[], T]:
+    """Share a result between concurrent actions: the first to ask computes it, and others wait."""
+    lock, cached = Lock(), cache(compute)
+
+    def result() -> T:
+        with lock:
+            return cached()
+
+    return result
+
+
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions side by side, so that small jobs do not leave the cluster idle.
 
