@@ -96,8 +96,10 @@ class VantageTree:
 class TreeSearch:
     """The best ``k`` vectors of one tree for each of a block of queries.
 
-    Each query first reads the leaf in which it would lie, which gives it a k-th best distance.
-    Then it skips every subtree whose least possible distance, times ``relaxation``, is beyond that.
+    Each query first reads the leaf in which it would lie, which gives it a k-th best so far. Then
+    it skips every subtree that, by the triangle inequality, can beat that by a factor of
+    ``relaxation`` neither in distance nor in inner product. Distance alone would not do: beside one
+    very long vector, all others are about equally far from any query.
     """
 
     def __init__(
@@ -134,8 +136,11 @@ class TreeSearch:
             for child in (2 * node, 2 * node + 1):
                 nearest, farthest = self._tree.shells[child]
                 least = np.maximum(nearest - distances, distances - farthest) - _DISTANCE_SLACK
-                reach = _chord(self.scores[queries, -1] / self._largest[queries])
-                self._explore(child, queries[least * self._relaxation <= reach])
+                self._explore(child, queries[least <= self._reach(queries)])
+
+    def _reach(self, queries: np.ndarray) -> np.ndarray:
+        kth, factor = self.scores[queries, -1] / self._largest[queries], self._relaxation
+        return np.maximum(_chord(kth) / factor, _chord(np.maximum(kth * factor, kth / factor)))
 
     def _read_leaf(self, node: int, queries: np.ndarray) -> None:
         """A matrix product picks the contenders. Its rounding depends on a vector's position, so

@@ -6,7 +6,13 @@ import pytest
 
 from chainlake.llm import queries
 from chainlake.llm.embedding_dedup import PivotIndex, similar_vector_groups
-from chainlake.llm.neighbours import build_index, nearest_neighbours, recall, search_index
+from chainlake.llm.neighbours import (
+    RELAXATION,
+    build_index,
+    nearest_neighbours,
+    recall,
+    search_index,
+)
 from chainlake.llm.vantage_tree import TreeSearch, VantageTree
 from chainlake.llm.vectors import as_matrix, unit_rows
 from chainlake.storage.scratch import materialize
@@ -56,6 +62,15 @@ def test_a_larger_relaxation_compares_fewer_vectors():
     assert np.mean([np.isin(a, b).mean() for a, b in zip(exact.ids, usual.ids)]) >= 0.9
 
 
+@pytest.mark.parametrize("width", [3, 64])
+def test_one_very_long_vector_does_not_cost_a_relaxed_search_its_recall(width):
+    matrix, ids = np.random.default_rng(5).normal(size=(2_000, width)), np.arange(2_000)
+    matrix[7] *= 1_000
+    found = TreeSearch(VantageTree.build(ids, matrix, 64), ids[:50], matrix[:50], 10, RELAXATION)
+    exact = exact_neighbours(matrix, range(50), 10)
+    assert np.mean([other in found.ids[query] for query, _, other, _ in exact]) >= 0.97
+
+
 def test_search_with_odd_rows(spark):
     usable = [(1, [1, 0]), (2, [2, 1]), (2, [2, 1]), (3, [-3, 0]), (4, [1, 1, 1]), (None, [9, 9])]
     frame = table(spark, SCHEMA, [*usable, *enumerate(UNUSABLE, 10)])
