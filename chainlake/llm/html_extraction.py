@@ -29,6 +29,9 @@ MIN_HOST_SHARE = 0.01
 _INHERITED_SHARE = 0.6
 _ARTICLE_FACTOR, _CONTENT_FACTOR, _TITLE_CHARS = 3.0, 1.25, 100
 
+# Under a main heading, this much text is an article whatever its container is called.
+_ARTICLE_CHARS = 300
+
 # A block that is no paragraph or heading is a menu entry if this much of it lies in links.
 _MENU_LINK_SHARE = 0.7
 _PROSE_TAGS = ("p", "h1", "h2", "h3", "h4", "h5", "h6")
@@ -42,14 +45,14 @@ def _furniture(outline: Outline) -> set[Container]:
     """
     wrappers: set[Container | None] = set()
     for container in reversed(outline.containers):
-        is_main = container.traits.step.partition(".")[0] == "main"
-        is_core = is_main or (container.has_title and container.traits.is_content)
-        if container in wrappers or (is_core and not container.is_furniture):
-            wrappers.add(container.parent)
+        traits = container.traits
+        has_article = traits.is_content or container.prose_chars >= _ARTICLE_CHARS
+        is_core = traits.step.partition(".")[0] == "main" or (container.has_h1 and has_article)
+        if traits.may_wrap_page and (is_core or container in wrappers):
+            wrappers.update((container, container.parent))
     found: set[Container] = set()
     for container in outline.containers:
-        is_excused = container in wrappers and container.traits.step.startswith(("div", "form"))
-        if container.parent in found or (container.is_furniture and not is_excused):
+        if container.parent in found or (container.is_furniture and container not in wrappers):
             found.add(container)
     return found
 
@@ -69,9 +72,10 @@ def _path_scores(outline: Outline, blocks: Sequence[Block]) -> Counter[str]:
         if container not in credit:
             continue
         traits, parent = container.traits, container.parent
-        factor = max(1, _ARTICLE_FACTOR * traits.is_article, _CONTENT_FACTOR * traits.is_content)
-        title = _TITLE_CHARS if container.has_title and parent else 0
-        scores[container.path] += (credit[container] + title) * factor
+        is_titled = container.has_title and parent is not None
+        looks_right = traits.is_content or is_titled
+        factor = max(1, _ARTICLE_FACTOR * traits.is_article, _CONTENT_FACTOR * looks_right)
+        scores[container.path] += (credit[container] + _TITLE_CHARS * is_titled) * factor
         if parent:
             is_whole = parent.traits.is_article or (parent.has_title and parent.parent)
             credit[parent] += credit[container] * (1 if is_whole else _INHERITED_SHARE)

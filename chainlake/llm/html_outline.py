@@ -45,10 +45,11 @@ _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
 _FURNITURE_WORDS = _names(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
-    "comment commentlist comments consent cookie cookies disqus footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply respond share sharing sidebar signup social sponsor sponsored subscribe topbar widget"
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments consent cookie cookies cta disqus foot footer gdpr "
+    "header masthead menu modal nav navbar navigation newsletter notice overlay pager pagination "
+    "paywall popup promo recommended related replies reply respond responses share sharing side "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget"
 )
 _CONTENT_WORDS = _names("article body content entry main post story text")
 
@@ -81,6 +82,7 @@ class Traits(NamedTuple):
     is_header: bool = False
     is_article: bool = False
     is_content: bool = False
+    may_wrap_page: bool = False
 
 
 @dataclass(eq=False, slots=True)
@@ -91,7 +93,9 @@ class Container:
     steps: tuple[str, ...]
     traits: Traits
     is_furniture: bool = False
+    has_h1: bool = False
     has_title: bool = False
+    prose_chars: int = 0
     unnamed_children: int = 0
 
     @property
@@ -132,12 +136,14 @@ def _traits(tag: str, source: str) -> Traits:
         or bool(_HIDING_STYLE.search(given.get("style", "")))
     )
     is_named_furniture = tag not in _HEADINGS and not is_main and bool(words & _FURNITURE_WORDS)
+    is_header = tag == "header" or "header" in words
     return Traits(
         ".".join([tag, *(re.sub(r"\d+", "#", name[:40]) for name in names[:2])]),
         is_hidden or is_named_furniture or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
-        is_header=tag == "header" or "header" in words,
+        is_header=is_header,
         is_article=is_article,
         is_content=is_article or is_main or bool(words & _CONTENT_WORDS),
+        may_wrap_page=tag in _CONTAINERS and not (is_hidden or is_header),
     )
 
 
@@ -184,7 +190,10 @@ class Outline:
             # The headline belongs to the article, though the byline beside it does not.
             container = container.parent
         if text:
-            container.has_title |= tag == "h1"
+            opens_content = container.traits.is_content and container is self.containers[-1]
+            container.has_h1 |= tag == "h1"
+            container.has_title |= tag == "h1" or (tag == "h2" and opens_content)
+            container.prose_chars += len(text) - self._link_chars
             self.blocks.append(Block(container, tag, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
@@ -226,8 +235,9 @@ class Outline:
         is_block = tag in _BLOCKS
         if is_block:
             self._end_block()
-        # The end of an inline element never closes a block that was opened within it.
-        while self._open_tags[tag] and (is_block or self._open[-1].tag not in _BLOCKS):
+        # The end of a formatting element never closes a block that was opened within it.
+        closes_blocks = is_block or tag in _FURNITURE_TAGS
+        while self._open_tags[tag] and (closes_blocks or self._open[-1].tag not in _BLOCKS):
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
             if closed == tag:

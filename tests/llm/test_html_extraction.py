@@ -31,6 +31,11 @@ LAYOUTS = [
     f"<div class='ad-slot'>{ASIDE}</div><form><p>Sign up<input></form><p hidden>x</p>"
     f"<section><p>{TWO}<button>Like</button></section></article>",
     f"<div class=post><h1>Title</h1><div class=words>{ONE}<br> <br>{TWO}</div></div>",
+    f"<div class=x><h1>Title</h1><div class=entry-content><p>{ONE}<p>{TWO}</div></div>",
+    f"<div class=post><h2>Title</h2><div class=body><p>{ONE}<p>{TWO}</div></div>",
+    f"<div class=layout-sidebar><div>{BODY}</div><div class=side>{ONE}</div></div>",
+    f"<article class='post comments-enabled'><template><p>x</template>{BODY}</article>"
+    f"<div class=comments><div class=post><h2>Re</h2><p>{ONE * 9}</div></div>",
     f"<div class=story><div>Title</div><div>{ONE}</div><div>{TWO}</div></div>",
 ]
 
