@@ -125,11 +125,11 @@ def pack_pieces(
     supply_executors(pieces.sparkSession)
     stored = materialize(pieces.select(*columns_except(pieces, "sequence_id", "offset")))
     shards = max(1, math.ceil(stored.count() / shard_pieces))
-    # Rows without an id are told apart by their place in the stored table, which no retry changes.
-    identity = F.coalesce(F.col("doc_id"), stored.metadataColumn("_metadata")["row_index"])
+    # Rows with one id are spread by their place in the stored table, which no retry changes.
+    place = stored.metadataColumn("_metadata")["row_index"]
     dealt = stored.select(
         F.struct("*").alias("row"),
-        F.pmod(F.xxhash64(identity, "piece"), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64("doc_id", place), F.lit(shards)).alias("shard"),
         F.coalesce("length", F.lit(0)).alias("length"),
         "doc_id",
         "piece",
