@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainlake.storage import files
+from chainlake.storage.frames import input_file_count
+
 COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
     "labels": ("doc_id", "toxic"),
@@ -11,7 +14,19 @@ COLUMNS = {
     "pages": ("page_id", "url", "html"),
 }
 
+# A file up to this size is often a single row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 2 * 1024 * 1024
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the known columns of ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*COLUMNS[name])
+    """Read the known columns of ``<data_dir>/<name>.parquet``, a file or a folder.
+
+    Text is costly to process, so the rows of a lone small file are spread over several tasks.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.parquet(path).select(*COLUMNS[name])
+    if input_file_count(rows) > 1 or (size := files.total_bytes(spark, path)) > _ROW_GROUP_BYTES:
+        return rows
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 else rows

@@ -1,6 +1,6 @@
 """Deriving token labels from verdicts on whole documents.
 
-A tagger learns from marked words, but reviews usually say only whether a document is toxic. A cue
+A tagger learns from marked words, but labels usually say only whether a document is toxic. A cue
 is a word or stem that is far commoner in toxic documents than in clean ones, counted over all
 labelled documents. Its occurrences in toxic documents are the labelled tokens.
 """
