@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chainlake.analytics import events as typed
 from chainlake.functions.dates import HOUR, floor_to, utc_date
 from chainlake.operators.ordered import join_as_of, number_rows, scan_in_order, total_before
-from chainlake.storage.scratch import materialize
+from chainlake.storage.scratch import ScratchFolder, materialize
 
 
 def transfers(events: DataFrame) -> DataFrame:
@@ -19,12 +19,10 @@ def transfers(events: DataFrame) -> DataFrame:
     """
     group = ["tx_id", "block_time", "token", "amount"]
     # Once stored, the ids are stable. They only tell identical movements apart.
-    moves = materialize(
-        typed.movements(events).withColumns(
-            {"unknown": F.col("account").isNull(), "copy": F.monotonically_increasing_id()}
-        )
-    )
-    numbered = number_rows(moves, [*group, "is_credit"], ["unknown", "account", "copy"], "turn")
+    order = {"unknown": F.col("account").isNull(), "copy": F.monotonically_increasing_id()}
+    with ScratchFolder(events.sparkSession) as scratch:
+        moves = scratch.hold(typed.movements(events).withColumns(order))
+        numbered = number_rows(moves, [*group, "is_credit"], ["unknown", "account", "copy"], "turn")
     kind = """CASE WHEN count(*) = 2 THEN 'transfer'
                    WHEN max(is_credit) THEN 'credit_only' ELSE 'debit_only' END"""
     return (

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chainlake.operators.joins import join_summary
+from chainlake.storage.frames import input_file_count
 from chainlake.storage.scratch import materialize
 
 
@@ -76,7 +77,7 @@ def scan_in_order(
     stored = materialize(ranged)
     sliced = stored.withColumn("_group", F.struct(*keys))
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
-    if len(stored.inputFiles()) > 1:
+    if input_file_count(stored) > 1:
         carried = _carried_between_slices(sliced, order, measures)
         sliced = sliced.join(F.broadcast(carried), ["_slice", "_group"], "left")
         far = {name: F.col(f"_carried_{name}") for name in measures}
