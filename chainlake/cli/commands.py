@@ -50,7 +50,7 @@ _ARGUMENTS = {
     "--output": {"help": "new folder for the result as Parquet; without it a sample is printed"},
     "--root": {"required": True, "help": "folder for the stream's checkpoint and output"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
-    "--late-days": {"type": _days_long, "help": "drop rows later than this, to bound the state"},
+    "--late-days": {"type": _days_long, "help": "drop rows that arrive later than this"},
     "days": {"nargs": "+", "type": _day, "metavar": "YYYY-MM-DD"},
     "first": {"type": _day},
     "last": {"type": _day},
