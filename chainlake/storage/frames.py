@@ -51,7 +51,8 @@ def list_files(
 def input_files(rows: DataFrame) -> DataFrame:
     """The ``uri`` of each file that a frame reads, empty ones too. None passes through Python."""
     spark = rows.sparkSession
-    uris = getattr(spark._jvm, "java.util.Arrays").asList(rows._jdf.inputFiles())
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(rows._jdf.inputFiles())
     as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 

@@ -1,6 +1,7 @@
 """Structured Streaming jobs.
 
-Blocks can be filed days late and must still count, so by default no row is too late and state grows
-with the data; on a cluster it is kept in RocksDB. The jobs that take a ``lateness`` instead drop
-rows that are later than that, and with them the old state.
+Blocks can be filed days late and must still count, so by default no row is too late and what a job
+remembers grows with the data. Sums use Spark's state store, on a cluster in RocksDB. Joins and
+distinct counts keep tables of their own; see ``memory``. The jobs that take a ``lateness`` drop
+rows that are later than that. The state store then frees what is older, and the tables skip it.
 """

@@ -164,7 +164,8 @@ def test_a_limit_on_lateness_frees_old_state_and_drops_older_rows(spark, tmp_pat
     drain(job, inbox.put(*trade("old", 0)))
     query = job.start(inbox.put(*trade("new", 10)), availableNow=True)
     query.awaitTermination()
-    assert all(operator.numRowsRemoved > 0 for operator in query.lastProgress.stateOperators)
+    freed = [operator.numRowsRemoved > 0 for operator in query.lastProgress.stateOperators]
+    assert freed == ([True] if kind is monitors.HourlyEventCounts else [])
     before = rows(job.read())
     assert before and rows(drain(job, inbox.put(*trade("too late", 1)))) == before
 
