@@ -51,7 +51,7 @@ def recommend_contracts(events: DataFrame, folder: str, places: int = 5) -> Data
             users.withColumn("rarity", -F.col("users")), [], ["rarity", "contract"], "rank"
         ).withColumn("popularity", F.col("users") / accounts.agg(F.count("*")).scalar())
     )
-    model = save_table(_affinities(members, contracts, penalty), folder, "model")
+    model = save_table(_affinities(members, contracts), folder, "model")
     related = history.withColumnRenamed("contract", "used").join(model, "used")
     popular = accounts.withColumn(
         "rank", F.explode(F.sequence(F.lit(0), F.col("used_count") + places - 1))
