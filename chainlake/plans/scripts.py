@@ -65,6 +65,7 @@ def _statements(schema_name: str, dialect: Dialect) -> Column:
     """
     table = F.concat(F.lit(quote_name(schema_name, '"') + "."), quoted(dataset_name()))
     cells = [f"c{place}" for place in range(len(ENVELOPE))]
+    types = [dialect.type_of(column.lasting_sql) for column in ENVELOPE]
     text_type = dialect.type_of(TEXT.sql)
 
     def listed(envelope: list[str], item: Callable[[Column], Column]) -> Column:
