@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,16 +11,25 @@ from chainlake.plans.lake import Lake
 from chainlake.session import build_session, overridden
 from chainlake.sources.tables import Chain
 from tests.awkward import write_awkward_tables
+from tests.parallel import run_in_processes
 from tests.small_chain import write_small_chain
 from tests.support import MANY_TASKS
 
 
+def pytest_runtestloop(session: pytest.Session) -> bool | None:
+    """Use ``TEST_WORKERS`` processes; by default one for every two cores, up to four."""
+    if session.testsfailed or session.config.option.collectonly or session.config.option.usepdb:
+        return None
+    workers = int(os.environ.get("TEST_WORKERS", min(4, os.cpu_count() // 2)))
+    return run_in_processes(session, workers) or None
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             # Thousands of tiny jobs finish sooner without the optimizing compiler.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
