@@ -137,7 +137,7 @@ def generate_load_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw logs, and return the SQL with which a warehouse bulk-loads each table."""
     lake, days = lake_with_logs(spark, data_dir)
     export.export_and_define_days(lake, days)
-    scripts.write_load_scripts(lake, days, location="exports")
+    scripts.write_load_scripts(lake, days)
     return lake.load_scripts.read()
 
 
