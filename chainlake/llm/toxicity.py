@@ -31,6 +31,9 @@ SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
 _CHAIN_PENALTY, _SCORE_PENALTY, _ITERATIONS = 0.5, 0.05, 30
 
+# Density is measured as if a text had this many more words, so that a short one is not overrated.
+_PADDING_WORDS = 50
+
 # The score weights without examples that say otherwise: every text counts as harmless.
 _HARMLESS = np.array([-4.0, 0, 0, 0])
 
@@ -85,7 +88,7 @@ def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
     highest = np.zeros(len(words.counts))
     np.maximum.at(highest, words.text, marginals)
     amount = np.bincount(words.text, marginals**2, len(highest))
-    density = np.sqrt(100 * amount / np.maximum(words.counts, 1))
+    density = np.sqrt(100 * amount / (words.counts + _PADDING_WORDS))
     return np.column_stack((np.ones_like(highest), highest, np.log1p(amount), density))
 
 
