@@ -27,6 +27,9 @@ SHARD_PIECES = 8_192
 
 _ID_BYTES = 4
 
+# The more text is encoded together, the more of its words are repeats.
+_TEXT_AT_ONCE = 10 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class BestFit:
@@ -98,12 +101,12 @@ def cut_documents(
 
     def cut(doc_ids: pa.Array, texts: pa.Array) -> list:
         encode = text_encoder(definition.value)
-        encoded = (encode(text) + end for text in texts.to_pylist())
+        encoded = (ids + end for ids in encode(texts).to_pylist())
         pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]
         return [doc_ids, pieces]
 
-    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary"))
-    cuts = map_slices(texts, cut, "doc_id long, pieces array<binary>")
+    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
+    cuts = map_slices(texts, cut, "doc_id long, pieces array<binary>", _TEXT_AT_ONCE)
     return cuts.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",

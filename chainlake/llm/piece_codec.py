@@ -8,7 +8,7 @@ text, so their borders project back to byte spans of the original.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from chainlake.llm.normalizer import SPACE_SYMBOL, CharacterMap, Normalizer
 from chainlake.llm.tasks import derive, list_array, text_or_empty
-from chainlake.llm.vocabularies import WordCache, broadcast_file
+from chainlake.llm.vocabularies import broadcast_file
 
 # Field numbers and enumeration values of the model file, which is a protocol buffer.
 _PIECE, _TRAINER, _NORMALIZER, _SELF_TEST = 1, 2, 3, 4
@@ -59,6 +59,33 @@ def _values(message: bytes) -> dict[int, int | bytes]:
     return {number: value for number, value, _ in _fields(message)}
 
 
+class WordCache(dict[bytes, bytes]):
+    """The packed ids of words seen before, in roughly 100 MB.
+
+    When it is full the newer half goes, since the words that came first are the frequent ones.
+    """
+
+    MAX_WORDS = 650_000
+    MAX_WORD_BYTES = 32
+
+    def __init__(self, encode_word: Callable[[bytes], bytes]) -> None:
+        super().__init__()
+        self._encode_word = encode_word
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._encode_word(word)
+        if len(word) <= self.MAX_WORD_BYTES:
+            if len(self) >= self.MAX_WORDS:
+                for _ in range(self.MAX_WORDS // 2):
+                    self.popitem()
+            self[word] = ids
+        return ids
+
+    def encode(self, words: Iterable[bytes]) -> bytes:
+        """The packed ids of all ``words``, one after the other."""
+        return b"".join(map(self.__getitem__, words))
+
+
 class PieceModel:
     """A SentencePiece model file, loaded for encoding with offsets."""
 

@@ -57,17 +57,20 @@ def columns_except(frame: DataFrame, *names: str) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in kept]
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    if batch.num_rows == 1 or batch.nbytes <= 2 * SLICE_BYTES:
+def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    if batch.num_rows == 1 or batch.nbytes <= 2 * size:
         yield batch
         return
-    step = math.ceil(batch.num_rows * SLICE_BYTES / batch.nbytes)
+    step = math.ceil(batch.num_rows * size / batch.nbytes)
     for start in range(0, batch.num_rows, step):
-        yield from _slices(batch.slice(start, step))
+        yield from _slices(batch.slice(start, step), size)
 
 
 def map_slices(
-    frame: DataFrame, compute: Callable[..., Sequence[Any]], schema: str | StructType
+    frame: DataFrame,
+    compute: Callable[..., Sequence[Any]],
+    schema: str | StructType,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn slices of ``frame`` into any number of rows of ``schema``.
 
@@ -80,8 +83,10 @@ def map_slices(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            for rows in _slices(batch):
+            for rows in _slices(batch, slice_bytes):
                 yield pa.record_batch(list(compute(*rows.columns)), schema=arrow_schema)
+        # The worker outlives its task, and Arrow would otherwise keep the task's peak for good.
+        pa.default_memory_pool().release_unused()
 
     numbered = frame.toDF(*(f"input_{number}" for number in range(len(frame.columns))))
     return numbered.mapInArrow(run, columns)

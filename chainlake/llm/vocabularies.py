@@ -1,14 +1,17 @@
-"""Finding tokenizer files, and not tokenizing the same word twice."""
+"""Finding tokenizer files, and encoding many texts without tokenizing a word twice."""
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,8 +21,20 @@ MAX_FILE_BYTES = 64 * 1024 * 1024
 # Latin, Greek and Cyrillic letters, none of which combines with the one before it.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x391, 0x460)])))
 _PLAIN_LETTERS = _LETTERS.replace("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "")
-_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([.,;:!?]*)")
-_PROBE = f" {_PLAIN_LETTERS} {' '.join(_PLAIN_LETTERS)}\tIt's  ΟΔΟΣ, so.\r\n\nYes?!\x0b42\x0c(end) "
+
+# An added token of this form, such as <|end|> or [SEP], is never within a plain word or across two.
+_BRACKETED = re.compile(r"[<\[]\S*\w\S*")
+
+_PROBE = " ".join(
+    (
+        _PLAIN_LETTERS,
+        *_PLAIN_LETTERS,
+        *(f"word{mark}" for mark in string.punctuation),
+        "\tIt's  ΟΔΟΣ, so.\r\n\nYes?!\x0b42\x0c(end) ",
+    )
+)
+
+Encoder = Callable[[pa.Array], pa.Array]
 
 
 def tokenizer_file(name: str) -> str:
@@ -34,36 +49,14 @@ def broadcast_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
-class WordCache(dict[bytes, bytes]):
-    """The packed ids of words seen before, in roughly 100 MB.
-
-    When it is full the newer half goes, since the words that came first are the frequent ones.
-    """
-
-    MAX_WORDS = 650_000
-    MAX_WORD_BYTES = 32
-
-    def __init__(self, encode_word: Callable[[bytes], bytes]) -> None:
-        super().__init__()
-        self._encode_word = encode_word
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode_word(word)
-        if len(word) <= self.MAX_WORD_BYTES:
-            if len(self) >= self.MAX_WORDS:
-                for _ in range(self.MAX_WORDS // 2):
-                    self.popitem()
-            self[word] = ids
-        return ids
-
-    def encode(self, words: Iterable[bytes]) -> bytes:
-        """The packed ids of all ``words``, one after the other."""
-        return b"".join(map(self.__getitem__, words))
+def _once_each(values: pa.Array, encode: Encoder) -> pa.Array:
+    coded = values.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
 
 
 @lru_cache(maxsize=1)
-def text_encoder(definition: bytes) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to a ``tokenizers`` file's ids, as packed unsigned 32-bit numbers.
+def text_encoder(definition: bytes) -> Encoder:
+    """A function from texts to a ``tokenizers`` file's ids, as packed unsigned 32-bit numbers.
 
     Most of that library's time goes into normalising and splitting text. So each distinct word is
     encoded once, and a word of plain letters is respelled letter by letter and given straight to
@@ -75,10 +68,14 @@ def text_encoder(definition: bytes) -> Callable[[bytes], bytes]:
     tokenizer.no_padding()
     normalizer, splitter, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
 
-    def whole(text: bytes) -> bytes:
-        return array("I", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+    def packed(id_lists: Iterable[list[int]]) -> pa.Array:
+        return pa.array([array("I", ids).tobytes() for ids in id_lists], pa.binary())
+
+    def whole(texts: pa.Array) -> pa.Array:
+        return packed(tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist())
 
-    if not (normalizer and splitter):
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not (normalizer and splitter and all(map(_BRACKETED.fullmatch, added))):
         return whole
 
     def respelled(letter: str) -> str:
@@ -86,18 +83,23 @@ def text_encoder(definition: bytes) -> Callable[[bytes], bytes]:
 
     spelling = {ord(letter): respelled(letter) for letter in _PLAIN_LETTERS}
 
-    def one_word(word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode())
-        if not plain:
-            return whole(word)
-        letters, marks = plain.groups()
-        if marks:
-            return cache[letters.encode()] + cache[marks.encode()]
-        tokens = model.tokenize(letters.translate(spelling))
-        return array("I", [token.id for token in tokens]).tobytes()
-
-    def by_words(text: bytes) -> bytes:
-        return cache.encode(text.split())
-
-    cache = WordCache(one_word)
-    return by_words if by_words(_PROBE.encode()) == whole(_PROBE.encode()) else whole
+    def by_model(words: pa.Array) -> pa.Array:
+        tokenized = (model.tokenize(word.translate(spelling)) for word in words.to_pylist())
+        return packed([token.id for token in tokens] for tokens in tokenized)
+
+    def by_parts(words: pa.Array) -> pa.Array:
+        marks = pc.utf8_ltrim(words, _PLAIN_LETTERS)
+        is_plain = pc.equal(pc.ascii_rtrim(marks, string.punctuation), "")
+        letters = pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), "")
+        if respelled("A") == respelled("a"):
+            letters = pc.ascii_lower(letters)
+        rest = _once_each(pc.if_else(is_plain, marks, words), whole)
+        return pc.binary_join_element_wise(_once_each(letters, by_model), rest, b"")
+
+    def by_words(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        ids = _once_each(words.flatten(), by_parts)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    probe = pa.array([_PROBE])
+    return by_words if by_words(probe).equals(whole(probe)) else whole

@@ -4,6 +4,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,13 +12,13 @@ from tokenizers import Tokenizer
 
 from chainlake.llm import queries
 from chainlake.llm.packing import BestFit, assemble_sequences, cut_documents, pack_pieces
-from chainlake.llm.vocabularies import WordCache, text_encoder, tokenizer_file
+from chainlake.llm.vocabularies import text_encoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import rows
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
-def test_cached_encoding_equals_the_library(name):
+def test_encoding_by_words_equals_the_library(name):
     library = Tokenizer.from_file(tokenizer_file(name))
     encode = text_encoder(Path(tokenizer_file(name)).read_bytes())
     assert encode.__name__ == ("by_words" if name == queries.WORD_TOKENIZER else "whole")
@@ -25,21 +26,15 @@ def test_cached_encoding_equals_the_library(name):
     letters = st.text(st.characters(max_codepoint=0x460, categories=["L"]), max_size=5)
 
     @settings(max_examples=600, deadline=None)
-    @given(st.lists(parts | letters).map("".join))
-    def agrees(text):
-        expected = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == expected
+    @given(st.lists(st.lists(parts | letters).map("".join), min_size=1, max_size=4))
+    def agrees(texts):
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        found = encode(pa.array(["sliced off", *texts])[1:]).to_pylist()
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
 
     agrees()
 
 
-def test_a_full_word_cache_keeps_its_oldest_words(monkeypatch):
-    monkeypatch.setattr(WordCache, "MAX_WORDS", 4)
-    cache = WordCache(bytes.upper)
-    assert cache.encode(b"a b c d e a".split()) == b"ABCDEA"
-    assert list(cache) == [b"a", b"b", b"e"]
-
-
 def plain_best_fit(lengths, fit):
     bins, places = [], []
     for length in lengths:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer
 
 from chainlake.llm import queries
-from chainlake.llm.piece_codec import PieceModel, decode_ids, encode_texts
+from chainlake.llm.piece_codec import PieceModel, WordCache, decode_ids, encode_texts
 from chainlake.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import data_dir, rows
@@ -52,6 +52,13 @@ def test_a_rewritten_piece_points_at_its_original_bytes():
     assert [text[a:b].decode() for a, b in zip(borders, borders[1:])] == ["ﬁne", "   Ｗork"]
 
 
+def test_a_full_word_cache_keeps_its_oldest_words(monkeypatch):
+    monkeypatch.setattr(WordCache, "MAX_WORDS", 4)
+    cache = WordCache(bytes.upper)
+    assert cache.encode(b"a b c d e a".split()) == b"ABCDEA"
+    assert list(cache) == [b"a", b"b", b"e"]
+
+
 def test_encoding_and_decoding_odd_rows(spark):
     path, library = tokenizer_file(queries.PIECE_MODEL), model("given").library
     texts = [*ODD_TEXTS, " ".join(prose(1, 200_000)), "z" * 50_000]
