@@ -5,6 +5,9 @@ nearly the same ones (Chavez, Figueroa and Navarro, 2008; Tellez, Chavez and Nav
 pivot has an inverted list of the vectors that name it. Within a list, pairs that share enough
 pivots are candidates, and their exact cosine decides.
 
+A vector is in many lists, so these hold only a short code of it with the code's exact error. That
+rules out most candidates and never a true link. Full vectors are fetched for the others alone.
+
 Equal vectors are indexed once, and a long list is cut into tiles, never capped. A tile gives out
 one row per vector, with its number of links and one spanning link, and never its pairs.
 """
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from chainlake.llm.components import component_roots
 from chainlake.llm.joins import TILE, seat_in_tiles, tile_sides
 from chainlake.llm.tasks import derive, list_array
-from chainlake.llm.vectors import as_matrix, is_usable, unit_rows
+from chainlake.llm.vectors import as_matrix, from_codes, is_usable, to_codes, unit_rows
 from chainlake.storage.frames import empty_frame
 from chainlake.storage.scratch import ScratchFolder, materialize
 
@@ -32,6 +35,9 @@ _TALLY_SCHEMA = "vec_id long, n_links long, root long"
 # Cosines with the pivots are computed for this many pairs at a time.
 _COSINES_AT_ONCE = 2_000_000
 
+# Covers the rounding of a distance between unit vectors, and of a code's stored error.
+_DISTANCE_SLACK = 1e-6
+
 
 def _spanning_roots(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each row, the smallest id that it reaches over links between row numbers."""
@@ -83,7 +89,7 @@ class PivotIndex:
         return pivots[:chosen]
 
     def describe(self, vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-        """Add ``pivots``: the numbers of each vector's nearest ones, the nearest first."""
+        """Each vector's nearest ``pivots``, the nearest first, its ``code`` and ``code_error``."""
         shared = vectors.sparkSession.sparkContext.broadcast(pivots)
         count = min(self.nearest, len(pivots))
 
@@ -96,9 +102,11 @@ class PivotIndex:
                 near = np.argpartition(farness, count - 1, axis=1)[:, :count].astype(np.int32)
                 order = np.argsort(np.take_along_axis(farness, near, axis=1), axis=1)
                 named.extend(np.take_along_axis(near, order, axis=1))
-            return [list_array(named)]
+            codes, errors = to_codes(units)
+            return [list_array(named), codes, errors.astype(np.float32)]
 
-        return derive(vectors, ["*"], [F.col("embedding")], nearest_first, "pivots array<int>")
+        schema = "pivots array<int>, code binary, code_error float"
+        return derive(vectors, ["vec_id", "width"], [F.col("embedding")], nearest_first, schema)
 
     def postings(self, described: DataFrame) -> DataFrame:
         """Enter each vector into inverted lists, each a ``group`` of one ``width`` and ``pivot``.
@@ -124,19 +132,37 @@ class PivotIndex:
         shared = sum(lists[named] for named in codes[: len(left)].T)
         return shared >= min(self.min_shared, left.shape[1])
 
-    def tally(self, tile: pa.Table) -> pa.Table:
-        """For each linked vector of a tile, the ``copies`` that it links with, and a ``root``."""
+    def _compared(self, tile: pa.Table, units: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The two row numbers of each candidate pair of a tile, and the cosine of its ``units``."""
         rows, columns, is_one_block = tile_sides(tile)
         pivots = as_matrix(tile["pivots"], np.int32)
         candidates = self._candidates(pivots[rows], pivots[columns], tile["pivot"][0].as_py())
         left, right = np.nonzero(np.triu(candidates, 1) if is_one_block else candidates)
-        units = unit_rows(as_matrix(tile["embedding"]))
         if len(left) * units.shape[1] < candidates.size:
             cosines = np.einsum("ij,ij->i", units[rows[left]], units[columns[right]])
         else:
             cosines = (units[rows] @ units[columns].T)[left, right]
+        return rows[left], columns[right], cosines
+
+    def screen(self, tile: pa.Table) -> pa.Table:
+        """The rows of a tile that may have a link in it.
+
+        By the triangle inequality, the codes of linked vectors are no farther apart than the
+        longest link and their two errors.
+        """
+        left, right, cosines = self._compared(tile, from_codes(tile["code"].to_pylist()))
+        errors = tile["code_error"].to_numpy().astype(np.float64)
+        reach = math.sqrt(2 - 2 * self.min_cosine) + _DISTANCE_SLACK + errors[left] + errors[right]
+        is_close = 2 - 2 * cosines <= reach**2
+        wanted = np.zeros(len(tile), bool)
+        wanted[left[is_close]] = wanted[right[is_close]] = True
+        return tile.filter(wanted)
+
+    def tally(self, tile: pa.Table) -> pa.Table:
+        """For each linked vector of a tile, the ``copies`` that it links with, and a ``root``."""
+        left, right, cosines = self._compared(tile, unit_rows(as_matrix(tile["embedding"])))
         is_link = cosines >= self.min_cosine
-        left, right = rows[left[is_link]], columns[right[is_link]]
+        left, right = left[is_link], right[is_link]
         ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
         n_links = np.bincount(left, copies[right], len(ids))
         n_links = (n_links + np.bincount(right, copies[left], len(ids))).astype(np.int64)
@@ -147,12 +173,15 @@ class PivotIndex:
 def _tallies(classes: DataFrame, index: PivotIndex, scratch: ScratchFolder) -> DataFrame:
     described = []
     for width, count in classes.groupBy("width").count().collect():
-        alike = classes.where(F.col("width") == width).drop("fingerprint")
+        alike = classes.where(F.col("width") == width)
         described.append(index.describe(alike, index.choose_pivots(alike, count, width)))
     if not described:
         return empty_frame(classes.sparkSession, _TALLY_SCHEMA)
     postings = index.postings(scratch.hold(reduce(DataFrame.union, described)))
-    tiles = seat_in_tiles(postings, "vec_id", scratch).groupBy(*TILE)
+    seats = seat_in_tiles(postings.drop("width"), "vec_id", scratch)
+    screened = seats.groupBy(*TILE).applyInArrow(lambda tile: index.screen(tile), seats.schema)
+    suspects = scratch.hold(screened.drop("code", "code_error"))
+    tiles = suspects.join(classes.select("vec_id", "embedding", "copies"), "vec_id").groupBy(*TILE)
     return scratch.hold(tiles.applyInArrow(lambda tile: index.tally(tile), _TALLY_SCHEMA))
 
 

@@ -1,4 +1,4 @@
-"""Embedding columns: which vectors count, and turning them into matrices."""
+"""Embedding columns: which vectors count, and turning them into matrices and short codes."""
 
 from __future__ import annotations
 
@@ -32,3 +32,17 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows of a matrix at length 1, however large or small their components are."""
     scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def to_codes(units: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """Unit rows at four bits per component, and how far each is from what its code stands for."""
+    levels = np.rint(7 * units / np.abs(units).max(axis=1, keepdims=True))
+    errors = np.linalg.norm(units - unit_rows(levels), axis=1)
+    halves = (np.pad(levels, ((0, 0), (0, levels.shape[1] % 2))) + 8).astype(np.uint8)
+    return [row.tobytes() for row in halves[:, ::2] << 4 | halves[:, 1::2]], errors
+
+
+def from_codes(codes: list[bytes]) -> np.ndarray:
+    """The unit rows that codes stand for. An odd width is filled up with a zero."""
+    packed = np.frombuffer(b"".join(codes), np.uint8)
+    return unit_rows(np.column_stack((packed >> 4, packed & 15)).reshape(len(codes), -1) - 8.0)

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,7 +15,7 @@ from chainlake.llm.neighbours import (
     search_index,
 )
 from chainlake.llm.vantage_tree import TreeSearch, VantageTree
-from chainlake.llm.vectors import as_matrix, unit_rows
+from chainlake.llm.vectors import as_matrix, from_codes, to_codes, unit_rows
 from chainlake.storage.scratch import materialize
 from tests.llm.corpus import plan_of, smallest_reachable, table, with_clashes
 from tests.support import data_dir, rows
@@ -127,6 +128,33 @@ def test_pairs_just_above_the_threshold_are_nearly_all_found(spark):
     assert max(found) == (1,) and np.mean(found) >= 0.99
 
 
+def screened_ids(units):
+    """Screen one tile in which all pairs are candidates."""
+    codes, errors = to_codes(units)
+    alike = {"pivots": [0, 1], "pivot": 0, "block": 0, "row_block": 0, "column_block": 0}
+    columns = {name: [value] * len(units) for name, value in alike.items()}
+    columns |= {"vec_id": range(len(units)), "code": codes, "code_error": errors.astype(np.float32)}
+    return PivotIndex().screen(pa.table(columns))["vec_id"].to_pylist()
+
+
+@pytest.mark.parametrize("width", [2, 7, 64, 769])
+def test_codes_never_rule_out_a_pair_at_the_threshold(width):
+    rng = np.random.default_rng(width)
+    originals = unit_rows(rng.standard_t(1.5, size=(200, width)))
+    codes, errors = to_codes(originals)
+    assert len(codes[0]) == math.ceil(width / 2)
+    assert np.linalg.norm(from_codes(codes)[:, :width] - originals, axis=1) == pytest.approx(errors)
+    for pair in zip(originals, at_cosine(originals, 0.9, rng)):
+        assert screened_ids(np.array(pair)) == [0, 1]
+
+
+def test_only_vectors_with_a_close_code_are_fetched():
+    rng = np.random.default_rng(6)
+    loners = unit_rows(rng.normal(size=(500, 64)))
+    units = np.concatenate([loners, at_cosine(loners[:2], 0.9, rng)])
+    assert screened_ids(units) == [0, 1, 500, 501]
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_grouping_odd_rows(spark, is_empty):
     usable = [(None, [1, 0]), (1, [1, 0]), *[(2, [3e38, 1])] * 2, (3, [1, 0, 0]), (4, [0, 1])]
