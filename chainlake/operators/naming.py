@@ -44,12 +44,14 @@ def _with_unique_name(
 
     Rows that already have a target keep it. The others choose in code-point order. A clash can only
     reach longer names of its family, which are those that are equal apart from case and numeric
-    suffixes. All other names are granted directly, wherever they are.
+    suffixes. Where there are none, rivals are simply numbered, and all other names are granted
+    directly. Only a clash that has such names within reach is settled in turn.
     """
     given = F.col(target) if target in rows.columns else F.lit(None).cast("string")
     claimed = F.coalesce(given, wanted)
     row = F.struct(*rows.drop(target).columns).alias("row")
     within = F.to_json(F.struct(*scope)) if scope else F.lit("")
+    rivals = Window.partitionBy("name")
     claims = (
         rows.select(
             F.struct(given.isNull(), source, claimed.alias("wanted"), row).alias("claim"),
@@ -57,14 +59,21 @@ def _with_unique_name(
         )
         .repartition("name")
         .distinct()
-        .withColumn("clashes", F.count("*").over(Window.partitionBy("name")) > 1)
+        .withColumn("clashes", F.count("*").over(rivals) > 1)
+        .withColumn("turn", F.row_number().over(rivals.orderBy("claim")))
         .withColumn("family", F.xxhash64(F.regexp_replace("name", r"(?:_[0-9]++)++\z", "")))
         .withColumn("depth", F.regexp_count("name", F.lit("_")))
     )
-    clashes = claims.where("clashes").groupBy("family").agg(F.min("depth").alias("clash_depth"))
-    judged = join_summary(claims, clashes, ["family"], "left")
-    in_reach = F.expr("clashes OR (depth > clash_depth) IS TRUE")
-    granted = judged.where(~in_reach).select("claim", F.lit("").alias("suffix"))
+    clash_depth = F.min(F.when(F.col("clashes"), F.col("depth")))
+    tangled = (
+        claims.groupBy("family")
+        .agg(clash_depth.alias("clash_depth"), F.max("depth").alias("deepest"))
+        .where("deepest > clash_depth")
+    )
+    judged = join_summary(claims, tangled, ["family"], "left")
+    in_reach = F.expr("clash_depth IS NOT NULL AND (clashes OR depth > clash_depth)")
+    numbered = F.expr("if(turn > 1, concat('_', turn), '')")
+    granted = judged.where(~in_reach).select("claim", numbered.alias("suffix"))
     settled = _with_suffixes(judged.where(in_reach).select("family", "name", "claim"))
     name = F.concat("claim.wanted", "suffix").alias(target)
     return granted.union(settled).select("claim.row.*", name)
