@@ -6,14 +6,16 @@ import math
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from threading import Event, Thread
 from typing import Any
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chainlake.sources.tables import SCHEMAS
 
@@ -45,6 +47,28 @@ def stopped_at(owner: object, name: str, after_calls: int = 0) -> Iterator[None]
         yield
 
 
+@contextmanager
+def losing_the_executor(spark: SparkSession) -> Iterator[None]:
+    """Keep dropping all shuffle output and cached blocks, as the loss of an executor would."""
+    environment, finished = spark._jsc.sc().env(), Event()
+
+    def lose() -> None:
+        # The pauses grow, so that even the slowest stage gets through in the end.
+        pauses = count(0.3, 0.1)
+        while not finished.wait(next(pauses)):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for number in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(number, False)
+
+    saboteur = Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+
+
 def data_files(folder: Path | str) -> list[Path]:
     """The data files anywhere under a folder."""
     return sorted(Path(folder).rglob("part-*"))

@@ -1,35 +1,9 @@
 """Jobs must give the same rows when everything that an executor holds is lost half-way."""
 
-from contextlib import contextmanager
-from itertools import count
-from threading import Event, Thread
-
 import pytest
 
 from chainlake.queries.index import QUERIES
-from tests.support import assert_same_table
-
-
-@contextmanager
-def losing_the_executor(spark):
-    """Keep dropping all shuffle output and cached blocks, as the loss of an executor would."""
-    environment, finished = spark._jsc.sc().env(), Event()
-
-    def lose():
-        # The pauses grow, so that even the slowest stage gets through in the end.
-        pauses = count(0.3, 0.1)
-        while not finished.wait(next(pauses)):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for number in list(spark._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(number, False)
-
-    saboteur = Thread(target=lose)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        saboteur.join()
+from tests.support import assert_same_table, losing_the_executor
 
 
 @pytest.mark.parametrize("name", ["cosigner_clusters", "export_event_files", "token_transfers"])
