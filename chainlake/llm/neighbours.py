@@ -18,20 +18,30 @@ from chainlake.llm.vantage_tree import TreeSearch, VantageTree
 from chainlake.llm.vectors import as_matrix, usable_vectors
 from chainlake.storage.scratch import materialize
 
-# A shard or a block of queries has about this many vectors, or fewer if they are very wide.
+# A shard or a block of queries starts at about PART_VECTORS. Every shard meets every block, so once
+# there are ENOUGH_PARTS, parts grow instead of multiplying, within the two bounds that follow.
 PART_VECTORS = 8_192
+ENOUGH_PARTS = 16
+PART_GROWTH = 8
 PART_COMPONENTS = 4_000_000
 
 LEAF_VECTORS = 256
 RELAXATION = 1.5
 
+# A task takes this many of its queries through the tree together.
+_QUERIES_AT_ONCE = 2_048
+
 
 def _dealt(vectors: DataFrame, part: str, part_vectors: int) -> tuple[DataFrame, DataFrame]:
     """Give the usable vectors a ``part`` number, and count the ``parts`` of each width."""
     usable = usable_vectors(vectors)
-    share = F.greatest(F.lit(1 / part_vectors), F.col("width") / PART_COMPONENTS)
-    counts = usable.groupBy("width").agg(F.ceil(F.count("*") * share).alias("parts"))
-    counts = small_side(materialize(counts))
+    rows = F.count("*")
+    parts = F.greatest(
+        F.least(rows / part_vectors, F.lit(ENOUGH_PARTS)),
+        rows / (PART_GROWTH * part_vectors),
+        rows * F.col("width") / PART_COMPONENTS,
+    )
+    counts = small_side(materialize(usable.groupBy("width").agg(F.ceil(parts).alias("parts"))))
     number = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
     return usable.join(counts, "width").withColumn(part, number).drop("parts"), counts
 
@@ -44,6 +54,15 @@ def _distinct_ids(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids, vectors[order[first]]
 
 
+def _best_in_tree(
+    tree: VantageTree, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float
+) -> pa.Table:
+    best = TreeSearch(tree, ids, queries, k, relaxation)
+    query, place = np.nonzero(best.scores > -np.inf)
+    columns = [ids[query], best.ids[query, place], best.scores[query, place]]
+    return pa.table(columns, names=["query_id", "vec_id", "score"])
+
+
 def build_index(
     vectors: DataFrame, shard_vectors: int = PART_VECTORS, leaf_vectors: int = LEAF_VECTORS
 ) -> DataFrame:
@@ -83,10 +102,9 @@ def search_index(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         ids, vectors = _distinct_ids(block)
         tree = VantageTree.from_bytes(shard["tree"][0].as_py())
-        best = TreeSearch(tree, ids, vectors, k, relaxation)
-        query, place = np.nonzero(best.scores > -np.inf)
-        columns = [ids[query], best.ids[query, place], best.scores[query, place]]
-        return pa.table(columns, names=["query_id", "vec_id", "score"])
+        cuts = range(_QUERIES_AT_ONCE, len(ids), _QUERIES_AT_ONCE)
+        batches = zip(np.split(ids, cuts), np.split(vectors, cuts))
+        return pa.concat_tables(_best_in_tree(tree, *batch, k, relaxation) for batch in batches)
 
     def for_all_parts(rows: DataFrame, counts: DataFrame, part: str) -> DataFrame:
         numbers = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))

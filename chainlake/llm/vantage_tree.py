@@ -77,15 +77,21 @@ class VantageTree:
         return cls(ids, vectors, copy_ranks, vantages, shells, order, cuts)
 
     def to_bytes(self) -> bytes:
-        """The tree in NumPy's archive format."""
+        """The tree in NumPy's archive format, with vectors in single precision if that is exact."""
+        arrays = {name: getattr(self, name) for name in self.__dataclass_fields__}
+        with np.errstate(over="ignore"):
+            narrow = self.vectors.astype(np.float32)
+        if np.array_equal(narrow, self.vectors):
+            arrays["vectors"] = narrow
         content = io.BytesIO()
-        np.savez(content, **{name: getattr(self, name) for name in self.__dataclass_fields__})
+        np.savez(content, **arrays)
         return content.getvalue()
 
     @classmethod
     def from_bytes(cls, content: bytes) -> VantageTree:
         """The tree that :meth:`to_bytes` wrote."""
-        return cls(**np.load(io.BytesIO(content)))
+        arrays = dict(np.load(io.BytesIO(content)))
+        return cls(vectors=arrays.pop("vectors").astype(np.float64), **arrays)
 
     @cached_property
     def radius(self) -> float:

@@ -53,6 +53,26 @@ def test_relaxation_one_is_exact_over_shards_with_uneven_lengths_and_copies(spar
     assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
 
 
+def test_parts_grow_before_they_multiply_and_large_blocks_stay_exact(spark):
+    matrix = as_stored(np.random.default_rng(7).normal(size=(2_560, 3)))
+    frame = embeddings(spark, matrix)
+    indexes = [materialize(build_index(frame, shard_vectors=size)) for size in (40, 10)]
+    assert [index.count() for index in indexes] == [16, 32]
+    found = search_index(indexes[0], frame, k=2, relaxation=1)
+    assert rows(found) == exact_neighbours(matrix, range(len(matrix)), 2)
+
+
+def test_a_stored_tree_is_narrow_only_if_that_loses_nothing():
+    precise = np.random.default_rng(8).normal(size=(500, 64))
+    sizes = []
+    for matrix in (as_stored(precise), precise, 1e60 * precise):
+        content = VantageTree.build(np.arange(500), matrix, 64).to_bytes()
+        restored = VantageTree.from_bytes(content).vectors
+        assert restored.dtype == np.float64 and (restored == matrix).all()
+        sizes.append(len(content))
+    assert sizes[0] < 0.6 * sizes[1]
+
+
 def test_a_larger_relaxation_compares_fewer_vectors():
     matrix = unit_rows(np.random.default_rng(2).normal(size=(4_000, 4)))
     ids = np.arange(4_000)
