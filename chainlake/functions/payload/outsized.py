@@ -33,12 +33,15 @@ def shrunk() -> str:
 
     It is null unless the payload is valid JSON, which is checked token by token.
     """
+    written = "trim(TRAILING ' \\t\\n\\r:' FROM token)"
+    # Escapes let one key be written in many ways, of which the parser gives back a single one.
+    key = f"coalesce(to_json(try_parse_json({written})), {written})"
     tokens = f"""transform(regexp_extract_all(payload, {sql_literal(_TOKEN)}, 0), token -> CASE
         WHEN token IN ('{{', '}}', '[', ']', ',') THEN named_struct('kind', token, 'text', token)
         WHEN token RLIKE '^-?[0-9]' THEN named_struct('kind', 'v', 'text', '0')
         WHEN length(token) = 1 THEN named_struct('kind', '!', 'text', '')
         WHEN endswith(token, ':')
-        THEN named_struct('kind', 'k', 'text', trim(TRAILING ' \\t\\n\\r:' FROM token) || ':')
+        THEN named_struct('kind', 'k', 'text', {key} || ':')
         ELSE named_struct('kind', 'v', 'text', token) END)"""
     step = f"""if(
         concat(left(state.brackets, 1), state.kind, next.kind) RLIKE {sql_literal(_MAY_FOLLOW)},

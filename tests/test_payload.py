@@ -177,6 +177,16 @@ def test_payloads_beyond_the_limits_of_sparks_parser_keep_their_fields_and_leave
     ]
 
 
+def test_a_key_counts_as_repeated_however_it_is_spelled(spark):
+    inner_nodes = [
+        r'{"type":"Int","value":"1","\u0076alue" :"2"}',
+        r'{"\u0074ype":"String","value":"1","type":"Int","value":"2"}',
+        r'{"a/b":0,"a\/b":0,"\"":0,"\u0022":0,"type":"Int","value":"2"}',
+    ]
+    texts = [payload(a=optional("@")).replace('"@"', inner) for inner in inner_nodes]
+    assert parse(events_of(spark, texts)) == [[("a", "Int", "2")]] * 3
+
+
 def test_compact_payloads_give_the_same_leaves_as_restyled_ones(spark):
     nodes = [node("Bool", False), optional(node("Bool", True)), node("None", "text"), ONE]
     compact = [payload(x=value) for value in nodes]
