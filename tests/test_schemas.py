@@ -100,6 +100,14 @@ def test_table_names_match_a_sequential_assignment(spark):
     assert dict(rows(named)) == sequential_names(types)
 
 
+def test_ordinary_clashes_are_numbered_without_the_sequential_pass(spark, monkeypatch):
+    in_turn = naming._with_suffixes
+    monkeypatch.setattr(naming, "_with_suffixes", lambda claims: in_turn(claims.where("false")))
+    types = ["a.b", "A.b", "a_b", "A.B", "c", "c.2", "C.2", "c.3", "C_3", "d.2", "d.2.2"]
+    named = naming.table_names(frame(spark, [(t,) for t in types], "event_type string"))
+    assert dict(rows(named)) == sequential_names(types)
+
+
 @pytest.mark.parametrize("clash", [["t.7"], ["t", "T"]])
 def test_one_clash_among_very_many_suffixed_names(spark, clash):
     types = [*(f"T.{number}" for number in range(100_000)), *clash]
