@@ -19,16 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chainlake.session import unchosen
+from chainlake.session import prefer_small_batches
 from chainlake.storage import files
 from chainlake.storage.scratch import shared_root
 
 # Python code sees about this much input at a time, or one row if that is longer.
 SLICE_BYTES = 256 * 1024
 
-# The JVM and the worker each hold copies of a batch outside the heap. Results do not depend on it.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "10m"}
-
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -83,8 +80,7 @@ def map_slices(
     """
     spark = frame.sparkSession
     supply_executors(spark)
-    for name, value in unchosen(spark, _SMALL_BATCHES).items():
-        spark.conf.set(name, value)
+    prefer_small_batches(spark)
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(columns)
 
