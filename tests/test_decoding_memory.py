@@ -77,3 +77,8 @@ def test_a_chosen_batch_size_is_left_alone(spark, chain):
 
 def test_a_bulky_day_is_merged_in_small_batches(spark, bulky_dir, small_workers):
     assert rows(jobs.merge_late_objects(spark, bulky_dir)) == [(DAY_1, BLOCKS, 0, 0, 0)]
+
+
+def test_a_bulky_day_is_reconciled_in_small_batches(spark, bulky_dir, small_workers):
+    accounts = chain_queries.extraction_reconciliation(spark, bulky_dir)
+    assert rows(accounts) == [(DAY_1, BLOCKS, 0, 0, 0, 0, BLOCKS, BLOCKS, BLOCKS, BLOCKS)]
