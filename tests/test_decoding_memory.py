@@ -82,3 +82,8 @@ def test_a_bulky_day_is_merged_in_small_batches(spark, bulky_dir, small_workers)
 def test_a_bulky_day_is_reconciled_in_small_batches(spark, bulky_dir, small_workers):
     accounts = chain_queries.extraction_reconciliation(spark, bulky_dir)
     assert rows(accounts) == [(DAY_1, BLOCKS, 0, 0, 0, 0, BLOCKS, BLOCKS, BLOCKS, BLOCKS)]
+
+
+def test_a_bulky_day_is_published_in_small_batches(spark, bulky_dir, small_workers):
+    report = jobs.run_days_end_to_end(spark, bulky_dir)
+    assert rows(report) == [(DAY_1, "A.Noted", "a_noted", BLOCKS, 8, BLOCKS, True)]
