@@ -87,3 +87,8 @@ def test_a_bulky_day_is_reconciled_in_small_batches(spark, bulky_dir, small_work
 def test_a_bulky_day_is_published_in_small_batches(spark, bulky_dir, small_workers):
     report = jobs.run_days_end_to_end(spark, bulky_dir)
     assert rows(report) == [(DAY_1, "A.Noted", "a_noted", BLOCKS, 8, BLOCKS, True)]
+
+
+def test_a_bulky_bucket_is_summarized_in_small_batches(spark, bulky_dir, small_workers):
+    summary = chain_queries.decode_block_records(spark, bulky_dir)
+    assert rows(summary) == [(f"{n:03}", NOON, 1, None) for n in range(BLOCKS)]
