@@ -142,9 +142,13 @@ class Lake:
         return cls(spark, ScratchFolder(spark).path)
 
     def with_working_log(self) -> tuple[Lake, ScratchFolder]:
-        """This lake with its raw logs in a new folder, which the caller releases afterwards."""
+        """This lake with its raw logs in a new folder, which the caller releases afterwards.
+
+        Only the run itself reads such a log, so it is compressed, and is archived in that form.
+        """
         folder, lake = ScratchFolder(self.spark, self._working_root), copy(self)
-        lake.raw_logs = replace(self.raw_logs, path=folder.path)
+        lake.raw_logs = replace(self.raw_logs, path=folder.path, compression="gzip")
+        lake.archive = replace(self.archive, compression=lake.raw_logs.compression)
         return lake, folder
 
     def working_logs(self) -> list[DailyTable]:
